@@ -24,6 +24,11 @@ def source_name(path: Column) -> Column:
     )
 
 
+def path_from_uri(uri: Column) -> Column:
+    """Undo the percent escapes with which Spark names a file. A plus sign is not a space there."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def forward_slashes(text: Column) -> Column:
     return F.replace(text, F.lit("\\"), F.lit("/"))
 

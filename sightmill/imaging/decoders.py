@@ -29,6 +29,16 @@ PNG = Decoder(frames=lambda data: [png.decode(data)], split=png.split)
 """Images are PNG files, and a video is its frames as PNG files laid end to end."""
 
 
+def _unpack_bitmap(data: bytes) -> Iterator[np.ndarray]:
+    shape, _, pixels = data.partition(b"\n")
+    frame = np.frombuffer(pixels, np.uint8).reshape([int(size) for size in shape.split()])
+    yield frame.repeat(3, axis=2) if frame.shape[2] == 1 else frame[:, :, :3]
+
+
+BITMAP = Decoder(frames=_unpack_bitmap)
+"""For pictures that the JVM has decoded already: a line with height, width and channels, then the pixels."""
+
+
 def until_unreadable(read: Callable[[bytes], Iterable[Item]], data: bytes | None) -> Iterator[Item]:
     """What a decoder yields before the first damage. Any error other than bad data still fails the task."""
     try:

@@ -9,31 +9,49 @@ import numpy as np
 # Weights of blue, green and red in a grey level, in thousandths.
 _GREY_WEIGHTS = np.array([114, 587, 299], np.int32)
 
+_BAND_VALUES = 60_000
 
-def _neighbours(size: int, new_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each new pixel: the two old ones around its centre, and the weight of the second."""
+
+def _neighbours(size: int, new_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each new pixel: the old one at or before its centre, and the weight of the next, out of 256."""
     centres = np.clip((np.arange(new_size) + 0.5) * (size / new_size) - 0.5, 0, size - 1)
     first = centres.astype(np.intp)
-    return first, np.minimum(first + 1, size - 1), (centres - first).astype(np.float32)
+    return first, np.rint((centres - first) * 256).astype(np.uint16)[:, None]
+
+
+def _blend_rows(rows: np.ndarray, count: int) -> np.ndarray:
+    """Interpolate a 2-D array of bytes to a new number of rows.
+
+    The sums are in 8.8 fixed point and are taken in bands that fit the processor's cache, which is several
+    times faster than whole-frame arithmetic on floats.
+    """
+    upper, weight = _neighbours(len(rows), count)
+    levels = rows.astype(np.uint16)
+    slopes = np.diff(levels, axis=0, append=levels[-1:])
+    levels <<= 8
+    # Halves go down in one column and up in the next, so that rounding does not brighten the picture.
+    levels += 127 + (np.arange(rows.shape[1]) % 2).astype(np.uint16)
+
+    blended = np.empty((count, rows.shape[1]), np.uint8)
+    band_rows = max(1, _BAND_VALUES // rows.shape[1])
+    for start in range(0, count, band_rows):
+        band = slice(start, start + band_rows)
+        total = slopes[upper[band]]
+        total *= weight[band]
+        total += levels[upper[band]]
+        total >>= 8
+        blended[band] = total
+    return blended
 
 
 def resize(frame: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Bilinear interpolation with pixel centres aligned and border pixels repeated."""
-    if frame.shape[:2] == (height, width):
-        return frame
-    columns = np.ascontiguousarray(frame.swapaxes(0, 1), np.float32).reshape(frame.shape[1], -1)
-    left, right, weight = _neighbours(frame.shape[1], width)
-    stretched = np.rint(columns[left] + (columns[right] - columns[left]) * weight[:, None])
-    rows = stretched.reshape(width, len(frame), -1).swapaxes(0, 1).astype(np.uint16, order="C")
-    rows = rows.reshape(len(frame), -1)
-
-    # The second pass writes every new pixel, so it runs in 8.8 fixed point to halve the memory traffic.
-    upper, _, weight = _neighbours(len(frame), height)
-    blended = np.diff(rows, axis=0, append=rows[-1:])[upper]
-    blended *= np.rint(weight * 256).astype(np.uint16)[:, None]
-    blended += ((rows << 8) + 128)[upper]
-    blended >>= 8
-    return blended.astype(np.uint8).reshape(height, width, *frame.shape[2:])
+    """A new frame by bilinear interpolation, with pixel centres aligned and border pixels repeated."""
+    old_height, old_width, *channels = frame.shape
+    if (old_width, old_height) == (width, height):
+        return frame.copy()
+    columns = frame.reshape(old_height, -1).T.reshape(old_width, -1)
+    rows = np.ascontiguousarray(_blend_rows(columns, width).reshape(-1, old_height).T)
+    return _blend_rows(rows, height).reshape(height, width, *channels)
 
 
 def letterbox(frame: np.ndarray, side: int) -> tuple[np.ndarray, tuple[int, int, int, int]]:

@@ -13,6 +13,7 @@ SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Per PNG colour type (grey, RGB, grey with alpha, RGBA): bytes per pixel and the places of blue, green, red.
 _COLOR_TYPES = {0: (1, [0, 0, 0]), 2: (3, [2, 1, 0]), 4: (2, [0, 0, 0]), 6: (4, [2, 1, 0])}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_BAND_ROWS = 512
 
 
 def _inflate(data: bytes, start: int) -> tuple[np.ndarray, int, int]:
@@ -52,21 +53,35 @@ def _undo_linear_filters(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     return sums - (sums - deltas)[run_start]
 
 
-def _undo_any_filters(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+def _undo_band(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     """A pixel depends only on its left and upper neighbours, so each anti-diagonal is restored at once."""
     height, width, channels = deltas.shape
-    padded = np.zeros((height + 1, width + 1, channels), np.int16)
-    padded[1:, 1:] = deltas
-    flat = padded.reshape(-1, channels)
-    for diagonal in range(height + width - 1):
-        top, bottom = max(0, diagonal - width + 1), min(height - 1, diagonal)
-        first, stop = (top + 1) * width + diagonal + 2, (bottom + 1) * width + diagonal + 3
-        own, left, up, corner = (flat[first - n : stop - n : width] for n in (0, 1, width + 1, width + 2))
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
-        own += np.choose(filters[top : bottom + 1, None], (0, left, up, (left + up) >> 1, nearest))
-        own &= 255
-    return padded[1:, 1:].astype(np.uint8)
+    y, x = np.ogrid[:height, :width]
+    sheared = np.zeros((height + width + 1, height + 1, channels), np.int16)
+    sheared[x + y + 2, y + 1] = deltas
+    diagonals = sheared.reshape(len(sheared), -1)
+    here, above = diagonals[:, channels:], diagonals[:, :-channels]
+    kinds = filters.repeat(channels)
+    left_halves, up_halves = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16).take(kinds, axis=1)
+    is_paeth, has_paeth = kinds == _PAETH, _PAETH in filters
+    for own, left, up, corner in zip(here[2:], here[1:], above[1:], above):
+        guess = (left * left_halves + up * up_halves) >> 1
+        if has_paeth:
+            rise, run = up - corner, left - corner
+            to_left, to_up, to_corner = abs(rise), abs(run), abs(rise + run)
+            nearest = np.where(to_corner < np.minimum(to_left, to_up), corner, np.where(to_left <= to_up, left, up))
+            np.copyto(guess, nearest, where=is_paeth)
+        np.bitwise_and(own + guess, 255, out=own)
+    return sheared[x + y + 2, y + 1]
+
+
+def _undo_any_filters(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+    """Restore a picture in bands of rows, each headed by the last restored row."""
+    restored = np.concatenate([np.zeros_like(deltas[:1]), deltas])
+    for top in range(0, len(deltas), _BAND_ROWS):
+        band = restored[top : top + _BAND_ROWS + 1]
+        band[:] = _undo_band(np.append(_NONE, filters[top : top + _BAND_ROWS]), band)
+    return restored[1:]
 
 
 def decode(data: bytes) -> np.ndarray:

@@ -44,7 +44,9 @@ def load_zone_masker(width: int, height: int) -> Callable[[np.ndarray, list[dict
 
     def masked(frame: np.ndarray, vertices: list[dict]) -> tuple[np.ndarray, int]:
         mask, kept = mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
-        return resize(frame, width, height) & mask, kept
+        stretched = resize(frame, width, height)
+        stretched &= mask
+        return stretched, kept
 
     return masked
 

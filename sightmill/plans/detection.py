@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sightmill.imaging.decoders import PNG, Decoder
+from sightmill.imaging.decoders import BITMAP, PNG, Decoder
 from sightmill.models import Detector
 from sightmill.operators.boxes import allowed_class_ids, staging_rows, with_source_columns
 from sightmill.operators.frames import MEDIA_FRAME, media_frames, of_type, sift, whole_files
@@ -17,7 +17,7 @@ from sightmill.operators.inference import detect_and_measure
 from sightmill.operators.recorded import annotate_frames
 from sightmill.operators.relational import Sifted, checkpointed
 from sightmill.schemas import CAMERA_FRAMES, STAGING
-from sightmill.sources.media import DEFAULT_FPS, read_media_folder
+from sightmill.sources.media import DEFAULT_FPS, read_bitmap_folder, read_media_folder
 from sightmill.sources.staging import run_name, set_unreadable_aside, write_staging
 from sightmill.streaming.camera import start_camera_staging
 from sightmill.streaming.runtime import read_landed
@@ -25,6 +25,15 @@ from sightmill.streaming.runtime import read_landed
 MODES = ("image", "video", "live_camera")
 
 
+def read_media(
+    spark: SparkSession, folder: str, source_type: str, decoder: Decoder = PNG, fps: float = DEFAULT_FPS
+) -> DataFrame:
+    """A folder's files in the form that a decoder takes."""
+    if decoder is BITMAP:
+        return read_bitmap_folder(spark, folder)
+    return read_media_folder(spark, folder, source_type, fps)
+
+
 def stage_media(
     files: DataFrame,
     source_type: str,
@@ -75,7 +84,7 @@ def run_detection(
         frames = read_landed(spark, input_folder, CAMERA_FRAMES)
         checkpoint = f"{staging_folder}/_camera_checkpoint"
         return start_camera_staging(frames, classes, staging_folder, checkpoint, load_model, decoder)
-    files = read_media_folder(spark, input_folder, mode, fps)
+    files = read_media(spark, input_folder, mode, decoder, fps)
     return stage_media(files, mode, classes, staging_folder, load_model, decoder, run_time)
 
 

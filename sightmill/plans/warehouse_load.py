@@ -76,23 +76,27 @@ def refresh_warehouse(
     return report
 
 
+def overlong_folder(table_location: str) -> str:
+    """Where loads keep the staging lines that they could not parse: beside the table."""
+    return f"{table_location.rstrip('/')}_overlong_lines"
+
+
+def set_overlong_aside(staging: Sifted, table_location: str) -> DataFrame:
+    """Add the overlong lines of parsed staging files to the ``overlong_folder``, and return the other rows."""
+    staging.set_aside.write.mode("append").parquet(overlong_folder(table_location))
+    return staging.rows
+
+
 def refresh_from_files(
-    staging: Sifted, table: ExternalTable, set_aside_folder: str, min_confidence: float = MIN_CONFIDENCE
+    staging: Sifted, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE
 ) -> RefreshReport:
-    """Refresh the table from parsed staging files, and keep their overlong lines in a table of their own."""
-    staging.set_aside.write.mode("append").parquet(set_aside_folder)
-    return refresh_warehouse(checkpointed(staging.rows), table, min_confidence)
+    """``refresh_warehouse`` from staging files, which are parsed only once for its two passes."""
+    return refresh_warehouse(checkpointed(set_overlong_aside(staging, table.location)), table, min_confidence)
 
 
-def load_staging_folder(
-    spark: SparkSession, staging_folder: str, table_location: str, set_aside_folder: str | None = None
-) -> RefreshReport:
+def load_staging_folder(spark: SparkSession, staging_folder: str, table_location: str) -> RefreshReport:
     """The batch load: every file of the staging folder, cleaned, becomes the table at a location."""
-    return refresh_from_files(
-        read_staging(spark, staging_folder),
-        warehouse_table(spark, table_location),
-        set_aside_folder or f"{table_location.rstrip('/')}_overlong_lines",
-    )
+    return refresh_from_files(read_staging(spark, staging_folder), warehouse_table(spark, table_location))
 
 
 def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str]) -> AppendReport:

@@ -37,7 +37,7 @@ def staging_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the table's rows by the clean rows of the raw staging files, and read them back."""
     table = warehouse_copy(spark, data_dir)
     staging = parse_staging(folder_lines(spark, data_dir, "staging"))
-    load = warehouse_load.refresh_from_files(staging, table, scratch_folder(spark))
+    load = warehouse_load.refresh_from_files(staging, table)
     return reporting.Reports(load, table).loaded_rows()
 
 

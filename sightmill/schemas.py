@@ -93,6 +93,15 @@ USED_CARS: Layout = {
 
 REVENUE: Layout = {"ventas": "bigint", "region": "string", "revenue": "double"}
 
+OBJECT_CLASSES: Layout = {
+    "class_id": "bigint",
+    "class_name": "string",
+    "is_allowed": "boolean",
+    "display_b": "int",
+    "display_g": "int",
+    "display_r": "int",
+}
+
 # Raw model outputs for one frame.
 BOXES = "array<struct<x1:float,y1:float,x2:float,y2:float,score:float,class_id:bigint>>"
 POSES = "array<array<float>>"

@@ -7,12 +7,12 @@ line is joined to its own file's header. Large files are still split across task
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sightmill.functions.text import csv_fields, is_decimal_number, is_whole_number, parse_field
+from sightmill.functions.text import csv_fields, is_decimal_number, is_whole_number, parse_field, path_from_uri
 from sightmill.operators.relational import Sifted, broadcast_if_small
 from sightmill.schemas import Layout
 from sightmill.sources import folders
@@ -30,7 +30,7 @@ def raw_lines(text: DataFrame, folder: str) -> DataFrame:
     depth = folders.qualified(text.sparkSession, folder).rstrip("/").split(":", 1)[1].lstrip("/").count("/") + 1
     path = F.col("_metadata.file_path")
     return text.where(F.regexp_count(F.regexp_replace(path, r"\A[^:]+:/+", ""), F.lit("/")) <= depth).select(
-        F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        path_from_uri(path).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -74,9 +74,12 @@ def _records(lines: DataFrame, headers: DataFrame) -> Sifted:
 
 
 def bind_by_header(
-    lines: DataFrame, layout: Layout, standard_name: Callable[[Column], Column] | None = None
+    lines: DataFrame,
+    layout: Layout,
+    keep: Sequence[str] = ("file_path", "line_no"),
+    standard_name: Callable[[Column], Column] | None = None,
 ) -> Sifted:
-    """Typed rows with ``file_path``, ``line_no`` and the layout's columns, found by name in each header.
+    """Typed rows with the lines' ``keep`` columns and the layout's, which are found by name in each header.
 
     Absent columns and the end of a short line are null, and unknown columns are ignored. A line with more
     fields than its header cannot be trusted and is set aside. ``standard_name`` maps header variants.
@@ -85,16 +88,12 @@ def bind_by_header(
     if standard_name:
         headers = headers.withColumn("names", F.transform("names", standard_name))
     places = F.transform(F.lit(list(layout)), lambda name: F.array_position("names", name).cast("int") - 1)
-    records = _records(
+    records, overlong = _records(
         lines, headers.select("file_path", F.size("names").alias("header_width"), places.alias("places"))
     )
-    texts = records.rows.select(
-        "file_path",
-        "line_no",
-        *(F.get("fields", F.col("places")[place]).alias(name) for place, name in enumerate(layout)),
-    )
-    typed = texts.withColumns({name: parse_field(F.col(name), kind) for name, kind in layout.items()})
-    return Sifted(typed, records.set_aside)
+    texts = records.selectExpr(*keep, *(f"get(fields, places[{place}]) AS _{place}" for place in range(len(layout))))
+    typed = texts.select(*keep, *(parse_field(texts[f"_{place}"], kind) for place, kind in enumerate(layout.values())))
+    return Sifted(typed.toDF(*keep, *layout), overlong)
 
 
 def bind_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -155,4 +154,4 @@ def read_inferred(lines: DataFrame, file_path: str | None = None) -> DataFrame:
         column.column_name: INFERRED_TYPES[column.inferred_type or "string"]
         for column in sorted(columns, key=lambda column: (column.column_no, column.column_name))
     }
-    return bind_by_header(lines, layout).rows
+    return bind_by_header(lines, layout, keep=()).rows

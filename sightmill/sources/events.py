@@ -21,8 +21,8 @@ def conform_events(lines: DataFrame) -> Sifted:
 
     Header names may be padded, reordered, missing or use the older name for the picture.
     """
-    events, overlong = bind_by_header(lines, EVENTS, _standard_name)
-    return Sifted(portable_paths(events).drop("line_no"), overlong)
+    events, overlong = bind_by_header(lines, EVENTS, ["file_path"], _standard_name)
+    return Sifted(portable_paths(events), overlong)
 
 
 def read_device_files(spark: SparkSession, folder: str) -> Sifted:

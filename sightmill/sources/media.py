@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightmill.functions.text import path_from_uri
+
 DEFAULT_FPS = 30.0
 
 
@@ -24,3 +26,23 @@ def read_media_folder(spark: SparkSession, folder: str, source_type: str, fps: f
             F.col("content").alias("file_bytes"),
         )
     )
+
+
+def read_bitmap_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of JPEG, PNG, BMP or GIF images, decoded by Spark's image source for the ``BITMAP`` decoder.
+
+    It needs no codec in Python. A file that Java cannot read gets null bytes.
+    """
+    image = F.col("image")
+    shape = F.format_string("%d %d %d\n", image.height, image.width, image.nChannels).cast("binary")
+    return (
+        spark.read.format("image")
+        .load(folder)
+        .select(
+            path_from_uri(image.origin).alias("file_path"),
+            F.lit("image").alias("source_type"),
+            F.lit(None).cast("double").alias("fps"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.when(image.height > 0, F.concat(shape, image.data)).alias("file_bytes"),
+        )
+    )

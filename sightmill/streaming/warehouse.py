@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightmill.operators.cleaning import to_warehouse_rows, valid_detections
-from sightmill.plans.warehouse_load import merge_new_boxes
+from sightmill.plans.warehouse_load import merge_new_boxes, set_overlong_aside
 from sightmill.schemas import BOX_KEY
 from sightmill.sources.csv_files import number_lines, raw_lines
-from sightmill.sources.delivery import Delivery
 from sightmill.sources.latest import LatestTable
 from sightmill.sources.staging import parse_staging
 from sightmill.sources.tables import ExternalTable
-from sightmill.streaming.runtime import EVERY_10_SECONDS, Trigger, batch_name, first_arrivals, read_landed, start
+from sightmill.streaming.runtime import EVERY_10_SECONDS, Trigger, first_arrivals, read_landed, start
 
 _WINDOW_KEY = {"source_id": "string", "source_type": "string", "time_window_10s": "int"}
 
@@ -32,22 +31,14 @@ def start_warehouse_load(
 
 
 def start_staging_folder_load(
-    staging_folder: str,
-    table: ExternalTable,
-    set_aside_folder: str,
-    checkpoint: str,
-    trigger: Trigger = EVERY_10_SECONDS,
+    staging_folder: str, table: ExternalTable, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
 ) -> StreamingQuery:
     """``start_warehouse_load`` for raw CSV files, which bind by header name; overlong lines are set aside."""
-    spark = table.create().spark
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        staged, overlong = parse_staging(number_lines(batch))
-        if not overlong.isEmpty():
-            Delivery(spark, set_aside_folder, batch_name(batch, batch_id)).deliver(overlong.write.parquet)
-        merge_new_boxes(staged, table)
+    def load(batch: DataFrame, _: int) -> None:
+        merge_new_boxes(set_overlong_aside(parse_staging(number_lines(batch)), table.location), table)
 
-    text = read_landed(spark, staging_folder, {"value": "string"}, "text")
+    text = read_landed(table.create().spark, staging_folder, {"value": "string"}, "text")
     return start(raw_lines(text, staging_folder), load, checkpoint, trigger)
 
 

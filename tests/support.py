@@ -9,12 +9,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sightmill.schemas import Layout, ddl
 
+# Keeps the partitions of a tiny table apart, so that the code that joins them up again is exercised.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def arrow_table(layout: Layout, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows are tuples in column order, or mappings that leave out their null columns."""
@@ -82,3 +86,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """A dataset's table as plain Python values, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_table(folder: Path, name: str, layout: Layout, rows: Iterable[Mapping | Sequence]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(layout, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+class Stopped(Exception):
+    """A crash that a test causes on purpose."""
