@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from pkgutil import resolve_name
 
@@ -152,11 +151,11 @@ def profile(spark: SparkSession, args: Namespace) -> None:
     _present(tables, args.output)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sightmill", description="Object-detection analytics on Apache Spark.")
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("sightmill", description="Object-detection analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(job: Callable[[SparkSession, Namespace], None], required: str, optional: str = "") -> argparse.ArgumentParser:
+    def add(job: Callable[[SparkSession, Namespace], None], required: str, optional: str = "") -> ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in (*required.split(), *optional.split()):

@@ -46,8 +46,9 @@ def csv_fields(line: Column) -> Column:
     """
 
     def unquote(field: Column) -> Column:
-        bare = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+        quoted, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        bare = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+        return F.when(field.startswith('"'), bare).otherwise(field)
 
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'))
     return F.when(line.contains('"'), F.transform(raw, unquote)).otherwise(F.split(line, ",", -1))

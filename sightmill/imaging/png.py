@@ -109,7 +109,8 @@ def encode(frame: np.ndarray) -> bytes:
     height, width, _ = frame.shape
     rows = np.full((height, 1 + 3 * width), _NONE, np.uint8)
     rows[:, 1:] = frame[:, :, ::-1].reshape(height, -1)
-    chunks = (b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0), b"IDAT" + zlib.compress(rows, 3), b"IEND")
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(rows, 3), b"IEND")
     return SIGNATURE + b"".join(
         struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks
     )

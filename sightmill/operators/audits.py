@@ -31,16 +31,23 @@ def detection_summary(staged: DataFrame, by: Sequence[str] = ("staging_file",))
 
 def detection_id_collisions(staged: DataFrame) -> DataFrame:
     """Ids shared by several runs or sources, whose rows a load by frame would take for one frame."""
+    frame, file, source = map(F.col, ("detection_id", "staging_file", "source_id"))
+    # One row per id and file, and one per id and source. Taking the extremes of text needs a sort, which is
+    # far cheaper on these than on the staged rows.
+    members = (
+        staged.where(frame.isNotNull())
+        .withColumn("detection_id", F.lower(frame))
+        .groupingSets([(frame, file), (frame, source)], frame, file, source)
+        .count()
+    )
     return (
-        staged.where(F.col("detection_id").isNotNull())
-        .groupBy(F.lower("detection_id").alias("detection_id"))
+        members.groupBy(frame)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("staging_file").alias("file_count"),
-            F.count_distinct("source_id").alias("source_count"),
-            # The extremes of the distinct files are the same, and keep the first pass a hash aggregate.
-            F.expr("min(DISTINCT staging_file)").alias("first_file"),
-            F.expr("max(DISTINCT staging_file)").alias("last_file"),
+            F.sum(F.when(file.isNotNull(), F.col("count"))).alias("row_count"),
+            F.count(file).alias("file_count"),
+            F.count(source).alias("source_count"),
+            F.min(file).alias("first_file"),
+            F.max(file).alias("last_file"),
         )
         .where((F.col("file_count") > 1) | (F.col("source_count") > 1))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightmill.functions.geometry import Box
 from sightmill.functions.numeric import float32, nan_to_null, round_half_even
 from sightmill.functions.temporal import parse_day, time_window
-from sightmill.operators.relational import first_per_key, join_on
+from sightmill.operators.relational import broadcast_if_small, first_per_key, join_on
 from sightmill.schemas import BOX_KEY, CORNERS, LINE_KEY, STAGING, WAREHOUSE
 
 MIN_CONFIDENCE = 0.5
@@ -118,7 +118,7 @@ def rejected_detections(staged: DataFrame, min_confidence: float = MIN_CONFIDENC
         .agg(F.min(line).alias("_kept_line"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
     )
-    later_copies = join_on(valid, repeated, BOX_KEY).where(line > F.col("_kept_line"))
+    later_copies = join_on(valid, broadcast_if_small(repeated), BOX_KEY).where(line > F.col("_kept_line"))
     return faulty.unionByName(later_copies.select(*staged.columns, F.lit(DUPLICATE).alias("rule_name")))
 
 

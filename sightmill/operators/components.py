@@ -29,7 +29,7 @@ def _least_connected(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"low": nodes[parent], "high": nodes})
 
 
-def contract(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def star_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Edges that connect the same nodes, with only one per node in each chunk. Nothing is shuffled."""
 
     @portable
@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     passes grows with the logarithm of a chain's length to the base of the chunk size, and no task ever holds
     more than a chunk, however large a component is.
     """
-    stars = checkpointed(contract(edges.orderBy("high", "low"), chunk_edges))
+    stars = checkpointed(star_edges(edges.orderBy("high", "low"), chunk_edges))
     nodes = stars.groupBy(F.col("high").alias("node"))
     shared = nodes.agg(F.collect_set("low").alias("roots")).where(F.size("roots") > 1)
     ties = checkpointed(

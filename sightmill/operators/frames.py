@@ -21,9 +21,10 @@ from sightmill.functions.text import source_name
 from sightmill.imaging import png
 from sightmill.imaging.decoders import PNG, Decoder, until_unreadable
 from sightmill.operators.arrow import portable
-from sightmill.operators.relational import Sifted, fill_cores, task_count
+from sightmill.operators.relational import Sifted, fill_cores, stack, task_count
 from sightmill.schemas import Layout, ddl
 
+MEDIA_TYPES = ("image", "video")
 MEDIA_FRAME = ("file_path", "source_type", "fps", "frame_number")
 
 _BATCH_BYTES = 16 * 2**20
@@ -115,38 +116,52 @@ def sift(mapped: DataFrame, key: Sequence[str]) -> Sifted:
     return Sifted(mapped.where(readable).drop("is_readable"), mapped.where(~readable).select(*key))
 
 
-def media_frames(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
-    """The ``MEDIA_FRAME`` columns and an encoded ``picture`` for every frame of some images and videos.
+def of_type(files: DataFrame, *source_types: str) -> DataFrame:
+    return files.where(F.col("source_type").isin(*source_types))
 
-    Videos are cut into frames and dealt out evenly, so a very long one does not hold up a single task. A file
-    without any readable frame keeps one row, which decoding marks as unreadable. If the decoder cannot cut
-    videos, each stays one row until it is decoded.
-    """
-    if decoder.split is None:
-        return whole_files(files)
 
-    def cut(source_type: str, data: bytes | None) -> Iterator[tuple]:
-        pictures = until_unreadable(decoder.split, data) if source_type == "video" else iter([data])
+def _whole_files(files: DataFrame) -> DataFrame:
+    return files.withColumns({"frame_number": F.lit(0), "picture": F.col("file_bytes")}).select(*MEDIA_FRAME, "picture")
+
+
+def _cut_videos(videos: DataFrame, decoder: Decoder) -> DataFrame:
+    """One row per frame. A video without any keeps one row, which decoding marks as unreadable."""
+
+    def cut(data: bytes | None) -> Iterator[tuple]:
+        pictures = until_unreadable(decoder.split, data)
         yield 0, next(pictures, None)
         yield from enumerate(pictures, 1)
 
-    frames = _expand_rows(
-        files,
-        ["file_path", "source_type", "fps"],
-        ["source_type", "file_bytes"],
-        {"frame_number": "int", "picture": "binary"},
-        lambda: cut,
-    )
-    return frames.repartition(task_count(files), "file_path", "frame_number")
+    outputs = {"frame_number": "int", "picture": "binary"}
+    return _expand_rows(videos, ["file_path", "source_type", "fps"], ["file_bytes"], outputs, lambda: cut)
 
 
-def whole_files(files: DataFrame) -> DataFrame:
-    """Each file as one ``picture``. This is all that images need, and it moves no bytes of a large input."""
-    return fill_cores(
-        files.withColumns({"frame_number": F.lit(0), "picture": F.col("file_bytes")}).select(
-            *MEDIA_FRAME, "picture"
-        )
-    )
+def media_frames(files: DataFrame, decoder: Decoder = PNG, source_types: Sequence[str] = MEDIA_TYPES) -> DataFrame:
+    """The ``MEDIA_FRAME`` columns and an encoded ``picture`` for every frame of some images and videos.
+
+    Images stay where they were read. Videos are cut into frames and dealt out evenly, so that a very long one
+    does not hold up a single task; if the decoder cannot cut them, each stays one row until it is decoded.
+    """
+
+    def frames_of(source_type: str) -> DataFrame:
+        chosen = of_type(files, source_type)
+        if source_type == "video" and decoder.split:
+            return _cut_videos(chosen, decoder).repartition(task_count(chosen), "file_path", "frame_number")
+        return fill_cores(_whole_files(chosen))
+
+    return stack([frames_of(source_type) for source_type in source_types])
+
+
+def png_frames(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
+    """One PNG ``picture`` per frame, whatever the codec, for jobs that join single frames to other tables."""
+    if decoder is PNG:
+        return stack([_whole_files(of_type(files, "image")), _cut_videos(of_type(files, "video"), PNG)])
+
+    def step(frame: np.ndarray) -> tuple:
+        return (png.encode(frame),)
+
+    encoded = map_frames(media_frames(files, decoder), MEDIA_FRAME, {"png": "binary"}, lambda: step, decoder=decoder)
+    return encoded.select(*MEDIA_FRAME, F.col("png").alias("picture"))
 
 
 def camera_pictures(frames: DataFrame, *columns: Column | str) -> DataFrame:
@@ -155,10 +170,6 @@ def camera_pictures(frames: DataFrame, *columns: Column | str) -> DataFrame:
     return fill_cores(needed.dropDuplicates(["frame_id"]), scan=needed)
 
 
-def of_type(files: DataFrame, *source_types: str) -> DataFrame:
-    return files.where(F.col("source_type").isin(*source_types))
-
-
 def _describe(frames: DataFrame, decoder: Decoder, pixels: bool) -> DataFrame:
     def step(frame: np.ndarray) -> tuple:
         data = frame.tobytes()
@@ -182,21 +193,12 @@ def decode_images(files: DataFrame, decoder: Decoder = PNG, pixels: bool = False
 
     With ``pixels``, a column of that name holds the blue, green and red bytes, row by row.
     """
-    return _describe(whole_files(of_type(files, "image")), decoder, pixels).drop("timestamp_sec")
+    return _describe(media_frames(files, decoder, ["image"]), decoder, pixels).drop("timestamp_sec")
 
 
 def decode_videos(files: DataFrame, decoder: Decoder = PNG, pixels: bool = False) -> Sifted:
     """One row per video frame, as in ``decode_images``. A video ends before its first damaged frame."""
-    return sift(_describe(media_frames(of_type(files, "video"), decoder), decoder, pixels), ["file_path"])
-
-
-def as_png_frames(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """One PNG ``picture`` per frame, whatever the codec, for jobs that join single frames to other tables."""
-    frames = media_frames(files, decoder)
-    if decoder is PNG:
-        return frames
-    encoded = map_frames(frames, MEDIA_FRAME, {"png": "binary"}, lambda: lambda frame: (png.encode(frame),), (), decoder)
-    return encoded.select(*MEDIA_FRAME, F.col("png").alias("picture"))
+    return sift(_describe(media_frames(files, decoder, ["video"]), decoder, pixels), ["file_path"])
 
 
 def unreadable_files(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
@@ -209,7 +211,7 @@ def unreadable_files(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
         if next(until_unreadable(decoder.frames, first), None) is None:
             yield (None if data is None else len(data),)
 
-    media = fill_cores(of_type(files, "image", "video"))
+    media = fill_cores(of_type(files, *MEDIA_TYPES))
     return _expand_rows(
         media, ["file_path", "source_type"], ["source_type", "file_bytes"], {"size_bytes": "bigint"}, lambda: check
     )

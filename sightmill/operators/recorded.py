@@ -16,16 +16,15 @@ from sightmill.imaging.decoders import PNG, Decoder
 from sightmill.imaging.drawing import draw_box
 from sightmill.imaging.pixels import box_color
 from sightmill.operators.boxes import color_columns, overlay_label, with_detection_lists
-from sightmill.operators.frames import as_png_frames, map_frames, of_type, sift
-from sightmill.operators.relational import Sifted, task_count
+from sightmill.operators.frames import map_frames, png_frames, sift
+from sightmill.operators.relational import Sifted, absent_from, checkpointed, stack, task_count
 
 _FRAME = ["file_path", "frame_number"]
 
 
-def _with_pictures(files: DataFrame, runs: DataFrame, how: str, decoder: Decoder) -> DataFrame:
-    """Join and deal out again, since one frame may have been run any number of times."""
-    frames = as_png_frames(of_type(files, "image", "video"), decoder)
-    return frames.join(runs, _FRAME, how).repartition(task_count(files), *_FRAME, "inference_id")
+def _deal(pictures: DataFrame, files: DataFrame) -> DataFrame:
+    """Even out the Python work after a join, since one frame may have been run any number of times."""
+    return pictures.repartition(task_count(files), *_FRAME, "inference_id")
 
 
 def box_mean_colors(detector_frames: DataFrame, files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
@@ -41,7 +40,7 @@ def box_mean_colors(detector_frames: DataFrame, files: DataFrame, decoder: Decod
         *_FRAME, "inference_id", F.array_compact(F.transform("boxes", numbered)).alias("boxes")
     )
     outputs = {"measured": "array<struct<box_no:int,color:struct<dom_r:int,dom_g:int,dom_b:int>>>"}
-    pictures = _with_pictures(files, runs, "inner", decoder)
+    pictures = _deal(png_frames(files, decoder).join(runs, _FRAME), files)
     return (
         map_frames(pictures, ["inference_id"], outputs, lambda: step, ["boxes"])
         .select("inference_id", F.inline("measured"))
@@ -76,5 +75,7 @@ def annotate_frames(
         *_FRAME, "inference_id", F.transform("detections", overlay).alias("overlays")
     )
     outputs = {"frame_width": "int", "frame_height": "int", "boxes_drawn": "int", "png": "binary"}
-    pictures = _with_pictures(files, runs, "left", decoder)
+    # Spark can split a hot key on either side of an inner join, but not on the right side of a left join.
+    frames = checkpointed(png_frames(files, decoder))
+    pictures = _deal(stack([frames.join(runs, _FRAME), absent_from(frames, detector_frames, _FRAME)]), files)
     return sift(map_frames(pictures, [*_FRAME, "inference_id"], outputs, lambda: step, ["overlays"]), ["file_path"])

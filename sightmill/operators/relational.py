@@ -71,7 +71,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     Spark runs this as a group limit on both sides of the shuffle, so each task sends one row per key however
     many copies it read.
     """
-    place = F.row_number().over(Window.partitionBy(*map(named, key)).orderBy(*order))
+    # Spark sorts on the leading column's first eight bytes where it can, and a hash almost always decides.
+    columns = [named(name) for name in key]
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

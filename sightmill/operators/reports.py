@@ -113,6 +113,23 @@ def stacked_reports(objects: DataFrame) -> DataFrame:
     return stack(parts).select(*_STACKED_COLUMNS)
 
 
+def detections_per_class(objects: DataFrame) -> DataFrame:
+    """Boxes per class, most frequent first. Unlike ``objects_per_class``, two people in a frame count twice."""
+    counts = objects.groupBy("class_name").agg(F.count("*").alias("total_detections"))
+    return counts.orderBy(F.desc("total_detections"), "class_name")
+
+
+def people_per_source(objects: DataFrame) -> DataFrame:
+    """Sightings of people in every source: images and the camera as well as videos."""
+    return objects.where(F.col("class_name") == PERSON).groupBy("source_id").agg(F.count("*").alias("person_count"))
+
+
+def objects_over_time(objects: DataFrame) -> DataFrame:
+    """Objects per 10-second window over all sources, in time order."""
+    counts = objects.groupBy("time_window_10s").agg(F.count("*").alias("objects_in_window"))
+    return counts.orderBy(F.asc_nulls_last("time_window_10s"))
+
+
 def class_region_profile(objects: DataFrame) -> DataFrame:
     """Where in the frame each class appears, and how often it is large or confidently detected there."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.functions.geometry import Box
-from sightmill.operators.components import connected_components, contract
+from sightmill.operators.components import connected_components, star_edges
 from sightmill.operators.relational import checkpointed, join_on, task_count
 from sightmill.schemas import CORNERS
 
@@ -75,7 +75,7 @@ def _links(boxes: DataFrame, max_gap: int, crowd_size: int) -> DataFrame:
         .withColumn("y_slot", F.explode(_partner_slots(later_box.y_min, later_box.y_max)))
     )
     # A pile of similar boxes has far more links than boxes, so they are thinned before any shuffle.
-    in_crowds = checkpointed(contract(linked(probes, indexed, [*_FRAME, "x_slot", "y_slot"])))
+    in_crowds = checkpointed(star_edges(linked(probes, indexed, [*_FRAME, "x_slot", "y_slot"])))
     return linked(later, join_on(earlier, crowds, _FRAME, "left_anti"), [*_FRAME]).union(in_crowds)
 
 

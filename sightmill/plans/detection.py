@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightmill.imaging.decoders import BITMAP, PNG, Decoder
 from sightmill.models import Detector
 from sightmill.operators.boxes import allowed_class_ids, staging_rows, with_source_columns
-from sightmill.operators.frames import MEDIA_FRAME, media_frames, of_type, sift, whole_files
+from sightmill.operators.frames import MEDIA_FRAME, MEDIA_TYPES, media_frames, sift
 from sightmill.operators.inference import detect_and_measure
 from sightmill.operators.recorded import annotate_frames
 from sightmill.operators.relational import Sifted, checkpointed
@@ -22,7 +22,7 @@ from sightmill.sources.staging import run_name, set_unreadable_aside, write_stag
 from sightmill.streaming.camera import start_camera_staging
 from sightmill.streaming.runtime import read_landed
 
-MODES = ("image", "video", "live_camera")
+MODES = (*MEDIA_TYPES, "live_camera")
 
 
 def read_media(
@@ -48,11 +48,10 @@ def stage_media(
     Returns the staged rows and the files that could not be read. Lines are written in the order of their
     files' paths, so that cleaning always keeps the same row when files of one name give the same box.
     """
-    if source_type not in ("image", "video"):
+    if source_type not in MEDIA_TYPES:
         raise ValueError(f"Only image and video files can be staged, not {source_type!r}")
     run_time = run_time or datetime.now()
-    files = of_type(files, source_type)
-    frames = media_frames(files, decoder) if source_type == "video" else whole_files(files)
+    frames = media_frames(files, decoder, [source_type])
     # The model is the costly step, and this is the only time that it runs.
     measured = checkpointed(detect_and_measure(frames, MEDIA_FRAME, load_model, allowed_class_ids(classes), decoder))
     readable, unreadable = sift(measured, ["file_path"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.schemas import REVENUE
+from sightmill.sources import folders
 from sightmill.sources.csv_files import bind_by_position, read_lines
 
 
@@ -14,8 +15,18 @@ def avg_revenue_by_region(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("revenue") > 0).groupBy("region").agg(F.avg("revenue").alias("avg_revenue"))
 
 
+def _require_earlier_result(spark: SparkSession, path: str) -> None:
+    result_files = folders.matching(spark, path, "{_*,.*.crc,part-*.parquet}")
+    if folders.is_file(spark, path) or folders.matching(spark, path, "*") != result_files:
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+
+
 def publish_revenue(lines: DataFrame, output_path: str, files: int = 1) -> DataFrame:
-    """Overwrite the output with the means of the given CSV lines, and return it as stored."""
+    """Overwrite the output with the means of the given CSV lines, and return it as stored.
+
+    Only an earlier result is replaced. A path that holds anything else, such as the input, is refused.
+    """
+    _require_earlier_result(lines.sparkSession, output_path)
     means = avg_revenue_by_region(bind_by_position(lines, REVENUE))
     means.repartition(files).write.mode("overwrite").parquet(output_path)
     return lines.sparkSession.read.schema(means.schema).parquet(output_path)

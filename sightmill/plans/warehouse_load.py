@@ -62,7 +62,6 @@ def refresh_warehouse(
     rows = {group.fault: group.rows for group in by_fault}
     valid_rows, loaded_rows = rows.get(None, 0), 0
     if valid_rows:
-        # Deduplication leaves each file sorted by source and frame, which is what later scans prune on.
         table.replace(clean_detections(staged, min_confidence))
         loaded_rows = table.read().count()
 
@@ -103,11 +102,11 @@ def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str
     """Append the candidates whose key the table lacks. Stored rows are never changed."""
     candidates = checkpointed(candidates)
     offered = candidates.count()
-    # Fixing the new rows first keeps a retried task from seeing the files that this very load has added.
+    # The new rows are fixed before the write, since afterwards the table would no longer lack them.
     unseen = checkpointed(absent_from(candidates, table.create().read(), key, offered))
     report = AppendReport(offered, unseen.count(), unseen)
     if report.appended:
-        table.append(unseen.sortWithinPartitions("source_type", "source_id", "frame_number"))
+        table.append(unseen)
     log.info(
         "%s: %d rows offered, %d already present, %d appended",
         table.name,

@@ -93,7 +93,10 @@ class PreparedFeatures(NamedTuple):
 
 
 def prepare_features(
-    table: DataFrame, categories: Sequence[str], median: Sequence[str] = (), constants: Mapping[str, object] | None = None
+    table: DataFrame,
+    categories: Sequence[str],
+    median: Sequence[str] = (),
+    constants: Mapping[str, object] | None = None,
 ) -> PreparedFeatures:
     """Fill missing values with medians and constants, then find the levels to encode."""
     filled = fill_missing(table, {**central_values(table, median=median), **(constants or {})})

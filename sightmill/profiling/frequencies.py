@@ -67,7 +67,8 @@ def modes(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
         rank = F.struct((-F.col("tally")).alias("rarity"), (value if name in numeric else text).alias("value"))
         return F.min(F.when(F.col("column_name") == name, rank)).value.cast(table.schema[name].dataType)
 
-    return _present_tallies(table, columns, by).groupBy(*map(named, by)).agg(*(mode(name).alias(name) for name in columns))
+    groups = _present_tallies(table, columns, by).groupBy(*map(named, by))
+    return groups.agg(*(mode(name).alias(name) for name in columns))
 
 
 def top_categories(table: DataFrame, columns: Sequence[str], top: int = 10) -> DataFrame:
@@ -99,7 +100,8 @@ def ranked_group_counts(table: DataFrame, group: str, columns: Sequence[str]) ->
 
 def counts_by_level(table: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every declared level in its own order, followed by any other values found."""
-    declared = literal_rows(table.sparkSession, {"value_text": "string", "tally": "bigint"}, [(name, 0) for name in levels])
+    zeros = [(name, 0) for name in levels]
+    declared = literal_rows(table.sparkSession, {"value_text": "string", "tally": "bigint"}, zeros)
     found = table.select(named(column).cast("string"), F.lit(1)).where(named(column).isNotNull())
     counts = declared.union(found).groupBy("value_text").agg(F.sum("tally").alias("row_count"))
     declared_place = F.nullif(F.array_position(F.lit(list(levels)), F.col("value_text")), F.lit(0))

@@ -96,12 +96,10 @@ def auto_bin_count(count: int, spread: float, iqr: float) -> int:
 def auto_histogram(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A ``histogram`` whose number of bins is chosen per column by ``auto_bin_count``."""
     columns = columns or numeric_columns(table)
-    axes = {
-        row.column_name: _axis(
-            row.min_value, row.max_value, auto_bin_count(row.value_count, row.max_value - row.min_value, row.q3 - row.q1)
-        )
-        for row in summarize(number_tallies(table, columns), ["column_name"]).collect()
-    }
+    axes = {}
+    for column in summarize(number_tallies(table, columns), ["column_name"]).collect():
+        bins = auto_bin_count(column.value_count, column.max_value - column.min_value, column.q3 - column.q1)
+        axes[column.column_name] = _axis(column.min_value, column.max_value, bins)
     return _count_bins(measures(table, columns).withColumn("tally", F.lit(1)), axes)
 
 

@@ -27,7 +27,8 @@ def column_skew(table: DataFrame, columns: Sequence[str] | None = None) -> DataF
         .when(F.min("number") == F.max("number"), 0.0)
         .otherwise(F.skewness("number") * F.sqrt(n * (n - 1)) / (n - 2))
     )
-    skews = measures(table, columns).groupBy("column_name").agg(F.count("*").alias("value_count"), skew.alias("skew_value"))
+    by_column = measures(table, columns).groupBy("column_name")
+    skews = by_column.agg(F.count("*").alias("value_count"), skew.alias("skew_value"))
     return for_every_column(skews, columns, ["value_count"])
 
 

@@ -46,7 +46,7 @@ def fit_recommender(buyers: DataFrame, product: str, numeric: Sequence[str], cat
     products = StringIndexer(inputCol=product, outputCol="_label", stringOrderType="alphabetAsc").fit(training)
 
     bands = {
-        f"_band_{place}": f"CAST(floor(sign(`{name}`) * log1p(abs(CAST(`{name}` AS DOUBLE))) * {_BANDS_PER_E_FOLD}) AS STRING)"
+        f"_band_{place}": f"string(floor(sign(`{name}`) * log1p(abs(double(`{name}`))) * {_BANDS_PER_E_FOLD}))"
         for place, name in enumerate(numeric)
     }
     columns = ", ".join(["*", *(f"{band} AS {name}" for name, band in bands.items())])

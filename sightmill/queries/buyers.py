@@ -214,7 +214,8 @@ WHERE x.income IS NOT NULL AND x.product IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
 def bootstrap_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age by usage, product and gender, with 95% bootstrap intervals."""
     groups = ["weekly_usage", "product", "gender"]
-    return _in_buyers(bootstrap.bootstrap_mean_intervals(_buyers(spark, data_dir), "age", groups), mean_value="mean_age")
+    intervals = bootstrap.bootstrap_mean_intervals(_buyers(spark, data_dir), "age", groups)
+    return _in_buyers(intervals, mean_value="mean_age")
 
 
 def impute_central(spark: SparkSession, data_dir: str) -> DataFrame:

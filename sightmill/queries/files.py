@@ -109,6 +109,11 @@ FROM declared LEFT JOIN (FROM cells WHERE cell NOT IN ('', 'nan')) USING (file_p
 GROUP BY file_path, column_no, column_name"""
 
 
+def inferred_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all revenue files, read without a declared schema; each column has its inferred type."""
+    return csv_files.read_inferred(folder_lines(spark, data_dir, "revenue"))
+
+
 def avg_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mean positive revenue of each region as one Parquet file, and read it back."""
     return publish_revenue(folder_lines(spark, data_dir, "revenue"), f"{scratch_folder(spark)}/revenue")

@@ -86,6 +86,31 @@ def stacked_reports_sql(loaded: str) -> str:
         FROM ({OBJECTS_PER_TIME_WINDOW_SQL}))"""
 
 
+def detections_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of boxes of each class, most frequent first."""
+    return reports.detections_per_class(_objects(spark, data_dir))
+
+
+DETECTIONS_PER_CLASS_SQL = "SELECT class_name, count(*) AS total_detections FROM warehouse_objects GROUP BY ALL"
+
+
+def people_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sightings of people in every image, video and camera."""
+    return reports.people_per_source(_objects(spark, data_dir))
+
+
+PEOPLE_PER_SOURCE_SQL = """
+SELECT source_id, count(*) AS person_count FROM warehouse_objects WHERE class_name = 'person' GROUP BY ALL"""
+
+
+def objects_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in each 10-second window of content, over all sources."""
+    return reports.objects_over_time(_objects(spark, data_dir))
+
+
+OBJECTS_OVER_TIME_SQL = "SELECT time_window_10s, count(*) AS objects_in_window FROM warehouse_objects GROUP BY ALL"
+
+
 def class_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's load has enough images, videos and classes, and people in every video."""
     return reports.class_coverage(_objects(spark, data_dir))

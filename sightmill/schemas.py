@@ -125,3 +125,27 @@ CAMERA_FRAMES: Layout = {
 CAMERA_WIDTH = 640
 CAMERA_HEIGHT = 480
 CAMERA_FPS = 30.0
+
+# A camera's device, location, risk level and watched polygon.
+CAMERA_ZONES: Layout = {
+    "dispositivo": "string",
+    "ubicacion": "string",
+    "zonainteres": "string",
+    "vertices": "array<struct<x:int,y:int>>",
+}
+
+# One run of the object model on one frame.
+DETECTOR_FRAMES: Layout = {
+    "inference_id": "bigint",
+    "source_type": "string",
+    "file_path": "string",
+    "frame_number": "int",
+    "fps": "double",
+    "frame_width": "int",
+    "frame_height": "int",
+    "boxes": BOXES,
+}
+
+MEDIA_FILES: Layout = {"file_path": "string", "source_type": "string", "fps": "double", "file_bytes": "binary"}
+
+CSV_LINES: Layout = {"file_path": "string", "line_no": "int", "folder": "string", "line_text": "string"}

@@ -4,10 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightmill import schemas
+
+LAYOUTS = {
+    "media_files": schemas.MEDIA_FILES,
+    "detector_frames": schemas.DETECTOR_FRAMES,
+    "object_classes": schemas.OBJECT_CLASSES,
+    "csv_lines": schemas.CSV_LINES,
+    "staged_detections": schemas.STAGED_LINES,
+    "warehouse_objects": schemas.WAREHOUSE,
+    "camera_frames": schemas.CAMERA_FRAMES,
+    "camera_zones": schemas.CAMERA_ZONES,
+    "infraction_log": schemas.EVENTS,
+    "infraction_ledger": schemas.EVENTS,
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table with its declared layout, which saves a job; any other table's schema comes from its files."""
+    reader = spark.read.schema(schemas.ddl(LAYOUTS[name])) if name in LAYOUTS else spark.read
+    return reader.parquet(table_path(data_dir, name))

@@ -12,6 +12,8 @@ from sightmill.sources import folders
 
 # Spark's readers skip names that start with an underscore.
 _INCOMING = "_incoming"
+_DELIVERED = "_delivered"
+_READY = "_READY"
 
 
 @dataclass(frozen=True)
@@ -27,31 +29,36 @@ class Delivery:
 
     @classmethod
     def unreleased(cls, spark: SparkSession, folder: str) -> list[Delivery]:
-        """The deliveries that were written in full and still have files to move."""
-        names = {path.split("/")[-3] for path in folders.matching(spark, folder, f"{_INCOMING}/*/*/part-*")}
-        waiting = (cls(spark, folder, name) for name in sorted(names))
-        return [delivery for delivery in waiting if delivery.prepared_at()]
+        """The deliveries that were written in full and are not yet released."""
+        markers = folders.matching(spark, f"{folder}/{_INCOMING}", f"*/*/{_READY}")
+        return [cls(spark, folder, marker.split("/")[-3]) for marker in markers]
+
+    def _path(self, state: str) -> str:
+        return f"{self.folder}/{state}/{self.name}"
 
     def prepared_at(self) -> str | None:
-        """The hidden folder of the attempt that finished writing, if one did."""
-        markers = folders.matching(self.spark, f"{self.folder}/{_INCOMING}/{self.name}", "*/_READY")
+        """The hidden folder of the attempt that finished writing, until it is released."""
+        markers = folders.matching(self.spark, self._path(_INCOMING), f"*/{_READY}")
         return markers[0].rsplit("/", 1)[0] if markers else None
 
     def prepare(self, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a new hidden folder, unless an earlier attempt finished."""
         if self.prepared_at() is None:
-            attempt = f"{self.folder}/{_INCOMING}/{self.name}/{uuid.uuid4().hex}"
+            attempt = f"{self._path(_INCOMING)}/{uuid.uuid4().hex}"
             write(attempt)
-            folders.make_folder(self.spark, f"{attempt}/_READY")
+            folders.make_folder(self.spark, f"{attempt}/{_READY}")
 
     def release(self) -> None:
-        """Move the prepared files into sight. Their names sort in the order of the written partitions."""
+        """Move the prepared files into sight, named in the order of their partitions, and file the receipt."""
         for path in folders.matching(self.spark, self.prepared_at(), "part-*"):
             stem, extension = path.rsplit("/", 1)[1].split(".", 1)
             _, partition, *_, piece = stem.split("-")
-            target = f"{self.folder}/{self.name}_{int(partition):07d}-{piece}.{extension}"
-            folders.move(self.spark, path, target)
+            folders.move(self.spark, path, f"{self.folder}/{self.name}_{int(partition):07d}-{piece}.{extension}")
+        folders.make_folder(self.spark, f"{self.folder}/{_DELIVERED}")
+        folders.move(self.spark, self._path(_INCOMING), self._path(_DELIVERED))
 
     def deliver(self, write: Callable[[str], None]) -> None:
-        self.prepare(write)
-        self.release()
+        """Prepare and release, unless there is a receipt for this name."""
+        if not folders.exists(self.spark, self._path(_DELIVERED)):
+            self.prepare(write)
+            self.release()

@@ -22,7 +22,6 @@ def read_media_folder(spark: SparkSession, folder: str, source_type: str, fps: f
             F.col("path").alias("file_path"),
             F.lit(source_type).alias("source_type"),
             F.lit(fps if source_type == "video" else None).cast("double").alias("fps"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             F.col("content").alias("file_bytes"),
         )
     )
@@ -42,7 +41,6 @@ def read_bitmap_folder(spark: SparkSession, folder: str) -> DataFrame:
             path_from_uri(image.origin).alias("file_path"),
             F.lit("image").alias("source_type"),
             F.lit(None).cast("double").alias("fps"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
             F.when(image.height > 0, F.concat(shape, image.data)).alias("file_bytes"),
         )
     )

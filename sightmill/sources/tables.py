@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.operators.relational import no_rows
+from sightmill.operators.relational import no_rows, stack
 from sightmill.schemas import EVENTS, TYPED_EVENTS, USED_CARS, WAREHOUSE, Layout, ddl
 from sightmill.sources import folders
 from sightmill.sources.csv_files import CSV_DIALECT
@@ -126,4 +126,6 @@ def read_used_cars(spark: SparkSession, folder: str, name: str | None = None) ->
     """
     name = name or _default_name(spark, "used_cars", folder)
     table = ExternalTable(spark, name, folder, USED_CARS, "csv", {"quote": "", "nullValue": NULL_MARKER})
-    return table.create().read()
+    # The CSV reader skips a line of only spaces, although it is a record whose fields are all missing.
+    blank = spark.read.text(folder).where(F.col("value").rlike(r"\A[\x00-\x20]+\z")).select()
+    return stack([table.create().read(), blank])

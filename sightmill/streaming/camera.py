@@ -29,14 +29,16 @@ def start_camera_staging(
     load_model: Callable[[], Detector],
     decoder: Decoder = PNG,
     trigger: Trigger = EVERY_10_SECONDS,
+    remember_for: str | None = None,
 ) -> StreamingQuery:
     """Stage the allowed objects of every frame once, however late or often the frame arrives.
 
-    Repeats are dropped before the model sees them. Each micro-batch is written under a name made of the
-    stream's id and the batch number, so a batch that is replayed after a stop adds nothing twice.
+    Repeats are dropped before the model sees them; ``remember_for`` bounds the state that this takes. Each
+    micro-batch is written under a name made of the stream's id and the batch number, so a batch that is
+    replayed after a stop adds nothing twice.
     """
     keep = ("frame_id", "frame_number", "captured_at")
-    pictures = first_arrivals(frames.select(*keep, F.col("png").alias("picture")), ["frame_id"])
+    pictures = first_arrivals(frames.select(*keep, F.col("png").alias("picture")), ["frame_id"], remember_for)
     measured = detect_and_measure(pictures, keep, load_model, allowed_class_ids(classes), decoder).withColumns(
         {
             "source_type": F.lit("camera"),

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sightmill.operators.arrow import thin_copies
 from sightmill.plans.event_load import send_new_events
 from sightmill.schemas import EVENTS
 from sightmill.sources.tables import ExternalTable
@@ -40,15 +38,8 @@ def start_bounded_event_dedupe(
 ) -> StreamingQuery:
     """Drop the copies of an event that arrive within ``remember_for`` of the first, then forget the event.
 
-    Age is measured from arrival. By logged time, a late event would be lost, one without a readable time could
-    never be forgotten, and a single device with a wrong clock would expire everyone else's. This way nothing is
-    lost, and the price of bounded state is that a very late copy passes again.
+    No event is lost, even if it is late or has no readable time. The price of bounded state is that a very late
+    copy passes again.
     """
-    unique = (
-        thin_copies(events.select(*EVENTS), list(EVENTS))
-        .withColumn("arrived_at", F.current_timestamp())
-        .withWatermark("arrived_at", remember_for)
-        .dropDuplicatesWithinWatermark(list(EVENTS))
-        .drop("arrived_at")
-    )
+    unique = first_arrivals(events.select(*EVENTS), list(EVENTS), remember_for)
     return start(unique, output_folder, checkpoint, trigger)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightmill.operators.arrow import thin_copies
@@ -25,6 +28,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_landed(
@@ -42,13 +46,24 @@ def read_landed(
     return spark.readStream.schema(ddl(layout)).format(file_format).options(**options).load(f"{parent}/{{{name}}}")
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: Sequence[str], remember_for: str | None = None) -> DataFrame:
     """The first row of each key in a stream, however late its copies come.
 
-    Unlike its batch form, ``dropDuplicates`` on a stream shuffles every row. Thinning the copies first keeps a
-    row that is delivered millions of times from flooding one task.
+    That takes state for every key ever seen. With ``remember_for``, such as ``"14 days"``, a key is forgotten
+    that long after it arrived, and a copy that comes later still passes again. Age is measured from arrival
+    rather than from a time in the row, so late rows are never lost and no wrong clock can expire the state.
     """
-    return thin_copies(rows, key).dropDuplicates(list(key))
+    # Unlike its batch form, deduplication of a stream shuffles every row. Thinning the copies first keeps a
+    # row that is delivered millions of times from flooding one task.
+    thinned = thin_copies(rows, key)
+    if remember_for is None:
+        return thinned.dropDuplicates(list(key))
+    return (
+        thinned.withColumn("_arrived_at", F.current_timestamp())
+        .withWatermark("_arrived_at", remember_for)
+        .dropDuplicatesWithinWatermark(list(key))
+        .drop("_arrived_at")
+    )
 
 
 def batch_name(batch: DataFrame, batch_id: int) -> str:
@@ -71,13 +86,19 @@ def start(
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
     writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
 
-    # A stream copies the settings as it starts, so the session can have its own back at once.
-    conf = rows.sparkSession.conf
-    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
-    try:
-        for name in unset:
-            conf.set(name, _STATE_ON_DISK[name])
+    with _state_on_disk(rows.sparkSession):
         return writer.start()
-    finally:
-        for name in unset:
-            conf.unset(name)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the settings as it starts, so the session can have its own back straight afterwards."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

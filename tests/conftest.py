@@ -4,14 +4,13 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import settings
 from pyspark.sql import SparkSession
 
 from sightmill.session import build_session
-from tests.odd_rows import TABLES
-from tests.support import arrow_table
+from tests.odd_rows import ALL_LAYOUTS, TABLES
+from tests.support import write_table
 
 settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
 settings.load_profile("repeatable")
@@ -42,8 +41,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 def _write_dataset(folder: Path, keep_rows: bool) -> str:
-    for name, (layout, rows) in TABLES.items():
-        pq.write_table(arrow_table(layout, rows if keep_rows else []), folder / f"{name}.parquet")
+    for name, rows in TABLES.items():
+        write_table(folder, name, ALL_LAYOUTS[name], rows if keep_rows else [])
     return str(folder)
 
 

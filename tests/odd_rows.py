@@ -8,27 +8,10 @@ from math import inf, nan
 
 import numpy as np
 
-from sightmill.schemas import BOXES, CAMERA_FRAMES, EVENTS, OBJECT_CLASSES, STAGED_LINES, WAREHOUSE
+from sightmill.schemas import EVENTS
+from sightmill.sources.dataset import LAYOUTS
 from tests.pictures import scene, wrap, write_png
 
-DETECTOR_FRAMES = {
-    "inference_id": "bigint",
-    "source_type": "string",
-    "file_path": "string",
-    "frame_number": "int",
-    "fps": "double",
-    "frame_width": "int",
-    "frame_height": "int",
-    "boxes": BOXES,
-}
-MEDIA_FILES = {"file_path": "string", "source_type": "string", "fps": "double", "file_bytes": "binary"}
-CAMERA_ZONES = {
-    "dispositivo": "string",
-    "ubicacion": "string",
-    "zonainteres": "string",
-    "vertices": "array<struct<x:int,y:int>>",
-}
-CSV_LINES = {"file_path": "string", "line_no": "int", "folder": "string", "line_text": "string"}
 BUYERS = {
     "row_no": "bigint",
     "product": "string",
@@ -144,7 +127,8 @@ STAGED = [
         ],
         "b.csv",
     ),
-    *as_lines([sighting(1, timestamp_sec=25.0, confidence=0.6), sighting(3, "live_camera", source_type="camera")], "B.csv"),
+    *as_lines([sighting(1, timestamp_sec=25.0, confidence=0.6)], "B.csv"),
+    *as_lines([sighting(3, "live_camera", source_type="camera")], "camera.csv"),
     *as_lines([{}], "blank.csv"),
 ]
 
@@ -244,7 +228,9 @@ FRAMES = [
     *[camera_frame(5, box_at(320, 240, 67), box_at(230, 70, 63), box_at(300, 70, 0), faces=_FACES)] * 3,
     camera_frame(6, box_at(300, 69, 41), box_at(100, 100, 41), None, box_at(nan, 1, 41), box_at(320, 240, None)),
     camera_frame(7, box_at(320, 240, 67), box_at(320, 240, 2), frame_number=5, png=None),
-    camera_frame(8, box_at(900, 470, 41), (-21.5, 471.0, -0.5, 480.0, None, 0), png=b"\x89PNG", captured_at=SKIPPED_TIME),
+    camera_frame(
+        8, box_at(900, 470, 41), (-21.5, 471.0, -0.5, 480.0, None, 0), png=b"\x89PNG", captured_at=SKIPPED_TIME
+    ),
     camera_frame(9, box_at(320, 240, 67), run_id=2, png=write_png(scene(2, 600, (0, 0, 9, 2, 500)))),
     camera_frame(10, boxes=None, faces=[]),
     camera_frame(11, box_at(200, 100, 67), box_at(200, 300, 63), box_at(50, 300, 0), dispositivo="CAM-2"),
@@ -349,17 +335,19 @@ STONES = [
     (34, None, "rough", None, "pure", 60.0, None, None, nan, 3.0, None),
 ]
 
+ALL_LAYOUTS = {**LAYOUTS, "fitness_buyers": BUYERS, "gemstones": GEMSTONES}
+
 TABLES = {
-    "staged_detections": (STAGED_LINES, STAGED),
-    "warehouse_objects": (WAREHOUSE, STORED),
-    "detector_frames": (DETECTOR_FRAMES, DETECTED),
-    "media_files": (MEDIA_FILES, MEDIA),
-    "camera_frames": (CAMERA_FRAMES, FRAMES),
-    "camera_zones": (CAMERA_ZONES, ZONES),
-    "object_classes": (OBJECT_CLASSES, CLASSES),
-    "infraction_log": (EVENTS, LOG),
-    "infraction_ledger": (EVENTS, LEDGER),
-    "csv_lines": (CSV_LINES, LINES),
-    "fitness_buyers": (BUYERS, BUYER_ROWS),
-    "gemstones": (GEMSTONES, STONES),
+    "staged_detections": STAGED,
+    "warehouse_objects": STORED,
+    "detector_frames": DETECTED,
+    "media_files": MEDIA,
+    "camera_frames": FRAMES,
+    "camera_zones": ZONES,
+    "object_classes": CLASSES,
+    "infraction_log": LOG,
+    "infraction_ledger": LEDGER,
+    "csv_lines": LINES,
+    "fitness_buyers": BUYER_ROWS,
+    "gemstones": STONES,
 }

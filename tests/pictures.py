@@ -155,14 +155,14 @@ def grey(frame: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _stretch_matrix(size: int, new_size: int) -> np.ndarray:
+def stretch_matrix(size: int, new_size: int) -> np.ndarray:
     centres = (np.arange(new_size) + 0.5) * size / new_size - 0.5
     return np.stack([np.interp(centres, np.arange(size), unit) for unit in np.eye(size)], axis=1)
 
 
 def stretch(frame: np.ndarray, width: int, height: int) -> np.ndarray:
     """Unrounded bilinear interpolation."""
-    down, across = _stretch_matrix(frame.shape[0], height), _stretch_matrix(frame.shape[1], width)
+    down, across = stretch_matrix(frame.shape[0], height), stretch_matrix(frame.shape[1], width)
     return np.dstack([down @ frame[:, :, channel] @ across.T for channel in range(3)])
 
 

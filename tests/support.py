@@ -56,7 +56,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     actual, expected = sorted(tuples(actual), key=_sort_key), sorted(tuples(expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
         assert _close(got, wanted), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -68,8 +68,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    try:
+        assert result.columns == expected.column_names
+        assert_same_rows(result, expected)
+    except AssertionError as error:
+        error.add_note(f"on the dataset {data_dir}")
+        raise
 
 
 @contextmanager

@@ -10,10 +10,10 @@ from sightmill.models import FaceModels, markers
 from sightmill.operators import faces, inference, poses, preparation
 from sightmill.plans.zone_monitor import monitor_zone_pictures, monitor_zones
 from sightmill.queries import cameras, streams
-from sightmill.schemas import CAMERA_FRAMES, EVENTS
+from sightmill.schemas import CAMERA_FRAMES, CAMERA_ZONES, EVENTS
 from sightmill.sources.events import read_event_log
 from tests import pictures
-from tests.odd_rows import CAMERA_ZONES, TRAPEZOID, ZONES, box_at, camera_frame
+from tests.odd_rows import TRAPEZOID, ZONES, box_at, camera_frame
 from tests.support import assert_same_rows, records, table, tuples
 
 
@@ -31,13 +31,19 @@ def assert_means_within_one(result, expected):
 
 def test_mask_zone_frames(spark, data_dir):
     zones = {zone["dispositivo"]: zone["vertices"] for zone in records(data_dir, "camera_zones")}
-    mask_of = cache(lambda device: polygon_mask([(vertex["x"], vertex["y"]) for vertex in zones[device]], 640, 480))
+
+    @cache
+    def kept_pixels_and_weights(device, height, width):
+        """How much each pixel of the small picture adds to the mean of the stretched and masked one."""
+        mask = polygon_mask([(vertex["x"], vertex["y"]) for vertex in zones[device]], 640, 480)
+        down, across = pictures.stretch_matrix(height, 480), pictures.stretch_matrix(width, 640)
+        return mask.sum(), down.T @ mask @ across / mask.size
+
     expected = []
     for row, frame in readable_frames(data_dir):
         if row["dispositivo"] in zones:
-            mask = mask_of(row["dispositivo"])
-            sums = mask.ravel() @ pictures.stretch(frame, 640, 480).reshape(-1, 3)
-            expected.append((row["frame_id"], mask.sum(), *sums / mask.size))
+            kept, weights = kept_pixels_and_weights(row["dispositivo"], *frame.shape[:2])
+            expected.append((row["frame_id"], kept, *np.tensordot(weights, frame)))
     assert_means_within_one(cameras.mask_zone_frames(spark, data_dir), expected)
 
 
@@ -110,7 +116,8 @@ def test_prepared_frames_come_with_pixels_on_request(spark, zones):
     background = pictures.scene(1, 1)[0, 0, ::-1]
 
     masked, unreadable = preparation.mask_zone_frames(frames, zones, pixels=True)
-    assert tuples(masked.select("pixels")) == [((polygon_mask(TRAPEZOID, 640, 480)[:, :, None] * background).tobytes(),)]
+    expected = polygon_mask(TRAPEZOID, 640, 480)[:, :, None] * background
+    assert tuples(masked.select("pixels")) == [(expected.tobytes(),)]
     assert tuples(unreadable) == [(2,)]
 
     square = np.zeros((256, 256, 3), np.uint8)
@@ -135,7 +142,8 @@ def test_face_parts_are_placed_in_the_frame_even_if_the_face_sticks_out(spark):
         )
 
     found = faces.flatten_faces(inference.detect_faces(table(spark, CAMERA_FRAMES, [painted(1)]), load_models))
-    assert_same_rows(found, [(1, 0, "face", 0, -20, 100, 60, 50, 6.4, True), (1, 0, "eye", 0, 5, 106, 40, 50, 1.0, False)])
+    face, eye = (1, 0, "face", 0, -20, 100, 60, 50, 6.4, True), (1, 0, "eye", 0, 5, 106, 40, 50, 1.0, False)
+    assert_same_rows(found, [face, eye])
 
 
 def test_infractions_are_found_from_pixels_inside_the_zone_only(spark, zones, tmp_path):

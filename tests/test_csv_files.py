@@ -1,8 +1,15 @@
 """CSV files in real folders."""
 
 import gzip
+from io import StringIO
+
+import pandas as pd
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from sightmill.plans.revenue import run_revenue_job
+from sightmill.queries.files import inferred_revenue_rows
 from sightmill.sources.csv_files import read_inferred, read_lines
 from sightmill.sources.events import read_device_files
 from sightmill.sources.staging import read_staging
@@ -15,13 +22,13 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     (tmp_path / "a b+c%.csv").write_text("\r\n".join(lines))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        numbered = read_lines(spark, str(tmp_path)).selectExpr("substring_index(file_path, '/', -1)", "line_no", "line_text")
+        numbered = read_lines(spark, str(tmp_path)).withColumn("file_path", F.substring_index("file_path", "/", -1))
         expected = [("a b+c%.csv", *line) for line in enumerate(lines, 1)]
         assert_same_rows(numbered, [*expected, ("packed.csv.gz", 1, "one"), ("packed.csv.gz", 2, "two")])
 
 
 def test_staging_binds_by_name_and_ignores_subfolders(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿detection_id,x_min,x_max\na_0,1,10.0\nb_0,1,2,3\n")
+    (tmp_path / "a.csv").write_text("\ufeffdetection_id,x_min,x_max\na_0,1,10.0\nb_0,1,2,3\n")
     (tmp_path / "b.bak").write_text("x_max,other,detection_id\n7,?,c_0\n")
     for name in ("old", "day=1"):
         (tmp_path / name).mkdir()
@@ -29,7 +36,8 @@ def test_staging_binds_by_name_and_ignores_subfolders(spark, tmp_path):
 
     staged, overlong = read_staging(spark, str(tmp_path))
 
-    assert_same_rows(staged.select("detection_id", "x_min", "x_max", "line_no"), [("a_0", 1, 10, 2), ("c_0", None, 7, 2)])
+    expected = [("a_0", 1, 10, 2), ("c_0", None, 7, 2)]
+    assert_same_rows(staged.select("detection_id", "x_min", "x_max", "line_no"), expected)
     assert tuples(overlong) == [(f"file:{tmp_path}/a.csv", 3, "b_0,1,2,3")]
 
 
@@ -50,6 +58,13 @@ def test_rows_are_offered_with_inferred_types(spark, tmp_path):
     assert read_inferred(lines).dtypes[:2] == [("user id", "bigint"), ("v1.5", "double")]
 
 
+def test_revenue_files_are_read_as_pandas_reads_them(spark, sample_dir):
+    lines = pd.read_parquet(f"{sample_dir}/csv_lines.parquet").query("folder == 'revenue' and line_no > 1")
+    text = StringIO("\n".join(["ventas,region,revenue", *lines.line_text]))
+    expected = pd.read_csv(text, dtype_backend="pyarrow", keep_default_na=False, na_values=[""], on_bad_lines="skip")
+    assert_same_rows(inferred_revenue_rows(spark, sample_dir), pa.Table.from_pandas(expected))
+
+
 def test_the_revenue_job_overwrites_one_parquet_file(spark, tmp_path):
     sales, output = tmp_path / "sales.txt", tmp_path / "output"
     sales.write_text("ventas,region,revenue\n10,Sur,2500\n15,Norte,3800\n1,Sur,-5\n")
@@ -58,6 +73,13 @@ def test_the_revenue_job_overwrites_one_parquet_file(spark, tmp_path):
         assert len(list(output.glob("*.parquet"))) == 1
 
 
+def test_the_revenue_job_never_overwrites_other_files(spark, tmp_path):
+    (tmp_path / "sales.txt").write_text("ventas,region,revenue\n")
+    for output in (tmp_path, tmp_path / "sales.txt"):
+        with pytest.raises(FileExistsError):
+            run_revenue_job(spark, str(tmp_path), str(output))
+
+
 def test_used_cars_bind_by_position_without_quoting(spark, tmp_path):
     lines = {
         '2017,"Tilcara, 4x4",14400,verde,auto,more': (2017, '"Tilcara', None, 14400, "verde", "auto"),

@@ -46,7 +46,8 @@ def test_a_log_with_reordered_columns_is_an_error(events, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "step, place", [("make_folder", "ledger/_"), ("make_folder", "events/_"), ("move", "events/_"), ("move", "ledger/_")]
+    "step, place",
+    [("make_folder", "ledger/_"), ("make_folder", "events/_"), ("move", "events/_"), ("move", "ledger/_")],
 )
 def test_a_crash_at_any_step_loses_and_repeats_nothing(spark, events, tmp_path, monkeypatch, step, place):
     logged, ledger = table(spark, EVENTS, [event("1"), event("2")]), str(tmp_path / "ledger")

@@ -72,7 +72,8 @@ def test_points_in_polygons(spark):
     polygons = [tuple((draw(0, 8), draw(0, 8)) for _ in range(draw(3, 7))) for _ in range(30)]
     points = [(x, y, polygon) for polygon in polygons for x in range(-1, 10) for y in range(-1, 10)]
     expected = {point: pictures.is_in_polygon(*point) for point in points}
-    expected |= {(230, 70, tuple(TRAPEZOID)): True, (300, 69, tuple(TRAPEZOID)): False, (200, 0, tuple(HORSESHOE)): False}
+    expected |= {(230, 70, tuple(TRAPEZOID)): True, (300, 69, tuple(TRAPEZOID)): False}
+    expected[200, 0, tuple(HORSESHOE)] = False
     types = ["int", "int", "array<struct<x:int,y:int>>"]
     check(spark, lambda x, y, vertices: in_polygon(x, y, polygon_edges(vertices)), types, expected)
 
@@ -84,7 +85,8 @@ def test_fields_split_as_in_the_csv_module(spark):
 
 
 def test_numbers_must_be_plain_finite_and_in_range(spark):
-    junk = dict.fromkeys(("", "nan", "NaN", "Infinity", " 1", "1\n", "1d", "0x1p3", "1_0", "-", ".", "٣", "1e999", None))
+    texts = ("", "nan", "NaN", "Infinity", " 1", "1\n", "1d", "0x1p3", "1_0", "-", ".", "٣", "1e999", None)
+    junk = dict.fromkeys(texts)
     for kind, expected in {
         "double": {"1.5": 1.5, "-.5e1": -5.0, "+2.": 2.0, "1e-999999999": 0.0},
         "int": {"10.0": 10, "-3.9": -3, "2147483647.9": 2**31 - 1, "2147483648": None},
@@ -94,17 +96,21 @@ def test_numbers_must_be_plain_finite_and_in_range(spark):
 
 
 def test_event_times(spark):
-    invalid = ("2025-04-02 24:00:00", "2025-04-02 04:19:60", "4/2/2025 4:9", "4/2/25 4:19", "2025-04-02\n", "0000-01-01")
+    impossible = ("2025-04-02 24:00:00", "2025-04-02 04:19:60", "0000-01-01")
+    malformed = ("4/2/2025 4:9", "4/2/25 4:19", "2025-04-02\n")
     expected = {
         "10/2/2024 4:19": datetime(2024, 10, 2, 4, 19),
         "2024-02-29": datetime(2024, 2, 29),
         "2025-03-09 02:30:09": SKIPPED_TIME.replace(microsecond=0),
         "1582-10-10": datetime(1582, 10, 10),
     }
-    check(spark, parse_event_time, ["string"], {**expected, **dict.fromkeys(invalid)})
+    check(spark, parse_event_time, ["string"], {**expected, **dict.fromkeys(impossible + malformed)})
 
 
 def test_times_do_not_depend_on_the_session_zone(spark):
     check(spark, format_event_time, ["timestamp_ntz"], {SKIPPED_TIME: "2025-03-09 02:30:09"})
-    starts = {SKIPPED_TIME: datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 5): datetime(1969, 12, 31, 23, 59, 50)}
+    starts = {
+        SKIPPED_TIME: datetime(2025, 3, 9, 2, 30),
+        datetime(1969, 12, 31, 23, 59, 59, 5): datetime(1969, 12, 31, 23, 59, 50),
+    }
     check(spark, window_start, ["timestamp_ntz"], starts)

@@ -14,7 +14,7 @@ from sightmill.queries import boxes as box_queries
 from sightmill.queries import media
 from sightmill.queries.cleaning import CLEAN_DETECTIONS_SQL
 from sightmill.queries.reports import stacked_reports_sql
-from sightmill.schemas import STAGED_LINES
+from sightmill.schemas import DETECTOR_FRAMES, MEDIA_FILES, STAGED_LINES
 from sightmill.sources.classes import class_table
 from sightmill.sources.dataset import read_table
 from sightmill.sources.media import read_bitmap_folder
@@ -133,7 +133,7 @@ def test_frames_come_with_pixels_on_request_and_unreadable_videos_are_set_aside(
 
 def test_one_long_video_is_shared_between_tasks(spark):
     video = pictures.write_png(pictures.scene(4, 4)) * 5000
-    split = frames.media_frames(table(spark, odd_rows.MEDIA_FILES, [("long.mpng", "video", 30.0, video)]))
+    split = frames.media_frames(table(spark, MEDIA_FILES, [("long.mpng", "video", 30.0, video)]))
     sizes = [count for _, count in split.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 5000
     assert max(sizes) < 2 * 5000 / spark.sparkContext.defaultParallelism
@@ -147,11 +147,11 @@ def test_the_caller_supplies_decoder_and_model(spark):
         return lambda frame: np.array([[0, 0, 1, 1, 0.5, frame[0, 0, 0]]])
 
     decoder = Decoder(one_pixel_per_byte)
-    files = table(spark, odd_rows.MEDIA_FILES, [("raw.bin", "video", 1.0, bytes([7, 8, 250]))])
+    files = table(spark, MEDIA_FILES, [("raw.bin", "video", 1.0, bytes([7, 8, 250]))])
     found = inference.detect_objects(frames.media_frames(files, decoder), ["frame_number"], load_model, decoder)
     assert_same_rows(found.select("frame_number", "boxes.class_id"), [(0, [7]), (1, [8]), (2, [250])])
 
-    runs = table(spark, odd_rows.DETECTOR_FRAMES, [(1, "video", "raw.bin", 2, 1.0, 1, 1, [odd_rows.box_at(0, 0, 0)])])
+    runs = table(spark, DETECTOR_FRAMES, [(1, "video", "raw.bin", 2, 1.0, 1, 1, [odd_rows.box_at(0, 0, 0)])])
     assert tuples(recorded.box_mean_colors(runs, files, decoder)) == [(1, 0, 250, 250, 250, "white")]
 
 

@@ -17,8 +17,8 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 def final_plan(result):
     """The plan that adaptive execution ended with."""
-    result.collect()
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        result.collect()
         return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -26,7 +26,9 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
-@pytest.mark.parametrize("query", [boxes.allowed_detections, boxes.box_geometry, boxes.overlay_table, boxes.frame_detections])
+@pytest.mark.parametrize(
+    "query", [boxes.allowed_detections, boxes.box_geometry, boxes.overlay_table, boxes.frame_detections]
+)
 def test_work_on_single_frames_needs_no_shuffle_and_no_python(spark, sample_dir, query):
     plan = final_plan(query(spark, sample_dir))
     assert shuffles(plan) == 0 and not re.search("Python|Arrow", plan)

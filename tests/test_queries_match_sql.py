@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sightmill.queries import (
@@ -48,6 +50,9 @@ STATEMENTS = {
     reports.mean_area_per_class: reports.MEAN_AREA_PER_CLASS_SQL,
     reports.color_distribution: reports.COLOR_DISTRIBUTION_SQL,
     reports.objects_per_time_window: reports.OBJECTS_PER_TIME_WINDOW_SQL,
+    reports.detections_per_class: reports.DETECTIONS_PER_CLASS_SQL,
+    reports.people_per_source: reports.PEOPLE_PER_SOURCE_SQL,
+    reports.objects_over_time: reports.OBJECTS_OVER_TIME_SQL,
     reports.class_coverage: reports.CLASS_COVERAGE_SQL,
     reports.class_region_profile: reports.CLASS_REGION_PROFILE_SQL,
     reports.person_context: reports.PERSON_CONTEXT_SQL,
@@ -99,5 +104,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_sql(spark, query, sample_dir, odd_dir, empty_dir):
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, (sample_dir, odd_dir, empty_dir)))

@@ -12,14 +12,14 @@ from sightmill.models.markers import load_detector
 from sightmill.queries import cameras, streams
 from sightmill.queries.infractions import UNSENT_EVENTS_SQL, ledger_copy
 from sightmill.queries.warehouse import MERGE_NEW_BOXES_SQL, warehouse_copy
-from sightmill.schemas import BOX_KEY, CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING
+from sightmill.schemas import BOX_KEY, CAMERA_FRAMES, CAMERA_ZONES, EVENTS, STAGED_LINES, STAGING
 from sightmill.sources.dataset import read_table
 from sightmill.sources.events import read_event_log
 from sightmill.sources.staging import read_staging, unreadable_folder
 from sightmill.sources.tables import event_table, warehouse_table
 from sightmill.streaming import camera, infractions, warehouse, zones
 from sightmill.streaming.runtime import UNTIL_CAUGHT_UP, read_landed
-from tests.odd_rows import CAMERA_ZONES, ZONES, box_at, camera_frame, event
+from tests.odd_rows import ZONES, box_at, camera_frame, event
 from tests.support import assert_matches_sql, assert_same_rows, table, tuples, write_table
 
 
@@ -161,7 +161,8 @@ def test_event_dedupe(spark, odd_dir, feed, job):
 
 def test_bounded_dedupe_forgets_old_events_and_keeps_its_state_on_disk(spark, feed):
     def start(logged):
-        return infractions.start_bounded_event_dedupe(logged, feed.output, feed.checkpoint, "1 millisecond", UNTIL_CAUGHT_UP)
+        delay = "1 millisecond"
+        return infractions.start_bounded_event_dedupe(logged, feed.output, feed.checkpoint, delay, UNTIL_CAUGHT_UP)
 
     for name, times in (("a", ["1", "1", "2", "3"]), ("b", ["4"]), ("c", ["1"])):
         write_table(feed.landing, name, EVENTS, [event(text) for text in times])
