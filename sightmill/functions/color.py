@@ -14,8 +14,8 @@ WEAK_BELOW = 100
 
 
 def color_name(red: Column, green: Column, blue: Column) -> Column:
-    """One of ten names. A single strongest channel wins over a blend, so (201, 200, 50) is red."""
-    red, green, blue = (F.greatest(F.lit(0), F.least(level, F.lit(255))) for level in (red, green, blue))
+    """One of ten names, or null for null. A single strongest channel wins over a blend: (201, 200, 50) is red."""
+    red, green, blue = (F.when(level < 0, 0).when(level > 255, 255).otherwise(level) for level in (red, green, blue))
     top, bottom = F.greatest(red, green, blue), F.least(red, green, blue)
     middle = red + green + blue - top - bottom
     shade = F.when(top < BLACK_BELOW, "black").when(top > WHITE_ABOVE, "white").otherwise("gray")
@@ -25,5 +25,5 @@ def color_name(red: Column, green: Column, blue: Column) -> Column:
         F.when(top - bottom < GREY_SPREAD, shade)
         .when((top > middle) & (top > STRONG_ABOVE), primary)
         .when((middle > STRONG_ABOVE) & (bottom < WEAK_BELOW), blend)
-        .otherwise("mixed")
+        .when(top.isNotNull(), "mixed")
     )

@@ -135,7 +135,7 @@ def box_geometry(frames: DataFrame) -> DataFrame:
 
 def color_columns(color: Column) -> dict[str, Column]:
     """The staged columns for a measured colour, which is null for a box without area."""
-    name = F.when(color.isNull(), UNKNOWN_COLOR).otherwise(color_name(color.dom_r, color.dom_g, color.dom_b))
+    name = F.coalesce(color_name(color.dom_r, color.dom_g, color.dom_b), F.lit(UNKNOWN_COLOR))
     levels = {channel: F.coalesce(color[channel], F.lit(0)) for channel in ("dom_r", "dom_g", "dom_b")}
     return {**levels, "dominant_color_name": name}
 

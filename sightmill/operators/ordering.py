@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sightmill.functions.text import named
@@ -23,6 +23,17 @@ def with_running_totals(
     group = [named(name) for name in by]
     sliced = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
+    own_slice = Window.partitionBy(*group, "_slice").orderBy(*order)
+    local = sliced.withColumns(
+        {
+            "place": F.row_number().over(own_slice).cast("bigint"),
+            "running": F.sum(weight).over(own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "total": F.sum(weight).over(_whole(own_slice)),
+        }
+    )
+    if sliced.rdd.getNumPartitions() <= 1:
+        return local.drop("_slice")
+
     slices = Window.partitionBy(*group).orderBy("_slice")
     offsets = (
         sliced.groupBy(*group, "_slice")
@@ -32,19 +43,16 @@ def with_running_totals(
             "_slice",
             (F.sum("_rows").over(slices) - F.col("_rows")).alias("_rows_before"),
             (F.sum("_weight").over(slices) - F.col("_weight")).alias("_weight_before"),
-            F.sum("_weight")
-            .over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-            .alias("total"),
+            F.sum("_weight").over(_whole(slices)).alias("_group_weight"),
         )
     )
-
-    so_far = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sliced.withColumns(
-        {"_local_rows": F.row_number().over(so_far), "_local_weight": F.sum(weight).over(so_far)}
-    )
     return join_on(local, offsets, [*by, "_slice"]).select(
         *map(named, rows.columns),
-        (F.col("_rows_before") + F.col("_local_rows")).alias("place"),
-        (F.col("_weight_before") + F.col("_local_weight")).alias("running"),
-        "total",
+        (F.col("_rows_before") + F.col("place")).alias("place"),
+        (F.col("_weight_before") + F.col("running")).alias("running"),
+        F.col("_group_weight").alias("total"),
     )
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

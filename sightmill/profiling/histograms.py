@@ -36,9 +36,10 @@ def _bin_number(value: Column, low: Column | float, step: Column | float, bins:
 
     Dividing by the width can miss by one for a value on an edge, so the result is checked against the edges.
     """
-    guess = F.floor((value - low) / step)
-    number = guess - (value < _edge(guess, low, step)).cast("int") + (value >= _edge(guess + 1, low, step)).cast("int")
-    return F.when(value.isNotNull(), F.least(number, F.lit(bins) - 1)).cast("int")
+    last = F.lit(bins) - 1
+    guess = F.least(F.floor((value - low) / step), last).cast("int")
+    too_high, too_low = value < _edge(guess, low, step), (value >= _edge(guess + 1, low, step)) & (guess < last)
+    return guess - too_high.cast("int") + too_low.cast("int")
 
 
 def _extremes(table: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:

@@ -57,7 +57,9 @@ def summarize(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 def describe_numeric(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of the finite values of each column."""
     columns = columns or numeric_columns(table)
-    spread = measures(table, columns).groupBy("column_name").agg(F.stddev_samp("number").alias("std_value"))
+    # Merging the partial means of a constant column leaves rounding noise where the deviation should be 0.
+    deviation = F.stddev_samp("number") * (F.min("number") < F.max("number")).cast("int")
+    spread = measures(table, columns).groupBy("column_name").agg(deviation.alias("std_value"))
     described = summarize(number_tallies(table, columns), ["column_name"]).join(spread, "column_name")
     return for_every_column(described, columns, ["value_count"]).select(
         "column_name", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"

@@ -7,6 +7,7 @@ line is joined to its own file's header. Large files are still split across task
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,10 +28,10 @@ INFERRED_TYPES = {"integer": "bigint", "double": "double", "string": "string"}
 
 def raw_lines(text: DataFrame, folder: str) -> DataFrame:
     """Tag a batch or streaming text scan with each line's file and split, and leave out subfolders."""
-    depth = folders.qualified(text.sparkSession, folder).rstrip("/").split(":", 1)[1].lstrip("/").count("/") + 1
-    path = F.col("_metadata.file_path")
-    return text.where(F.regexp_count(F.regexp_replace(path, r"\A[^:]+:/+", ""), F.lit("/")) <= depth).select(
-        path_from_uri(path).alias("file_path"),
+    uri, path_part = F.col("_metadata.file_path"), "[^/]+"
+    folder_depth = len(re.findall(path_part, folders.qualified(text.sparkSession, folder)))
+    return text.where(F.regexp_count(uri, F.lit(path_part)) <= folder_depth + 1).select(
+        uri.alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -38,14 +39,16 @@ def raw_lines(text: DataFrame, folder: str) -> DataFrame:
 
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the ``raw_lines`` of each file from 1, by counting the lines of the splits before theirs."""
-    tagged = raw.withColumn("row_id", F.monotonically_increasing_id())
-    through_split = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = (
-        tagged.groupBy("file_path", "split_start")
+    # Spark sizes splits by the cores it has, so after losing an executor a second scan might cut files elsewhere.
+    tagged = checkpointed(raw.withColumn("row_id", F.monotonically_increasing_id()))
+    split = ["file_uri", "split_start"]
+    through_split = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
+    splits = (
+        tagged.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
-        .select("file_path", "split_start", (through_split - F.col("last_id")).alias("shift"))
+        .withColumns({"file_path": path_from_uri(F.col("file_uri")), "shift": through_split - F.col("last_id")})
     )
-    return tagged.join(broadcast_if_small(shifts), ["file_path", "split_start"]).select(
+    return tagged.join(broadcast_if_small(splits), split).select(
         "file_path", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -62,13 +65,14 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line_text")).alias("names"))
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+
+
 def _records(lines: DataFrame, headers: DataFrame) -> Sifted:
     """Each non-empty line after the first as ``fields``, beside its file's row of ``headers``."""
-    records = (
-        lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-        .withColumn("fields", csv_fields(F.col("line_text")))
-        .join(broadcast_if_small(headers), "file_path")
-    )
+    headers = broadcast_if_small(headers.withColumn("header_width", F.size("names")).drop("names"))
+    records = _data_lines(lines).withColumn("fields", csv_fields(F.col("line_text"))).join(headers, "file_path")
     fits = F.size("fields") <= F.col("header_width")
     return Sifted(records.where(fits), records.where(~fits).select("file_path", "line_no", "line_text"))
 
@@ -87,25 +91,30 @@ def bind_by_header(
     headers = _headers(lines)
     if standard_name:
         headers = headers.withColumn("names", F.transform("names", standard_name))
-    places = F.transform(F.lit(list(layout)), lambda name: F.array_position("names", name).cast("int") - 1)
-    records, overlong = _records(
-        lines, headers.select("file_path", F.size("names").alias("header_width"), places.alias("places"))
+    # One loop per type keeps the generated code small. With an expression per column, the JVM would find the
+    # method too long to compile and would interpret it for every line.
+    by_type = {kind: [name for name in layout if layout[name] == kind] for kind in layout.values()}
+
+    def places(kind: str) -> Column:
+        return F.transform(F.lit(by_type[kind]), lambda name: F.array_position("names", name).cast("int") - 1)
+
+    def values(kind: str) -> Column:
+        return F.transform(f"{kind}_places", lambda place: parse_field(F.get("fields", place), kind))
+
+    bindings = headers.withColumns({f"{kind}_places": places(kind) for kind in by_type})
+    records, overlong = _records(lines, bindings)
+    typed = records.withColumns({f"{kind}_values": values(kind) for kind in by_type}).selectExpr(
+        *keep, *(f"get({kind}_values, {by_type[kind].index(name)})" for name, kind in layout.items())
     )
-    texts = records.selectExpr(*keep, *(f"get(fields, places[{place}]) AS _{place}" for place in range(len(layout))))
-    typed = texts.select(*keep, *(parse_field(texts[f"_{place}"], kind) for place, kind in enumerate(layout.values())))
     return Sifted(typed.toDF(*keep, *layout), overlong)
 
 
 def bind_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
     """Typed rows from files that all have the layout's column order; further fields are ignored."""
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     # A generator keeps later filters from being pushed below the split, which would repeat it per filter.
-    return records.select(F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields")).select(
-        *(
-            parse_field(F.get("fields", place), kind).alias(name)
-            for place, (name, kind) in enumerate(layout.items())
-        )
-    )
+    records = _data_lines(lines).select(F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields"))
+    typed = (parse_field(F.get("fields", place), kind) for place, kind in enumerate(layout.values()))
+    return records.select(*typed).toDF(*layout)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -114,7 +123,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Empty fields and ``nan`` are missing values, and a column without any value is text.
     """
     headers = _headers(lines)
-    records = _records(lines, headers.select("file_path", F.size("names").alias("header_width"))).rows
+    records = _records(lines, headers).rows
     text = F.col("text")
     needed = F.when(is_whole_number(text), 0).when(is_decimal_number(text), 1).otherwise(2)
     observed = (

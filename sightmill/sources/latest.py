@@ -29,7 +29,7 @@ class LatestTable:
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
         versioned = changed.select(*self.layout, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        versioned.hint("rebalance").write.mode("append").parquet(self.folder)
+        versioned.write.mode("append").parquet(self.folder)
 
     def read(self) -> DataFrame:
         if not folders.exists(self.spark, self.folder):

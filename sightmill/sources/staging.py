@@ -44,5 +44,4 @@ def unreadable_folder(staging_folder: str) -> str:
 def set_unreadable_aside(unreadable: DataFrame, staging_folder: str, name: str) -> None:
     """List one run's unreadable files or frames as JSON lines, if there are any."""
     if not unreadable.isEmpty():
-        listing = unreadable.hint("rebalance").write
-        Delivery(unreadable.sparkSession, unreadable_folder(staging_folder), name).deliver(listing.json)
+        Delivery(unreadable.sparkSession, unreadable_folder(staging_folder), name).deliver(unreadable.write.json)
