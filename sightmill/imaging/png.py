@@ -62,6 +62,7 @@ def _undo_band(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
     diagonals = sheared.reshape(len(sheared), -1)
     here, above = diagonals[:, channels:], diagonals[:, :-channels]
     kinds = filters.repeat(channels)
+    # How many halves of the left and of the upper neighbour each filter adds.
     left_halves, up_halves = np.array([[0, 2, 0, 1, 0], [0, 0, 2, 1, 0]], np.int16).take(kinds, axis=1)
     is_paeth, has_paeth = kinds == _PAETH, _PAETH in filters
     for own, left, up, corner in zip(here[2:], here[1:], above[1:], above):
@@ -92,7 +93,7 @@ def decode(data: bytes) -> np.ndarray:
     rows, color_type, _ = _inflate(data, 0)
     channels, blue_green_red = _COLOR_TYPES[color_type]
     filters, deltas = rows[:, 0], rows[:, 1:].reshape(len(rows), -1, channels)
-    undo = _undo_linear_filters if filters.max() <= _UP else _undo_any_filters
+    undo = _undo_linear_filters if filters.max() < _AVERAGE else _undo_any_filters
     return np.ascontiguousarray(undo(filters, deltas)[:, :, blue_green_red])
 
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 import sightmill
+from sightmill.schemas import Layout, ddl
 
 Task = TypeVar("Task", bound=Callable)
 
+_BATCH_BYTES = 16 * 2**20
+_BATCH_ROWS = 2048
+
 
 def portable(task: Task) -> Task:
     """Mark a function that runs on executors. The helpers it uses travel with it and need no installing."""
@@ -21,15 +27,69 @@ def portable(task: Task) -> Task:
     return task
 
 
+def without_copies(batch: pa.RecordBatch, key: Sequence[str]) -> pa.RecordBatch:
+    """The first row of each key in a batch, in their old order."""
+    keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
+    firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+    return batch if len(firsts) == len(batch) else batch.take(np.sort(firsts))
+
+
 def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the copies of a key that lie in the same Arrow batch, without a shuffle and without state."""
-    key = list(key)
 
     @portable
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.table(batch.select(key)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
-            yield batch if len(firsts) == len(batch) else batch.take(firsts["_row_min"].combine_chunks())
+        return (without_copies(batch, key) for batch in batches)
 
     return rows.mapInArrow(thin, rows.schema)
+
+
+def _bytes_in(value: object) -> int:
+    """The size of the binary values in a row, also inside lists of structs. All else is small beside them."""
+    if isinstance(value, tuple) or (isinstance(value, list) and value and isinstance(value[0], tuple)):
+        return sum(map(_bytes_in, value))
+    return len(value) if isinstance(value, bytes) else 0
+
+
+def expand_rows(
+    rows: DataFrame,
+    keep: Sequence[str],
+    inputs: Sequence[str],
+    outputs: Layout,
+    load: Callable[[], Callable[..., Iterable[tuple]]],
+    thin_by: Sequence[str] = (),
+) -> DataFrame:
+    """One row of the ``keep`` columns and the ``outputs`` per tuple that a function yields for a row's ``inputs``.
+
+    ``load`` returns that function, once in each task that has rows. Results leave in batches of bounded size,
+    however much one row expands. With ``thin_by``, copies of that key within a batch are skipped.
+    """
+    produced = StructType.fromDDL(ddl(outputs))
+    fields = to_arrow_schema(produced)
+
+    def pack(kept: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
+        places, *columns = zip(*pending)
+        batch = kept.take(list(places))
+        for field, values in zip(fields, columns, strict=True):
+            batch = batch.append_column(field, pa.array(values, field.type))
+        return batch
+
+    @portable
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = None
+        for batch in batches:
+            expand = expand or load()
+            batch = without_copies(batch, thin_by) if thin_by else batch
+            kept, pending, size = batch.select(keep), [], 0
+            for place, arguments in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
+                for values in expand(*arguments):
+                    pending.append((place, *values))
+                    size += _bytes_in(values)
+                    if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
+                        yield pack(kept, pending)
+                        pending, size = [], 0
+            if pending:
+                yield pack(kept, pending)
+
+    schema = StructType([*(rows.schema[name] for name in keep), *produced])
+    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)

@@ -109,17 +109,21 @@ def clean_detections(staged: DataFrame, min_confidence: float = MIN_CONFIDENCE)
 
 def rejected_detections(staged: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Every staged row that cleaning drops, unchanged, with the reason in ``rule_name``."""
-    faulty = staged.withColumn("rule_name", first_fault(min_confidence)).where("rule_name IS NOT NULL")
-
-    valid = valid_detections(staged, min_confidence)
     line = F.struct(*LINE_KEY)
+    # Only keys and line numbers are grouped. The leading hash makes the sort behind that cheap.
     repeated = (
-        valid.groupBy(*BOX_KEY)
+        valid_detections(staged, min_confidence)
+        .groupBy(F.xxhash64(*BOX_KEY), *BOX_KEY)
         .agg(F.min(line).alias("_kept_line"), F.count("*").alias("_copies"))
         .where(F.col("_copies") > 1)
+        .select(*BOX_KEY, "_kept_line")
+    )
+    rule = F.coalesce(first_fault(min_confidence), F.when(line > F.col("_kept_line"), DUPLICATE))
+    return (
+        join_on(staged, broadcast_if_small(repeated), BOX_KEY, "left")
+        .select(*staged.columns, rule.alias("rule_name"))
+        .where(F.col("rule_name").isNotNull())
     )
-    later_copies = join_on(valid, broadcast_if_small(repeated), BOX_KEY).where(line > F.col("_kept_line"))
-    return faulty.unionByName(later_copies.select(*staged.columns, F.lit(DUPLICATE).alias("rule_name")))
 
 
 def cleaning_funnel(staged: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

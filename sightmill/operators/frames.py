@@ -7,81 +7,34 @@ of times larger, so they are never shuffled, and they reach the JVM only if the
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from sightmill.functions.temporal import frame_seconds
 from sightmill.functions.text import source_name
 from sightmill.imaging import png
 from sightmill.imaging.decoders import PNG, Decoder, until_unreadable
-from sightmill.operators.arrow import portable
+from sightmill.operators.arrow import expand_rows
 from sightmill.operators.relational import Sifted, fill_cores, stack, task_count
-from sightmill.schemas import Layout, ddl
+from sightmill.schemas import Layout
 
 MEDIA_TYPES = ("image", "video")
 MEDIA_FRAME = ("file_path", "source_type", "fps", "frame_number")
 
-_BATCH_BYTES = 16 * 2**20
-_BATCH_ROWS = 2048
-
-
-def _bytes_in(value: object) -> int:
-    if isinstance(value, tuple) or (isinstance(value, list) and value and isinstance(value[0], tuple)):
-        return sum(map(_bytes_in, value))
-    return len(value) if isinstance(value, bytes) else 0
-
-
-def _expand_rows(
-    rows: DataFrame,
-    keep: Sequence[str],
-    inputs: Sequence[str],
-    outputs: Layout,
-    load: Callable[[], Callable[..., Iterable[tuple]]],
-) -> DataFrame:
-    """One row per tuple that a function yields for a row's inputs, in batches of bounded size."""
-    keep, inputs, produced = list(keep), list(inputs), StructType.fromDDL(ddl(outputs))
-    fields = to_arrow_schema(produced)
-
-    def pack(kept: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
-        places, *columns = zip(*pending)
-        batch = kept.take(list(places))
-        for field, values in zip(fields, columns, strict=True):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        return batch
-
-    @portable
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        expand = None
-        for batch in batches:
-            expand = expand or load()
-            kept, pending, size = batch.select(keep), [], 0
-            for place, arguments in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
-                for values in expand(*arguments):
-                    pending.append((place, *values))
-                    size += _bytes_in(values)
-                    if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-                        yield pack(kept, pending)
-                        pending, size = [], 0
-            if pending:
-                yield pack(kept, pending)
-
-    schema = StructType([*(rows.schema[name] for name in keep), *produced])
-    return rows.select(*dict.fromkeys([*keep, *inputs])).mapInArrow(run, schema)
+LoadStep = Callable[[], Callable[..., tuple]]
 
 
 def map_frames(
     frames: DataFrame,
     keep: Sequence[str],
     outputs: Layout,
-    load_step: Callable[[], Callable[..., tuple]],
+    load_step: LoadStep,
     inputs: Sequence[str] = (),
     decoder: Decoder = PNG,
+    thin_by: Sequence[str] = (),
 ) -> DataFrame:
     """Decode every ``picture`` and give each frame the ``keep`` columns, ``is_readable`` and the ``outputs``.
 
@@ -104,12 +57,36 @@ def map_frames(
         return expand
 
     layout = {"_offset": "int", "is_readable": "boolean", **outputs}
-    mapped = _expand_rows(frames, keep, ["picture", *inputs], layout, load)
+    mapped = expand_rows(frames, keep, ["picture", *inputs], layout, load, thin_by)
     if "frame_number" in keep:
         mapped = mapped.withColumn("frame_number", F.col("frame_number") + F.col("_offset"))
     return mapped.drop("_offset")
 
 
+def map_camera_frames(
+    frames: DataFrame,
+    outputs: Layout,
+    load_step: LoadStep,
+    inputs: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    devices: DataFrame | None = None,
+    bulky: bool = False,
+) -> DataFrame:
+    """``map_frames`` over the ``png`` of each camera ``frame_id``, once however often it was delivered.
+
+    Repeats are removed from the results, so no picture is shuffled, unless the results are ``bulky`` and the
+    pictures are the smaller. With a table of ``devices``, only their frames count, its columns can be inputs,
+    and each task gets its frames device by device.
+    """
+    key = ["frame_id"]
+    pictures = fill_cores(frames.dropDuplicates(key) if bulky else frames, scan=frames)
+    if devices is not None:
+        pictures = pictures.join(devices, "dispositivo").sortWithinPartitions("dispositivo")
+    pictures = pictures.withColumnRenamed("png", "picture")
+    mapped = map_frames(pictures, [*key, *keep], outputs, load_step, inputs, thin_by=key)
+    return mapped if bulky else mapped.dropDuplicates(key)
+
+
 def sift(mapped: DataFrame, key: Sequence[str]) -> Sifted:
     """Split the result of ``map_frames`` into the readable frames and the keys of the others."""
     readable = F.col("is_readable")
@@ -133,7 +110,7 @@ def _cut_videos(videos: DataFrame, decoder: Decoder) -> DataFrame:
         yield from enumerate(pictures, 1)
 
     outputs = {"frame_number": "int", "picture": "binary"}
-    return _expand_rows(videos, ["file_path", "source_type", "fps"], ["file_bytes"], outputs, lambda: cut)
+    return expand_rows(videos, ["file_path", "source_type", "fps"], ["file_bytes"], outputs, lambda: cut)
 
 
 def media_frames(files: DataFrame, decoder: Decoder = PNG, source_types: Sequence[str] = MEDIA_TYPES) -> DataFrame:
@@ -164,12 +141,6 @@ def png_frames(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
     return encoded.select(*MEDIA_FRAME, F.col("png").alias("picture"))
 
 
-def camera_pictures(frames: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each camera frame once, however often it was delivered: ``frame_id``, the columns and ``picture``."""
-    needed = frames.select("frame_id", *columns, F.col("png").alias("picture"))
-    return fill_cores(needed.dropDuplicates(["frame_id"]), scan=needed)
-
-
 def _describe(frames: DataFrame, decoder: Decoder, pixels: bool) -> DataFrame:
     def step(frame: np.ndarray) -> tuple:
         data = frame.tobytes()
@@ -212,6 +183,6 @@ def unreadable_files(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
             yield (None if data is None else len(data),)
 
     media = fill_cores(of_type(files, *MEDIA_TYPES))
-    return _expand_rows(
+    return expand_rows(
         media, ["file_path", "source_type"], ["source_type", "file_bytes"], {"size_bytes": "bigint"}, lambda: check
     )

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from sightmill.imaging.decoders import PNG, Decoder
 from sightmill.imaging.pixels import box_color, crop, letterbox, resize, to_grey
 from sightmill.models import Detector, FaceModels, PoseModel
-from sightmill.operators.frames import camera_pictures, map_frames
-from sightmill.operators.preparation import POSE_SIDE, load_zone_masker, zone_pictures
+from sightmill.operators.frames import LoadStep, map_camera_frames, map_frames
+from sightmill.operators.preparation import POSE_SIDE, map_masked_frames
 from sightmill.schemas import BOXES, CAMERA_HEIGHT, CAMERA_WIDTH, FACES, POSES
 
 COLORS = "array<struct<dom_r:int,dom_g:int,dom_b:int>>"
@@ -30,16 +30,19 @@ def _regions(found: Iterable[Sequence[float]]) -> list[tuple]:
     return [(*map(int, region[:4]), float(region[4])) for region in found]
 
 
-def detect_objects(
-    frames: DataFrame, keep: Sequence[str], load_model: Callable[[], Detector], decoder: Decoder = PNG
-) -> DataFrame:
-    """The ``boxes`` of every class and score that the model finds in each ``picture``."""
-
+def _detecting(load_model: Callable[[], Detector]) -> LoadStep:
     def load_step() -> Callable[[np.ndarray], tuple]:
         model = load_model()
         return lambda frame: (_boxes(model(frame)),)
 
-    return map_frames(frames, keep, {"boxes": BOXES}, load_step, decoder=decoder)
+    return load_step
+
+
+def detect_objects(
+    frames: DataFrame, keep: Sequence[str], load_model: Callable[[], Detector], decoder: Decoder = PNG
+) -> DataFrame:
+    """The ``boxes`` of every class and score that the model finds in each ``picture``."""
+    return map_frames(frames, keep, {"boxes": BOXES}, _detecting(load_model), decoder=decoder)
 
 
 def detect_and_measure(
@@ -72,14 +75,8 @@ def detect_and_measure(
 
 def detect_in_zones(frames: DataFrame, zones: DataFrame, load_model: Callable[[], Detector]) -> DataFrame:
     """The ``boxes`` that the model finds in each camera frame, stretched and masked to its zone."""
-
-    def load_step() -> Callable[..., tuple]:
-        model, mask = load_model(), load_zone_masker(CAMERA_WIDTH, CAMERA_HEIGHT)
-        return lambda frame, vertices: (_boxes(model(mask(frame, vertices)[0])),)
-
-    timing = ("run_id", "frame_number", "captured_at")
-    keep = ("frame_id", "dispositivo", *timing)
-    return map_frames(zone_pictures(frames, zones, *timing), keep, {"boxes": BOXES}, load_step, ["vertices"])
+    keep = ("dispositivo", "run_id", "frame_number", "captured_at")
+    return map_masked_frames(frames, zones, {"boxes": BOXES}, _detecting(load_model), keep).drop("kept_pixels")
 
 
 def detect_poses(frames: DataFrame, load_model: Callable[[], PoseModel], side: int = POSE_SIDE) -> DataFrame:
@@ -94,7 +91,7 @@ def detect_poses(frames: DataFrame, load_model: Callable[[], PoseModel], side: i
 
         return step
 
-    return map_frames(camera_pictures(frames), ["frame_id"], {"poses": POSES}, load_step)
+    return map_camera_frames(frames, {"poses": POSES}, load_step)
 
 
 def detect_faces(frames: DataFrame, load_models: Callable[[], FaceModels]) -> DataFrame:
@@ -119,4 +116,4 @@ def detect_faces(frames: DataFrame, load_models: Callable[[], FaceModels]) -> Da
 
         return step
 
-    return map_frames(camera_pictures(frames), ["frame_id"], {"faces": FACES}, load_step)
+    return map_camera_frames(frames, {"faces": FACES}, load_step)

@@ -7,7 +7,7 @@ of that name holds the prepared frame's bytes, row by row; otherwise only its me
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.imaging.pixels import channel_means, crop, letterbox, polygon_mask, resize, to_grey
-from sightmill.operators.frames import camera_pictures, map_frames, sift
+from sightmill.operators.frames import LoadStep, map_camera_frames, sift
 from sightmill.operators.relational import Sifted
-from sightmill.schemas import CAMERA_HEIGHT, CAMERA_WIDTH
+from sightmill.schemas import CAMERA_HEIGHT, CAMERA_WIDTH, Layout
 
 POSE_SIDE = 256
 
@@ -25,52 +25,52 @@ _MEANS = {"mean_b": "double", "mean_g": "double", "mean_r": "double"}
 _KEY = ["frame_id"]
 
 
-def zone_pictures(frames: DataFrame, zones: DataFrame, *columns: str) -> DataFrame:
-    """``camera_pictures`` with the ``vertices`` of their zone; frames of devices without one are left out.
+def map_masked_frames(
+    frames: DataFrame,
+    zones: DataFrame,
+    outputs: Layout,
+    load_step: LoadStep,
+    keep: Sequence[str] = (),
+    bulky: bool = False,
+) -> DataFrame:
+    """``map_camera_frames`` over frames that are stretched to the camera's size and black outside their zone.
 
-    Each task gets its frames device by device, so that it builds each mask only once.
+    The results also have the number of ``kept_pixels``. Frames of devices without a zone are left out.
     """
-    pictures = camera_pictures(frames, "dispositivo", *columns)
-    return pictures.join(zones.select("dispositivo", "vertices"), "dispositivo").sortWithinPartitions("dispositivo")
 
+    def load_masking_step() -> Callable[..., tuple]:
+        step = load_step()
 
-def load_zone_masker(width: int, height: int) -> Callable[[np.ndarray, list[dict]], tuple[np.ndarray, int]]:
-    """A function that stretches a frame and blanks it outside a polygon; it also counts the pixels kept."""
+        # Frames come device by device, so a task builds each mask only once.
+        @lru_cache(maxsize=1)
+        def mask_of(polygon: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, int]:
+            inside = polygon_mask(polygon, CAMERA_WIDTH, CAMERA_HEIGHT)
+            return np.dstack([inside * np.uint8(255)] * 3), int(np.count_nonzero(inside))
 
-    @lru_cache(maxsize=4)
-    def mask_of(polygon: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, int]:
-        inside = polygon_mask(polygon, width, height)
-        return np.dstack([inside * np.uint8(255)] * 3), int(np.count_nonzero(inside))
+        def masking_step(frame: np.ndarray, vertices: list[dict]) -> tuple:
+            mask, kept = mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
+            stretched = resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)
+            stretched &= mask
+            return kept, *step(stretched)
 
-    def masked(frame: np.ndarray, vertices: list[dict]) -> tuple[np.ndarray, int]:
-        mask, kept = mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
-        stretched = resize(frame, width, height)
-        stretched &= mask
-        return stretched, kept
+        return masking_step
 
-    return masked
+    outputs, polygons = {"kept_pixels": "int", **outputs}, zones.select("dispositivo", "vertices")
+    return map_camera_frames(frames, outputs, load_masking_step, ["vertices"], keep, polygons, bulky)
 
 
 def _sifted(prepared: DataFrame, pixels: bool) -> Sifted:
     return sift(prepared if pixels else prepared.drop("pixels"), _KEY)
 
 
-def mask_zone_frames(
-    frames: DataFrame, zones: DataFrame, pixels: bool = False, width: int = CAMERA_WIDTH, height: int = CAMERA_HEIGHT
-) -> Sifted:
+def mask_zone_frames(frames: DataFrame, zones: DataFrame, pixels: bool = False) -> Sifted:
     """Frames stretched to the detector's size, black outside their camera's zone."""
 
-    def load_step() -> Callable[..., tuple]:
-        mask = load_zone_masker(width, height)
+    def step(masked: np.ndarray) -> tuple:
+        return *channel_means(masked), masked.tobytes() if pixels else None
 
-        def step(frame: np.ndarray, vertices: list[dict]) -> tuple:
-            masked, kept = mask(frame, vertices)
-            return kept, *channel_means(masked), masked.tobytes() if pixels else None
-
-        return step
-
-    outputs = {"kept_pixels": "int", **_MEANS, "pixels": "binary"}
-    return _sifted(map_frames(zone_pictures(frames, zones), _KEY, outputs, load_step, ["vertices"]), pixels)
+    outputs = {**_MEANS, "pixels": "binary"}
+    return _sifted(map_masked_frames(frames, zones, outputs, lambda: step, bulky=pixels), pixels)
 
 
 def letterbox_frames(frames: DataFrame, pixels: bool = False, side: int = POSE_SIDE) -> Sifted:
@@ -82,7 +82,7 @@ def letterbox_frames(frames: DataFrame, pixels: bool = False, side: int = POSE_S
 
     placement = dict.fromkeys(("content_width", "content_height", "pad_left", "pad_top"), "int")
     outputs = {**placement, **_MEANS, "pixels": "binary"}
-    return _sifted(map_frames(camera_pictures(frames), _KEY, outputs, lambda: step), pixels)
+    return _sifted(map_camera_frames(frames, outputs, lambda: step, bulky=pixels), pixels)
 
 
 def mirror_grey_frames(frames: DataFrame, pixels: bool = False) -> Sifted:
@@ -101,7 +101,7 @@ def mirror_grey_frames(frames: DataFrame, pixels: bool = False) -> Sifted:
         "mean_grey": "double",
         "pixels": "binary",
     }
-    return _sifted(map_frames(camera_pictures(frames), _KEY, outputs, lambda: step), pixels)
+    return _sifted(map_camera_frames(frames, outputs, lambda: step, bulky=pixels), pixels)
 
 
 def face_crops(frames: DataFrame) -> Sifted:
@@ -123,8 +123,8 @@ def face_crops(frames: DataFrame) -> Sifted:
             crops.append((face_no, grey.shape[1], grey.shape[0], grey.tobytes()))
         return (crops,)
 
-    with_faces = frames.withColumn("regions", F.filter(F.transform("faces", region), is_whole))
-    pictures = camera_pictures(with_faces.where(F.size("faces") > 0), "regions")
+    regions = F.filter(F.transform("faces", region), is_whole)
+    with_faces = frames.where(F.size("faces") > 0).withColumn("regions", regions)
     outputs = {"crops": "array<struct<face_no:int,crop_width:int,crop_height:int,grey_pixels:binary>>"}
-    cropped, unreadable = sift(map_frames(pictures, _KEY, outputs, lambda: step, ["regions"]), _KEY)
+    cropped, unreadable = sift(map_camera_frames(with_faces, outputs, lambda: step, ["regions"]), _KEY)
     return Sifted(cropped.select("frame_id", F.inline("crops")), unreadable)

@@ -14,8 +14,10 @@ from sightmill.functions.text import named
 from sightmill.schemas import Layout, ddl
 from sightmill.session import shared_folder
 
+# The most that is ever sent to every task: a join side, 8-byte hashes of keys, and values in a scan filter.
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_HASHES = 2_000_000
+PUSHED_VALUES = 500
 
 
 class Sifted(NamedTuple):
@@ -103,13 +105,29 @@ def absent_from(
     return join_on(batch, known.distinct(), key, "left_anti")
 
 
+def prune_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows that share a column's value with a batch, or all of them if the batch has many values.
+
+    The filter reaches the Parquet reader, which skips the row groups of other loads by their statistics.
+    """
+    found = collect_if_small(batch.select(column).distinct(), PUSHED_VALUES)
+    if found is None:
+        return stored
+    values = [value for (value,) in found if value is not None]
+    is_shared = named(column).isin(values)
+    return stored.where(is_shared if len(values) == len(found) else is_shared | named(column).isNull())
+
+
 def task_count(scan: DataFrame) -> int:
     """Enough tasks for work that grows with a scan: one per split, and at least one per core."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
 def fill_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Deal costly rows out to all cores if their scan has too few splits; large inputs are not shuffled."""
+    """Deal costly rows out to all cores if their scan has too few splits; large inputs are not shuffled.
+
+    Pass the ``scan`` for rows that come from a shuffle, since counting their own partitions would run it.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     splits = (rows if scan is None else scan).rdd.getNumPartitions()
     return rows.repartition(cores) if splits < cores else rows

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from sightmill.operators.infractions import distinct_events, portable_paths
-from sightmill.operators.relational import absent_from, checkpointed, no_rows
+from sightmill.operators.relational import absent_from, checkpointed, no_rows, prune_to
 from sightmill.schemas import EVENTS
 from sightmill.sources import folders
 from sightmill.sources.delivery import Delivery
@@ -46,7 +46,8 @@ def send_new_events(events: DataFrame, ledger_folder: str, table: ExternalTable)
         _finish(entry, table)
 
     logged = checkpointed(distinct_events(events))
-    unsent = checkpointed(absent_from(logged, read_ledger(spark, ledger_folder), list(EVENTS), logged.count()))
+    ledger = prune_to(read_ledger(spark, ledger_folder), logged, "fechahora")
+    unsent = checkpointed(absent_from(logged, ledger, list(EVENTS), logged.count()))
     count = unsent.count()
     if count:
         entry = Delivery(spark, ledger_folder, f"poll_{uuid.uuid4().hex}")

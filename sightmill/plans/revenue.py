@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightmill.schemas import REVENUE
 from sightmill.sources import folders
-from sightmill.sources.csv_files import bind_by_position, read_lines
+from sightmill.sources.csv_files import read_by_position
 
 
 def avg_revenue_by_region(sales: DataFrame) -> DataFrame:
@@ -21,17 +21,18 @@ def _require_earlier_result(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds something other than an earlier result")
 
 
-def publish_revenue(lines: DataFrame, output_path: str, files: int = 1) -> DataFrame:
-    """Overwrite the output with the means of the given CSV lines, and return it as stored.
+def publish_revenue(sales: DataFrame, output_path: str, files: int = 1) -> DataFrame:
+    """Overwrite the output with the means of some sales, and return it as stored.
 
-    Only an earlier result is replaced. A path that holds anything else, such as the input, is refused.
+    Only the means, one row per region, are gathered into ``files`` files. And only an earlier result is
+    replaced: a path that holds anything else, such as the input, is refused.
     """
-    _require_earlier_result(lines.sparkSession, output_path)
-    means = avg_revenue_by_region(bind_by_position(lines, REVENUE))
+    _require_earlier_result(sales.sparkSession, output_path)
+    means = avg_revenue_by_region(sales)
     means.repartition(files).write.mode("overwrite").parquet(output_path)
-    return lines.sparkSession.read.schema(means.schema).parquet(output_path)
+    return sales.sparkSession.read.schema(means.schema).parquet(output_path)
 
 
 def run_revenue_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read a headed CSV file, or a folder of them, and publish its mean revenue per region."""
-    return publish_revenue(read_lines(spark, input_path), output_path)
+    return publish_revenue(read_by_position(spark, input_path, REVENUE), output_path)

@@ -17,7 +17,7 @@ from sightmill.operators.cleaning import (
     rejected_detections,
     row_rules,
 )
-from sightmill.operators.relational import Sifted, absent_from, checkpointed
+from sightmill.operators.relational import Sifted, absent_from, checkpointed, prune_to
 from sightmill.profiling.overview import missing_cells
 from sightmill.schemas import BOX_KEY, FRAME_KEY, STAGING
 from sightmill.sources.staging import read_staging
@@ -102,8 +102,11 @@ def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str
     """Append the candidates whose key the table lacks. Stored rows are never changed."""
     candidates = checkpointed(candidates)
     offered = candidates.count()
+    stored = table.create().read()
+    if "source_id" in key:
+        stored = prune_to(stored, candidates, "source_id")
     # The new rows are fixed before the write, since afterwards the table would no longer lack them.
-    unseen = checkpointed(absent_from(candidates, table.create().read(), key, offered))
+    unseen = checkpointed(absent_from(candidates, stored, key, offered))
     report = AppendReport(offered, unseen.count(), unseen)
     if report.appended:
         table.append(unseen)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightmill.operators.relational import stack
 from sightmill.plans.revenue import publish_revenue
-from sightmill.schemas import EVENTS, STAGING
+from sightmill.schemas import EVENTS, REVENUE, STAGING
 from sightmill.sources import csv_files
 from sightmill.sources.dataset import read_table
 from sightmill.sources.events import conform_events
@@ -116,7 +116,8 @@ def inferred_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mean positive revenue of each region as one Parquet file, and read it back."""
-    return publish_revenue(folder_lines(spark, data_dir, "revenue"), f"{scratch_folder(spark)}/revenue")
+    sales = csv_files.bind_by_position(folder_lines(spark, data_dir, "revenue"), REVENUE)
+    return publish_revenue(sales, f"{scratch_folder(spark)}/revenue")
 
 
 AVG_REVENUE_BY_REGION_SQL = f"""

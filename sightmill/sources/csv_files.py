@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightmill.functions.text import csv_fields, is_decimal_number, is_whole_number, parse_field, path_from_uri
-from sightmill.operators.relational import Sifted, broadcast_if_small
-from sightmill.schemas import Layout
+from sightmill.operators.relational import Sifted, broadcast_if_small, checkpointed
+from sightmill.schemas import Layout, ddl
 from sightmill.sources import folders
 
 # Options under which Spark reads and writes the same dialect as ``csv_fields``.
@@ -117,6 +117,12 @@ def bind_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
     return records.select(*typed).toDF(*layout)
 
 
+def read_by_position(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """``bind_by_position`` straight from files, which needs no line numbers and so takes a single pass."""
+    texts = spark.read.schema(ddl(dict.fromkeys(layout, "string"))).options(**HEADED_CSV).csv(path)
+    return texts.withColumns({name: parse_field(F.col(name), kind) for name, kind in layout.items()})
+
+
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """The narrowest of the ``INFERRED_TYPES`` that holds all values, per file and column.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,21 +19,41 @@ class LatestTable:
     """The latest values of each key.
 
     A micro-batch appends only the rows that it changed, under its batch number, and a reader takes each key's
-    newest row. An update therefore costs as much as its batch, however large the table is, and a batch that
-    is replayed changes nothing.
+    newest row. An update therefore costs as much as its batch, and a batch that is replayed changes nothing.
+
+    Every ``compact_every`` batches, the newest rows start a new ``generation-*`` folder. Only the last
+    generation is ever read, so reading does not slow down with age, and older ones can be expired.
     """
 
     spark: SparkSession
     folder: str
     layout: Layout
     key: Sequence[str]
+    compact_every: int = 360
 
     def update(self, changed: DataFrame, batch_id: int) -> None:
+        current = self._current_generation()
         versioned = changed.select(*self.layout, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        versioned.write.mode("append").parquet(self.folder)
+        versioned.write.mode("append").parquet(current)
+
+        successor = self._generation(batch_id + 1)
+        if (batch_id + 1) % self.compact_every == 0 and not folders.exists(self.spark, successor):
+            unfinished = f"{self.folder}/_compacting-{uuid.uuid4().hex}"
+            self._newest(current).write.parquet(unfinished)
+            folders.move(self.spark, unfinished, successor)
 
     def read(self) -> DataFrame:
-        if not folders.exists(self.spark, self.folder):
+        current = self._current_generation()
+        if not folders.exists(self.spark, current):
             return no_rows(self.spark, self.layout)
-        versions = self.spark.read.schema(ddl({**self.layout, "batch_id": "bigint"})).parquet(self.folder)
-        return first_per_key(versions, self.key, [F.desc("batch_id")]).drop("batch_id")
+        return self._newest(current).drop("batch_id")
+
+    def _generation(self, first_batch: int) -> str:
+        return f"{self.folder}/generation-{first_batch:010d}"
+
+    def _current_generation(self) -> str:
+        return max(folders.matching(self.spark, self.folder, "generation-*"), default=self._generation(0))
+
+    def _newest(self, generation: str) -> DataFrame:
+        versions = self.spark.read.schema(ddl({**self.layout, "batch_id": "bigint"})).parquet(generation)
+        return first_per_key(versions, self.key, [F.desc("batch_id")])

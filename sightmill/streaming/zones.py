@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sightmill.operators.relational import broadcast_if_small, checkpointed
+from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key
 from sightmill.operators.zones import (
     INFRACTION_COLUMNS,
     INFRACTION_KEY,
@@ -74,9 +74,8 @@ class InfractionStore:
             earlier.write.mode("append").parquet(f"{self.folder}/events")
 
     def infractions(self) -> DataFrame:
-        earliest = F.min_by(F.struct(*INFRACTION_COLUMNS), F.struct(*SIGHTING_ORDER))
-        events = self._read("events", _SIGHTINGS).groupBy(*INFRACTION_KEY).agg(earliest.alias("event"))
-        return events.select("event.*")
+        sightings = self._read("events", _SIGHTINGS)
+        return first_per_key(sightings, INFRACTION_KEY, SIGHTING_ORDER).select(*INFRACTION_COLUMNS)
 
     def evidence(self) -> DataFrame:
         """The picture behind each current infraction, without those of sightings that were replaced."""

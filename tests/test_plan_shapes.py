@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightmill.operators.arrow import thin_copies
-from sightmill.operators.relational import absent_from, broadcast_if_small
+from sightmill.operators.relational import absent_from, broadcast_if_small, prune_to
 from sightmill.queries import boxes, buyers, cameras, cleaning, profiles, reports
 from sightmill.session import shared_folder
+from sightmill.sources.dataset import read_table
 from tests.support import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -75,6 +76,20 @@ def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark):
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(5, 100000", plan)
 
 
+def test_a_batch_from_few_sources_filters_the_scan_of_the_stored_table(spark, sample_dir):
+    stored = read_table(spark, sample_dir, "warehouse_objects")
+    few, many = (spark.range(count).select(F.col("id").cast("string").alias("source_id")) for count in (2, 5000))
+    assert re.search(r"PushedFilters: \[In\(source_id", final_plan(prune_to(stored, few, "source_id")))
+    assert prune_to(stored, many, "source_id") is stored
+
+
+@pytest.mark.parametrize("query", [cameras.mask_zone_frames, cameras.detect_poses])
+def test_the_pictures_of_a_large_input_are_never_shuffled(spark, odd_dir, query):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        _, below_python = final_plan(query(spark, odd_dir)).split("MapInArrow")
+    assert shuffles(below_python) == 0 and "poses:" not in below_python
+
+
 @pytest.mark.parametrize("max_bytes, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_if_it_is_small(spark, max_bytes, join):
     with settings(spark, NO_BROADCAST):

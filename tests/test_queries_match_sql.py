@@ -103,10 +103,21 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, sample_dir, odd_dir, empty_dir):
-    def compare(data_dir):
-        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, started side by side: on tables this small, one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(query, dataset):
+        assert_matches_sql(query(spark, folders[dataset]), STATEMENTS[query], folders[dataset])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["query"], case["dataset"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, (sample_dir, odd_dir, empty_dir)))
+
+@pytest.mark.parametrize("dataset", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()

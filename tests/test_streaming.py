@@ -15,6 +15,7 @@ from sightmill.queries.warehouse import MERGE_NEW_BOXES_SQL, warehouse_copy
 from sightmill.schemas import BOX_KEY, CAMERA_FRAMES, CAMERA_ZONES, EVENTS, STAGED_LINES, STAGING
 from sightmill.sources.dataset import read_table
 from sightmill.sources.events import read_event_log
+from sightmill.sources.latest import LatestTable
 from sightmill.sources.staging import read_staging, unreadable_folder
 from sightmill.sources.tables import event_table, warehouse_table
 from sightmill.streaming import camera, infractions, warehouse, zones
@@ -106,6 +107,16 @@ def test_window_counts(spark, sample_dir, feed):
     assert_matches_sql(counts.read(), streams.WINDOW_COUNTS_SQL, sample_dir)
 
 
+def test_compaction_keeps_the_latest_values_through_replays(spark, tmp_path):
+    layout = {"key": "string", "total": "int"}
+    latest = LatestTable(spark, str(tmp_path), layout, ["key"], compact_every=2)
+    batches = [[("a", 1), (None, 1)], [("a", 2)], [(None, 3), ("b", 3)]]
+    for batch_id in (0, 0, 1, 1, 2):
+        latest.update(table(spark, layout, batches[batch_id]), batch_id)
+    assert_same_rows(latest.read(), [("a", 2), (None, 3), ("b", 3)])
+    assert all("generation-0000000002" in path for path in latest.read().inputFiles())
+
+
 def test_zone_monitor(spark, sample_dir, feed):
     store, camera_zones = zones.InfractionStore(spark, feed.output), read_table(spark, sample_dir, "camera_zones")
 
