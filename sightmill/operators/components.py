@@ -29,7 +29,7 @@ def _least_connected(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"low": nodes[parent], "high": nodes})
 
 
-def star_edges(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+def _star_edges(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Edges that connect the same nodes, with only one per node in each chunk. Nothing is shuffled."""
 
     @portable
@@ -52,11 +52,16 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """Each ``node`` of the edges (``low``, ``high``) with the least node of its component as ``root``.
 
     The edges are sorted and cut into chunks, and each chunk is solved on its own. Nodes that several chunks
-    share tie their solutions together into a far smaller graph, which is solved in the same way. The number of
-    passes grows with the logarithm of a chain's length to the base of the chunk size, and no task ever holds
-    more than a chunk, however large a component is.
+    share tie their solutions together into a far smaller graph, which is solved in the same way. A chain of
+    close numbers shrinks by about the chunk size in each pass, and no task ever holds more than a chunk,
+    however large a component is.
     """
-    stars = checkpointed(star_edges(edges.orderBy("high", "low"), chunk_edges))
+    # Sorting samples its input first, which would compute the edges twice.
+    return _solve(checkpointed(edges), chunk_edges)
+
+
+def _solve(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    stars = checkpointed(_star_edges(edges.orderBy("high", "low"), chunk_edges))
     nodes = stars.groupBy(F.col("high").alias("node"))
     shared = nodes.agg(F.collect_set("low").alias("roots")).where(F.size("roots") > 1)
     ties = checkpointed(
@@ -67,5 +72,5 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     local = nodes.agg(F.min("low").alias("root"))
     if ties.isEmpty():
         return local
-    merged = connected_components(ties, chunk_edges).toDF("root", "merged_root")
+    merged = _solve(ties, chunk_edges).toDF("root", "merged_root")
     return local.join(merged, "root", "left").select("node", F.coalesce("merged_root", "root").alias("root"))

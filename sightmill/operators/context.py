@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.geometry import Box
 from sightmill.operators.arrow import portable
-from sightmill.operators.relational import checkpointed, join_on
+from sightmill.operators.relational import checkpointed, crowded_keys, join_on, task_count
 from sightmill.operators.reports import PERSON
 from sightmill.schemas import CORNERS
 
@@ -25,8 +25,12 @@ NEARBY_PIXELS = 100
 CROWD_SIZE = 128
 
 _FRAME = ("source_type", "source_id", "frame_number", "ingestion_date")
-_TILE = 256
-_FINEST_CELL_BITS = 4
+_TILE = 512
+_CENTRES_AT_ONCE = 1024
+
+# Overlaps are found on grids whose cells have 2 ** level pixels a side: 64, 256, 1024 and so on.
+_FINEST_LEVEL = 6
+_LEVEL_STEP = 2
 
 
 def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -35,12 +39,7 @@ def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size:
     An object is a distinct class and box within a frame, so rows stored twice count once.
     """
     things = checkpointed(objects.select(*_FRAME, "class_name", *CORNERS).distinct())
-    crowds = checkpointed(
-        things.groupBy(*_FRAME)
-        .count()
-        .where(F.col("count") > crowd_size)
-        .select(*_FRAME, F.monotonically_increasing_id().alias("crowd"))
-    )
+    crowds = crowded_keys(things, _FRAME, crowd_size)
     if crowds.isEmpty():
         return _from_lists(things, radius)
     ordinary = _from_lists(join_on(things, crowds, _FRAME, "left_anti"), radius)
@@ -92,32 +91,40 @@ def _from_cells(things: DataFrame, radius: int) -> DataFrame:
 
 
 def _neighbour_counts(things: DataFrame, radius: int) -> DataFrame:
-    """For each distinct centre, the objects ``within_radius``, those at the centre itself included.
+    """For each centre of a person, the objects ``within_radius``, those at the centre itself included.
 
     Centres are whole pixels and are counted per pixel first, so a tile and its margin hold a bounded number of
     rows. A disc is then added up line by line from running sums.
     """
     side = _TILE + 2 * radius
+    line_shifts = side * np.arange(-radius, radius + 1)[:, None]
+    half_widths = np.array([[math.isqrt(radius**2 - down**2)] for down in range(-radius, radius + 1)])
 
     @portable
     def count_tile(tile: pa.Table) -> pa.Table:
-        x, y = (tile[axis].to_numpy() - tile[f"tile_{axis}"][0].as_py() * _TILE + radius for axis in "xy")
-        before = np.zeros((side, side + 1), np.int64)
-        before[y, x + 1] = tile["count"].to_numpy()
-        before = before.cumsum(axis=1)
-        own = (np.minimum(x, y) >= radius) & (np.maximum(x, y) < radius + _TILE)
-        x, y, total = x[own], y[own], 0
-        for down in range(-radius, radius + 1):
-            across = math.isqrt(radius**2 - down**2)
-            total += before[y + down, x + across + 1] - before[y + down, x - across]
-        return tile.filter(own).select(["crowd", "x", "y"]).append_column("within_radius", pa.array(total))
-
-    centres = things.groupBy("crowd", "x", "y").count()
+        tile = tile.sort_by("pixel")
+        pixels, before = tile["pixel"].to_numpy(), np.append(0, np.cumsum(tile["count"]))
+        asked, totals = tile.filter(tile["is_asked"]), []
+        for centres in np.array_split(asked["pixel"].to_numpy(), 1 + len(asked) // _CENTRES_AT_ONCE):
+            first = pixels.searchsorted(centres + line_shifts - half_widths)
+            stop = pixels.searchsorted(centres + line_shifts + half_widths, "right")
+            totals.append((before[stop] - before[first]).sum(axis=0))
+        return asked.select(["crowd", "x", "y"]).append_column("within_radius", pa.chunked_array(totals))
+
+    centres = things.groupBy("crowd", "x", "y").agg(
+        F.count("*").alias("count"), F.bool_or(F.col("class_name") == PERSON).alias("has_person")
+    )
     for axis in "xy":
         tiles = F.sequence(F.floor((F.col(axis) - radius) / _TILE), F.floor((F.col(axis) + radius) / _TILE))
         centres = centres.withColumn(f"tile_{axis}", F.explode(tiles))
-    return centres.groupBy("crowd", "tile_x", "tile_y").applyInArrow(
-        count_tile, "crowd bigint, x bigint, y bigint, within_radius bigint"
+    across, down = (F.col(axis) - F.col(f"tile_{axis}") * _TILE for axis in "xy")
+    is_inside = across.between(0, _TILE - 1) & down.between(0, _TILE - 1)
+    tile = ("crowd", "tile_x", "tile_y")
+    return (
+        centres.withColumns({"pixel": down * side + across, "is_asked": is_inside & F.col("has_person")})
+        .repartition(task_count(things), *tile)
+        .groupBy(*tile)
+        .applyInArrow(count_tile, "crowd bigint, x bigint, y bigint, within_radius bigint")
     )
 
 
@@ -128,15 +135,16 @@ def _carried_classes(people: DataFrame, things: DataFrame) -> DataFrame:
     cells. The semi-join stops at a person's first match in a cell.
     """
     box = Box.of().as_long()
-    own_level = F.greatest(F.length(F.bin(F.greatest(box.width, box.height))), F.lit(_FINEST_CELL_BITS))
+    size_bits = F.length(F.bin(F.greatest(box.width, box.height)))
+    own_level = F.greatest(size_bits + F.pmod(-size_bits, _LEVEL_STEP), F.lit(_FINEST_LEVEL))
     people = people.where(box.has_area).select("crowd", *CORNERS, own_level.alias("own_level"))
     items = things.where(F.col("class_name").isin(*CARRIED.values()) & box.has_area).select(
         "crowd", *CORNERS, own_level.alias("own_level"), "class_name"
     )
-    top_level = things.where(box.has_area).agg(F.max(own_level)).first()[0] or _FINEST_CELL_BITS
+    top_level = things.where(box.has_area).agg(F.max(own_level)).first()[0] or _FINEST_LEVEL
 
     def in_cells(boxes: DataFrame, are_people: bool) -> DataFrame:
-        boxes = boxes.withColumn("level", F.explode(F.sequence("own_level", F.lit(top_level))))
+        boxes = boxes.withColumn("level", F.explode(F.sequence("own_level", F.lit(top_level), F.lit(_LEVEL_STEP))))
         # On a coarser grid than its own, a box only needs to meet the boxes that belong there.
         sides = F.when(F.col("level") == F.col("own_level"), F.lit([True, False])).otherwise(F.lit([not are_people]))
         boxes = boxes.withColumn("person_sets_level", F.explode(sides))

@@ -105,6 +105,12 @@ def absent_from(
     return join_on(batch, known.distinct(), key, "left_anti")
 
 
+def crowded_keys(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+    """The keys that have more than ``size`` rows, each with a number of its own in ``crowd``."""
+    large = rows.groupBy(*key).count().where(F.col("count") > size)
+    return broadcast_if_small(large.select(*key, F.monotonically_increasing_id().alias("crowd")))
+
+
 def prune_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows that share a column's value with a batch, or all of them if the batch has many values.
 

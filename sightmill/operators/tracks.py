@@ -2,84 +2,112 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.functions.geometry import Box
-from sightmill.operators.components import connected_components, star_edges
-from sightmill.operators.relational import checkpointed, join_on, task_count
+from sightmill.operators.arrow import portable
+from sightmill.operators.components import connected_components
+from sightmill.operators.relational import checkpointed, crowded_keys, join_on, task_count
 from sightmill.schemas import CORNERS
 
 MAX_FRAME_GAP = 2
 
-# Above this many boxes of one class in one frame, candidates come from a spatial grid.
-CROWD_SIZE = 32
+# A frame with more boxes of one class is not joined box to box, but searched in strips of bounded size.
+CROWD_SIZE = 128
+STRIP_SIZE = 32_768
 
 _SERIES = ("source_id", "class_name")
 _FRAME = (*_SERIES, "frame_number")
 
 
-def _size_level(size: Column) -> Column:
-    """The number of binary digits, which differs by at most one between sizes within a factor of two."""
-    return F.length(F.bin(size))
-
-
-def _slot(level: Column, doubled_centre: Column) -> Column:
-    """A size level and a cell of ``2 ** level`` pixels along one axis."""
-    cell = F.call_function("shiftright", doubled_centre, level + 1)
-    return F.struct(level.alias("level"), cell.alias("cell"))
-
-
-def _own_slot(low: Column, high: Column) -> Column:
-    return _slot(_size_level(high - low), low + high)
+def _joined_links(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The links into frames that are known to hold few boxes."""
+    return (
+        earlier.alias("earlier")
+        .join(later.alias("later"), list(_FRAME))
+        .where(Box.of("earlier.").shares_half_with(Box.of("later.")))
+        .select(F.col("earlier.node").alias("low"), F.col("later.node").alias("high"))
+    )
 
 
-def _partner_slots(low: Column, high: Column) -> Column:
-    """The six or fewer slots in which, along one axis, a box can lie that shares half the union with this one.
+def _search_strips(strips: pa.Table) -> pa.Table:
+    """Just enough links between an earlier and a later strip to connect what all their links would.
 
-    Its size is within a factor of two, and its centre is off by at most half of the smaller size.
+    Each box is compared only with the boxes that the search has not reached yet, and of those only with the
+    ones whose centre lies between its top and bottom, as that of any partner must.
+    """
+    corners = np.column_stack([strips[name] for name in CORNERS]).astype(float)
+    side = np.where(strips["is_later"], 2.0**33, -(2.0**33))
+    place = side + (corners[:, 1] + corners[:, 3]) / 2
+    order = place.argsort()
+    low, high, side, place = corners[order, :2], corners[order, 2:], side[order], place[order]
+    first, stop = place.searchsorted(low[:, 1] - side), place.searchsorted(high[:, 1] - side, "right")
+    area = (high - low).prod(axis=1)
+
+    origin, is_open = np.arange(len(order)), np.ones(len(order), bool)
+    for start in range(len(order)):
+        reached = [start] if is_open[start] else []
+        is_open[start] = False
+        for box in reached:
+            near = first[box] + np.flatnonzero(is_open[first[box] : stop[box]])
+            if near.size:
+                overlap = np.maximum(np.minimum(high[near], high[box]) - np.maximum(low[near], low[box]), 0)
+                linked = near[3 * overlap[:, 0] * overlap[:, 1] >= area[near] + area[box]]
+                origin[linked], is_open[linked] = start, False
+                reached.extend(linked)
+
+    nodes = strips["node"].to_numpy()[order]
+    ends = np.sort([nodes, nodes[origin]], axis=0)
+    return pa.table({"low": ends[0], "high": ends[1]}).filter(ends[0] < ends[1])
+
+
+def _searched_links(earlier: DataFrame, later: DataFrame, strip_size: int, tasks: int) -> DataFrame:
+    """Enough of the links into crowded frames, where a pile of similar boxes can have billions.
+
+    Boxes are numbered from left to right, so a run of numbers is a strip of its frame. Strips that overlap are
+    searched two at a time.
     """
-    slots = []
-    for step in (-1, 0, 1):
-        level = _size_level(high - low) + step
-        reach = F.least(high - low, F.call_function("shiftleft", F.lit(1).cast("bigint"), level))
-        slots += [_slot(level, low + high - reach), _slot(level, low + high + reach)]
-    return F.array_distinct(F.array(*slots))
-
 
-def _links(boxes: DataFrame, max_gap: int, crowd_size: int) -> DataFrame:
-    """Edges that connect each box with those of the frames just before it that share half the union with it."""
-    earlier = boxes.select(*_FRAME, F.col("node").alias("low"), F.struct(*CORNERS).alias("earlier"))
-    later = boxes.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap)))).select(
-        *_SERIES, F.try_subtract("frame_number", "gap").alias("frame_number"), F.col("node").alias("high"), *CORNERS
+    def cut(boxes: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        boxes = boxes.select("crowd", "node", *CORNERS, F.expr(f"node div {strip_size}").alias(name))
+        span = F.struct(F.min("x_min").alias("start"), F.max("x_max").alias("end"))
+        return boxes, boxes.groupBy("crowd", name).agg(span.alias(f"{name}_span"))
+
+    (earlier, earlier_strips), (later, later_strips) = cut(earlier, "earlier"), cut(later, "later")
+    search = ("crowd", "earlier", "later")
+    searches = checkpointed(
+        earlier_strips.join(later_strips, "crowd")
+        .where("earlier_span.start < later_span.end AND later_span.start < earlier_span.end")
+        .select(*search)
+    )
+    return (
+        earlier.join(searches, ["crowd", "earlier"])
+        .withColumn("is_later", F.lit(False))
+        .unionByName(later.join(searches, ["crowd", "later"]).withColumn("is_later", F.lit(True)))
+        .repartition(tasks, *search)
+        .groupBy(*search)
+        .applyInArrow(portable(_search_strips), "low bigint, high bigint")
     )
-    earlier_box, later_box = Box.of("earlier.").as_long(), Box.of().as_long()
 
-    def linked(later: DataFrame, earlier: DataFrame, key: list[str]) -> DataFrame:
-        return later.join(earlier, key).where(later_box.shares_half_with(earlier_box)).select("low", "high")
 
-    crowds = checkpointed(boxes.groupBy(*_FRAME).count().where(F.col("count") > crowd_size).select(*_FRAME))
+def _links(boxes: DataFrame, max_gap: int, crowd_size: int, strip_size: int) -> DataFrame:
+    """Edges that connect each box with those of the frames just before it that share half the union with it."""
+    gaps = boxes.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
+    later = gaps.withColumn("frame_number", F.try_subtract("frame_number", "gap"))
+    crowds = crowded_keys(boxes, _FRAME, crowd_size)
     if crowds.isEmpty():
-        return linked(later, earlier, [*_FRAME])
-
-    indexed = join_on(earlier, crowds, _FRAME, "left_semi").withColumns(
-        {
-            "x_slot": _own_slot(earlier_box.x_min, earlier_box.x_max),
-            "y_slot": _own_slot(earlier_box.y_min, earlier_box.y_max),
-        }
-    )
-    probes = (
-        join_on(later, crowds, _FRAME, "left_semi")
-        .repartition(task_count(boxes), "high")
-        .withColumn("x_slot", F.explode(_partner_slots(later_box.x_min, later_box.x_max)))
-        .withColumn("y_slot", F.explode(_partner_slots(later_box.y_min, later_box.y_max)))
-    )
-    # A pile of similar boxes has far more links than boxes, so they are thinned before any shuffle.
-    in_crowds = checkpointed(star_edges(linked(probes, indexed, [*_FRAME, "x_slot", "y_slot"])))
-    return linked(later, join_on(earlier, crowds, _FRAME, "left_anti"), [*_FRAME]).union(in_crowds)
+        return _joined_links(boxes, later)
+    crowded = (join_on(side, crowds, _FRAME) for side in (boxes, later))
+    searched = _searched_links(*crowded, strip_size, task_count(boxes))
+    return _joined_links(join_on(boxes, crowds, _FRAME, "left_anti"), later).union(searched)
 
 
-def object_tracks(objects: DataFrame, max_gap: int = MAX_FRAME_GAP, crowd_size: int = CROWD_SIZE) -> DataFrame:
+def object_tracks(
+    objects: DataFrame, max_gap: int = MAX_FRAME_GAP, crowd_size: int = CROWD_SIZE, strip_size: int = STRIP_SIZE
+) -> DataFrame:
     """One row per track in the videos, with its first box, its last frame and its number of boxes.
 
     Boxes of one video and class are linked if they are at most ``max_gap`` frames apart and their intersection
@@ -95,7 +123,7 @@ def object_tracks(objects: DataFrame, max_gap: int = MAX_FRAME_GAP, crowd_size:
         .orderBy(*_FRAME, *CORNERS)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    roots = connected_components(_links(boxes, max_gap, crowd_size))
+    roots = connected_components(_links(boxes, max_gap, crowd_size, strip_size))
 
     def of_first_box(name: str) -> Column:
         return F.max(F.when(F.col("node") == F.col("track"), F.col(name)))

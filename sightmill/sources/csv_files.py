@@ -8,7 +8,7 @@ line is joined to its own file's header. Large files are still split across task
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,6 +61,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(raw_lines(spark.read.text(folder, recursiveFileLookup=True), folder))
 
 
+def _computed_once(columns: Mapping[str, Column]) -> Column:
+    """Costly columns behind a generator. Spark would otherwise copy them into every filter that it pushes down."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line_text")).alias("names"))
 
@@ -103,7 +108,7 @@ def bind_by_header(
 
     bindings = headers.withColumns({f"{kind}_places": places(kind) for kind in by_type})
     records, overlong = _records(lines, bindings)
-    typed = records.withColumns({f"{kind}_values": values(kind) for kind in by_type}).selectExpr(
+    typed = records.select(*keep, _computed_once({f"{kind}_values": values(kind) for kind in by_type})).selectExpr(
         *keep, *(f"get({kind}_values, {by_type[kind].index(name)})" for name, kind in layout.items())
     )
     return Sifted(typed.toDF(*keep, *layout), overlong)
@@ -111,8 +116,7 @@ def bind_by_header(
 
 def bind_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
     """Typed rows from files that all have the layout's column order; further fields are ignored."""
-    # A generator keeps later filters from being pushed below the split, which would repeat it per filter.
-    records = _data_lines(lines).select(F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields"))
+    records = _data_lines(lines).select(_computed_once({"fields": csv_fields(F.col("line_text"))}))
     typed = (parse_field(F.get("fields", place), kind) for place, kind in enumerate(layout.values()))
     return records.select(*typed).toDF(*layout)
 
@@ -128,7 +132,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     Empty fields and ``nan`` are missing values, and a column without any value is text.
     """
-    headers = _headers(lines)
+    headers = checkpointed(_headers(lines))
     records = _records(lines, headers).rows
     text = F.col("text")
     needed = F.when(is_whole_number(text), 0).when(is_decimal_number(text), 1).otherwise(2)

@@ -38,11 +38,11 @@ def test_person_context(spark, crowd_dir, crowd_size):
 @pytest.mark.parametrize("crowd_size", [0, 60, 10_000])
 def test_object_tracks(spark, crowd_dir, crowd_size):
     with settings(spark, MANY_SLICES):
-        tracks = object_tracks(read_table(spark, crowd_dir, "warehouse_objects"), crowd_size=crowd_size)
+        tracks = object_tracks(read_table(spark, crowd_dir, "warehouse_objects"), crowd_size=crowd_size, strip_size=40)
         assert_matches_sql(tracks, OBJECT_TRACKS_SQL, crowd_dir)
 
 
-def test_the_grid_finds_every_link_at_the_threshold(spark, tmp_path):
+def test_the_search_finds_every_link_at_the_threshold(spark, tmp_path):
     spans = [(low, high) for low in range(-3, 6) for high in range(low + 1, 14)]
     rows = [
         stored(frame, f"{first} {second}", **corners(span[0], 0, span[1], 1))

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sightmill.operators.arrow import thin_copies
+from sightmill.operators.cleaning import valid_detections
 from sightmill.operators.relational import absent_from, broadcast_if_small, prune_to
-from sightmill.queries import boxes, buyers, cameras, cleaning, profiles, reports
+from sightmill.queries import boxes, buyers, cameras, cleaning, files, profiles, reports
 from sightmill.session import shared_folder
 from sightmill.sources.dataset import read_table
 from tests.support import settings
@@ -42,6 +43,11 @@ def test_cleaning_filters_in_the_scan_and_drops_copies_before_its_one_shuffle(sp
     assert "GreaterThanOrEqual(confidence,0.5)" in plan
 
 
+def test_filters_on_parsed_csv_do_not_parse_it_again(spark, odd_dir):
+    parsed = files.scan_staging_files(spark, odd_dir)
+    assert final_plan(valid_detections(parsed)).count("RLIKE") == final_plan(parsed).count("RLIKE") == 3
+
+
 def test_reports_read_only_their_columns(spark, sample_dir):
     plan = final_plan(reports.people_per_video(spark, sample_dir))
     assert "ReadSchema: struct<source_type:string,source_id:string,class_name:string>" in plan
