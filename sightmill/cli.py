@@ -151,6 +151,12 @@ def profile(spark: SparkSession, args: Namespace) -> None:
     _present(tables, args.output)
 
 
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of Parquet tables."""
+    module, _, name = args.name.partition(".")
+    _present({name: resolve_name(f"sightmill.queries.{module}:{name}")(spark, args.input)}, args.output)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("sightmill", description="Object-detection analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -172,6 +178,7 @@ def build_parser() -> ArgumentParser:
     add(send, "log ledger table", "checkpoint")
     add(sales, "input output")
     add(profile, "input", "output").add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    add(query, "input", "output").add_argument("name", help="module and query, such as reports.color_distribution")
     return parser
 
 

@@ -38,12 +38,12 @@ def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size:
 
     An object is a distinct class and box within a frame, so rows stored twice count once.
     """
-    things = checkpointed(objects.select(*_FRAME, "class_name", *CORNERS).distinct())
+    things = objects.select(*_FRAME, "class_name", *CORNERS)
     crowds = crowded_keys(things, _FRAME, crowd_size)
     if crowds.isEmpty():
         return _from_lists(things, radius)
     ordinary = _from_lists(join_on(things, crowds, _FRAME, "left_anti"), radius)
-    return ordinary.unionByName(_from_cells(checkpointed(join_on(things, crowds, _FRAME)), radius))
+    return ordinary.unionByName(_from_cells(checkpointed(join_on(things, crowds, _FRAME).distinct()), radius))
 
 
 def _with_centres(things: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _from_lists(things: DataFrame, radius: int) -> DataFrame:
     return (
         _with_centres(things)
         .groupBy(*_FRAME)
-        .agg(F.collect_list(F.struct("class_name", *CORNERS, "x", "y")).alias("others"))
+        .agg(F.collect_set(F.struct("class_name", *CORNERS, "x", "y")).alias("others"))
         .select("*", F.inline(F.filter("others", lambda thing: thing.class_name == PERSON)))
         .select(
             *_FRAME,

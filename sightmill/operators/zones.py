@@ -120,9 +120,9 @@ def frame_occupancy(frames: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def window_occupancy(distinct_frames: DataFrame) -> DataFrame:
+def window_occupancy(distinct_frames: DataFrame, *also_by: str) -> DataFrame:
     """Add up ``frame_occupancy`` per device and 10-second window of capture time."""
-    return distinct_frames.groupBy("dispositivo", "window_start").agg(
+    return distinct_frames.groupBy("dispositivo", "window_start", *also_by).agg(
         F.count("*").alias("frame_count"),
         F.sum("people").alias("person_sightings"),
         F.max("people").alias("peak_people"),

@@ -29,9 +29,11 @@ def read_media(
     spark: SparkSession, folder: str, source_type: str, decoder: Decoder = PNG, fps: float = DEFAULT_FPS
 ) -> DataFrame:
     """A folder's files in the form that a decoder takes."""
-    if decoder is BITMAP:
-        return read_bitmap_folder(spark, folder)
-    return read_media_folder(spark, folder, source_type, fps)
+    if decoder is not BITMAP:
+        return read_media_folder(spark, folder, source_type, fps)
+    if source_type != "image":
+        raise ValueError("Java decodes only images; videos need a decoder of their own")
+    return read_bitmap_folder(spark, folder)
 
 
 def stage_media(

@@ -22,7 +22,10 @@ def store_evidence(frames: DataFrame, infractions: DataFrame, folder: str) -> Da
 
 
 def _record(infractions: DataFrame, frames: DataFrame, event_log: str, evidence_folder: str) -> DataFrame:
-    """Evidence is written first, so that no logged event is ever without its picture."""
+    """Evidence is written first, so that no logged event is ever without its picture.
+
+    Running the same frames again logs their events again; the event loader sends each only once.
+    """
     infractions = checkpointed(infractions)
     store_evidence(frames, infractions, evidence_folder)
     append_event_log(infractions, event_log)

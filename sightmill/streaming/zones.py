@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sightmill.operators.arrow import thin_copies
 from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key
 from sightmill.operators.zones import (
     INFRACTION_COLUMNS,
@@ -95,12 +96,29 @@ def occupancy_table(spark: SparkSession, folder: str) -> LatestTable:
 
 
 def start_zone_occupancy(
-    frames: DataFrame, zones: DataFrame, occupancy: LatestTable, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
+    frames: DataFrame,
+    zones: DataFrame,
+    occupancy: LatestTable,
+    checkpoint: str,
+    trigger: Trigger = EVERY_10_SECONDS,
+    close_after: str | None = None,
 ) -> StreamingQuery:
     """Keep the frames, people and forbidden objects per zone and 10-second window of capture time.
 
     Frames are reduced to two counts before they are deduplicated, so only those are shuffled. Uploads can be
-    days late and always count.
+    days late and by default always count. With ``close_after``, such as ``"14 days"``, a window that far behind
+    the newest one is final: its state is freed, and later uploads for it are ignored.
     """
-    counted = first_arrivals(frame_occupancy(frames, zones), ["frame_id"])
-    return start(window_occupancy(counted), occupancy.update, checkpoint, trigger, "update")
+    counted, watermarked = frame_occupancy(frames, zones), []
+    if close_after is None:
+        counted = first_arrivals(counted, ["frame_id"])
+    else:
+        # A watermark needs a time with a zone. Any fixed one will do.
+        watermarked = ["window_utc"]
+        counted = (
+            thin_copies(counted, ["frame_id"])
+            .withColumn("window_utc", F.concat(F.col("window_start").cast("string"), F.lit("Z")).cast("timestamp"))
+            .withWatermark("window_utc", close_after)
+            .dropDuplicates(["frame_id", "window_utc"])
+        )
+    return start(window_occupancy(counted, *watermarked), occupancy.update, checkpoint, trigger, "update")

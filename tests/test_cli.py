@@ -40,3 +40,8 @@ def test_a_csv_file_is_profiled(spark, tmp_path):
     command("profile", input=tmp_path / "people.csv", format="csv", output=tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile" / "numbers")).first().median_value == 35
     assert spark.read.parquet(str(tmp_path / "profile" / "categories")).first().top_count == 2
+
+
+def test_any_ready_made_query_can_be_run(spark, odd_dir, capsys):
+    command("query", "reports.color_distribution", input=odd_dir)
+    assert "3.13" in capsys.readouterr().out

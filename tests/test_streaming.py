@@ -1,6 +1,7 @@
 """Streams give the batch result over several batches, a stop, a replayed batch and a restart."""
 
 import time
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -151,6 +152,20 @@ def test_zone_occupancy(spark, sample_dir, feed):
     assert_matches_sql(occupancy.read(), streams.ZONE_OCCUPANCY_SQL, sample_dir)
 
 
+def test_closed_windows_free_their_state_and_ignore_uploads(spark, feed):
+    occupancy, camera_zones = zones.occupancy_table(spark, feed.output), table(spark, CAMERA_ZONES, ZONES)
+
+    def start(frames):
+        return zones.start_zone_occupancy(frames, camera_zones, occupancy, feed.checkpoint, UNTIL_CAUGHT_UP, "2 days")
+
+    for frame_id, day in enumerate((1, 9, 1, 8)):
+        frame = camera_frame(frame_id, captured_at=datetime(2025, 4, day))
+        write_table(feed.landing, str(frame_id), CAMERA_FRAMES, [frame, frame])
+        query = feed.catch_up(CAMERA_FRAMES, start)
+    assert_same_rows(occupancy.read().selectExpr("day(window_start)", "frame_count"), [(1, 1), (8, 1), (9, 1)])
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
+
+
 def test_infraction_load(spark, odd_dir, feed):
     events, ledger = event_table(spark, feed.output), ledger_copy(spark, odd_dir)
 
