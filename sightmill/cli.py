@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sightmill.imaging.decoders import PNG
+from sightmill.models import Detector
+from sightmill.models.onnx import OnnxDetector
 from sightmill.operators.reports import REPORTS, report_suite
 from sightmill.plans import detection, event_load, reporting, revenue, warehouse_load, windowed_load, zone_monitor
 from sightmill.profiling.columns import numeric_columns, text_columns
@@ -30,12 +32,17 @@ from sightmill.streaming.warehouse import start_staging_folder_load
 
 SHOWN_ROWS = 100
 
+
+def _model_loader(text: str) -> Callable[[], Detector]:
+    return OnnxDetector(text) if text.endswith(".onnx") else resolve_name(text)
+
+
 _OPTIONS = {
     "input": {"help": "the folder to read"},
     "output": {"help": "the folder to write the result to, as Parquet"},
     "staging": {"help": "the folder of staging CSV files"},
     "table": {"help": "the folder of the table's files"},
-    "model": {"type": resolve_name, "help": "the function that loads the model, as module:name"},
+    "model": {"type": _model_loader, "help": "an .onnx file, or the function that loads a model, as module:name"},
     "decoder": {"type": resolve_name, "default": PNG, "help": "the decoder, as module:name (default: PNG)"},
     "classes": {"help": "a Parquet class table (default: 27 common COCO classes)"},
     "fps": {"type": float, "default": detection.DEFAULT_FPS, "help": "frames per second of the videos"},

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, TypeVar
 
@@ -39,6 +40,21 @@ BITMAP = Decoder(frames=_unpack_bitmap)
 """For pictures that the JVM has decoded already: a line with height, width and channels, then the pixels."""
 
 
+def _decode_with_ffmpeg(data: bytes) -> Iterator[np.ndarray]:
+    import av
+
+    try:
+        with av.open(io.BytesIO(data)) as container:
+            for frame in container.decode(video=0):
+                yield frame.to_ndarray(format="bgr24")
+    except (av.FFmpegError, IndexError) as error:
+        raise ValueError("The file is damaged or has no video stream") from error
+
+
+FFMPEG = Decoder(frames=_decode_with_ffmpeg)
+"""For MP4, AVI and whatever else FFmpeg reads. Executors need the ``av`` package."""
+
+
 def until_unreadable(read: Callable[[bytes], Iterable[Item]], data: bytes | None) -> Iterator[Item]:
     """What a decoder yields before the first damage. Any error other than bad data still fails the task."""
     try:

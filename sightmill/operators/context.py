@@ -40,7 +40,7 @@ def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size:
     """
     things = objects.select(*_FRAME, "class_name", *CORNERS)
     crowds = crowded_keys(things, _FRAME, crowd_size)
-    if crowds.isEmpty():
+    if crowds is None:
         return _from_lists(things, radius)
     ordinary = _from_lists(join_on(things, crowds, _FRAME, "left_anti"), radius)
     return ordinary.unionByName(_from_cells(checkpointed(join_on(things, crowds, _FRAME).distinct()), radius))

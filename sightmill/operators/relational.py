@@ -90,9 +90,7 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
-def absent_from(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], batch_rows: int | None = None
-) -> DataFrame:
+def absent_from(batch: DataFrame, stored: DataFrame, key: Sequence[str], batch_rows: int | None = None) -> DataFrame:
     """The rows of a batch whose key is not in a stored table.
 
     Pass ``batch_rows`` for a batch that is materialised and counted. If it is small, the hashes of its keys
@@ -100,15 +98,18 @@ def absent_from(
     """
     known = stored.select(*key)
     if batch_rows is not None and batch_rows <= BROADCAST_HASHES:
-        hashes = batch.select(F.xxhash64(*key).alias("_hash"))
+        # Equal numbers of different types hash differently.
+        typed_key = (named(field.name).try_cast(field.dataType) for field in known.schema)
+        hashes = batch.select(F.xxhash64(*typed_key).alias("_hash"))
         known = known.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
     return join_on(batch, known.distinct(), key, "left_anti")
 
 
-def crowded_keys(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
-    """The keys that have more than ``size`` rows, each with a number of its own in ``crowd``."""
+def crowded_keys(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame | None:
+    """The keys that have more than ``size`` rows, each with a number of its own in ``crowd``; None if none has."""
     large = rows.groupBy(*key).count().where(F.col("count") > size)
-    return broadcast_if_small(large.select(*key, F.monotonically_increasing_id().alias("crowd")))
+    crowds = checkpointed(large.select(*key, F.monotonically_increasing_id().alias("crowd")))
+    return None if crowds.isEmpty() else broadcast_if_small(crowds)
 
 
 def prune_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -98,7 +98,7 @@ def _links(boxes: DataFrame, max_gap: int, crowd_size: int, strip_size: int) ->
     gaps = boxes.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
     later = gaps.withColumn("frame_number", F.try_subtract("frame_number", "gap"))
     crowds = crowded_keys(boxes, _FRAME, crowd_size)
-    if crowds.isEmpty():
+    if crowds is None:
         return _joined_links(boxes, later)
     crowded = (join_on(side, crowds, _FRAME) for side in (boxes, later))
     searched = _searched_links(*crowded, strip_size, task_count(boxes))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.profiling import bootstrap, features, frequencies, histograms, moments, overview, quantiles
+from sightmill.profiling import bootstrap, density, features, frequencies, histograms, moments, overview, quantiles
 from sightmill.profiling.recommender import PREDICTION, fit_recommender
 from sightmill.sources.dataset import read_table
 
@@ -175,6 +175,11 @@ HISTOGRAM_AUTO_BINS_SQL = histogram_sql(
 )
 
 
+def measure_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth distribution of every measure, as drawn on the diagonal of the pair grid."""
+    return density.binned_density(_buyers(spark, data_dir), MEASURES)
+
+
 def pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint distribution of every pair of measures, on a 30 x 30 grid."""
     return _in_buyers(histograms.pair_grid(_buyers(spark, data_dir), MEASURES))

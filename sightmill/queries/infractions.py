@@ -27,6 +27,14 @@ def ledger_copy(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def unsent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog that the next poll would send, as it was logged. Nothing is written."""
+    return infractions.unsent_events(_log(spark, data_dir), read_table(spark, data_dir, "infraction_ledger"))
+
+
+UNSENT_EVENTS_SQL = "SELECT * FROM infraction_log EXCEPT SELECT * FROM infraction_ledger"
+
+
 def load_infractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll the log once, and return the events that this appends to a new event table."""
     table = event_table(spark, f"{scratch_folder(spark)}/events")
@@ -34,8 +42,7 @@ def load_infractions(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_load.load_infractions(log_path, ledger_copy(spark, data_dir), table, "parquet")
 
 
-UNSENT_EVENTS_SQL = r"""
-SELECT replace(COLUMNS(*), '\', '/') FROM (FROM infraction_log EXCEPT FROM infraction_ledger)"""
+LOAD_INFRACTIONS_SQL = rf"SELECT replace(COLUMNS(*), '\', '/') FROM ({UNSENT_EVENTS_SQL})"
 
 
 def typed_infraction_table(spark: SparkSession, data_dir: str) -> DataFrame:

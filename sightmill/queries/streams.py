@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightmill.models.markers import load_detector
-from sightmill.operators.relational import absent_from
 from sightmill.queries.cameras import DISTINCT_FRAMES_SQL, IN_ZONE_OBJECTS_SQL
 from sightmill.queries.cleaning import FAULT_SQL, warehouse_rows_sql
 from sightmill.queries.infractions import ledger_copy
 from sightmill.queries.warehouse import warehouse_copy
-from sightmill.schemas import BOX_KEY, CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING, ddl
+from sightmill.schemas import CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING, ddl
 from sightmill.sources.csv_files import HEADED_CSV
 from sightmill.sources.dataset import read_table, table_path
 from sightmill.sources.events import read_event_log
@@ -51,10 +51,11 @@ def stream_camera_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that the stream of staged detections adds to a copy of the warehouse."""
     table = warehouse_copy(spark, data_dir)
+    old_files = [path.rsplit("/", 1)[1] for path in table.read().inputFiles()]
     warehouse.start_warehouse_load(
         _staged(spark, data_dir), table, scratch_folder(spark), UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return absent_from(table.read(), read_table(spark, data_dir, "warehouse_objects"), BOX_KEY)
+    return table.read().where(~F.col("_metadata.file_name").isin(old_files))
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def start_warehouse_load(
     across batches loses no box, and a replayed or half-written batch is completed rather than repeated.
     """
     table.create()
-    return start(staged, lambda batch, _: merge_new_boxes(batch, table), checkpoint, trigger)
+    # Filters reach the scan only from the streaming side of the plan.
+    return start(valid_detections(staged), lambda batch, _: merge_new_boxes(batch, table), checkpoint, trigger)
 
 
 def start_staging_folder_load(

@@ -8,6 +8,7 @@ import pytest
 from sightmill.imaging.pixels import polygon_mask
 from sightmill.models import FaceModels, markers
 from sightmill.operators import faces, inference, poses, preparation
+from sightmill.operators.zones import INFRACTION_KEY
 from sightmill.plans.zone_monitor import monitor_zone_pictures, monitor_zones
 from sightmill.queries import cameras, streams
 from sightmill.schemas import CAMERA_FRAMES, CAMERA_ZONES, EVENTS
@@ -102,6 +103,14 @@ def test_found_eyes_and_smiles_lie_inside_their_face(spark, sample_dir):
         assert 0 <= face.y <= part.y < part.y + part.h <= face.y + face.h <= 480
 
 
+def test_pixels_give_nearly_the_infractions_that_the_devices_recorded(spark, sample_dir):
+    found, recorded = (
+        set(tuples(query(spark, sample_dir).select(*INFRACTION_KEY)))
+        for query in (cameras.frames_to_infractions, cameras.zone_monitor)
+    )
+    assert len(found & recorded) >= 0.8 * len(found | recorded)
+
+
 @pytest.fixture
 def zones(spark):
     return table(spark, CAMERA_ZONES, ZONES)

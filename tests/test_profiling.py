@@ -160,6 +160,12 @@ def test_binned_densities_are_within_one_percent_of_the_peak(spark, data_dir):
         assert_density_is_close(curves[curves.column_name == name], stones[name])
 
 
+def test_binned_densities_hold_for_measures_with_few_values(spark, data_dir):
+    measures, curves = frame_of(data_dir, "fitness_buyers"), buyers.measure_densities(spark, data_dir).toPandas()
+    for name in buyers.MEASURES:
+        assert_density_is_close(curves[curves.column_name == name], measures[name])
+
+
 def test_binned_density_holds_when_the_grid_misses_the_peak(spark):
     values = pd.Series([-1e6, *np.random.default_rng(8).normal(700, 300, 50_000), 1e6], name="x")
     assert_density_is_close(density.binned_density(spark.createDataFrame(values.to_frame()), ["x"]).toPandas(), values)

@@ -65,7 +65,8 @@ STATEMENTS = {
     cameras.skeleton_edges: cameras.SKELETON_EDGES_SQL,
     cameras.person_poses: cameras.PERSON_POSES_SQL,
     cameras.face_features: cameras.FACE_FEATURES_SQL,
-    infractions.load_infractions: infractions.UNSENT_EVENTS_SQL,
+    infractions.unsent_events: infractions.UNSENT_EVENTS_SQL,
+    infractions.load_infractions: infractions.LOAD_INFRACTIONS_SQL,
     infractions.typed_infraction_table: infractions.TYPED_INFRACTION_TABLE_SQL,
     infractions.first_infraction: infractions.FIRST_INFRACTION_SQL,
     infractions.infractions_per_zone_day: infractions.INFRACTIONS_PER_ZONE_DAY_SQL,
@@ -74,7 +75,7 @@ STATEMENTS = {
     streams.stream_window_counts: streams.WINDOW_COUNTS_SQL,
     streams.stream_zone_monitor: cameras.ZONE_MONITOR_SQL,
     streams.stream_zone_occupancy: streams.ZONE_OCCUPANCY_SQL,
-    streams.stream_infraction_load: infractions.UNSENT_EVENTS_SQL,
+    streams.stream_infraction_load: infractions.LOAD_INFRACTIONS_SQL,
     streams.stream_dedupe_infractions: streams.DISTINCT_EVENTS_SQL,
     streams.stream_dedupe_bounded_state: streams.DISTINCT_EVENTS_SQL,
     profiles.profile_table: profiles.PROFILE_TABLE_SQL,

@@ -11,7 +11,7 @@ import pytest
 
 from sightmill.models.markers import load_detector
 from sightmill.queries import cameras, streams
-from sightmill.queries.infractions import UNSENT_EVENTS_SQL, ledger_copy
+from sightmill.queries.infractions import LOAD_INFRACTIONS_SQL, ledger_copy
 from sightmill.queries.warehouse import MERGE_NEW_BOXES_SQL, warehouse_copy
 from sightmill.schemas import BOX_KEY, CAMERA_FRAMES, CAMERA_ZONES, EVENTS, STAGED_LINES, STAGING
 from sightmill.sources.dataset import read_table
@@ -173,7 +173,7 @@ def test_infraction_load(spark, odd_dir, feed):
         return infractions.start_infraction_load(logged, ledger, events, feed.checkpoint, UNTIL_CAUGHT_UP)
 
     feed.run_roughly(odd_dir, "infraction_log", EVENTS, start)
-    assert_matches_sql(events.read(), UNSENT_EVENTS_SQL, odd_dir)
+    assert_matches_sql(events.read(), LOAD_INFRACTIONS_SQL, odd_dir)
 
 
 @pytest.mark.parametrize("job", [infractions.start_event_dedupe, infractions.start_bounded_event_dedupe])

@@ -86,6 +86,12 @@ def test_merging_completes_a_half_loaded_frame(spark, warehouse):
     assert warehouse.read().where("x_min = 0").first().confidence == 0.9
 
 
+def test_keys_of_a_wider_type_still_match_stored_boxes(spark, warehouse):
+    rows = staged(spark, sighting(0))
+    widened = rows.withColumn("x_min", rows.x_min.cast("bigint"))
+    assert warehouse_load.merge_new_boxes(widened, warehouse).appended == 0
+
+
 def test_rejects_are_stored_in_full(spark, tmp_path):
     quarantine = warehouse_load.quarantine_rejects(staged(spark, sighting(confidence=7.0)), str(tmp_path))
     assert quarantine.columns == [*STAGED_LINES, "rule_name"]
