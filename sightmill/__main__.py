@@ -1,3 +1,6 @@
+"""``python -m sightmill``."""
+
 from sightmill.cli import main
 
-main()
+if __name__ == "__main__":
+    main()

@@ -33,7 +33,7 @@ def _lettering(text: str, scale: int) -> np.ndarray:
 def draw_box(frame: np.ndarray, corners: Sequence[int], color: Sequence[int], label: str) -> None:
     """Outline a box in place and put its label on a tag above it. Both grow with the frame and stay in it."""
     height, width, _ = frame.shape
-    scale = max(1, height // 160)
+    scale, color = max(1, height // 160), np.clip(color, 0, 255)
     inside = crop(frame, *corners)
     inside[:scale] = inside[-scale:] = inside[:, :scale] = inside[:, -scale:] = color
 

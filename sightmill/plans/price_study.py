@@ -19,8 +19,11 @@ STONE_MEASURES = ("carat", "depth_pct", "table_pct", "price", "x_mm", "y_mm", "z
 # The grades of clarity, from worst to best.
 CLARITY_LEVELS = ("cloudy", "veiled", "speckled", "clean", "bright", "pure")
 
+# More bars than a chart can show. Only a wildly wrong price would ask for them.
+MAX_BARS = 10_000
+
 CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "price_histogram": lambda stones: auto_histogram(stones, ["price"]),
+    "price_histogram": lambda stones: auto_histogram(stones, ["price"], MAX_BARS),
     "carat_histogram": lambda stones: histogram(stones, ["carat"]),
     "histogram_curves": lambda stones: binned_density(stones, ["price", "carat"]),
     "price_by_cut": lambda stones: box_stats(stones, ["price"], ["cut"]),

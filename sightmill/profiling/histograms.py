@@ -94,13 +94,16 @@ def auto_bin_count(count: int, spread: float, iqr: float) -> int:
     return math.ceil(spread / (min(sturges, 2 * iqr / count ** (1 / 3)) if iqr else sturges))
 
 
-def auto_histogram(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """A ``histogram`` whose number of bins is chosen per column by ``auto_bin_count``."""
+def auto_histogram(table: DataFrame, columns: Sequence[str] | None = None, max_bins: int | None = None) -> DataFrame:
+    """A ``histogram`` whose number of bins is chosen per column by ``auto_bin_count``.
+
+    With ``max_bins``, the bins are widened where there would be more. Every value is still counted.
+    """
     columns = columns or numeric_columns(table)
     axes = {}
     for column in summarize(number_tallies(table, columns), ["column_name"]).collect():
         bins = auto_bin_count(column.value_count, column.max_value - column.min_value, column.q3 - column.q1)
-        axes[column.column_name] = _axis(column.min_value, column.max_value, bins)
+        axes[column.column_name] = _axis(column.min_value, column.max_value, min(bins, max_bins or bins))
     return _count_bins(measures(table, columns).withColumn("tally", F.lit(1)), axes)
 
 

@@ -95,5 +95,5 @@ def test_a_box_is_outlined_and_labelled_above():
 
 @given(FRAMES, POINTS, POINTS, st.text(max_size=12))
 def test_any_box_and_label_can_be_drawn_on_any_frame(frame, low, high, label):
-    drawing.draw_box(frame, (*low, *high), (1, 2, 3), label)
-    assert (frame == (1, 2, 3)).all(axis=2).any()
+    drawing.draw_box(frame, (*low, *high), (-1, 2, 300), label)
+    assert (frame == (0, 2, 255)).all(axis=2).any()

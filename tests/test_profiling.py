@@ -83,6 +83,12 @@ def test_a_far_outlier_gets_all_its_empty_bins(spark):
     assert_same_rows(counted.select("bin_no", "value_count"), enumerate(counts.tolist()))
 
 
+def test_widened_bins_still_count_every_value(spark):
+    values = table(spark, {"x": "int"}, [(value,) for value in (*range(100), 2**31 - 1)])
+    counted = histograms.auto_histogram(values, max_bins=3)
+    assert_same_rows(counted.select("bin_no", "value_count"), [(0, 100), (1, 0), (2, 1)])
+
+
 def test_any_flat_table_can_be_profiled(spark):
     layout = {"a b": "bigint", "x.y": "float", "day": "date", "flag": "boolean", "cost": "decimal(30,2)"}
     rows = [
