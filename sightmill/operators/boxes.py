@@ -1,8 +1,4 @@
-"""From a model's raw ``boxes`` per frame to named, whole-pixel, measured detections.
-
-The class table is joined without a hint: Spark broadcasts it when its stored size is small, and otherwise
-splits the partitions of frequent classes.
-"""
+"""From a model's raw ``boxes`` per frame to named, whole-pixel, measured detections."""
 
 from __future__ import annotations
 
@@ -15,7 +11,7 @@ from sightmill.functions.geometry import Box, box_measures, has_finite_corners
 from sightmill.functions.numeric import ceil_hundredths, is_finite
 from sightmill.functions.temporal import frame_seconds
 from sightmill.functions.text import detection_id, source_name
-from sightmill.operators.relational import collect_if_small
+from sightmill.operators.relational import broadcast_if_small, collect_if_small
 from sightmill.operators.zones import zone_label
 from sightmill.schemas import CORNERS, STAGING
 
@@ -63,7 +59,7 @@ def explode_boxes(frames: DataFrame) -> DataFrame:
 def _allowed_boxes(frames: DataFrame, classes: DataFrame) -> DataFrame:
     box = F.col("box")
     boxes = explode_boxes(frames).where(_is_complete(box))
-    return boxes.join(_allowed(classes), box.class_id == F.col("class_id")).select(
+    return boxes.join(broadcast_if_small(_allowed(classes)), box.class_id == F.col("class_id")).select(
         *boxes.drop("box").columns, *_detection(box, F.col("style"))
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightmill.functions.geometry import Box
 from sightmill.functions.numeric import float32, nan_to_null, round_half_even
 from sightmill.functions.temporal import parse_day, time_window
-from sightmill.operators.relational import broadcast_if_small, first_per_key, join_on
+from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key, join_on
 from sightmill.schemas import BOX_KEY, CORNERS, LINE_KEY, STAGING, WAREHOUSE
 
 MIN_CONFIDENCE = 0.5
@@ -111,7 +111,7 @@ def rejected_detections(staged: DataFrame, min_confidence: float = MIN_CONFIDENC
     """Every staged row that cleaning drops, unchanged, with the reason in ``rule_name``."""
     line = F.struct(*LINE_KEY)
     # Only keys and line numbers are grouped. The leading hash makes the sort behind that cheap.
-    repeated = (
+    repeated = checkpointed(
         valid_detections(staged, min_confidence)
         .groupBy(F.xxhash64(*BOX_KEY), *BOX_KEY)
         .agg(F.min(line).alias("_kept_line"), F.count("*").alias("_copies"))

@@ -18,7 +18,7 @@ from sightmill.functions.text import source_name
 from sightmill.imaging import png
 from sightmill.imaging.decoders import PNG, Decoder, until_unreadable
 from sightmill.operators.arrow import expand_rows
-from sightmill.operators.relational import Sifted, fill_cores, stack, task_count
+from sightmill.operators.relational import Sifted, broadcast_if_small, fill_cores, stack, task_count
 from sightmill.schemas import Layout
 
 MEDIA_TYPES = ("image", "video")
@@ -81,7 +81,7 @@ def map_camera_frames(
     key = ["frame_id"]
     pictures = fill_cores(frames.dropDuplicates(key) if bulky else frames, scan=frames)
     if devices is not None:
-        pictures = pictures.join(devices, "dispositivo").sortWithinPartitions("dispositivo")
+        pictures = pictures.join(broadcast_if_small(devices), "dispositivo").sortWithinPartitions("dispositivo")
     pictures = pictures.withColumnRenamed("png", "picture")
     mapped = map_frames(pictures, [*key, *keep], outputs, load_step, inputs, thin_by=key)
     return mapped if bulky else mapped.dropDuplicates(key)

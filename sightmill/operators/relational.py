@@ -36,10 +36,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a join side, and mark it for broadcast if it is small; otherwise the join shuffles.
 
-    Spark cannot estimate the size of a filter or an aggregate, so it would start to shuffle the large side
-    before it learns that the other is small.
+    Spark cannot estimate the size of a filter, an aggregate or a table made in Python, so it would start to
+    shuffle the large side before it learns that the other is small. Measuring computes the rows, so pass costly
+    ones ``checkpointed``.
     """
-    rows = checkpointed(rows)
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
 

@@ -1,8 +1,4 @@
-"""Objects inside a camera's zone, and the infractions that they raise.
-
-The zone table is joined without a hint: Spark broadcasts it when its stored size is small, and otherwise
-splits the partitions of busy devices.
-"""
+"""Objects inside a camera's zone, and the infractions that they raise."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.geometry import Box, has_finite_corners, in_polygon, polygon_edges
 from sightmill.functions.temporal import format_event_time, window_start
-from sightmill.operators.relational import broadcast_if_small, first_per_key
+from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key
 
 # The classes that zones watch, by class id. All but people are forbidden there.
 ZONE_LABELS = {0: "persona", 41: "objetomano", 63: "laptop", 67: "celular"}
@@ -30,7 +26,8 @@ def zone_label(class_id: Column) -> Column:
 
 
 def _outlines(zones: DataFrame) -> DataFrame:
-    return zones.select("dispositivo", "ubicacion", "zonainteres", polygon_edges(F.col("vertices")).alias("edges"))
+    edges = polygon_edges(F.col("vertices"))
+    return broadcast_if_small(zones.select("dispositivo", "ubicacion", "zonainteres", edges.alias("edges")))
 
 
 def _is_watched(box: Column) -> Column:
@@ -90,7 +87,7 @@ def evidence_frames(frames: DataFrame, infractions: DataFrame) -> DataFrame:
     As long as the list of wanted frames is small, the other pictures are dropped in the scan.
     """
     labels = F.array_join(F.sort_array(F.collect_set("tipoinfraccion")), ",")
-    wanted = infractions.groupBy("frame_id").agg(labels.alias("infractions"))
+    wanted = checkpointed(infractions.groupBy("frame_id").agg(labels.alias("infractions")))
     return (
         frames.join(broadcast_if_small(wanted), "frame_id")
         .select("frame_id", "dispositivo", "run_id", "captured_at", "infractions", "png")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightmill.operators.cleaning import clean_detections
 from sightmill.operators.ordering import with_running_totals
-from sightmill.operators.relational import absent_from, checkpointed, join_on
+from sightmill.operators.relational import absent_from, checkpointed
 from sightmill.plans.warehouse_load import append_unseen
 from sightmill.schemas import BOX_KEY, FRAME_KEY, WAREHOUSE, Layout, ddl
 from sightmill.sources import folders
@@ -60,9 +60,7 @@ def load_by_time_window(
         return absent_from(clean, table.read(), FRAME_KEY, clean.count()).sortWithinPartitions(WINDOW)
 
     new_rows = _decide_once(spark, journal, "rows", WAREHOUSE, find_new_rows)
-    batches = _decide_once(
-        spark, journal, "batches", BATCHES, lambda: plan_batches(new_rows, table.read().count())
-    )
+    batches = _decide_once(spark, journal, "batches", BATCHES, lambda: plan_batches(new_rows, table.read().count()))
     folders.make_folder(spark, loaded_folder)
 
     def loaded() -> DataFrame:
@@ -77,7 +75,7 @@ def load_by_time_window(
     step = batches_per_commit or last
     for start in range(first, last + 1, step):
         commit = batches.where(F.col("batch_no").between(start, start + step - 1))
-        rows = join_on(new_rows, commit.select(WINDOW), [WINDOW], "left_semi")
+        rows = _rows_of(commit, new_rows)
         if resuming:
             append_unseen(rows, table, (*FRAME_KEY, *BOX_KEY))
         else:
@@ -86,6 +84,13 @@ def load_by_time_window(
     return loaded()
 
 
+def _rows_of(batches: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The rows of consecutive batches, as a range of windows that the scan of the journal can skip to."""
+    window = F.col(WINDOW)
+    first, last, has_untimed = batches.agg(F.min(window), F.max(window), F.bool_or(window.isNull())).first()
+    return new_rows.where(window.between(first, last) | (window.isNull() & F.lit(has_untimed)))
+
+
 def _decide_once(
     spark: SparkSession, journal: str, name: str, layout: Layout, compute: Callable[[], DataFrame]
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def profile_table(table: DataFrame) -> DataFrame:
     )
 
 
-def _per_column(table: DataFrame, columns: Sequence[str], **aggregates: object) -> DataFrame:
+def _per_column(table: DataFrame, columns: Sequence[str], **aggregates: Callable[[Column], Column]) -> DataFrame:
     """Apply aggregates to the present values of each column in one pass, and list the results by column."""
     rows = (
         F.struct(
@@ -73,7 +73,7 @@ def approx_distinct_counts(table: DataFrame, columns: Sequence[str] | None = Non
 
 
 def missing_cells(table: DataFrame, columns: Sequence[str]) -> Column:
-    """How many of some columns are null or NaN in a row."""
+    """How many of some columns are null or NaN in a row. Summing by halves keeps a wide table's plan shallow."""
     if len(columns) == 1:
         return present(table, columns[0]).isNull().cast("int")
     half = len(columns) // 2

@@ -112,7 +112,7 @@ def box_outliers(table: DataFrame, columns: Sequence[str], by: Sequence[str], ke
     """Every value that lies strictly outside the fences of its group, with the ``keep`` columns of its row."""
     table, box = with_all_present(table, by), [*by, "column_name"]
     fences = _with_fences(summarize(number_tallies(table, columns, by), box))
-    fences = broadcast_if_small(fences.select(*map(named, box), "low_fence", "high_fence"))
+    fences = broadcast_if_small(checkpointed(fences.select(*map(named, box), "low_fence", "high_fence")))
     is_low = F.col("number") < F.col("low_fence")
     return (
         join_on(measures(table, columns, [*keep, *by]), fences, box)

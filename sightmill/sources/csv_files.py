@@ -43,7 +43,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     tagged = checkpointed(raw.withColumn("row_id", F.monotonically_increasing_id()))
     split = ["file_uri", "split_start"]
     through_split = F.sum("lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
-    splits = (
+    splits = checkpointed(
         tagged.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .withColumns({"file_path": path_from_uri(F.col("file_uri")), "shift": through_split - F.col("last_id")})
@@ -67,7 +67,8 @@ def _computed_once(columns: Mapping[str, Column]) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_path", csv_fields(F.col("line_text")).alias("names"))
+    first_lines = lines.where(F.col("line_no") == 1)
+    return checkpointed(first_lines.select("file_path", csv_fields(F.col("line_text")).alias("names")))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     Empty fields and ``nan`` are missing values, and a column without any value is text.
     """
-    headers = checkpointed(_headers(lines))
+    headers = _headers(lines)
     records = _records(lines, headers).rows
     text = F.col("text")
     needed = F.when(is_whole_number(text), 0).when(is_decimal_number(text), 1).otherwise(2)

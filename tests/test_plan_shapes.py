@@ -14,7 +14,7 @@ from sightmill.session import shared_folder
 from sightmill.sources.dataset import read_table
 from tests.support import settings
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_SIZE_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def final_plan(result):
@@ -32,7 +32,8 @@ def shuffles(plan):
     "query", [boxes.allowed_detections, boxes.box_geometry, boxes.overlay_table, boxes.frame_detections]
 )
 def test_work_on_single_frames_needs_no_shuffle_and_no_python(spark, sample_dir, query):
-    plan = final_plan(query(spark, sample_dir))
+    with settings(spark, NO_SIZE_ESTIMATES):
+        plan = final_plan(query(spark, sample_dir))
     assert shuffles(plan) == 0 and not re.search("Python|Arrow", plan)
 
 
@@ -72,12 +73,12 @@ def test_the_partition_of_a_hot_key_is_split_in_an_anti_join(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, {**NO_BROADCAST, **any_skew}):
+    with settings(spark, {**NO_SIZE_ESTIMATES, **any_skew}):
         assert "skew=true" in final_plan(absent_from(batch, spark.range(50_000).toDF("key"), ["key"]))
 
 
 def test_a_small_batch_filters_the_stored_table_before_any_shuffle(spark):
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, NO_SIZE_ESTIMATES):
         plan = final_plan(absent_from(spark.range(10), spark.range(5, 100_000), ["id"], batch_rows=10))
     assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(5, 100000", plan)
 
@@ -91,14 +92,14 @@ def test_a_batch_from_few_sources_filters_the_scan_of_the_stored_table(spark, sa
 
 @pytest.mark.parametrize("query", [cameras.mask_zone_frames, cameras.detect_poses])
 def test_the_pictures_of_a_large_input_are_never_shuffled(spark, odd_dir, query):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+    with settings(spark, {**NO_SIZE_ESTIMATES, "spark.sql.files.maxPartitionBytes": "100"}):
         _, below_python = final_plan(query(spark, odd_dir)).split("MapInArrow")
     assert shuffles(below_python) == 0 and "poses:" not in below_python
 
 
 @pytest.mark.parametrize("max_bytes, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_if_it_is_small(spark, max_bytes, join):
-    with settings(spark, NO_BROADCAST):
+    with settings(spark, NO_SIZE_ESTIMATES):
         assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
 
 
