@@ -17,14 +17,33 @@ from sightmill.imaging.drawing import draw_box
 from sightmill.imaging.pixels import box_color
 from sightmill.operators.boxes import color_columns, overlay_label, with_detection_lists
 from sightmill.operators.frames import map_frames, png_frames, sift
-from sightmill.operators.relational import Sifted, absent_from, checkpointed, stack, task_count
+from sightmill.operators.relational import Sifted, crowded_keys, join_on, task_count
+
+BUSY_FRAME_RUNS = 256
 
 _FRAME = ["file_path", "frame_number"]
+_COPIES_PER_TASK = 16
+
+
+def _with_pictures(files: DataFrame, runs: DataFrame, how: str, decoder: Decoder) -> DataFrame:
+    """Join frames to their model runs in evenly loaded tasks, with a single shuffle of the pictures.
+
+    A frame that was run very often is copied to every task, and its runs are spread over the copies.
+    """
+    frames, tasks = png_frames(files, decoder), task_count(files)
+
+    def join(frames: DataFrame, runs: DataFrame, key: list[str]) -> DataFrame:
+        return frames.repartition(tasks, *key).join(runs.repartition(tasks, *key), key, how)
 
+    busy_frames = crowded_keys(runs, _FRAME, BUSY_FRAME_RUNS)
+    if busy_frames is None:
+        return join(frames, runs, _FRAME)
 
-def _deal(pictures: DataFrame, files: DataFrame) -> DataFrame:
-    """Even out the Python work after a join, since one frame may have been run any number of times."""
-    return pictures.repartition(task_count(files), *_FRAME, "inference_id")
+    copies = F.when(F.col("crowd").isNull(), 1).otherwise(_COPIES_PER_TASK * tasks)
+    frames, runs = (join_on(side, busy_frames, _FRAME, "left") for side in (frames, runs))
+    frames = frames.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    runs = runs.withColumn("copy", F.pmod(F.hash("inference_id"), copies)).drop("crowd")
+    return join(frames, runs, [*_FRAME, "copy"]).where("crowd IS NULL OR inference_id IS NOT NULL")
 
 
 def box_mean_colors(detector_frames: DataFrame, files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
@@ -40,7 +59,7 @@ def box_mean_colors(detector_frames: DataFrame, files: DataFrame, decoder: Decod
         *_FRAME, "inference_id", F.array_compact(F.transform("boxes", numbered)).alias("boxes")
     )
     outputs = {"measured": "array<struct<box_no:int,color:struct<dom_r:int,dom_g:int,dom_b:int>>>"}
-    pictures = _deal(png_frames(files, decoder).join(runs, _FRAME), files)
+    pictures = _with_pictures(files, runs, "inner", decoder)
     return (
         map_frames(pictures, ["inference_id"], outputs, lambda: step, ["boxes"])
         .select("inference_id", F.inline("measured"))
@@ -75,7 +94,5 @@ def annotate_frames(
         *_FRAME, "inference_id", F.transform("detections", overlay).alias("overlays")
     )
     outputs = {"frame_width": "int", "frame_height": "int", "boxes_drawn": "int", "png": "binary"}
-    # Spark can split a hot key on either side of an inner join, but not on the right side of a left join.
-    frames = checkpointed(png_frames(files, decoder))
-    pictures = _deal(stack([frames.join(runs, _FRAME), absent_from(frames, detector_frames, _FRAME)]), files)
+    pictures = _with_pictures(files, runs, "left", decoder)
     return sift(map_frames(pictures, [*_FRAME, "inference_id"], outputs, lambda: step, ["overlays"]), ["file_path"])

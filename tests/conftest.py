@@ -29,8 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # A zone with summer time exposes any dependence on the session's clock.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            # With tiny tables most time goes into compiling, so compile quickly and only once.
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            # With tiny tables most time goes into compiling, so compile quickly.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
         },

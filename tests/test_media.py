@@ -1,6 +1,7 @@
 """The image and video jobs against brute force."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -139,6 +140,18 @@ def test_one_long_video_is_shared_between_tasks(spark):
     assert max(sizes) < 2 * 5000 / spark.sparkContext.defaultParallelism
 
 
+def test_the_runs_of_a_very_busy_frame_are_shared_between_tasks(spark, odd_dir):
+    busy = [(run, *odd_rows.DETECTED[2][1:]) for run in range(recorded.BUSY_FRAME_RUNS + 1)]
+    files, classes = read_table(spark, odd_dir, "media_files"), read_table(spark, odd_dir, "object_classes")
+    annotated = recorded.annotate_frames(files, table(spark, DETECTOR_FRAMES, busy), classes).rows
+    rows = tuples(annotated.selectExpr("inference_id", "spark_partition_id()"))
+
+    other_frames = len(list(decoded(odd_dir, "image", "video"))) - 1
+    assert Counter(run for run, _ in rows) == Counter([*range(len(busy)), *[None] * other_frames])
+    tasks = Counter(task for run, task in rows if run is not None)
+    assert max(tasks.values()) < 3 * len(busy) / min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_the_caller_supplies_decoder_and_model(spark):
     def one_pixel_per_byte(data):
         return (np.full((1, 1, 3), level, np.uint8) for level in data)
