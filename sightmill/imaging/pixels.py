@@ -19,39 +19,44 @@ def _neighbours(size: int, new_size: int) -> tuple[np.ndarray, np.ndarray]:
     return first, np.rint((centres - first) * 256).astype(np.uint16)[:, None]
 
 
-def _blend_rows(rows: np.ndarray, count: int) -> np.ndarray:
-    """Interpolate a 2-D array of bytes to a new number of rows.
+def _blend_rows(rows: np.ndarray, blended: np.ndarray) -> None:
+    """Interpolate a 2-D array of bytes into one with another number of rows.
 
     The sums are in 8.8 fixed point and are taken in bands that fit the processor's cache, which is several
     times faster than whole-frame arithmetic on floats.
     """
-    upper, weight = _neighbours(len(rows), count)
+    upper, weight = _neighbours(len(rows), len(blended))
     levels = rows.astype(np.uint16)
     slopes = np.diff(levels, axis=0, append=levels[-1:])
     levels <<= 8
     # Halves go down in one column and up in the next, so that rounding does not brighten the picture.
     levels += 127 + (np.arange(rows.shape[1]) % 2).astype(np.uint16)
 
-    blended = np.empty((count, rows.shape[1]), np.uint8)
     band_rows = max(1, _BAND_VALUES // rows.shape[1])
-    for start in range(0, count, band_rows):
+    for start in range(0, len(blended), band_rows):
         band = slice(start, start + band_rows)
         total = slopes[upper[band]]
         total *= weight[band]
         total += levels[upper[band]]
         total >>= 8
         blended[band] = total
-    return blended
+
+
+def resize_into(frame: np.ndarray, canvas: np.ndarray) -> np.ndarray:
+    """Fill a contiguous canvas by bilinear interpolation, with pixel centres aligned and border pixels repeated."""
+    if frame.shape == canvas.shape:
+        canvas[:] = frame
+        return canvas
+    height, width = frame.shape[:2]
+    columns = frame.reshape(height, -1).T.reshape(width, -1)
+    new_columns = np.empty((canvas.shape[1], columns.shape[1]), np.uint8)
+    _blend_rows(columns, new_columns)
+    _blend_rows(np.ascontiguousarray(new_columns.reshape(-1, height).T), canvas.reshape(len(canvas), -1))
+    return canvas
 
 
 def resize(frame: np.ndarray, width: int, height: int) -> np.ndarray:
-    """A new frame by bilinear interpolation, with pixel centres aligned and border pixels repeated."""
-    old_height, old_width, *channels = frame.shape
-    if (old_width, old_height) == (width, height):
-        return frame.copy()
-    columns = frame.reshape(old_height, -1).T.reshape(old_width, -1)
-    rows = np.ascontiguousarray(_blend_rows(columns, width).reshape(-1, old_height).T)
-    return _blend_rows(rows, height).reshape(height, width, *channels)
+    return resize_into(frame, np.empty((height, width, *frame.shape[2:]), np.uint8))
 
 
 def letterbox(frame: np.ndarray, side: int) -> tuple[np.ndarray, tuple[int, int, int, int]]:

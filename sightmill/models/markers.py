@@ -27,14 +27,19 @@ _LEFT_SIDE = (
 _FIGURE = np.array([_NOSE, *(point for y, x in _LEFT_SIDE for point in ((y, x), (y, 1 - x)))])
 
 
-def _classes(frame: np.ndarray) -> np.ndarray:
-    return np.where(frame[:, :, 2] & 1, (frame[:, :, 0] % CLASS_COUNT).astype(np.int8), _BACKGROUND)
+def _planes(frame: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(frame.transpose(2, 0, 1), np.int32)
+
+
+def _classes(planes: np.ndarray) -> np.ndarray:
+    blue, _, red = planes
+    return np.where(red & 1, blue % CLASS_COUNT, _BACKGROUND)
 
 
 def _solid_classes(frame: np.ndarray, step: int) -> np.ndarray:
     """The classes of every ``step``-th pixel, except at edges, where resizing blends colours into false marks."""
-    lattice = frame[::step, ::step]
-    color = lattice @ np.array([1, 2**8, 2**16], np.int32)
+    blue, green, red = lattice = _planes(frame[::step, ::step])
+    color = blue | green << 8 | red << 16
     middle = color[1:-1, 1:-1]
     solid = np.zeros(color.shape, bool)
     solid[1:-1, 1:-1] = (
@@ -69,7 +74,7 @@ def _side_by_side(marked: np.ndarray) -> Iterator[tuple[int, int, int, int, floa
 
 def load_detector() -> Detector:
     """One box around all pixels of each marked class, scored by the share of it that they fill."""
-    return lambda frame: _class_boxes(_classes(frame))
+    return lambda frame: _class_boxes(_classes(_planes(frame)))
 
 
 def load_resized_detector() -> Detector:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.imaging.pixels import channel_means, crop, letterbox, polygon_mask, resize, to_grey
+from sightmill.imaging.pixels import channel_means, crop, letterbox, polygon_mask, resize_into, to_grey
 from sightmill.operators.frames import LoadStep, map_camera_frames, sift
 from sightmill.operators.relational import Sifted
 from sightmill.schemas import CAMERA_HEIGHT, CAMERA_WIDTH, Layout
@@ -39,7 +39,8 @@ def map_masked_frames(
     """
 
     def load_masking_step() -> Callable[..., tuple]:
-        step = load_step()
+        # Fresh memory for every frame would cost as much as the resizing itself.
+        step, canvas = load_step(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
 
         # Frames come device by device, so a task builds each mask only once.
         @lru_cache(maxsize=1)
@@ -49,7 +50,7 @@ def map_masked_frames(
 
         def masking_step(frame: np.ndarray, vertices: list[dict]) -> tuple:
             mask, kept = mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
-            stretched = resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)
+            stretched = resize_into(frame, canvas)
             stretched &= mask
             return kept, *step(stretched)
 
