@@ -19,9 +19,7 @@ def named(name: str) -> Column:
 
 def source_name(path: Column) -> Column:
     """The text after the last backslash or, in a path without one, after the last slash."""
-    return F.when(path.contains("\\"), F.substring_index(path, "\\", -1)).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+    return F.when(path.contains("\\"), F.substring_index(path, "\\", -1)).otherwise(F.substring_index(path, "/", -1))
 
 
 def path_from_uri(uri: Column) -> Column:

@@ -11,9 +11,7 @@ from sightmill.functions.text import named
 from sightmill.operators.relational import checkpointed, join_on
 
 
-def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], weight: str) -> DataFrame:
     """Add each row's ``place`` in its group (from 1), the ``running`` sum of a weight and its ``total``.
 
     A plain window would pull a whole group into one task. Here the rows are cut into ordered slices of about

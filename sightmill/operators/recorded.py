@@ -68,9 +68,7 @@ def box_mean_colors(detector_frames: DataFrame, files: DataFrame, decoder: Decod
     )
 
 
-def annotate_frames(
-    files: DataFrame, detector_frames: DataFrame, classes: DataFrame, decoder: Decoder = PNG
-) -> Sifted:
+def annotate_frames(files: DataFrame, detector_frames: DataFrame, classes: DataFrame, decoder: Decoder = PNG) -> Sifted:
     """Every frame as a ``png`` with its allowed detections drawn on it in their class colours.
 
     A frame that the model ran on twice appears once per ``inference_id``. One that it never ran on appears

@@ -22,9 +22,7 @@ MIN_VIDEO_CLASSES = 10
 
 def objects_per_class(objects: DataFrame) -> DataFrame:
     """Distinct detection ids per class. An id names a frame, so two people in one frame count once."""
-    return objects.groupBy("class_id", "class_name").agg(
-        F.count_distinct("detection_id").alias("total_objetos")
-    )
+    return objects.groupBy("class_id", "class_name").agg(F.count_distinct("detection_id").alias("total_objetos"))
 
 
 def people_per_video(objects: DataFrame) -> DataFrame:
@@ -49,9 +47,7 @@ def mean_area_per_class(objects: DataFrame) -> DataFrame:
 
 
 def color_counts(objects: DataFrame) -> DataFrame:
-    return objects.groupBy("class_name", "dominant_color_name").agg(
-        F.count("*").alias("count_objects_per_color")
-    )
+    return objects.groupBy("class_name", "dominant_color_name").agg(F.count("*").alias("count_objects_per_color"))
 
 
 def color_distribution(objects: DataFrame) -> DataFrame:
@@ -63,9 +59,7 @@ def color_distribution(objects: DataFrame) -> DataFrame:
 
 def objects_per_time_window(objects: DataFrame) -> DataFrame:
     """Objects per source and 10-second window; empty windows are absent."""
-    return objects.groupBy("source_id", "source_type", "time_window_10s").agg(
-        F.count("*").alias("count_objects")
-    )
+    return objects.groupBy("source_id", "source_type", "time_window_10s").agg(F.count("*").alias("count_objects"))
 
 
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {

@@ -49,9 +49,7 @@ class AppendReport:
         return self.offered - self.appended
 
 
-def refresh_warehouse(
-    staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE
-) -> RefreshReport:
+def refresh_warehouse(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> RefreshReport:
     """Replace the table's rows by the clean staged ones. If none is clean, the table is left alone."""
     table.create()
     by_fault = (
@@ -86,9 +84,7 @@ def set_overlong_aside(staging: Sifted, table_location: str) -> DataFrame:
     return staging.rows
 
 
-def refresh_from_files(
-    staging: Sifted, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE
-) -> RefreshReport:
+def refresh_from_files(staging: Sifted, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> RefreshReport:
     """``refresh_warehouse`` from staging files, which are parsed only once for its two passes."""
     return refresh_warehouse(checkpointed(set_overlong_aside(staging, table.location)), table, min_confidence)
 
@@ -120,9 +116,7 @@ def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str
     return report
 
 
-def append_new_frames(
-    staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE
-) -> AppendReport:
+def append_new_frames(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> AppendReport:
     """Append the clean boxes of every frame that the table lacks.
 
     A new box of a loaded frame is skipped, and so is a camera frame whose number an earlier run used. Use
@@ -131,9 +125,7 @@ def append_new_frames(
     return append_unseen(clean_detections(staged, min_confidence), table, FRAME_KEY)
 
 
-def merge_new_boxes(
-    staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE
-) -> AppendReport:
+def merge_new_boxes(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> AppendReport:
     """Append every clean box that the table lacks. Running it again completes a half-finished write."""
     return append_unseen(clean_detections(staged, min_confidence), table, BOX_KEY)
 

@@ -39,9 +39,7 @@ def for_every_column(results: DataFrame, columns: Sequence[str], counts: Sequenc
     return names.join(results, "column_name", "left").fillna(0, subset=list(counts))
 
 
-def measures(
-    table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), infinite: bool = False
-) -> DataFrame:
+def measures(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), infinite: bool = False) -> DataFrame:
     """One row per value: the ``keep`` columns, its ``column_name`` and the ``number`` as a double.
 
     Null and NaN are left out, and so are the infinities unless ``infinite`` is set.
@@ -58,9 +56,7 @@ def number_tallies(table: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
 
 
-def value_tallies(
-    table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), missing: bool = True
-) -> DataFrame:
+def value_tallies(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (), missing: bool = True) -> DataFrame:
     """The ``tally`` of each distinct ``value_text``, per group and ``column_name``.
 
     With ``missing``, the missing values are tallied under null. Numbers are counted as numbers, and only the

@@ -57,9 +57,7 @@ def find_levels(table: DataFrame, columns: Sequence[str], max_levels: int = MAX_
 
 def _indicators(levels: Levels) -> dict[str, Column]:
     """An indicator for every level but the first of its column, which the others imply."""
-    return {
-        f"{name}_{level}": named(name).eqNullSafe(level) for name, values in levels.items() for level in values[1:]
-    }
+    return {f"{name}_{level}": named(name).eqNullSafe(level) for name, values in levels.items() for level in values[1:]}
 
 
 def one_hot(table: DataFrame, levels: Levels) -> DataFrame:
