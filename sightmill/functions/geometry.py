@@ -104,6 +104,7 @@ class Box(NamedTuple):
 
 
 def has_finite_corners(raw: Column) -> Column:
+    """Whether a model's raw box can be turned into whole pixels. A missing corner gives null, which filters drop."""
     x1, y1, x2, y2 = (is_finite(raw[name]) for name in _RAW_CORNERS)
     return x1 & y1 & x2 & y2
 

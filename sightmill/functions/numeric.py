@@ -19,6 +19,7 @@ def is_finite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """Any number as a double, with NaN and the infinities as null."""
     number = value.cast("double")
     return F.when(is_finite(number), number)
 
@@ -38,6 +39,7 @@ def float32(value: float) -> Column:
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:
+    """The ratio, or 0 unless the divisor is positive."""
     return F.when(whole > 0, part / whole).otherwise(0.0)
 
 

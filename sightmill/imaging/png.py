@@ -107,6 +107,7 @@ def split(data: bytes) -> Iterator[bytes]:
 
 
 def encode(frame: np.ndarray) -> bytes:
+    """A frame as an RGB file, compressed for speed rather than size."""
     height, width, _ = frame.shape
     rows = np.full((height, 1 + 3 * width), _NONE, np.uint8)
     rows[:, 1:] = frame[:, :, ::-1].reshape(height, -1)

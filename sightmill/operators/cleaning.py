@@ -45,6 +45,7 @@ def first_fault(min_confidence: float = MIN_CONFIDENCE) -> Column:
 
 
 def valid_detections(staged: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """The rows that pass all ``row_rules``, as separate filters that a scan can take over."""
     for holds in row_rules(min_confidence).values():
         staged = staged.where(holds)
     return staged
@@ -99,6 +100,7 @@ def add_features(
 
 
 def to_warehouse_rows(valid: DataFrame) -> DataFrame:
+    """The 31 warehouse columns. Each row is handled on its own, so this also applies to a stream."""
     return add_features(cast_detections(normalize_detections(valid))).select(*WAREHOUSE)
 
 

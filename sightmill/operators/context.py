@@ -1,21 +1,19 @@
 """What each detected person carries, and how many objects are around them.
 
 An ordinary frame holds a handful of objects and is answered from one short list. A crowded frame, whatever its
-size, is spread over tasks by spatial cells and never expanded into pairs. Both ways give the same result.
+size, is reduced to sums over centre and corner points, never to pairs. Both ways give the same result.
 """
 
 from __future__ import annotations
 
-import math
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.functions.geometry import Box
-from sightmill.operators.arrow import portable
-from sightmill.operators.relational import checkpointed, crowded_keys, join_on, task_count
+from sightmill.operators.points import count_within_radius, sum_up_and_left
+from sightmill.operators.relational import checkpointed, crowded_keys, join_on
 from sightmill.operators.reports import PERSON
 from sightmill.schemas import CORNERS
 
@@ -25,12 +23,6 @@ NEARBY_PIXELS = 100
 CROWD_SIZE = 128
 
 _FRAME = ("source_type", "source_id", "frame_number", "ingestion_date")
-_TILE = 512
-_CENTRES_AT_ONCE = 1024
-
-# Overlaps are found on grids whose cells have 2 ** level pixels a side: 64, 256, 1024 and so on.
-_FINEST_LEVEL = 6
-_LEVEL_STEP = 2
 
 
 def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -43,7 +35,7 @@ def person_context(objects: DataFrame, radius: int = NEARBY_PIXELS, crowd_size:
     if crowds is None:
         return _from_lists(things, radius)
     ordinary = _from_lists(join_on(things, crowds, _FRAME, "left_anti"), radius)
-    return ordinary.unionByName(_from_cells(checkpointed(join_on(things, crowds, _FRAME).distinct()), radius))
+    return ordinary.unionByName(_from_points(checkpointed(join_on(things, crowds, _FRAME).distinct()), radius))
 
 
 def _with_centres(things: DataFrame) -> DataFrame:
@@ -74,91 +66,44 @@ def _from_lists(things: DataFrame, radius: int) -> DataFrame:
     )
 
 
-def _from_cells(things: DataFrame, radius: int) -> DataFrame:
+def _from_points(things: DataFrame, radius: int) -> DataFrame:
     """The context in crowded frames, each numbered in ``crowd``."""
-    things = _with_centres(things)
-    people = things.where(F.col("class_name") == PERSON).drop("class_name")
+    things = _with_centres(things).withColumn("is_asked", F.col("class_name") == PERSON)
     return (
-        people.join(_carried_classes(people, things), ["crowd", *CORNERS], "left")
-        .join(_neighbour_counts(things, radius), ["crowd", "x", "y"])
+        things.where("is_asked")
+        .join(_overlap_counts(things), ["crowd", *CORNERS], "left")
+        .join(count_within_radius(things, ["crowd"], radius), ["crowd", "x", "y"])
         .select(
             *_FRAME,
             *CORNERS,
-            *(F.coalesce(flag, F.lit(False)).alias(flag) for flag in CARRIED),
+            *(F.coalesce(F.col(flag) > 0, F.lit(False)).alias(flag) for flag in CARRIED),
             (F.col("within_radius") - 1).alias("nearby_objects"),
         )
     )
 
 
-def _neighbour_counts(things: DataFrame, radius: int) -> DataFrame:
-    """For each centre of a person, the objects ``within_radius``, those at the centre itself included.
+def _overlap_counts(things: DataFrame) -> DataFrame:
+    """How many objects of each ``CARRIED`` class overlap each person, from the corners of their boxes alone.
 
-    Centres are whole pixels and are counted per pixel first, so a tile and its margin hold a bounded number of
-    rows. A disc is then added up line by line from running sums.
+    Along one axis, the objects that overlap a person are those that start before the person ends, less those
+    that end by the time the person starts. Across both axes that makes four signed counts of corner points.
     """
-    side = _TILE + 2 * radius
-    line_shifts = side * np.arange(-radius, radius + 1)[:, None]
-    half_widths = np.array([[math.isqrt(radius**2 - down**2)] for down in range(-radius, radius + 1)])
-
-    @portable
-    def count_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("pixel")
-        pixels, before = tile["pixel"].to_numpy(), np.append(0, np.cumsum(tile["count"]))
-        asked, totals = tile.filter(tile["is_asked"]), []
-        for centres in np.array_split(asked["pixel"].to_numpy(), 1 + len(asked) // _CENTRES_AT_ONCE):
-            first = pixels.searchsorted(centres + line_shifts - half_widths)
-            stop = pixels.searchsorted(centres + line_shifts + half_widths, "right")
-            totals.append((before[stop] - before[first]).sum(axis=0))
-        return asked.select(["crowd", "x", "y"]).append_column("within_radius", pa.chunked_array(totals))
-
-    centres = things.groupBy("crowd", "x", "y").agg(
-        F.count("*").alias("count"), F.bool_or(F.col("class_name") == PERSON).alias("has_person")
-    )
-    for axis in "xy":
-        tiles = F.sequence(F.floor((F.col(axis) - radius) / _TILE), F.floor((F.col(axis) + radius) / _TILE))
-        centres = centres.withColumn(f"tile_{axis}", F.explode(tiles))
-    across, down = (F.col(axis) - F.col(f"tile_{axis}") * _TILE for axis in "xy")
-    is_inside = across.between(0, _TILE - 1) & down.between(0, _TILE - 1)
-    tile = ("crowd", "tile_x", "tile_y")
-    return (
-        centres.withColumns({"pixel": down * side + across, "is_asked": is_inside & F.col("has_person")})
-        .repartition(task_count(things), *tile)
-        .groupBy(*tile)
-        .applyInArrow(count_tile, "crowd bigint, x bigint, y bigint, within_radius bigint")
-    )
-
-
-def _carried_classes(people: DataFrame, things: DataFrame) -> DataFrame:
-    """The ``CARRIED`` flags of the people whom some carried object overlaps.
 
-    A pair is looked for on the grid whose cells fit the larger of the two boxes, where each covers at most four
-    cells. The semi-join stops at a person's first match in a cell.
-    """
-    box = Box.of().as_long()
-    size_bits = F.length(F.bin(F.greatest(box.width, box.height)))
-    own_level = F.greatest(size_bits + F.pmod(-size_bits, _LEVEL_STEP), F.lit(_FINEST_LEVEL))
-    people = people.where(box.has_area).select("crowd", *CORNERS, own_level.alias("own_level"))
-    items = things.where(F.col("class_name").isin(*CARRIED.values()) & box.has_area).select(
-        "crowd", *CORNERS, own_level.alias("own_level"), "class_name"
-    )
-    top_level = things.where(box.has_area).agg(F.max(own_level)).first()[0] or _FINEST_LEVEL
-
-    def in_cells(boxes: DataFrame, are_people: bool) -> DataFrame:
-        boxes = boxes.withColumn("level", F.explode(F.sequence("own_level", F.lit(top_level), F.lit(_LEVEL_STEP))))
-        # On a coarser grid than its own, a box only needs to meet the boxes that belong there.
-        sides = F.when(F.col("level") == F.col("own_level"), F.lit([True, False])).otherwise(F.lit([not are_people]))
-        boxes = boxes.withColumn("person_sets_level", F.explode(sides))
-        for name, low, high in (("cell_x", box.x_min, box.x_max), ("cell_y", box.y_min, box.y_max)):
-            first, last = (F.call_function("shiftright", edge, F.col("level")) for edge in (low, high - 1))
-            boxes = boxes.withColumn(name, F.explode(F.sequence(first, last)))
-        return boxes
-
-    cell = ("crowd", "class_name", "level", "person_sets_level", "cell_x", "cell_y")
-    seekers = in_cells(people, True).withColumn("class_name", F.explode(F.lit(list(CARRIED.values()))))
-    matches = [F.col(f"person.{name}") == F.col(f"item.{name}") for name in cell]
-    carriers = seekers.alias("person").join(
-        in_cells(items, False).alias("item"), [*matches, Box.of("person.").overlaps(Box.of("item."))], "left_semi"
-    )
-    return carriers.groupBy("crowd", *CORNERS).agg(
-        *(F.bool_or(F.col("class_name") == class_name).alias(flag) for flag, class_name in CARRIED.items())
+    def corners(boxes: DataFrame, xs: tuple[Column, Column], ys: tuple[Column, Column]) -> DataFrame:
+        points = (
+            F.struct(F.lit(number).alias("corner"), F.lit(x_sign * y_sign).alias("sign"), x.alias("x"), y.alias("y"))
+            for number, ((x, x_sign), (y, y_sign)) in enumerate(product(zip(xs, (1, -1)), zip(ys, (1, -1))))
+        )
+        return boxes.where(box.has_area).drop("x", "y").select("*", F.inline(F.array(*points)))
+
+    box, class_name = Box.of(), F.col("class_name")
+    carried = things.where(class_name.isin(*CARRIED.values()))
+    items = corners(carried, (box.x_min + 1, box.x_max), (box.y_min + 1, box.y_max))
+    people = corners(things.where("is_asked"), (box.x_max, box.x_min), (box.y_max, box.y_min))
+    weights = {flag: F.when(class_name == name, F.col("sign")).otherwise(0) for flag, name in CARRIED.items()}
+    counts = sum_up_and_left(items.union(people).withColumns(weights), ["crowd", "corner"], list(CARRIED))
+    return (
+        join_on(people, counts, ["crowd", "corner", "x", "y"])
+        .groupBy("crowd", *CORNERS)
+        .agg(*(F.sum(flag).alias(flag) for flag in CARRIED))
     )

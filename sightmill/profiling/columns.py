@@ -28,6 +28,7 @@ def present(table: DataFrame, name: str) -> Column:
 
 
 def with_all_present(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows in which none of some columns is null or NaN."""
     for name in columns:
         table = table.where(present(table, name).isNotNull())
     return table

@@ -38,6 +38,7 @@ def _typed_sql(text: str, kind: str) -> str:
 
 
 def folder_lines(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    """The lines of all files that landed in some folders."""
     return read_table(spark, data_dir, "csv_lines").where(F.col("folder").isin(*folders))
 
 

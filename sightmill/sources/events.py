@@ -26,6 +26,7 @@ def conform_events(lines: DataFrame) -> Sifted:
 
 
 def read_device_files(spark: SparkSession, folder: str) -> Sifted:
+    """``conform_events`` for every file directly in a folder."""
     return conform_events(read_lines(spark, folder))
 
 

@@ -21,6 +21,7 @@ def parse_staging(lines: DataFrame) -> Sifted:
 
 
 def read_staging(spark: SparkSession, folder: str) -> Sifted:
+    """``parse_staging`` for every file directly in a folder."""
     return parse_staging(read_lines(spark, folder))
 
 

@@ -44,6 +44,7 @@ def start_staging_folder_load(
 
 
 def window_count_table(spark: SparkSession, folder: str) -> LatestTable:
+    """The table that ``start_window_counts`` keeps."""
     return LatestTable(spark, folder, {**_WINDOW_KEY, "count_objects": "bigint"}, list(_WINDOW_KEY))
 
 

@@ -92,6 +92,7 @@ def start_zone_monitor(
 
 
 def occupancy_table(spark: SparkSession, folder: str) -> LatestTable:
+    """The table that ``start_zone_occupancy`` keeps."""
     return LatestTable(spark, folder, _OCCUPANCY, ["dispositivo", "window_start"])
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from sightmill.operators.components import connected_components
 from sightmill.operators.context import person_context
+from sightmill.operators.points import sum_up_and_left
 from sightmill.operators.tracks import object_tracks
 from sightmill.queries.reports import OBJECT_TRACKS_SQL, PERSON_CONTEXT_SQL
 from sightmill.schemas import WAREHOUSE
@@ -42,6 +43,18 @@ def test_object_tracks(spark, crowd_dir, crowd_size):
         assert_matches_sql(tracks, OBJECT_TRACKS_SQL, crowd_dir)
 
 
+def test_sums_over_points_add_up_across_blocks(spark):
+    draw = random.Random(9).randint
+    rows = [(draw(0, 1), draw(-9, 9), draw(-9, 9), draw(-3, 3), draw(0, 2) == 0) for _ in range(900)]
+    expected = {
+        (group, x, y, sum(row[3] for row in rows if row[0] == group and row[1] <= x and row[2] <= y))
+        for group, x, y, _, is_asked in rows
+        if is_asked
+    }
+    points = table(spark, {"frame": "int", "x": "int", "y": "int", "weight": "int", "is_asked": "boolean"}, rows)
+    assert_same_rows(sum_up_and_left(points, ["frame"], ["weight"], block_pixels=60), expected)
+
+
 def test_the_search_finds_every_link_at_the_threshold(spark, tmp_path):
     spans = [(low, high) for low in range(-3, 6) for high in range(low + 1, 14)]
     rows = [
