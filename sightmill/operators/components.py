@@ -1,7 +1,8 @@
-"""Connected components of a graph whose edges mostly join nearby node numbers."""
+"""Connected components of a graph of any size, fastest when its edges mostly join nearby node numbers."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,27 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.operators.arrow import portable
-from sightmill.operators.relational import checkpointed
+from sightmill.operators.relational import checkpointed, counted_checkpoint, join_on
 
 CHUNK_EDGES = 2_000_000
 
 
-def _least_connected(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """For each node of some edges, an edge from the least node that they connect it to."""
-    edges = pa.Table.from_batches(batches)
-    nodes, ends = np.unique(np.stack([edges["low"], edges["high"]]), return_inverse=True)
-    ends, parent = ends.reshape(2, -1), np.arange(len(nodes))
+def least_connected(size: int, ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the least node that a 2 x n array of edges connects it to."""
+    parent = np.arange(size)
     while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         ends = parent[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"low": nodes[parent], "high": nodes})
+    return parent
+
+
+def _solve_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.Table.from_batches(batches)
+    nodes, ends = np.unique(np.stack([edges["low"], edges["high"]]), return_inverse=True)
+    return pa.record_batch({"node": nodes, "root": nodes[least_connected(len(nodes), ends.reshape(2, -1))]})
 
 
-def _star_edges(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    """Edges that connect the same nodes, with only one per node in each chunk. Nothing is shuffled."""
+def _chunk_roots(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """Each ``node`` with its ``root`` in every chunk of edges that touches it. Nothing is shuffled."""
 
     @portable
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,37 +45,39 @@ def _star_edges(edges: DataFrame, chunk_edges: int) -> DataFrame:
                 chunk.append(batch.slice(start, chunk_edges))
                 size += len(chunk[-1])
                 if size >= chunk_edges:
-                    yield _least_connected(chunk)
+                    yield _solve_chunk(chunk)
                     chunk, size = [], 0
         if chunk:
-            yield _least_connected(chunk)
+            yield _solve_chunk(chunk)
 
-    return edges.select("low", "high").mapInArrow(run, "low bigint, high bigint")
+    return edges.select("low", "high").mapInArrow(run, "node bigint, root bigint")
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each ``node`` of the edges (``low``, ``high``) with the least node of its component as ``root``.
 
-    The edges are sorted and cut into chunks, and each chunk is solved on its own. Nodes that several chunks
-    share tie their solutions together into a far smaller graph, which is solved in the same way. A chain of
-    close numbers shrinks by about the chunk size in each pass, and no task ever holds more than a chunk,
-    however large a component is.
+    The edges are cut into ranges of about ``chunk_edges``, and each range is solved on its own. Nodes that several
+    ranges share tie their solutions together into a far smaller graph, which is solved in the same way. A chain of
+    close numbers shrinks by the chunk size in each pass, whatever the session's number of partitions, and no task
+    holds more than a few chunks' worth of edges, however large a component is.
     """
-    # Sorting samples its input first, which would compute the edges twice.
-    return _solve(checkpointed(edges), chunk_edges)
+    return _solve(*counted_checkpoint(edges), chunk_edges)
 
 
-def _solve(edges: DataFrame, chunk_edges: int) -> DataFrame:
-    stars = checkpointed(_star_edges(edges.orderBy("high", "low"), chunk_edges))
-    nodes = stars.groupBy(F.col("high").alias("node"))
-    shared = nodes.agg(F.collect_set("low").alias("roots")).where(F.size("roots") > 1)
-    ties = checkpointed(
+def _solve(edges: DataFrame, count: int, chunk_edges: int) -> DataFrame:
+    if count <= chunk_edges:
+        return _chunk_roots(edges.coalesce(1), chunk_edges)
+    ranges = edges.repartitionByRange(math.ceil(count / chunk_edges), "high", "low").sortWithinPartitions("high", "low")
+    # Ranges come from a sample, so one that is a little too large is still solved whole.
+    nodes = checkpointed(_chunk_roots(ranges, 2 * chunk_edges)).groupBy("node")
+    shared = nodes.agg(F.collect_set("root").alias("roots")).where(F.size("roots") > 1)
+    ties, tie_count = counted_checkpoint(
         shared.select(F.array_min("roots").alias("low"), F.explode("roots").alias("high"))
         .where("low < high")
         .distinct()
     )
-    local = nodes.agg(F.min("low").alias("root"))
-    if ties.isEmpty():
+    local = nodes.agg(F.min("root").alias("root"))
+    if not tie_count:
         return local
-    merged = _solve(ties, chunk_edges).toDF("root", "merged_root")
-    return local.join(merged, "root", "left").select("node", F.coalesce("merged_root", "root").alias("root"))
+    merged = _solve(ties, tie_count, chunk_edges).toDF("root", "merged_root")
+    return join_on(local, merged, ["root"], "left").select("node", F.coalesce("merged_root", "root").alias("root"))

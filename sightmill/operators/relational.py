@@ -33,6 +33,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows = checkpointed(rows)
+    return rows, rows.count()
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure a join side, and mark it for broadcast if it is small; otherwise the join shuffles.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -61,3 +63,15 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, hadoop_path = _resolve(spark, path)
     file_system.deleteOnExit(hadoop_path)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)

@@ -4,15 +4,17 @@ import random
 
 import pytest
 
+from sightmill.operators import components
 from sightmill.operators.components import connected_components
 from sightmill.operators.context import person_context
 from sightmill.operators.points import sum_up_and_left
 from sightmill.operators.tracks import object_tracks
 from sightmill.queries.reports import OBJECT_TRACKS_SQL, PERSON_CONTEXT_SQL
 from sightmill.schemas import WAREHOUSE
+from sightmill.session import settings
 from sightmill.sources.dataset import read_table
 from tests.odd_rows import STORED, corners, stored
-from tests.support import MANY_SLICES, assert_matches_sql, assert_same_rows, settings, table, tuples, write_table
+from tests.support import MANY_SLICES, assert_matches_sql, assert_same_rows, table, tuples, write_table
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +86,13 @@ def test_components_need_no_locality_to_be_right(spark):
             root[low] = root[high] = min(root[low], root[high])
     found = connected_components(table(spark, {"low": "bigint", "high": "bigint"}, edges), chunk_edges=25)
     assert_same_rows(found, root.items())
+
+
+@pytest.mark.parametrize("chunk_edges, most_passes", [(components.CHUNK_EDGES, 1), (250, 3)])
+def test_the_passes_over_a_chain_do_not_follow_the_number_of_partitions(spark, monkeypatch, chunk_edges, most_passes):
+    passes, solve = [], components._solve
+    monkeypatch.setattr(components, "_solve", lambda *arguments: passes.append(1) or solve(*arguments))
+    with settings(spark, {**MANY_SLICES, "spark.sql.shuffle.partitions": "200"}):
+        found = connected_components(spark.range(5000).selectExpr("id AS low", "id + 1 AS high"), chunk_edges)
+        assert_same_rows(found, [(node, 0) for node in range(5001)])
+    assert len(passes) <= most_passes

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from sightmill.plans.revenue import run_revenue_job
 from sightmill.queries.files import inferred_revenue_rows
+from sightmill.session import settings
 from sightmill.sources.csv_files import read_inferred, read_lines
 from sightmill.sources.events import read_device_files
 from sightmill.sources.staging import read_staging
 from sightmill.sources.tables import read_used_cars
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, tuples
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):

@@ -17,7 +17,8 @@ from sightmill.profiling import bootstrap, density, features, frequencies, histo
 from sightmill.profiling.recommender import Recommender, fit_recommender
 from sightmill.queries import buyers, cleaning, gemstones, reports
 from sightmill.schemas import STAGING
-from tests.support import MANY_SLICES, assert_matches_sql, assert_same_rows, settings, table, tuples
+from sightmill.session import settings
+from tests.support import MANY_SLICES, assert_matches_sql, assert_same_rows, table, tuples
 
 
 def frame_of(data_dir, name):
