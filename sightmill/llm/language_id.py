@@ -73,7 +73,8 @@ class ContextTree(NamedTuple):
         ngrams = counts.index.to_numpy()
         lengths, contexts = ngrams >> _LENGTH, _context(ngrams)
         shorter = np.where(lengths > 1, counts.reindex(_suffix(ngrams, lengths - 1)), 1)
-        nodes = pd.DataFrame({"escapes": 1, "total": counts.to_numpy() + 1, "excluded": shorter}).groupby(contexts).sum()
+        shares = pd.DataFrame({"escapes": 1, "total": counts.to_numpy() + 1, "excluded": shorter})
+        nodes = shares.groupby(contexts).sum()
         depths = nodes.index.to_numpy() >> _LENGTH
         parents = _suffix(nodes.index.to_numpy(), np.maximum(depths - 1, 0))
         parent_total = np.where(depths > 0, nodes["total"].reindex(parents), 256)

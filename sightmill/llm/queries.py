@@ -7,10 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.llm import boilerplate, language_id, pieces
+from sightmill.llm import (
+    boilerplate,
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    near_duplicates,
+    passages,
+    personal_data,
+    pieces,
+)
+from sightmill.llm.minhash import Similarity
 from sightmill.sources.dataset import read_table
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
+BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +38,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of all but the fifth that is ``held_out``."""
+    scores = language_model.score_documents(read_documents(spark, data_dir), learn_from=~_in_fold(1, 5))
+    held_out = (~F.col("is_training")).alias("held_out")
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are on more than 2% of its source's documents."""
     cleaned = boilerplate.remove_boilerplate(read_documents(spark, data_dir))
@@ -69,6 +88,60 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trips(read_documents(spark, data_dir), load_piece_model(spark))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's component of near duplicates, at a Jaccard similarity of 0.85 on shingles of three words."""
+    marked = near_duplicates.mark_near_duplicates(read_documents(spark, data_dir), Similarity(3, 0.85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds half or more of a benchmark item, and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    marked = decontamination.mark_contaminated(read_documents(spark, data_dir), benchmark)
+    return marked.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "tiles")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every document, and the paragraphs that state it."""
+    docs = read_documents(spark, data_dir)
+    scanned = licenses.scan_licenses(docs, licenses.fit_license_model(docs))
+    return scanned.select("doc_id", "license", "licenses", "notices")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an earlier one has too, and what was cut."""
+    cleaned = passages.remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "removed_spans", "n_removed_chars", "n_repeated_chars")
+
+
+def _span_list(spans: Column) -> Column:
+    """``kind:start:end`` joined by commas: the base kinds in their order, then any others, each by start."""
+
+    def entry(span: Column) -> Column:
+        place = F.array_position(F.array_append(F.lit(list(BASE_KINDS)), span["kind"]), span["kind"])
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(place, span["kind"], span["start"], label.alias("label"))
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ``spans`` of personal data, with counts and a digest of those that the base rules find."""
+    spans = F.col("personal_data")
+    base = F.filter(spans, lambda span: span["by_rule"] & span["kind"].isin(*BASE_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return personal_data.find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(_span_list(base), 256).alias("base_sha256"),
+        _span_list(spans).alias("spans"),
+        F.size(F.filter(spans, lambda span: ~span["by_rule"])).cast("bigint").alias("n_discovered"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by models that have not seen the quarter that is ``held_out``."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, 4))
