@@ -35,6 +35,11 @@ _HELD_OUT_SHARE = 0.25
 _DROPPED_WORD_SHARE = 0.05
 _REGULARISATION = 1e-4
 
+_TABLES = (
+    "families array<string>, weights array<map<string, array<double>>>, intercepts array<double>, "
+    "templates array<array<array<string>>>, slope double, offset double"
+)
+
 
 class LicenseModel(NamedTuple):
     """For each n-gram, and as ``intercepts``, what it adds to each family's lead over ``unknown``.
@@ -78,20 +83,24 @@ def _similarity(templates: Column, ngrams: Column) -> Column:
     return F.array_max(F.transform(templates, lambda pairs: F.size(F.array_intersect(ngrams, pairs)) / F.size(pairs)))
 
 
-def _best_family(ngrams: Column, model: LicenseModel) -> Column:
-    """The ``lead`` and the ``place`` of the likeliest family, the first among equals."""
-    # Spark searches a map entry by entry, so the weights are hashed into many small ones.
+def _tables(model: LicenseModel) -> Column:
+    """The model as one constant. Spark searches a map entry by entry, so weights are hashed into many small ones."""
     slots = [{} for _ in range(2 * len(model.weights))]
     for ngram, weights in model.weights.items():
         slots[zlib.crc32(ngram.encode()) % len(slots)][ngram] = weights
-    table = _constant(slots, "array<map<string, array<double>>>")
+    return _constant(model._replace(weights=slots)._asdict(), _TABLES)
+
+
+def _best_family(ngrams: Column, tables: Column) -> Column:
+    """The ``lead`` and the ``place`` of the likeliest family, the first among equals."""
+    slots = tables["weights"]
 
     def weights_of(ngram: Column) -> Column:
-        return table[(F.crc32(ngram) % len(slots)).cast("int")][ngram]
+        return slots[(F.crc32(ngram) % F.size(slots)).cast("int")][ngram]
 
     return F.aggregate(
         F.array_distinct(F.filter(ngrams, lambda ngram: weights_of(ngram).isNotNull())),
-        _constant(model.intercepts, "array<double>"),
+        tables["intercepts"],
         lambda leads, ngram: F.zip_with(leads, weights_of(ngram), lambda lead, weight: lead + weight),
         lambda leads: F.struct(
             F.array_max(leads).alias("lead"),
@@ -100,20 +109,22 @@ def _best_family(ngrams: Column, model: LicenseModel) -> Column:
     )
 
 
-def classify(paragraph: Column | str, model: LicenseModel, min_probability: float = MIN_PROBABILITY) -> Column:
-    """A paragraph's ``family`` or ``unknown``, the best family's ``probability``, and its template ``similarity``."""
-    templates = _constant(model.templates, "array<array<array<string>>>")
-
-    def verdict(ngrams: Column, best: Column) -> Column:
-        probability = 1 / (1 + F.exp(-model.slope * best["lead"] - model.offset))
+def _verdict(paragraph: Column | str, tables: Column, min_probability: float) -> Column:
+    def judged(ngrams: Column, best: Column) -> Column:
+        probability = 1 / (1 + F.exp(-tables["slope"] * best["lead"] - tables["offset"]))
         is_known = probability >= min_probability
         return F.struct(
-            F.when(is_known, F.lit(model.families)[best["place"]]).otherwise(UNKNOWN).alias("family"),
+            F.when(is_known, tables["families"][best["place"]]).otherwise(UNKNOWN).alias("family"),
             probability.alias("probability"),
-            F.when(is_known, _similarity(templates[best["place"]], ngrams)).alias("similarity"),
+            F.when(is_known, _similarity(tables["templates"][best["place"]], ngrams)).alias("similarity"),
         )
 
-    return _let(_ngrams(paragraph), lambda own: _let(_best_family(own, model), lambda best: verdict(own, best)))
+    return _let(_ngrams(paragraph), lambda own: _let(_best_family(own, tables), lambda best: judged(own, best)))
+
+
+def classify(paragraph: Column | str, model: LicenseModel, min_probability: float = MIN_PROBABILITY) -> Column:
+    """A paragraph's ``family`` or ``unknown``, the best family's ``probability``, and its template ``similarity``."""
+    return _let(_tables(model), lambda tables: _verdict(paragraph, tables, min_probability))
 
 
 def _draw(*key: Column | str) -> Column:
@@ -192,7 +203,7 @@ def fit_license_model(
 
     outcomes = checkpointed(
         examples.where("is_held_out")
-        .withColumn("best", _best_family(F.col("ngrams"), model))
+        .withColumn("best", _let(_tables(model), lambda tables: _best_family(F.col("ngrams"), tables)))
         .select("best.lead", (F.col("best.place") + 1 == F.col("label")).cast("int").alias("label"))
     )
     scaling = regression.fit(VectorAssembler(inputCols=["lead"], outputCol="features").transform(outcomes))
@@ -216,9 +227,9 @@ def scan_licenses(
     first by name wins. Repeated rows get equal results, and no rows give no rows.
     """
 
-    def notice(paragraph: Column, place: Column) -> Column:
+    def notice(paragraph: Column, place: Column, tables: Column) -> Column:
         return _let(
-            classify(paragraph, model, min_probability),
+            _verdict(paragraph, tables, min_probability),
             lambda found: F.struct(
                 place.alias("paragraph"),
                 *(found[name].alias(name) for name in ("family", "probability", "similarity")),
@@ -235,5 +246,6 @@ def scan_licenses(
             "notices": notices,
         }
 
-    verdicts = F.transform(F.split(F.coalesce("text", F.lit("")), separator), notice)
+    paragraphs = F.split(F.coalesce("text", F.lit("")), separator)
+    verdicts = _let(_tables(model), lambda tables: F.transform(paragraphs, lambda text, at: notice(text, at, tables)))
     return with_fields(docs, F.filter(verdicts, lambda found: found["family"] != UNKNOWN), summary)
