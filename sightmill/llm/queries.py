@@ -45,6 +45,27 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
 
 
+# The columns of ``document_scores`` up to the unigram score.
+UNIGRAM_SCORES_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row, doc_id,
+           xor(list_reduce(
+               [ascii(digit)::BIGINT FOR digit IN string_split(doc_id::VARCHAR, '')],
+               lambda crc, byte: list_reduce(range(8), lambda c, _: xor(c >> 1, (c & 1) * 3988292384), xor(crc, byte)),
+               4294967295), 4294967295) % 5 = 1 AS held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+tokens AS (SELECT row, doc_id, held_out, unnest(regexp_extract_all(text, '[^ \t-\r]+') || [' ']) AS token FROM docs),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+sizes AS (SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS types FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 0.5) / (train_tokens + 0.5 * (types + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes
+GROUP BY row, doc_id, held_out, train_tokens
+"""
+
+
 def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are on more than 2% of its source's documents."""
     cleaned = boilerplate.remove_boilerplate(read_documents(spark, data_dir))
