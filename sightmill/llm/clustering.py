@@ -38,11 +38,12 @@ Screen = Callable[[DataFrame], DataFrame]
 def distinct_texts(rows: DataFrame, first_doc: str = "doc_id", last_doc: str = "doc_id") -> DataFrame:
     """Each ``text`` once, with its digest as ``key``, the least and greatest document that has it, and a ``text_id``.
 
-    The ids differ from run to run, so the result must be stored before it is used.
+    A null document counts as the greatest. The ids differ from run to run, so the result must be stored.
     """
+    nulls_last = F.coalesce(last_doc, F.lit(2**63 - 1))
     return (
         rows.groupBy(F.coalesce("text", F.lit("")).alias("text"))
-        .agg(F.min(first_doc).alias("first_doc"), F.max(last_doc).alias("last_doc"))
+        .agg(F.min(first_doc).alias("first_doc"), F.max(nulls_last).alias("last_doc"))
         .select("*", text_digest().alias("key"), F.monotonically_increasing_id().alias("text_id"))
     )
 

@@ -122,9 +122,9 @@ def mark_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bits: int = BITS) -> DataFrame:
     """The unchanged rows that ``mark_near_duplicates`` keeps: those of the least id in each component."""
     name = spare_name(docs, "_kept")
-    classes = _classes(docs, similarity, bits, BLOCK_TEXTS)
+    shared = _classes(docs, similarity, bits, BLOCK_TEXTS).where("n_shingles > 0 AND first_doc < last_doc")
 
     def is_kept(found: Column) -> dict[str, Column]:
-        return {name: (found["n_shingles"] == 0) | found["first_doc"].eqNullSafe(F.col("doc_id"))}
+        return {name: found.isNull() | found["first_doc"].eqNullSafe(F.col("doc_id"))}
 
-    return annotate(docs, text_digest(), classes, is_kept).where(F.col(name)).drop(name)
+    return annotate(docs, text_digest(), shared.select("key", "first_doc"), is_kept).where(F.col(name)).drop(name)

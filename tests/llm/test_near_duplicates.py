@@ -67,7 +67,7 @@ def test_a_mass_of_near_copies_keeps_one_and_needs_no_pair_of_blocks(spark, monk
 
     monkeypatch.setattr(clustering, "_open_groups", counted)
     rows = numbered([*(f"{words} page{number}" for number in range(3000)), None, "", "unrelated"])
-    docs = with_clashes(docs_of(spark, rows))
+    docs = with_clashes(docs_of(spark, [*rows, (None, "unrelated")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and meetings == [0]
     assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[-3:]])
