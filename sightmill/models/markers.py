@@ -8,6 +8,7 @@ pictures.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 
@@ -27,28 +28,25 @@ _LEFT_SIDE = (
 _FIGURE = np.array([_NOSE, *(point for y, x in _LEFT_SIDE for point in ((y, x), (y, 1 - x)))])
 
 
-def _planes(frame: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(frame.transpose(2, 0, 1), np.int32)
+def _classes(frame: np.ndarray) -> np.ndarray:
+    return np.where(frame[:, :, 2] & 1, (frame[:, :, 0] % CLASS_COUNT).view(np.int8), _BACKGROUND)
 
 
-def _classes(planes: np.ndarray) -> np.ndarray:
-    blue, _, red = planes
-    return np.where(red & 1, blue % CLASS_COUNT, _BACKGROUND)
+def _solid_classes(frame: np.ndarray) -> np.ndarray:
+    """The class of every pixel that is, or touches, the middle of a cross of one colour.
 
-
-def _solid_classes(frame: np.ndarray, step: int) -> np.ndarray:
-    """The classes of every ``step``-th pixel, except at edges, where resizing blends colours into false marks."""
-    blue, green, red = lattice = _planes(frame[::step, ::step])
-    color = blue | green << 8 | red << 16
-    middle = color[1:-1, 1:-1]
-    solid = np.zeros(color.shape, bool)
-    solid[1:-1, 1:-1] = (
-        (middle == color[:-2, 1:-1])
-        & (middle == color[2:, 1:-1])
-        & (middle == color[1:-1, :-2])
-        & (middle == color[1:-1, 2:])
-    )
-    return np.where(solid, _classes(lattice), _BACKGROUND)
+    Resizing blends the colours at edges into false marks, and those never form a cross.
+    """
+    planes = np.ascontiguousarray(frame.transpose(2, 0, 1))
+    inner, arms = np.s_[1:-1, 1:-1], (np.s_[:-2, 1:-1], np.s_[2:, 1:-1], np.s_[1:-1, :-2], np.s_[1:-1, 2:])
+    is_middle, is_solid = planes[2][inner] & 1 > 0, np.zeros(planes[0].shape, bool)
+    for plane, arm in product(planes, arms):
+        is_middle &= plane[inner] == plane[arm]
+    for part in (inner, *arms):
+        is_solid[part] |= is_middle
+    classes = np.full(is_solid.shape, _BACKGROUND, np.int8)
+    classes[is_solid] = planes[0][is_solid] % CLASS_COUNT
+    return classes
 
 
 def _enclose(marked: np.ndarray) -> tuple[int, int, int, int, float]:
@@ -58,10 +56,9 @@ def _enclose(marked: np.ndarray) -> tuple[int, int, int, int, float]:
     return x1, y1, x2, y2, np.count_nonzero(marked) / ((x2 - x1) * (y2 - y1))
 
 
-def _class_boxes(classes: np.ndarray, step: int = 1) -> Iterator[tuple]:
+def _class_boxes(classes: np.ndarray) -> Iterator[tuple]:
     for class_id in np.flatnonzero(np.bincount(classes[classes != _BACKGROUND])).tolist():
-        *corners, fill = _enclose(classes == class_id)
-        yield *(step * corner for corner in corners), fill, class_id
+        yield *_enclose(classes == class_id), class_id
 
 
 def _side_by_side(marked: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
@@ -74,19 +71,19 @@ def _side_by_side(marked: np.ndarray) -> Iterator[tuple[int, int, int, int, floa
 
 def load_detector() -> Detector:
     """One box around all pixels of each marked class, scored by the share of it that they fill."""
-    return lambda frame: _class_boxes(_classes(_planes(frame)))
+    return lambda frame: _class_boxes(_classes(frame))
 
 
 def load_resized_detector() -> Detector:
     """Like ``load_detector``, for frames that were stretched first."""
-    return lambda frame: _class_boxes(_solid_classes(frame, step=4), step=4)
+    return lambda frame: _class_boxes(_solid_classes(frame))
 
 
 def load_pose_model() -> PoseModel:
     """An upright figure in each marked person, from the left; unused candidates score 0."""
 
     def poses(square: np.ndarray) -> np.ndarray:
-        people = _solid_classes(square, step=2) == _PERSON
+        people = _solid_classes(square) == _PERSON
         output = np.zeros((_CANDIDATES, 56), np.float32)
         for candidate, (x1, y1, x2, y2, fill) in zip(output, _side_by_side(people)):
             low, high = np.array([y1, x1]) / len(people), np.array([y2, x2]) / len(people)
@@ -101,11 +98,9 @@ def load_face_models() -> FaceModels:
     """A face at the top of each shape that differs from the background, with eyes and a smile at set places."""
 
     def faces(grey: np.ndarray) -> Iterator[tuple]:
-        step = 4
-        lattice = grey[::step, ::step]
-        for x1, y1, x2, y2, fill in _side_by_side(lattice != np.bincount(lattice.ravel()).argmax()):
-            side = step * min(x2 - x1, y2 - y1)
-            yield step * x1, step * y1, side, side, 5 * fill
+        for x1, y1, x2, y2, fill in _side_by_side(grey != np.bincount(grey.ravel()).argmax().astype(grey.dtype)):
+            side = min(x2 - x1, y2 - y1)
+            yield x1, y1, side, side, 5 * fill
 
     def parts(face: np.ndarray, *eighths: tuple[int, int, int, int]) -> Iterator[tuple]:
         for x, y, w, h in np.array(eighths) * (min(face.shape) // 8):

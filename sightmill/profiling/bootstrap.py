@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,62 @@ from sightmill.profiling.columns import number_tallies, with_all_present
 VALUES_PER_SHARD = 2048
 
 
+def _rows_drawn(shard: int, sizes: np.ndarray, resamples: int, stream: Sequence[int]) -> np.ndarray:
+    """How many of its group's n draws fall on a shard, in each resample.
+
+    The shards are the leaves of a binary tree, and ``sizes`` are the rows under each node from the root down to this
+    one. Every node splits its draws by a binomial with a seed of its own, which all shards under it repeat alike.
+    """
+    drawn = np.full(resamples, sizes[0])
+    for level, parent, own in zip(reversed(range(len(sizes) - 1)), sizes, sizes[1:]):
+        node, is_right = divmod(shard >> level, 2)
+        random = np.random.default_rng([*stream, level + 1, node])
+        left = random.binomial(drawn, (parent - own if is_right else own) / parent)
+        drawn = drawn - left if is_right else left
+    return drawn
+
+
+def resample_sums(
+    tallies: DataFrame, by: Sequence[str], resamples: int, seed: int = 0, values_per_shard: int = VALUES_PER_SHARD
+) -> DataFrame:
+    """Per group and ``resample`` of checkpointed ``number`` tallies: the rows ``drawn``, always n, and their sum."""
+    group, keys = [named(name) for name in by], list(by)
+    counts = tallies.groupBy(*group).agg(F.ceil(F.count("*") / values_per_shard).alias("shards"))
+    shards = (
+        join_on(tallies, counts, by)
+        .groupBy(*group, "shards", F.pmod(F.xxhash64("number"), "shards").alias("shard"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "tally"))).alias("tallies"), F.sum("tally").alias("size"))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(F.col("shards") - 1)))))
+        .withColumn("tallies", F.when(F.col("level") == 0, F.col("tallies")))
+        .withColumn("size", F.sum("size").over(Window.partitionBy(*group, "level", F.expr("shiftright(shard, level)"))))
+        .groupBy(*group, "shard")
+        .agg(F.sort_array(F.collect_list("size"), False).alias("sizes"), F.first("tallies", True).alias("tallies"))
+        .select(*group, "shard", "sizes", F.xxhash64(F.lit(seed), *group).alias("stream"), "tallies")
+    )
+
+    @portable
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                numbers, weights = (field.to_numpy() for field in batch["tallies"][place].values.flatten())
+                shard, stream = batch["shard"][place].as_py(), divmod(batch["stream"][place].as_py() % 2**64, 2**32)
+                drawn = _rows_drawn(shard, batch["sizes"][place].values.to_numpy(), resamples, stream)
+                picks = np.random.default_rng([*stream, 0, shard]).multinomial(drawn, weights / weights.sum())
+                output = batch.select(keys).take(np.full(resamples, place))
+                sums = (picks * numbers).sum(axis=1)
+                for name, values in (("resample", np.arange(resamples)), ("drawn", drawn), ("drawn_sum", sums)):
+                    output = output.append_column(name, pa.array(values))
+                yield output
+
+    draws = StructType.fromDDL("resample bigint, drawn bigint, drawn_sum double")
+    return (
+        fill_cores(shards, scan=tallies)
+        .mapInArrow(resample, StructType([*(tallies.schema[name] for name in by), *draws]))
+        .groupBy(*group, "resample")
+        .agg(F.sum("drawn").alias("drawn"), F.sum("drawn_sum").alias("drawn_sum"))
+    )
+
+
 def bootstrap_mean_intervals(
     table: DataFrame,
     column: str,
@@ -30,47 +86,19 @@ def bootstrap_mean_intervals(
     """The exact mean of each group, and a percentile interval from resampling it with replacement.
 
     Drawing n rows is the same as drawing from a multinomial over the group's distinct values, so only tallies
-    are resampled. A group with very many distinct values is cut into shards that each draw a Poisson number of
-    rows; at that size this cannot be told from drawing exactly n. Draws depend only on the seed and the data,
-    so a retried task repeats them. A group of one row has no interval.
+    are resampled. They are cut into shards that share exactly n draws between them. Draws depend only on the seed
+    and the data, so a retried task repeats them. A group of one row has no interval.
     """
     group = [named(name) for name in by]
     tallies = checkpointed(number_tallies(with_all_present(table, by), [column], by).drop("column_name"))
     groups = tallies.groupBy(*group).agg(
         F.sum("tally").alias("row_count"),
         (F.sum(F.col("number") * F.col("tally")) / F.sum("tally")).alias("mean_value"),
-        F.ceil(F.count("*") / values_per_shard).alias("shards"),
-    )
-    shards = (
-        join_on(tallies, groups.select(*group, "shards"), by)
-        .groupBy(*group, "shards", F.pmod(F.xxhash64("number"), "shards").alias("shard"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "tally"))).alias("tallies"))
-        .select(*group, "shards", F.xxhash64(*group, "shard").alias("stream"), "tallies.number", "tallies.tally")
     )
-    keys = list(by)
-
-    @portable
-    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(len(batch)):
-                numbers, counts = (batch[name][place].values.to_numpy() for name in ("number", "tally"))
-                random = np.random.default_rng([seed, batch["stream"][place].as_py() % 2**64])
-                size, is_whole_group = counts.sum(), batch["shards"][place].as_py() == 1
-                drawn = np.full(resamples, size) if is_whole_group else random.poisson(size, resamples)
-                sums = (random.multinomial(drawn, counts / size) * numbers).sum(axis=1)
-                output = batch.select(keys).take(np.full(resamples, place))
-                for name, values in (("resample", np.arange(resamples)), ("drawn", drawn), ("drawn_sum", sums)):
-                    output = output.append_column(name, pa.array(values))
-                yield output
-
-    draws = StructType.fromDDL("resample bigint, drawn bigint, drawn_sum double")
     bounds = (
-        fill_cores(shards, scan=tallies)
-        .mapInArrow(resample, StructType([*(table.schema[name] for name in by), *draws]))
-        .groupBy(*group, "resample")
-        .agg(F.try_divide(F.sum("drawn_sum"), F.sum("drawn")).alias("mean"))
+        resample_sums(tallies, by, resamples, seed, values_per_shard)
         .groupBy(*group)
-        .agg(F.percentile("mean", [(1 - level) / 2, (1 + level) / 2]).alias("bounds"))
+        .agg(F.percentile(F.col("drawn_sum") / F.col("drawn"), [(1 - level) / 2, (1 + level) / 2]).alias("bounds"))
     )
     interval = F.when(F.col("row_count") > 1, F.col("bounds"))
     return join_on(groups, bounds, by).select(

@@ -12,14 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.functions.text import named
-from sightmill.operators.relational import collect_if_small
+from sightmill.operators.ordering import with_running_totals
+from sightmill.operators.relational import broadcast_if_small, counted_checkpoint
 from sightmill.profiling.columns import number_tallies, present
 from sightmill.profiling.frequencies import modes
 from sightmill.profiling.quantiles import summarize
 
-MAX_LEVELS = 10_000
+# The schema of a table lives in one process, so the wide form must stay within this. The list form has no limit.
+MAX_WIDE_COLUMNS = 10_000
 
-Levels = Mapping[str, Sequence[object]]
+
+class ColumnLevels(NamedTuple):
+    """A column's distinct values as rows of ``_level`` and its sorted ``_place`` from 0, and their number."""
+
+    rows: DataFrame
+    size: int
+
+
+Levels = Mapping[str, ColumnLevels]
 
 
 def central_values(
@@ -44,36 +54,49 @@ def fill_missing(table: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return table.withColumns({name: F.coalesce(present(table, name), F.lit(value)) for name, value in values.items()})
 
 
-def find_levels(table: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> Levels:
-    """The sorted distinct values of each column. Raises ValueError if they are too many to become columns."""
-    levels = {}
-    for name in columns:
-        rows = collect_if_small(table.select(present(table, name).alias("level")).dropna().distinct(), max_levels)
-        if rows is None:
-            raise ValueError(f"The column {name} has more than {max_levels} levels and is not a category")
-        levels[name] = sorted(row.level for row in rows)
-    return levels
+def find_levels(table: DataFrame, columns: Sequence[str]) -> Levels:
+    """The numbered distinct values of each column. They stay in the cluster, however many there are."""
 
+    def levels_of(name: str) -> ColumnLevels:
+        counts = table.groupBy(present(table, name).alias("_level")).count().dropna()
+        numbered = with_running_totals(counts, [], ["_level"], "count").selectExpr("_level", "place - 1 AS _place")
+        return ColumnLevels(*counted_checkpoint(numbered))
 
-def _indicators(levels: Levels) -> dict[str, Column]:
-    """An indicator for every level but the first of its column, which the others imply."""
-    return {f"{name}_{level}": named(name).eqNullSafe(level) for name, values in levels.items() for level in values[1:]}
+    return {name: levels_of(name) for name in columns}
+
+
+def _indicators(name: str, levels: ColumnLevels) -> DataFrame:
+    """The ``_indicator`` name of every level but the first, which the others imply."""
+    indicator = F.concat(F.lit(f"{name}_"), F.col("_level").cast("string"))
+    return levels.rows.where("_place > 0").withColumn("_indicator", indicator)
 
 
 def one_hot(table: DataFrame, levels: Levels) -> DataFrame:
     """Replace each category by boolean columns named ``<column>_<level>``. Null makes them all false."""
-    kept = (named(name) for name in table.columns if name not in levels)
-    return table.select(*kept, *(indicator.alias(name) for name, indicator in _indicators(levels).items()))
+    if sum(own.size - 1 for own in levels.values()) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"More than {MAX_WIDE_COLUMNS} indicators cannot be columns; use one_hot_lists")
+    indicators = (
+        named(name).eqNullSafe(level).alias(indicator)
+        for name, own in levels.items()
+        for level, _, indicator in _indicators(name, own).sort("_place").collect()
+    )
+    return table.select(*(named(name) for name in table.columns if name not in levels), *indicators)
 
 
 def one_hot_lists(table: DataFrame, levels: Levels) -> DataFrame:
     """``one_hot`` in a fixed schema: the ``indicators`` as a list, and the names of the ``true_indicators``."""
-    indicators = _indicators(levels)
-    true_names = F.array(*(F.when(indicator, name) for name, indicator in indicators.items()))
+    kept, flags, names = [named(name) for name in table.columns if name not in levels], [F.array()], []
+    for number, (name, own) in enumerate(levels.items()):
+        found = F.col(f"_found_{number}")
+        lookup = _indicators(name, own).select(F.struct("*").alias(f"_found_{number}"))
+        table = table.join(broadcast_if_small(lookup), named(name) == found["_level"], "left")
+        if own.size > 1:
+            flags.append(F.transform(F.sequence(F.lit(1), F.lit(own.size - 1)), found["_place"].eqNullSafe))
+            names.append(found["_indicator"])
     return table.select(
-        *(named(name) for name in table.columns if name not in levels),
-        F.array(*indicators.values()).cast("array<boolean>").alias("indicators"),
-        F.array_compact(true_names.cast("array<string>")).alias("true_indicators"),
+        *kept,
+        F.concat(*flags).cast("array<boolean>").alias("indicators"),
+        F.array_compact(F.array(*names).cast("array<string>")).alias("true_indicators"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.text import named
 from sightmill.operators.ordering import with_running_totals
-from sightmill.operators.relational import checkpointed, literal_rows
+from sightmill.operators.relational import broadcast_if_small, checkpointed, join_on, literal_rows
 from sightmill.profiling.columns import (
     for_every_column,
     numeric_columns,
@@ -119,7 +119,7 @@ def cross_counts(table: DataFrame, group: str, columns: Sequence[str]) -> DataFr
     cells = checkpointed(_present_tallies(table, columns, [group]))
     groups, values = (cells.select("column_name", side).distinct() for side in (named(group), "value_text"))
     return (
-        groups.join(values, "column_name")
+        join_on(values, broadcast_if_small(groups), ["column_name"])
         .join(cells, ["column_name", group, "value_text"], "left")
         .select("column_name", named(group), "value_text", F.coalesce("tally", F.lit(0)).alias("row_count"))
     )

@@ -19,6 +19,7 @@ from sightmill.profiling.quantiles import summarize
 DEFAULT_BINS = 30
 
 _BINS_PER_BLOCK = 4096
+_BINS_PER_TASK = 16 * _BINS_PER_BLOCK
 
 
 class _Axis(NamedTuple):
@@ -62,8 +63,10 @@ def _count_bins(tallies: DataFrame, axes: Mapping[str, _Axis]) -> DataFrame:
     filled = tallies.join(F.broadcast(axis_rows), "column_name").select(
         "column_name", _bin_number(F.col("number"), low, step, bins).alias("bin_no"), "tally"
     )
-    # A far outlier can ask for millions of automatic bins, so they are listed block by block.
+    # A far outlier can ask for millions of automatic bins, so they are listed in blocks that many tasks share.
     blocks = axis_rows.withColumn("start", F.explode(F.sequence(F.lit(0), bins - 1, F.lit(_BINS_PER_BLOCK))))
+    tasks = math.ceil(sum(axis.bins for axis in axes.values()) / _BINS_PER_TASK)
+    blocks = blocks.repartition(tasks, "column_name", "start") if tasks > 1 else blocks
     block = F.sequence("start", F.least(F.col("start") + _BINS_PER_BLOCK, bins) - 1)
     return (
         filled.union(blocks.select("column_name", F.explode(block), F.lit(0)))
@@ -94,16 +97,13 @@ def auto_bin_count(count: int, spread: float, iqr: float) -> int:
     return math.ceil(spread / (min(sturges, 2 * iqr / count ** (1 / 3)) if iqr else sturges))
 
 
-def auto_histogram(table: DataFrame, columns: Sequence[str] | None = None, max_bins: int | None = None) -> DataFrame:
-    """A ``histogram`` whose number of bins is chosen per column by ``auto_bin_count``.
-
-    With ``max_bins``, the bins are widened where there would be more. Every value is still counted.
-    """
+def auto_histogram(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """A ``histogram`` whose number of bins is chosen per column by ``auto_bin_count``, however many that gives."""
     columns = columns or numeric_columns(table)
     axes = {}
     for column in summarize(number_tallies(table, columns), ["column_name"]).collect():
         bins = auto_bin_count(column.value_count, column.max_value - column.min_value, column.q3 - column.q1)
-        axes[column.column_name] = _axis(column.min_value, column.max_value, min(bins, max_bins or bins))
+        axes[column.column_name] = _axis(column.min_value, column.max_value, bins)
     return _count_bins(measures(table, columns).withColumn("tally", F.lit(1)), axes)
 
 

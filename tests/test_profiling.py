@@ -84,10 +84,11 @@ def test_a_far_outlier_gets_all_its_empty_bins(spark):
     assert_same_rows(counted.select("bin_no", "value_count"), enumerate(counts.tolist()))
 
 
-def test_widened_bins_still_count_every_value(spark):
-    values = table(spark, {"x": "int"}, [(value,) for value in (*range(100), 2**31 - 1)])
-    counted = histograms.auto_histogram(values, max_bins=3)
-    assert_same_rows(counted.select("bin_no", "value_count"), [(0, 100), (1, 0), (2, 1)])
+def test_a_far_outlier_gets_all_the_bins_that_the_rule_gives(spark):
+    prices = np.array([*range(1000), 20_000_000])
+    counts, _ = np.histogram(prices, bins="fd")
+    counted = CHARTS["price_histogram"](table(spark, {"price": "int"}, prices[:, None].tolist())).toPandas()
+    assert len(counts) > 200_000 and counted.sort_values("bin_no")["value_count"].tolist() == counts.tolist()
 
 
 def test_any_flat_table_can_be_profiled(spark):
@@ -110,9 +111,14 @@ def test_the_wide_table_equals_pandas_dummies(spark):
     pd.testing.assert_frame_equal(prepared.wide().toPandas(), expected)
 
 
-def test_an_identifier_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="not a category"):
-        features.find_levels(spark.range(100), ["id"], max_levels=10)
+def test_any_number_of_levels_is_encoded_as_lists(spark):
+    prepared = features.prepare_features(spark.range(10_002).selectExpr("id", "-id AS code"), ["code"])
+    found = prepared.as_lists().where("id % 5000 = 1")
+    shapes = found.selectExpr("id", "size(indicators)", "array_position(indicators, true)", "true_indicators")
+    expected = [(1, 10_001, 10_000, ["code_-1"]), (5001, 10_001, 5000, ["code_-5001"]), (10_001, 10_001, 0, [])]
+    assert_same_rows(shapes, expected)
+    with pytest.raises(ValueError, match="use one_hot_lists"):
+        prepared.wide()
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):
@@ -203,6 +209,13 @@ def test_bootstrap_intervals(spark, data_dir):
             assert_interval_is_plausible(row, ages)
 
 
+@pytest.mark.parametrize("values_per_shard", [1, 37, 2048])
+def test_every_resample_draws_exactly_the_rows_of_its_group(spark, values_per_shard):
+    tallies = spark.range(300).selectExpr("id < 100 AS small", "double(id) AS number", "1 + id % 2 AS tally")
+    sums = bootstrap.resample_sums(tallies, ["small"], 50, values_per_shard=values_per_shard)
+    assert_same_rows(sums.groupBy("small", "drawn").count(), [(True, 150, 50), (False, 300, 50)])
+
+
 def test_a_sharded_bootstrap_is_as_good_and_depends_only_on_the_seed(spark):
     def interval(partitions, seed):
         values = spark.range(0, 600, 1, partitions).withColumn("group", F.lit("a"))
