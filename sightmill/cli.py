@@ -10,7 +10,6 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sightmill.imaging.decoders import PNG
 from sightmill.models import Detector
 from sightmill.models.onnx import OnnxDetector
 from sightmill.operators.reports import REPORTS, report_suite
@@ -43,9 +42,10 @@ _OPTIONS = {
     "staging": {"help": "the folder of staging CSV files"},
     "table": {"help": "the folder of the table's files"},
     "model": {"type": _model_loader, "help": "an .onnx file, or the function that loads a model, as module:name"},
-    "decoder": {"type": resolve_name, "default": PNG, "help": "the decoder, as module:name (default: PNG)"},
+    "decoder": {"type": resolve_name, "help": "the decoder, as module:name (default: Java for images, else PNG)"},
     "classes": {"help": "a Parquet class table (default: 27 common COCO classes)"},
     "fps": {"type": float, "default": detection.DEFAULT_FPS, "help": "frames per second of the videos"},
+    "rates": {"help": "a headed CSV file of file_path and fps, for the videos whose rate is not --fps"},
     "journal": {"help": "a folder that records this load; give the same one to finish it after a stop"},
     "checkpoint": {"help": "keep running as a stream, with its checkpoint in this folder"},
     "frames": {"help": "a Parquet table of camera frames"},
@@ -69,15 +69,18 @@ def _classes(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(args.classes) if args.classes else class_table(spark)
 
 
+def _frame_rates(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return spark.read.csv(args.rates, header=True) if args.rates else None
+
+
 def _staged(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse_load.set_overlong_aside(read_staging(spark, args.staging), args.table)
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Detect objects in images, videos or landed camera frames, and write them to staging."""
-    run = detection.run_detection(
-        args.mode, args.input, _classes(spark, args), args.staging, args.model, args.decoder, args.fps
-    )
+    inputs = args.mode, args.input, _classes(spark, args), args.staging, args.model, args.decoder, args.fps
+    run = detection.run_detection(*inputs, frame_rates=_frame_rates(spark, args))
     if isinstance(run, StreamingQuery):
         run.awaitTermination()
 
@@ -88,12 +91,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
-    """Add the staged frames that the warehouse lacks; with a journal, in recorded 10-second batches."""
+    """Add the staged frames that the warehouse lacks and run the reports; with a journal, record 10-second batches."""
     staged, table = _staged(spark, args), warehouse_table(spark, args.table)
     if args.journal:
-        _present({"batches": windowed_load.load_by_time_window(staged, table, args.journal).sort("batch_no")}, None)
+        batches = windowed_load.load_by_time_window(staged, table, args.journal)
+        _present({"batches": batches.sort("batch_no")}, args.output)
     else:
-        warehouse_load.append_new_frames(staged, table)
+        _present(reporting.append_to_reports(staged, table).by_name(), args.output)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -113,9 +117,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Stage a folder of media, refresh the warehouse and run the reports."""
-    files = detection.read_media(spark, args.input, args.mode, args.decoder, args.fps)
+    decoder = args.decoder or detection.default_decoder(args.mode)
+    files = detection.read_media(spark, args.input, args.mode, decoder, args.fps, _frame_rates(spark, args))
     reports = reporting.media_to_reports(
-        files, _classes(spark, args), args.staging, args.table, args.model, args.decoder, args.mode
+        files, _classes(spark, args), args.staging, args.table, args.model, decoder, args.mode
     )
     _present(reports.by_name(), args.output)
 
@@ -135,6 +140,8 @@ def send(spark: SparkSession, args: Namespace) -> None:
     if args.checkpoint:
         events = read_landed(spark, args.log, EVENTS, "csv", **log_options("csv"))
         start_infraction_load(events, args.ledger, table, args.checkpoint).awaitTermination()
+    elif args.any_header:
+        event_load.load_device_files(args.log, args.ledger, table)
     else:
         event_load.load_infractions(args.log, args.ledger, table)
 
@@ -175,14 +182,17 @@ def build_parser() -> ArgumentParser:
             command.add_argument(f"--{name}", required=name in required.split(), **_OPTIONS[name])
         return command
 
-    add(stage, "input staging model", "decoder classes fps").add_argument("mode", choices=detection.MODES)
+    media_options = "decoder classes fps rates"
+    add(stage, "input staging model", media_options).add_argument("mode", choices=detection.MODES)
     add(refresh, "staging table")
-    add(append, "staging table", "journal")
+    add(append, "staging table", "journal output")
     add(merge, "staging table", "checkpoint")
     add(report, "table", "output").add_argument("--only", nargs="+", choices=list(REPORTS))
-    add(run, "input staging table model", "decoder classes fps output").add_argument("mode", choices=("image", "video"))
+    add(run, "input staging table model", f"{media_options} output").add_argument("mode", choices=("image", "video"))
     add(monitor, "frames zones log evidence", "model")
-    add(send, "log ledger table", "checkpoint")
+    sending = add(send, "log ledger table").add_mutually_exclusive_group()
+    sending.add_argument("--checkpoint", **_OPTIONS["checkpoint"])
+    sending.add_argument("--any-header", action="store_true", help="find the columns by name in each file's header")
     add(sales, "input output")
     add(profile, "input", "output").add_argument("--format", choices=("parquet", "csv"), default="parquet")
     add(query, "input", "output").add_argument("name", help="module and query, such as reports.color_distribution")

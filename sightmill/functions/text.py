@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.numeric import finite_or_null
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
@@ -54,7 +54,7 @@ def csv_fields(line: Column) -> Column:
 
 def is_whole_number(text: Column) -> Column:
     """Digits with an optional sign that fit 64 bits."""
-    return text.rlike(_WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
+    return text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull()
 
 
 def is_decimal_number(text: Column) -> Column:

@@ -19,7 +19,8 @@ class Decoder(NamedTuple):
     ``frames`` yields the frames of a file as height x width x (blue, green, red) arrays of bytes.
 
     ``split`` is for formats whose frames stand alone, such as Motion JPEG. It cuts a video into one encoded
-    picture per frame, so that a long video is shared between tasks. Without it a video is one task's work.
+    picture per frame, so that a long video is shared between tasks. Without it a video is one task's work. It
+    need not decode: a picture that ``frames`` later rejects ends its video too.
     """
 
     frames: Callable[[bytes], Iterable[np.ndarray]]

@@ -10,19 +10,22 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
+# The empty chunk that ends every file, and its checksum.
+END_CHUNK = b"\0\0\0\0IEND"
+END_CHECKSUM = struct.pack(">I", zlib.crc32(b"IEND"))
+
 # Per PNG colour type (grey, RGB, grey with alpha, RGBA): bytes per pixel and the places of blue, green, red.
 _COLOR_TYPES = {0: (1, [0, 0, 0]), 2: (3, [2, 1, 0]), 4: (2, [0, 0, 0]), 6: (4, [2, 1, 0])}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
 _BAND_ROWS = 512
 
 
-def _inflate(data: bytes, start: int) -> tuple[np.ndarray, int, int]:
-    """Check the picture at ``start`` and return its filtered rows, its colour type and its end."""
+def _chunks(data: bytes, start: int) -> tuple[list[bytes], int]:
+    """The packed pixels of the file at ``start``, and its end. Only lengths and checksums are checked."""
     if not data.startswith(SIGNATURE + b"\0\0\0\rIHDR", start):
         raise ValueError("Not a PNG file")
     end, kind, packed = start + len(SIGNATURE), b"", []
     try:
-        width, height, depth, color_type, *methods = struct.unpack_from(">IIBBBBB", data, end + 8)
         while kind != b"IEND":
             length, kind = struct.unpack_from(">I4s", data, end)
             chunk, end = data[end + 4 : end + 8 + length], end + 12 + length
@@ -30,16 +33,25 @@ def _inflate(data: bytes, start: int) -> tuple[np.ndarray, int, int]:
                 raise ValueError("A PNG chunk fails its checksum")
             if kind == b"IDAT":
                 packed.append(chunk[4:])
-        if depth != 8 or color_type not in _COLOR_TYPES or any(methods) or not 0 < width * height < 2**31:
-            raise ValueError("Unsupported PNG layout")
-        size = height * (1 + width * _COLOR_TYPES[color_type][0])
-        stream = zlib.decompressobj()
+    except struct.error as error:
+        raise ValueError("The PNG file is cut short") from error
+    return packed, end
+
+
+def _inflate(data: bytes) -> tuple[np.ndarray, int]:
+    """Check a picture and return its filtered rows and its colour type."""
+    packed, _ = _chunks(data, 0)
+    width, height, depth, color_type, *methods = struct.unpack_from(">IIBBBBB", data, len(SIGNATURE) + 8)
+    if depth != 8 or color_type not in _COLOR_TYPES or any(methods) or not width * height:
+        raise ValueError("Unsupported PNG layout")
+    size, stream = height * (1 + width * _COLOR_TYPES[color_type][0]), zlib.decompressobj()
+    try:
         raw = stream.decompress(b"".join(packed), size + 1)
-    except (struct.error, zlib.error) as error:
-        raise ValueError("The PNG file is damaged or cut short") from error
+    except (OverflowError, zlib.error) as error:
+        raise ValueError("The PNG file is damaged") from error
     if len(raw) != size or not stream.eof or max(raw[:: size // height]) > _PAETH:
         raise ValueError("The PNG pixels don't match the header")
-    return np.frombuffer(raw, np.uint8).reshape(height, -1), color_type, end
+    return np.frombuffer(raw, np.uint8).reshape(height, -1), color_type
 
 
 def _undo_linear_filters(filters: np.ndarray, deltas: np.ndarray) -> np.ndarray:
@@ -90,18 +102,23 @@ def decode(data: bytes) -> np.ndarray:
 
     Raises ValueError unless that picture is complete and valid.
     """
-    rows, color_type, _ = _inflate(data, 0)
+    rows, color_type = _inflate(data)
     channels, blue_green_red = _COLOR_TYPES[color_type]
     filters, deltas = rows[:, 0], rows[:, 1:].reshape(len(rows), -1, channels)
     undo = _undo_linear_filters if filters.max() < _AVERAGE else _undo_any_filters
     return np.ascontiguousarray(undo(filters, deltas)[:, :, blue_green_red])
 
 
-def split(data: bytes) -> Iterator[bytes]:
-    """The PNG files laid end to end in the bytes. Raises ValueError at the first one that is not valid."""
+def split(data: bytes, check_pixels: bool = False) -> Iterator[bytes]:
+    """The PNG files laid end to end in the bytes. Raises ValueError at the first whose chunks are broken.
+
+    Nothing is inflated unless ``check_pixels`` is set, so a file may still turn out to be invalid when decoded.
+    """
     start = 0
     while start < len(data):
-        _, _, end = _inflate(data, start)
+        _, end = _chunks(data, start)
+        if check_pixels:
+            _inflate(data[start:end])
         yield data[start:end]
         start = end
 

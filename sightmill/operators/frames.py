@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from sightmill.functions.text import source_name
 from sightmill.imaging import png
 from sightmill.imaging.decoders import PNG, Decoder, until_unreadable
 from sightmill.operators.arrow import expand_rows
-from sightmill.operators.relational import Sifted, broadcast_if_small, fill_cores, stack, task_count
+from sightmill.operators.relational import Sifted, broadcast_if_small, checkpointed, fill_cores, stack, task_count
 from sightmill.schemas import Layout
 
 MEDIA_TYPES = ("image", "video")
@@ -93,6 +94,21 @@ def sift(mapped: DataFrame, key: Sequence[str]) -> Sifted:
     return Sifted(mapped.where(readable).drop("is_readable"), mapped.where(~readable).select(*key))
 
 
+def end_at_damage(mapped: DataFrame) -> DataFrame:
+    """Checkpoint the result of ``map_frames`` over videos, and end each video before its first unreadable frame.
+
+    Frames are decoded in many tasks, so only now is it known where that is. An unreadable first frame stays, to
+    stand for its file.
+    """
+    mapped, number = checkpointed(mapped), F.col("frame_number")
+    damaged = mapped.where(~F.col("is_readable")).groupBy("file_path").agg(F.min(number).alias("_damaged"))
+    return (
+        mapped.join(broadcast_if_small(checkpointed(damaged)), "file_path", "left")
+        .where(F.col("_damaged").isNull() | (number < F.col("_damaged")) | (number == 0))
+        .select(*mapped.columns)
+    )
+
+
 def of_type(files: DataFrame, *source_types: str) -> DataFrame:
     return files.where(F.col("source_type").isin(*source_types))
 
@@ -118,7 +134,11 @@ def media_frames(files: DataFrame, decoder: Decoder = PNG, source_types: Sequenc
 
     Images stay where they were read. Videos are cut into frames and dealt out evenly, so that a very long one
     does not hold up a single task; if the decoder cannot cut them, each stays one row until it is decoded.
+    Frames that were cut as they were read, by ``read_png_videos``, pass unchanged. Apply ``end_at_damage`` to what
+    is computed from the frames of videos.
     """
+    if "picture" in files.columns:
+        return fill_cores(of_type(files, *source_types))
 
     def frames_of(source_type: str) -> DataFrame:
         chosen = of_type(files, source_type)
@@ -130,15 +150,19 @@ def media_frames(files: DataFrame, decoder: Decoder = PNG, source_types: Sequenc
 
 
 def png_frames(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:
-    """One PNG ``picture`` per frame, whatever the codec, for jobs that join single frames to other tables."""
-    if decoder is PNG:
-        return stack([_whole_files(of_type(files, "image")), _cut_videos(of_type(files, "video"), PNG)])
+    """One PNG ``picture`` per frame, whatever the codec, for jobs that join single frames to other tables.
+
+    Such a job may decode only some frames, so here the videos already end before their first damaged one.
+    """
+    if decoder is PNG and "file_bytes" in files.columns:
+        checking = PNG._replace(split=partial(png.split, check_pixels=True))
+        return stack([_whole_files(of_type(files, "image")), _cut_videos(of_type(files, "video"), checking)])
 
     def step(frame: np.ndarray) -> tuple:
         return (png.encode(frame),)
 
     encoded = map_frames(media_frames(files, decoder), MEDIA_FRAME, {"png": "binary"}, lambda: step, decoder=decoder)
-    return encoded.select(*MEDIA_FRAME, F.col("png").alias("picture"))
+    return end_at_damage(encoded).select(*MEDIA_FRAME, F.col("png").alias("picture"))
 
 
 def _describe(frames: DataFrame, decoder: Decoder, pixels: bool) -> DataFrame:
@@ -169,7 +193,7 @@ def decode_images(files: DataFrame, decoder: Decoder = PNG, pixels: bool = False
 
 def decode_videos(files: DataFrame, decoder: Decoder = PNG, pixels: bool = False) -> Sifted:
     """One row per video frame, as in ``decode_images``. A video ends before its first damaged frame."""
-    return sift(_describe(media_frames(files, decoder, ["video"]), decoder, pixels), ["file_path"])
+    return sift(end_at_damage(_describe(media_frames(files, decoder, ["video"]), decoder, pixels)), ["file_path"])
 
 
 def unreadable_files(files: DataFrame, decoder: Decoder = PNG) -> DataFrame:

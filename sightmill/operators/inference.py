@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from sightmill.schemas import BOXES, CAMERA_HEIGHT, CAMERA_WIDTH, FACES, POSES
 
 COLORS = "array<struct<dom_r:int,dom_g:int,dom_b:int>>"
 
+_CAPTURE = ("dispositivo", "run_id", "frame_number", "captured_at")
+
 
 def _boxes(found: Iterable[Sequence[float]]) -> list[tuple]:
     return [(*map(float, box[:5]), int(box[5])) for box in found]
@@ -51,6 +54,7 @@ def detect_and_measure(
     load_model: Callable[[], Detector],
     class_ids: Collection[int] | None = None,
     decoder: Decoder = PNG,
+    thin_by: Sequence[str] = (),
 ) -> DataFrame:
     """Each frame's size, its ``boxes`` of the wanted classes (all if None) and their mean ``colors``.
 
@@ -70,50 +74,60 @@ def detect_and_measure(
         return step
 
     outputs = {"frame_width": "int", "frame_height": "int", "boxes": BOXES, "colors": COLORS}
-    return map_frames(frames, keep, outputs, load_step, decoder=decoder)
+    return map_frames(frames, keep, outputs, load_step, decoder=decoder, thin_by=thin_by)
 
 
 def detect_in_zones(frames: DataFrame, zones: DataFrame, load_model: Callable[[], Detector]) -> DataFrame:
     """The ``boxes`` that the model finds in each camera frame, stretched and masked to its zone."""
-    keep = ("dispositivo", "run_id", "frame_number", "captured_at")
-    return map_masked_frames(frames, zones, {"boxes": BOXES}, _detecting(load_model), keep).drop("kept_pixels")
+    return map_masked_frames(frames, zones, {"boxes": BOXES}, _detecting(load_model), _CAPTURE).drop("kept_pixels")
+
+
+def _poses(model: PoseModel, frame: np.ndarray, side: int = POSE_SIDE) -> tuple:
+    square, _ = letterbox(resize(frame, side, side * CAMERA_HEIGHT // CAMERA_WIDTH), side)
+    return (list(np.asarray(model(square), np.float32)),)
 
 
 def detect_poses(frames: DataFrame, load_model: Callable[[], PoseModel], side: int = POSE_SIDE) -> DataFrame:
     """The candidate ``poses`` of each camera frame, brought to the camera's shape and padded to a square."""
+    return map_camera_frames(frames, {"poses": POSES}, lambda: partial(_poses, load_model(), side=side))
 
-    def load_step() -> Callable[[np.ndarray], tuple]:
-        model = load_model()
 
-        def step(frame: np.ndarray) -> tuple:
-            square, _ = letterbox(resize(frame, side, side * CAMERA_HEIGHT // CAMERA_WIDTH), side)
-            return (list(np.asarray(model(square), np.float32)),)
+def _faces(models: FaceModels, frame: np.ndarray) -> tuple:
+    grey = resize(to_grey(frame), CAMERA_WIDTH, CAMERA_HEIGHT)
 
-        return step
+    def with_parts(x: int, y: int, w: int, h: int, weight: float) -> tuple:
+        face = crop(grey, x, y, x + w, y + h)
+        # Parts are measured from the face's corner, which may lie outside the frame and so the crop.
+        cut_x, cut_y = max(-x, 0), max(-y, 0)
+        parts = (
+            [(part_x + cut_x, part_y + cut_y, *rest) for part_x, part_y, *rest in _regions(find(face))]
+            for find in (models.eye, models.smile)
+        )
+        return x, y, w, h, weight, *parts
 
-    return map_camera_frames(frames, {"poses": POSES}, load_step)
+    return ([with_parts(*face) for face in _regions(models.face(grey))],)
 
 
 def detect_faces(frames: DataFrame, load_models: Callable[[], FaceModels]) -> DataFrame:
     """The ``faces`` of each grey, stretched camera frame, each with the eyes and smiles found inside it."""
+    return map_camera_frames(frames, {"faces": FACES}, lambda: partial(_faces, load_models()))
+
+
+def detect_scenes(
+    frames: DataFrame,
+    load_detector: Callable[[], Detector],
+    load_pose_model: Callable[[], PoseModel],
+    load_face_models: Callable[[], FaceModels],
+) -> DataFrame:
+    """The ``boxes``, ``poses`` and ``faces`` of each stretched camera frame, which is read and decoded only once."""
 
     def load_step() -> Callable[[np.ndarray], tuple]:
-        models = load_models()
-
-        def with_parts(grey: np.ndarray, x: int, y: int, w: int, h: int, weight: float) -> tuple:
-            face = crop(grey, x, y, x + w, y + h)
-            # Parts are measured from the face's corner, which may lie outside the frame and so the crop.
-            cut_x, cut_y = max(-x, 0), max(-y, 0)
-            parts = (
-                [(part_x + cut_x, part_y + cut_y, *rest) for part_x, part_y, *rest in _regions(find(face))]
-                for find in (models.eye, models.smile)
-            )
-            return x, y, w, h, weight, *parts
+        detector, pose_model, face_models = load_detector(), load_pose_model(), load_face_models()
 
         def step(frame: np.ndarray) -> tuple:
-            grey = resize(to_grey(frame), CAMERA_WIDTH, CAMERA_HEIGHT)
-            return ([with_parts(grey, *face) for face in _regions(models.face(grey))],)
+            boxes = _boxes(detector(resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)))
+            return boxes, *_poses(pose_model, frame), *_faces(face_models, frame)
 
         return step
 
-    return map_camera_frames(frames, {"faces": FACES}, load_step)
+    return map_camera_frames(frames, {"boxes": BOXES, "poses": POSES, "faces": FACES}, load_step, keep=_CAPTURE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from os.path import commonprefix
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -14,10 +15,11 @@ from sightmill.functions.text import named
 from sightmill.schemas import Layout, ddl
 from sightmill.session import shared_folder
 
-# The most that is ever sent to every task: a join side, 8-byte hashes of keys, and values in a scan filter.
+# The most that is ever sent to every task: a join side, 8-byte hashes of keys, and values or ranges in a filter.
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_HASHES = 2_000_000
 PUSHED_VALUES = 500
+PUSHED_RANGES = 32
 
 
 class Sifted(NamedTuple):
@@ -130,6 +132,25 @@ def prune_to(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return stored.where(is_shared if len(values) == len(found) else is_shared | named(column).isNull())
 
 
+def prune_to_ranges(stored: DataFrame, batch: DataFrame, column: str, family: str) -> DataFrame:
+    """Like ``prune_to``, for a text column with many values that lie close together for each value of ``family``.
+
+    The filter is the range of each family's values. If there are too many, the closest are joined.
+    """
+    value = named(column)
+    extents = batch.groupBy(family).agg(F.min(value), F.max(value), F.bool_or(value.isNull()))
+    found = collect_if_small(extents, PUSHED_VALUES)
+    if found is None:
+        return stored
+    lows, highs = (sorted(row[end] for row in found if row[end] is not None) for end in (1, 2))
+    gaps = [at for at in range(1, len(lows)) if highs[at - 1] < lows[at]]
+    cuts = sorted(sorted(gaps, key=lambda at: len(commonprefix([highs[at - 1], lows[at]])))[: PUSHED_RANGES - 1])
+    is_shared = value.isNull() & F.lit(any(row[3] for row in found))
+    for first, end in zip([0, *cuts], [*cuts, len(lows)]) if lows else ():
+        is_shared |= value.between(lows[first], highs[end - 1])
+    return stored.where(is_shared)
+
+
 def task_count(scan: DataFrame) -> int:
     """Enough tasks for work that grows with a scan: one per split, and at least one per core."""
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

@@ -12,12 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from sightmill.imaging.decoders import BITMAP, PNG, Decoder
 from sightmill.models import Detector
 from sightmill.operators.boxes import allowed_class_ids, staging_rows, with_source_columns
-from sightmill.operators.frames import MEDIA_FRAME, MEDIA_TYPES, media_frames, sift
+from sightmill.operators.frames import MEDIA_FRAME, MEDIA_TYPES, end_at_damage, media_frames, sift
 from sightmill.operators.inference import detect_and_measure
 from sightmill.operators.recorded import annotate_frames
-from sightmill.operators.relational import Sifted, checkpointed
+from sightmill.operators.relational import Sifted
 from sightmill.schemas import CAMERA_FRAMES, STAGING
-from sightmill.sources.media import DEFAULT_FPS, read_bitmap_folder, read_media_folder
+from sightmill.sources.media import (
+    DEFAULT_FPS,
+    read_bitmap_folder,
+    read_media_folder,
+    read_png_videos,
+    with_frame_rates,
+)
 from sightmill.sources.staging import run_name, set_unreadable_aside, write_staging
 from sightmill.streaming.camera import start_camera_staging
 from sightmill.streaming.runtime import read_landed
@@ -25,15 +31,26 @@ from sightmill.streaming.runtime import read_landed
 MODES = (*MEDIA_TYPES, "live_camera")
 
 
+def default_decoder(mode: str) -> Decoder:
+    """Java decodes folders of photos in all common formats. Videos and camera frames are made of PNG files."""
+    return BITMAP if mode == "image" else PNG
+
+
 def read_media(
-    spark: SparkSession, folder: str, source_type: str, decoder: Decoder = PNG, fps: float = DEFAULT_FPS
+    spark: SparkSession,
+    folder: str,
+    source_type: str,
+    decoder: Decoder,
+    fps: float = DEFAULT_FPS,
+    frame_rates: DataFrame | None = None,
 ) -> DataFrame:
-    """A folder's files in the form that a decoder takes."""
-    if decoder is not BITMAP:
-        return read_media_folder(spark, folder, source_type, fps)
-    if source_type != "image":
+    """A folder's files in the form that a decoder takes. Videos not listed in ``frame_rates`` run at ``fps``."""
+    if source_type == "image":
+        return read_bitmap_folder(spark, folder) if decoder is BITMAP else read_media_folder(spark, folder, "image")
+    if decoder is BITMAP:
         raise ValueError("Java decodes only images; videos need a decoder of their own")
-    return read_bitmap_folder(spark, folder)
+    videos = read_png_videos(spark, folder, fps) if decoder is PNG else read_media_folder(spark, folder, "video", fps)
+    return videos if frame_rates is None else with_frame_rates(videos, frame_rates)
 
 
 def stage_media(
@@ -55,7 +72,7 @@ def stage_media(
     run_time = run_time or datetime.now()
     frames = media_frames(files, decoder, [source_type])
     # The model is the costly step, and this is the only time that it runs.
-    measured = checkpointed(detect_and_measure(frames, MEDIA_FRAME, load_model, allowed_class_ids(classes), decoder))
+    measured = end_at_damage(detect_and_measure(frames, MEDIA_FRAME, load_model, allowed_class_ids(classes), decoder))
     readable, unreadable = sift(measured, ["file_path"])
 
     order = ("file_path", "frame_number", "box_no")
@@ -73,19 +90,20 @@ def run_detection(
     classes: DataFrame,
     staging_folder: str,
     load_model: Callable[[], Detector],
-    decoder: Decoder = PNG,
+    decoder: Decoder | None = None,
     fps: float = DEFAULT_FPS,
     run_time: datetime | None = None,
+    frame_rates: DataFrame | None = None,
 ) -> Sifted | StreamingQuery:
     """Stage a folder of images or videos, or start to stage the frames that cameras land in a folder."""
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}, not {mode!r}")
-    spark = classes.sparkSession
+    spark, decoder = classes.sparkSession, decoder or default_decoder(mode)
     if mode == "live_camera":
         frames = read_landed(spark, input_folder, CAMERA_FRAMES)
         checkpoint = f"{staging_folder}/_camera_checkpoint"
         return start_camera_staging(frames, classes, staging_folder, checkpoint, load_model, decoder)
-    files = read_media(spark, input_folder, mode, decoder, fps)
+    files = read_media(spark, input_folder, mode, decoder, fps, frame_rates)
     return stage_media(files, mode, classes, staging_folder, load_model, decoder, run_time)
 
 

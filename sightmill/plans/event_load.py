@@ -5,22 +5,45 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sightmill.functions.temporal import parse_event_time
 from sightmill.operators.infractions import distinct_events, portable_paths
-from sightmill.operators.relational import absent_from, checkpointed, no_rows, prune_to
-from sightmill.schemas import EVENTS
+from sightmill.operators.relational import absent_from, counted_checkpoint, no_rows
+from sightmill.plans.warehouse_load import set_overlong_aside
+from sightmill.schemas import EVENTS, ddl
 from sightmill.sources import folders
+from sightmill.sources.csv_files import read_lines
 from sightmill.sources.delivery import Delivery
-from sightmill.sources.events import read_event_log
+from sightmill.sources.events import parse_events, read_event_log
 from sightmill.sources.tables import ExternalTable
 
 log = logging.getLogger(__name__)
 
 
-def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The events sent so far, as the log had them. The ledger is Parquet, which keeps any text exactly."""
-    return read_event_log(spark, folder, "parquet") if folders.exists(spark, folder) else no_rows(spark, EVENTS)
+def _day() -> Column:
+    return F.coalesce(parse_event_time(F.col("fechahora")).cast("date").cast("string"), F.lit("unreadable"))
+
+
+def write_ledger(events: DataFrame, folder: str) -> None:
+    """Write events as Parquet, which keeps any text exactly, with a subfolder per day and one for unreadable times."""
+    events.select(*EVENTS, _day().alias("day")).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+
+
+def read_ledger(spark: SparkSession, folder: str, like: DataFrame | None = None) -> DataFrame:
+    """The events sent so far, as the log had them; with ``like``, those on the days of some events.
+
+    The folders of other days are not even listed, so a poll costs as much as its own days however long the history
+    is. Files directly in the folder, as of a ledger that was taken over, are always read.
+    """
+    days = folders.matching(spark, folder, "day=*")
+    if days and like is not None:
+        wanted = {day for (day,) in like.select(_day()).distinct().collect()}
+        days = [path for path in days if path.rpartition("=")[2] in wanted]
+    paths = [*folders.matching(spark, folder, "*.parquet"), *days]
+    reader = spark.read.schema(ddl(EVENTS)).option("recursiveFileLookup", True)
+    return reader.parquet(*map(folders.escape_glob, paths)) if paths else no_rows(spark, EVENTS)
 
 
 def _finish(entry: Delivery, table: ExternalTable) -> None:
@@ -45,13 +68,12 @@ def send_new_events(events: DataFrame, ledger_folder: str, table: ExternalTable)
     for entry in Delivery.unreleased(spark, ledger_folder):
         _finish(entry, table)
 
-    logged = checkpointed(distinct_events(events))
-    ledger = prune_to(read_ledger(spark, ledger_folder), logged, "fechahora")
-    unsent = checkpointed(absent_from(logged, ledger, list(EVENTS), logged.count()))
-    count = unsent.count()
+    logged, offered = counted_checkpoint(distinct_events(events))
+    ledger = read_ledger(spark, ledger_folder, like=logged)
+    unsent, count = counted_checkpoint(absent_from(logged, ledger, list(EVENTS), offered))
     if count:
         entry = Delivery(spark, ledger_folder, f"poll_{uuid.uuid4().hex}")
-        entry.prepare(unsent.write.parquet)
+        entry.prepare(lambda path: write_ledger(unsent, path))
         _finish(entry, table)
     log.info("%s: %d new events", table.name, count)
     return portable_paths(unsent)
@@ -63,3 +85,13 @@ def load_infractions(log_path: str, ledger_folder: str, table: ExternalTable, lo
         log.warning("There is no event log at %s, so nothing was loaded", log_path)
         return no_rows(table.spark, EVENTS)
     return send_new_events(read_event_log(table.spark, log_path, log_format), ledger_folder, table)
+
+
+def send_device_lines(lines: DataFrame, ledger_folder: str, table: ExternalTable) -> DataFrame:
+    """``send_new_events`` for the lines of files whose headers drift. Overlong lines are set aside beside the table."""
+    return send_new_events(set_overlong_aside(parse_events(lines), table.location), ledger_folder, table)
+
+
+def load_device_files(folder: str, ledger_folder: str, table: ExternalTable) -> DataFrame:
+    """One poll of a folder in which each device's file may have a header of its own."""
+    return send_device_lines(read_lines(table.spark, folder), ledger_folder, table)

@@ -13,19 +13,26 @@ from sightmill.imaging.decoders import PNG, Decoder
 from sightmill.models import Detector
 from sightmill.operators.reports import report_suite, stacked_reports
 from sightmill.plans.detection import stage_media
-from sightmill.plans.warehouse_load import RefreshReport, load_staging_folder, refresh_warehouse
+from sightmill.plans.warehouse_load import (
+    AppendReport,
+    RefreshReport,
+    append_new_frames,
+    load_staging_folder,
+    refresh_warehouse,
+)
 from sightmill.sources import folders
 from sightmill.sources.tables import ExternalTable, warehouse_table
 
 
 class Reports(NamedTuple):
-    """The outcome of a refresh. If it loaded nothing, the table kept its old rows and the reports are empty."""
+    """The outcome of a load. After a refresh that loaded nothing, the old rows stay and the reports are empty."""
 
-    load: RefreshReport
+    load: RefreshReport | AppendReport
     table: ExternalTable
 
     def loaded_rows(self) -> DataFrame:
-        return self.table.read().where(F.lit(self.load.loaded_rows > 0))
+        is_current = isinstance(self.load, AppendReport) or self.load.loaded_rows > 0
+        return self.table.read().where(F.lit(is_current))
 
     def by_name(self) -> dict[str, DataFrame]:
         return report_suite(self.loaded_rows())
@@ -39,6 +46,11 @@ def staging_to_reports(staged: DataFrame, table: ExternalTable) -> Reports:
     return Reports(refresh_warehouse(staged, table), table)
 
 
+def append_to_reports(staged: DataFrame, table: ExternalTable) -> Reports:
+    """Clean staged detections, append the frames that the warehouse lacks and report on all that it then holds."""
+    return Reports(append_new_frames(staged, table), table)
+
+
 def media_to_reports(
     files: DataFrame,
     classes: DataFrame,

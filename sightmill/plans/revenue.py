@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from sightmill.schemas import REVENUE
 from sightmill.sources import folders
-from sightmill.sources.csv_files import read_by_position
+from sightmill.sources.csv_files import bind_by_header, read_lines
+
+
+def parse_sales(lines: DataFrame) -> DataFrame:
+    """The sales in some headed CSV files, each of which may have its own order of columns."""
+    return bind_by_header(lines, REVENUE, keep=(), lenient=True).rows
 
 
 def avg_revenue_by_region(sales: DataFrame) -> DataFrame:
@@ -35,4 +40,4 @@ def publish_revenue(sales: DataFrame, output_path: str, files: int = 1) -> DataF
 
 def run_revenue_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Read a headed CSV file, or a folder of them, and publish its mean revenue per region."""
-    return publish_revenue(read_by_position(spark, input_path, REVENUE), output_path)
+    return publish_revenue(parse_sales(read_lines(spark, input_path)), output_path)

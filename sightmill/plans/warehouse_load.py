@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.operators.cleaning import (
@@ -17,11 +17,11 @@ from sightmill.operators.cleaning import (
     rejected_detections,
     row_rules,
 )
-from sightmill.operators.relational import Sifted, absent_from, checkpointed, prune_to
+from sightmill.operators.relational import Sifted, absent_from, counted_checkpoint, prune_to, prune_to_ranges
 from sightmill.profiling.overview import missing_cells
-from sightmill.schemas import BOX_KEY, FRAME_KEY, STAGING
+from sightmill.schemas import BOX_KEY, FRAME_KEY, LINE_KEY, STAGING
 from sightmill.sources.staging import read_staging
-from sightmill.sources.tables import ExternalTable, warehouse_table
+from sightmill.sources.tables import ExternalTable, append_missing, warehouse_table
 
 log = logging.getLogger(__name__)
 
@@ -50,43 +50,45 @@ class AppendReport:
 
 
 def refresh_warehouse(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> RefreshReport:
-    """Replace the table's rows by the clean staged ones. If none is clean, the table is left alone."""
-    table.create()
-    by_fault = (
-        staged.groupBy(first_fault(min_confidence).alias("fault"))
-        .agg(F.count("*").alias("rows"), F.sum(missing_cells(staged, list(STAGING))).alias("missing"))
-        .collect()
-    )
-    rows = {group.fault: group.rows for group in by_fault}
-    valid_rows, loaded_rows = rows.get(None, 0), 0
-    if valid_rows:
-        table.replace(clean_detections(staged, min_confidence))
-        loaded_rows = table.read().count()
-
-    report = RefreshReport(
-        staged_rows=sum(rows.values()),
-        missing_cells=sum(group.missing for group in by_fault),
-        removed={**{fault: rows.get(fault, 0) for fault in row_rules()}, DUPLICATE: valid_rows - loaded_rows},
-        loaded_rows=loaded_rows,
-    )
+    """Replace the table's rows by the clean staged ones. If none is clean, or the write fails, the old rows stay.
+
+    The staged rows are read once, and counted as they pass. If part of them has to be read again after the loss of an
+    executor, the report may count that part twice; ``loaded_rows`` is always exact.
+    """
+    faults = list(row_rules())
+    counts = [
+        F.count("*").alias("staged_rows"),
+        F.zeroifnull(F.sum("_missing")).alias("missing_cells"),
+        *(F.count_if(F.col("_fault") == fault).alias(fault) for fault in faults),
+    ]
+    judged = staged.withColumns({"_fault": first_fault(min_confidence), "_missing": missing_cells(staged, [*STAGING])})
+    passing = Observation()
+    clean = clean_detections(judged.observe(passing, *counts), min_confidence)
+    loaded_rows = table.create().replace(clean, unless_empty=True)
+    # Spark drops an observation together with a plan that it finds to be empty.
+    found = passing.get if loaded_rows else judged.agg(*counts).first().asDict()
+
+    removed = {fault: found[fault] for fault in faults}
+    removed[DUPLICATE] = found["staged_rows"] - sum(removed.values()) - loaded_rows
+    report = RefreshReport(found["staged_rows"], found["missing_cells"], removed, loaded_rows)
     log.info("%s %s: %s", "Refreshed" if loaded_rows else "No clean rows for", table.name, report)
     return report
 
 
 def overlong_folder(table_location: str) -> str:
-    """Where loads keep the staging lines that they could not parse: beside the table."""
+    """Where loads keep the lines that they could not parse: beside the table."""
     return f"{table_location.rstrip('/')}_overlong_lines"
 
 
 def set_overlong_aside(staging: Sifted, table_location: str) -> DataFrame:
-    """Add the overlong lines of parsed staging files to the ``overlong_folder``, and return the other rows."""
-    staging.set_aside.write.mode("append").parquet(overlong_folder(table_location))
+    """Add the overlong lines of parsed files to the ``overlong_folder`` once, and return the other rows."""
+    append_missing(staging.set_aside, overlong_folder(table_location), staging.set_aside.columns)
     return staging.rows
 
 
 def refresh_from_files(staging: Sifted, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> RefreshReport:
-    """``refresh_warehouse`` from staging files, which are parsed only once for its two passes."""
-    return refresh_warehouse(checkpointed(set_overlong_aside(staging, table.location)), table, min_confidence)
+    """``refresh_warehouse`` from staging files, whose overlong lines are set aside."""
+    return refresh_warehouse(set_overlong_aside(staging, table.location), table, min_confidence)
 
 
 def load_staging_folder(spark: SparkSession, staging_folder: str, table_location: str) -> RefreshReport:
@@ -94,16 +96,20 @@ def load_staging_folder(spark: SparkSession, staging_folder: str, table_location
     return refresh_from_files(read_staging(spark, staging_folder), warehouse_table(spark, table_location))
 
 
-def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str]) -> AppendReport:
-    """Append the candidates whose key the table lacks. Stored rows are never changed."""
-    candidates = checkpointed(candidates)
-    offered = candidates.count()
-    stored = table.create().read()
+def stored_like(table: ExternalTable, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of the table that can share a key with a batch. The files of other sources are skipped."""
     if "source_id" in key:
-        stored = prune_to(stored, candidates, "source_id")
+        return prune_to(table.read(), batch, "source_id")
+    return prune_to_ranges(table.read(), batch, "detection_id", family="source_id")
+
+
+def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str]) -> AppendReport:
+    """Append the candidates whose frame or box key the table lacks. Stored rows are never changed."""
+    candidates, offered = counted_checkpoint(candidates)
+    stored = stored_like(table.create(), candidates, key)
     # The new rows are fixed before the write, since afterwards the table would no longer lack them.
-    unseen = checkpointed(absent_from(candidates, stored, key, offered))
-    report = AppendReport(offered, unseen.count(), unseen)
+    unseen, appended = counted_checkpoint(absent_from(candidates, stored, key, offered))
+    report = AppendReport(offered, appended, unseen)
     if report.appended:
         table.append(unseen)
     log.info(
@@ -131,7 +137,5 @@ def merge_new_boxes(staged: DataFrame, table: ExternalTable, min_confidence: flo
 
 
 def quarantine_rejects(staged: DataFrame, folder: str, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Add the rows that cleaning drops, in full and with their rule, to a table, and return that table."""
-    rejected = rejected_detections(staged, min_confidence)
-    rejected.write.mode("append").parquet(folder)
-    return staged.sparkSession.read.schema(rejected.schema).parquet(folder)
+    """Add the rows that cleaning drops to a table, once, in full and with their rule, and return that table."""
+    return append_missing(rejected_detections(staged, min_confidence), folder, LINE_KEY)

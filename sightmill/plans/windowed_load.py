@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from sightmill.operators.cleaning import clean_detections
 from sightmill.operators.ordering import with_running_totals
-from sightmill.operators.relational import absent_from, checkpointed
-from sightmill.plans.warehouse_load import append_unseen
+from sightmill.operators.relational import absent_from, checkpointed, counted_checkpoint
+from sightmill.plans.warehouse_load import append_unseen, stored_like
 from sightmill.schemas import BOX_KEY, FRAME_KEY, WAREHOUSE, Layout, ddl
 from sightmill.sources import folders
 from sightmill.sources.delivery import Delivery
@@ -18,6 +18,9 @@ from sightmill.sources.tables import ExternalTable
 
 WINDOW = "time_window_10s"
 
+# Enough rows that writing them outweighs starting a job and recording it.
+COMMIT_ROWS_PER_CORE = 250_000
+
 BATCHES: Layout = {
     WINDOW: "int",
     "batch_no": "int",
@@ -40,7 +43,7 @@ def plan_batches(new_rows: DataFrame, stored_rows: int) -> DataFrame:
 
 
 def load_by_time_window(
-    staged: DataFrame, table: ExternalTable, journal: str, batches_per_commit: int | None = None
+    staged: DataFrame, table: ExternalTable, journal: str, rows_per_commit: int | None = None
 ) -> DataFrame:
     """Append the clean rows of new frames, and return the record of the batches loaded.
 
@@ -48,16 +51,16 @@ def load_by_time_window(
     would take a half-loaded frame for a loaded one. A call with the same journal finishes that load, so give
     each new load a new journal.
 
-    All batches are written by one parallel job. Set ``batches_per_commit`` to make them visible to readers in
-    time order, that many at a time.
+    Batches become visible to readers in time order, and are recorded, in runs of about ``rows_per_commit`` rows. By
+    default that follows the size of the cluster. A stop repeats at most one run's work.
     """
     spark = table.create().spark
     loaded_folder = f"{journal}/loaded"
     resuming = folders.exists(spark, loaded_folder)
 
     def find_new_rows() -> DataFrame:
-        clean = checkpointed(clean_detections(staged))
-        return absent_from(clean, table.read(), FRAME_KEY, clean.count()).sortWithinPartitions(WINDOW)
+        clean, count = counted_checkpoint(clean_detections(staged))
+        return absent_from(clean, stored_like(table, clean, FRAME_KEY), FRAME_KEY, count).sortWithinPartitions(WINDOW)
 
     new_rows = _decide_once(spark, journal, "rows", WAREHOUSE, find_new_rows)
     batches = _decide_once(spark, journal, "batches", BATCHES, lambda: plan_batches(new_rows, table.read().count()))
@@ -68,13 +71,10 @@ def load_by_time_window(
 
     if resuming:
         batches = checkpointed(batches.join(loaded(), "batch_no", "left_anti").select(*BATCHES))
-    first, last = batches.agg(F.min("batch_no"), F.max("batch_no")).first()
-    if first is None:
-        return loaded()
-
-    step = batches_per_commit or last
-    for start in range(first, last + 1, step):
-        commit = batches.where(F.col("batch_no").between(start, start + step - 1))
+    size = rows_per_commit or COMMIT_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    runs = batches.groupBy(F.expr(f"(table_rows - 1) div {size}")).agg(F.min("batch_no"), F.max("batch_no"))
+    for _, first, last in sorted(runs.collect()):
+        commit = batches.where(F.col("batch_no").between(first, last))
         rows = _rows_of(commit, new_rows)
         if resuming:
             append_unseen(rows, table, (*FRAME_KEY, *BOX_KEY))

@@ -12,13 +12,12 @@ from sightmill.operators.inference import detect_in_zones
 from sightmill.operators.relational import Sifted, checkpointed
 from sightmill.operators.zones import INFRACTION_COLUMNS, evidence_frames, first_infractions
 from sightmill.sources.events import append_event_log
+from sightmill.sources.tables import append_missing
 
 
 def store_evidence(frames: DataFrame, infractions: DataFrame, folder: str) -> DataFrame:
-    """Add the pictures behind some infractions to the evidence table, and return that table."""
-    evidence = evidence_frames(frames, infractions)
-    evidence.write.mode("append").parquet(folder)
-    return frames.sparkSession.read.schema(evidence.schema).parquet(folder)
+    """Add the pictures behind some infractions that the evidence table lacks, and return that table."""
+    return append_missing(evidence_frames(frames, infractions), folder, ["run_id", "frame_id"])
 
 
 def _record(infractions: DataFrame, frames: DataFrame, event_log: str, evidence_folder: str) -> DataFrame:

@@ -177,3 +177,17 @@ def detect_poses(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faces that the models find in each frame, and the eyes and smiles in them, in frame coordinates."""
     return faces.flatten_faces(inference.detect_faces(_frames(spark, data_dir), markers.load_face_models))
+
+
+def camera_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many objects, posed people and faces each readable frame shows, from one pass of all three models."""
+    models = markers.load_resized_detector, markers.load_pose_model, markers.load_face_models
+    scenes = inference.detect_scenes(_frames(spark, data_dir), *models).where("is_readable")
+    return scenes.selectExpr(
+        "frame_id",
+        "dispositivo",
+        "captured_at",
+        "size(boxes) AS object_count",
+        "size(filter(poses, pose -> try_element_at(pose, -1) > 0)) AS pose_count",
+        "size(faces) AS face_count",
+    )

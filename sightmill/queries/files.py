@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.operators.relational import stack
-from sightmill.plans.revenue import publish_revenue
-from sightmill.schemas import EVENTS, REVENUE, STAGING
+from sightmill.plans.event_load import send_device_lines
+from sightmill.plans.revenue import parse_sales, publish_revenue
+from sightmill.queries.infractions import ledger_copy
+from sightmill.schemas import EVENTS, STAGING
 from sightmill.sources import csv_files
 from sightmill.sources.dataset import read_table
 from sightmill.sources.events import conform_events
 from sightmill.sources.folders import scratch_folder
 from sightmill.sources.staging import parse_staging
+from sightmill.sources.tables import event_table
 
 _DECIMAL_SQL = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
 
@@ -75,6 +78,13 @@ FROM (
     FROM {_RECORDS_SQL} WHERE folder = 'infractions' AND len(fields) <= len(header))"""
 
 
+def device_files_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event table after the devices' files, whatever their headers, have sent the events that the ledger lacked."""
+    table = event_table(spark, f"{scratch_folder(spark)}/events")
+    send_device_lines(folder_lines(spark, data_dir, "infractions"), ledger_copy(spark, data_dir), table)
+    return table.read()
+
+
 def overlong_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging and event lines that were set aside for having more fields than their header."""
     staging = parse_staging(folder_lines(spark, data_dir, "staging"))
@@ -117,7 +127,7 @@ def inferred_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mean positive revenue of each region as one Parquet file, and read it back."""
-    sales = csv_files.bind_by_position(folder_lines(spark, data_dir, "revenue"), REVENUE)
+    sales = parse_sales(folder_lines(spark, data_dir, "revenue"))
     return publish_revenue(sales, f"{scratch_folder(spark)}/revenue")
 
 

@@ -45,7 +45,7 @@ def unreadable_media(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's boxes, of every class and score, in every frame of all images and videos."""
     pictures = frames.media_frames(_files(spark, data_dir))
-    detected = inference.detect_objects(pictures, ["file_path", "frame_number"], load_detector)
+    detected = frames.end_at_damage(inference.detect_objects(pictures, ["file_path", "frame_number"], load_detector))
     return explode_boxes(frames.sift(detected, ["file_path"]).rows).select(
         "file_path", "frame_number", "box.class_id", *Box.truncated(F.col("box")).columns(), "box.score"
     )

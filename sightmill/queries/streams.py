@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sightmill.models.markers import load_detector
 from sightmill.queries.cameras import DISTINCT_FRAMES_SQL, IN_ZONE_OBJECTS_SQL
 from sightmill.queries.cleaning import FAULT_SQL, warehouse_rows_sql
 from sightmill.queries.infractions import ledger_copy
 from sightmill.queries.warehouse import warehouse_copy
-from sightmill.schemas import CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING, ddl
+from sightmill.schemas import CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING, WAREHOUSE, ddl
 from sightmill.sources.csv_files import HEADED_CSV
 from sightmill.sources.dataset import read_table, table_path
 from sightmill.sources.events import read_event_log
 from sightmill.sources.folders import make_folder, scratch_folder
+from sightmill.sources.staging import restore_line_breaks
 from sightmill.sources.tables import event_table
 from sightmill.streaming import camera, infractions, warehouse, zones
 from sightmill.streaming.runtime import UNTIL_CAUGHT_UP, read_landed
@@ -45,17 +45,20 @@ def stream_camera_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     camera.start_camera_staging(
         _frames(spark, data_dir), classes, staging, checkpoint, load_detector, trigger=UNTIL_CAUGHT_UP
     ).awaitTermination()
-    return spark.read.schema(ddl(STAGING)).options(**HEADED_CSV).csv(staging)
+    return restore_line_breaks(spark.read.schema(ddl(STAGING)).options(**HEADED_CSV).csv(staging))
 
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that the stream of staged detections adds to a copy of the warehouse."""
-    table = warehouse_copy(spark, data_dir)
-    old_files = [path.rsplit("/", 1)[1] for path in table.read().inputFiles()]
+    added, checkpoint = _output_and_checkpoint(spark)
     warehouse.start_warehouse_load(
-        _staged(spark, data_dir), table, scratch_folder(spark), UNTIL_CAUGHT_UP
+        _staged(spark, data_dir),
+        warehouse_copy(spark, data_dir),
+        checkpoint,
+        UNTIL_CAUGHT_UP,
+        on_append=lambda report: report.rows.write.mode("append").parquet(added),
     ).awaitTermination()
-    return table.read().where(~F.col("_metadata.file_name").isin(old_files))
+    return spark.read.schema(ddl(WAREHOUSE)).parquet(added)
 
 
 def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,9 @@ from sightmill.sources.tables import ExternalTable, warehouse_table
 
 def warehouse_copy(spark: SparkSession, data_dir: str) -> ExternalTable:
     """A warehouse table with the dataset's rows, which a job may change."""
-    table = warehouse_table(spark, f"{scratch_folder(spark)}/objects").create()
-    table.append(read_table(spark, data_dir, "warehouse_objects"))
-    return table
+    table = warehouse_table(spark, f"{scratch_folder(spark)}/objects")
+    table.file_writer(read_table(spark, data_dir, "warehouse_objects")).save(table.location)
+    return table.create()
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,14 @@ APPEND_WAREHOUSE_SQL = f"""
 SELECT * FROM ({CLEAN_DETECTIONS_SQL}) WHERE detection_id NOT IN (SELECT detection_id FROM warehouse_objects)"""
 
 
+def append_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new frames, and return the five reports on old and new rows together, stacked."""
+    return reporting.append_to_reports(_staged(spark, data_dir), warehouse_copy(spark, data_dir)).stacked()
+
+
+APPEND_TO_REPORTS_SQL = stacked_reports_sql(f"SELECT * FROM warehouse_objects UNION ALL {APPEND_WAREHOUSE_SQL}")
+
+
 def merge_new_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the clean boxes that the table lacks, and return the whole table."""
     table = warehouse_copy(spark, data_dir)

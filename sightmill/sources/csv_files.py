@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.text import csv_fields, is_decimal_number, is_whole_number, parse_field, path_from_uri
 from sightmill.operators.relational import Sifted, broadcast_if_small, checkpointed
-from sightmill.schemas import Layout, ddl
+from sightmill.schemas import Layout
 from sightmill.sources import folders
 
 # Options under which Spark reads and writes the same dialect as ``csv_fields``.
@@ -75,11 +75,11 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
-def _records(lines: DataFrame, headers: DataFrame) -> Sifted:
+def _records(lines: DataFrame, headers: DataFrame, lenient: bool = False) -> Sifted:
     """Each non-empty line after the first as ``fields``, beside its file's row of ``headers``."""
     headers = broadcast_if_small(headers.withColumn("header_width", F.size("names")).drop("names"))
     records = _data_lines(lines).withColumn("fields", csv_fields(F.col("line_text"))).join(headers, "file_path")
-    fits = F.size("fields") <= F.col("header_width")
+    fits = F.lit(True) if lenient else F.size("fields") <= F.col("header_width")
     return Sifted(records.where(fits), records.where(~fits).select("file_path", "line_no", "line_text"))
 
 
@@ -88,11 +88,14 @@ def bind_by_header(
     layout: Layout,
     keep: Sequence[str] = ("file_path", "line_no"),
     standard_name: Callable[[Column], Column] | None = None,
+    lenient: bool = False,
 ) -> Sifted:
     """Typed rows with the lines' ``keep`` columns and the layout's, which are found by name in each header.
 
     Absent columns and the end of a short line are null, and unknown columns are ignored. A line with more
     fields than its header cannot be trusted and is set aside. ``standard_name`` maps header variants.
+
+    If ``lenient``, further fields are ignored instead, and an unknown name stands for the absent column of its place.
     """
     headers = _headers(lines)
     if standard_name:
@@ -101,33 +104,24 @@ def bind_by_header(
     # method too long to compile and would interpret it for every line.
     by_type = {kind: [name for name in layout if layout[name] == kind] for kind in layout.values()}
 
-    def places(kind: str) -> Column:
-        return F.transform(F.lit(by_type[kind]), lambda name: F.array_position("names", name).cast("int") - 1)
+    def place(name: Column) -> Column:
+        found = F.array_position("names", name).cast("int") - 1
+        if not lenient:
+            return found
+        usual = F.array_position(F.lit(list(layout)), name).cast("int") - 1
+        return F.when((found >= 0) | F.get("names", usual).isin(*layout), found).otherwise(usual)
 
     def values(kind: str) -> Column:
         return F.transform(f"{kind}_places", lambda place: parse_field(F.get("fields", place), kind))
 
-    bindings = headers.withColumns({f"{kind}_places": places(kind) for kind in by_type})
-    records, overlong = _records(lines, bindings)
+    bindings = headers.withColumns({f"{kind}_places": F.transform(F.lit(by_type[kind]), place) for kind in by_type})
+    records, overlong = _records(lines, bindings, lenient)
     typed = records.select(*keep, _computed_once({f"{kind}_values": values(kind) for kind in by_type})).selectExpr(
         *keep, *(f"get({kind}_values, {by_type[kind].index(name)})" for name, kind in layout.items())
     )
     return Sifted(typed.toDF(*keep, *layout), overlong)
 
 
-def bind_by_position(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Typed rows from files that all have the layout's column order; further fields are ignored."""
-    records = _data_lines(lines).select(_computed_once({"fields": csv_fields(F.col("line_text"))}))
-    typed = (parse_field(F.get("fields", place), kind) for place, kind in enumerate(layout.values()))
-    return records.select(*typed).toDF(*layout)
-
-
-def read_by_position(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """``bind_by_position`` straight from files, which needs no line numbers and so takes a single pass."""
-    texts = spark.read.schema(ddl(dict.fromkeys(layout, "string"))).options(**HEADED_CSV).csv(path)
-    return texts.withColumns({name: parse_field(F.col(name), kind) for name, kind in layout.items()})
-
-
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """The narrowest of the ``INFERRED_TYPES`` that holds all values, per file and column.
 

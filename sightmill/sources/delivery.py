@@ -1,9 +1,11 @@
-"""Add a set of files to a flat folder exactly once, even if the job stops and runs again."""
+"""Add a set of files to a folder exactly once, even if the job stops and runs again."""
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -15,12 +17,15 @@ _INCOMING = "_incoming"
 _DELIVERED = "_delivered"
 _READY = "_READY"
 
+_RENAMES_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Delivery:
     """Files that are first written out of sight, then moved into ``folder`` as ``<name>_<part>.<format>``.
 
-    Both steps may be repeated: a name is written only once, and each of its files moves only once.
+    Both steps may be repeated: a name is written only once, and each of its files moves only once. Files that
+    were written by partition keep their partition's subfolder.
     """
 
     spark: SparkSession
@@ -50,10 +55,18 @@ class Delivery:
 
     def release(self) -> None:
         """Move the prepared files into sight, named in the order of their partitions, and file the receipt."""
-        for path in folders.matching(self.spark, self.prepared_at(), "part-*"):
-            stem, extension = path.rsplit("/", 1)[1].split(".", 1)
-            _, partition, *_, piece = stem.split("-")
-            folders.move(self.spark, path, f"{self.folder}/{self.name}_{int(partition):07d}-{piece}.{extension}")
+        prepared = self.prepared_at()
+
+        def move(path: str) -> None:
+            subfolder, file_name = path.removeprefix(prepared).rsplit("/", 1)
+            partition, ending = re.fullmatch(r"part-(\d+)-.*[-.](c\d+\..*)", file_name).groups()
+            target = f"{self.folder}{subfolder}"
+            folders.make_folder(self.spark, target)
+            folders.move(self.spark, path, f"{target}/{self.name}_{int(partition):07d}-{ending}")
+
+        paths = [path for glob in ("part-*", "*=*/part-*") for path in folders.matching(self.spark, prepared, glob)]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(move, paths))
         folders.make_folder(self.spark, f"{self.folder}/{_DELIVERED}")
         folders.move(self.spark, self._path(_INCOMING), self._path(_DELIVERED))
 

@@ -16,12 +16,17 @@ def _standard_name(header: Column) -> Column:
     return F.when(name == "nombreimagencapturada", "imagen").otherwise(name)
 
 
-def conform_events(lines: DataFrame) -> Sifted:
-    """The six event columns and ``file_path`` from files whose headers drift, with portable paths.
+def parse_events(lines: DataFrame) -> Sifted:
+    """The six event columns, as logged, and ``file_path`` from files whose headers drift.
 
     Header names may be padded, reordered, missing or use the older name for the picture.
     """
-    events, overlong = bind_by_header(lines, EVENTS, ["file_path"], _standard_name)
+    return bind_by_header(lines, EVENTS, ["file_path"], _standard_name)
+
+
+def conform_events(lines: DataFrame) -> Sifted:
+    """``parse_events`` with portable paths."""
+    events, overlong = parse_events(lines)
     return Sifted(portable_paths(events), overlong)
 
 

@@ -1,46 +1,85 @@
-"""Folders of images and videos as tables of files."""
+"""Folders of images and videos as tables of files or of frames."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.functions.text import path_from_uri
+from sightmill.functions.text import path_from_uri, source_name
+from sightmill.imaging import png
+from sightmill.operators.relational import broadcast_if_small, checkpointed, stack
+from sightmill.sources.csv_files import number_lines, raw_lines
 
 DEFAULT_FPS = 30.0
 
 
+def _source(source_type: str, fps: float | None) -> tuple[Column, Column]:
+    rate = F.lit(fps if source_type == "video" else None).cast("double")
+    return F.lit(source_type).alias("source_type"), rate.alias("fps")
+
+
+def _path(uri: Column) -> Column:
+    return F.replace(path_from_uri(uri), F.lit(":///"), F.lit(":/")).alias("file_path")
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of each file of no bytes. Spark lists these, but gives them no row."""
+    files = spark.read.format("binaryFile").load(folder)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_path(F.col("uri")))
+    return checkpointed(listed.join(files, listed["file_path"] == files["path"], "left_anti").hint("rebalance"))
+
+
 def read_media_folder(spark: SparkSession, folder: str, source_type: str, fps: float = DEFAULT_FPS) -> DataFrame:
-    """One row per non-empty file in a folder of type ``image`` or ``video``, whatever its extension.
+    """One row per file in a folder of type ``image`` or ``video``, whatever its extension.
 
-    ``fps`` applies to all videos of the folder. Replace the column if they differ.
+    An empty file has null bytes. ``fps`` applies to all videos of the folder; see ``with_frame_rates``.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.col("path").alias("file_path"),
-            F.lit(source_type).alias("source_type"),
-            F.lit(fps if source_type == "video" else None).cast("double").alias("fps"),
-            F.col("content").alias("file_bytes"),
-        )
-    )
+    files = spark.read.format("binaryFile").load(folder).selectExpr("path AS file_path", "content AS file_bytes")
+    return stack([files, _empty_files(spark, folder)]).select("file_path", *_source(source_type, fps), "file_bytes")
 
 
 def read_bitmap_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of JPEG, PNG, BMP or GIF images, decoded by Spark's image source for the ``BITMAP`` decoder.
 
-    It needs no codec in Python. A file that Java cannot read gets null bytes.
+    It needs no codec in Python. A file that is empty, or that Java cannot read, gets null bytes.
     """
     image = F.col("image")
     shape = F.format_string("%d %d %d\n", image.height, image.width, image.nChannels).cast("binary")
-    return (
-        spark.read.format("image")
-        .load(folder)
-        .select(
-            path_from_uri(image.origin).alias("file_path"),
-            F.lit("image").alias("source_type"),
-            F.lit(None).cast("double").alias("fps"),
-            F.when(image.height > 0, F.concat(shape, image.data)).alias("file_bytes"),
-        )
+    bitmap = F.when(image.height > 0, F.concat(shape, image.data)).alias("file_bytes")
+    files = spark.read.format("image").load(folder).select(_path(image.origin), bitmap)
+    return stack([files, _empty_files(spark, folder)]).select("file_path", *_source("image", None), "file_bytes")
+
+
+def read_png_videos(spark: SparkSession, folder: str, fps: float = DEFAULT_FPS) -> DataFrame:
+    """One ``picture`` per ``frame_number`` of a folder of videos that are PNG files laid end to end.
+
+    The files are read like text whose lines end in the last chunk of a PNG file. So Spark splits a video of any size
+    between tasks, and no row holds more than a frame. The first piece that is not followed by a whole last chunk gets
+    a null picture, and so does an empty file, which ends the video when it is decoded.
+    """
+    pieces = number_lines(raw_lines(spark.read.text(folder, lineSep=png.END_CHUNK.decode()), folder))
+    number, data = (F.col("line_no") - 1).cast("int"), F.col("line_text").cast("binary")
+    lacks_checksum = (number > 0) & ~F.startswith(data, F.lit(png.END_CHECKSUM))
+    unfinished = F.least(F.max(number), F.min(F.when(lacks_checksum, number - 1)))
+    ends = checkpointed(pieces.groupBy("file_path").agg(unfinished.alias("unfinished")))
+
+    own_bytes = F.when(number == 0, data).otherwise(F.substr(data, F.lit(len(png.END_CHECKSUM) + 1)))
+    picture = F.when(number < F.col("unfinished"), F.concat(own_bytes, F.lit(png.END_CHUNK + png.END_CHECKSUM)))
+    frames = (
+        pieces.join(broadcast_if_small(ends), "file_path")
+        .where(number <= F.col("unfinished"))
+        .select("file_path", number.alias("frame_number"), picture.alias("picture"))
     )
+    empty = _empty_files(spark, folder).withColumn("frame_number", F.lit(0))
+    return stack([frames, empty]).select("file_path", *_source("video", fps), "frame_number", "picture")
+
+
+def with_frame_rates(videos: DataFrame, frame_rates: DataFrame) -> DataFrame:
+    """Give each video the ``fps`` that a table lists under its ``file_path``. Only the file's name is compared.
+
+    A video that is not listed keeps its rate, and one that is listed twice gets the higher.
+    """
+    name = source_name(F.col("file_path"))
+    rates = frame_rates.groupBy(name.alias("_name")).agg(F.max(F.col("fps").cast("double")).alias("_fps"))
+    joined = videos.join(broadcast_if_small(rates), name == F.col("_name"), "left")
+    return joined.withColumn("fps", F.coalesce("_fps", "fps")).select(*videos.columns)

@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightmill.operators.relational import Sifted
 from sightmill.schemas import STAGED_LINES, STAGING
 from sightmill.sources.csv_files import HEADED_CSV, bind_by_header, read_lines
 from sightmill.sources.delivery import Delivery
 
+# A record is one line, so line breaks in a text are written after the sign U+241B, and so is that sign itself.
+_ESCAPES = {"\u241b": "\u241be", "\n": "\u241bn", "\r": "\u241br"}
+
+
+def _replace_in_texts(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in STAGING.items() if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)
+
+
+def restore_line_breaks(staged: DataFrame) -> DataFrame:
+    """Undo the escapes of ``write_staging``."""
+    return _replace_in_texts(staged, ((escape, sign) for sign, escape in reversed(_ESCAPES.items())))
+
 
 def parse_staging(lines: DataFrame) -> Sifted:
     """Staged detections with their ``staging_file`` and ``line_no``; overlong lines are set aside."""
@@ -20,9 +36,15 @@ def parse_staging(lines: DataFrame) -> Sifted:
     return Sifted(rows.withColumnRenamed("file_path", "staging_file").select(*STAGED_LINES), overlong)
 
 
+def parse_written_staging(lines: DataFrame) -> Sifted:
+    """``parse_staging`` for files that may come from ``write_staging``."""
+    rows, overlong = parse_staging(lines)
+    return Sifted(restore_line_breaks(rows), overlong)
+
+
 def read_staging(spark: SparkSession, folder: str) -> Sifted:
-    """``parse_staging`` for every file directly in a folder."""
-    return parse_staging(read_lines(spark, folder))
+    """``parse_written_staging`` for every file directly in a folder."""
+    return parse_written_staging(read_lines(spark, folder))
 
 
 def run_name(run_time: datetime) -> str:
@@ -33,7 +55,8 @@ def run_name(run_time: datetime) -> str:
 def write_staging(detections: DataFrame, folder: str, name: str, order: Sequence[str] = ()) -> None:
     """Add one run's rows to the folder, or nothing if there are none. A name is only ever written once."""
     if not detections.isEmpty():
-        lines = (detections.orderBy(*order) if order else detections).select(*STAGING)
+        ordered = detections.orderBy(*order) if order else detections
+        lines = _replace_in_texts(ordered.select(*STAGING), _ESCAPES.items())
         Delivery(detections.sparkSession, folder, name).deliver(lines.write.options(**HEADED_CSV).csv)
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.operators.relational import no_rows, stack
+from sightmill.functions.text import WHOLE_NUMBER
+from sightmill.operators.relational import absent_from, counted_checkpoint, no_rows, prune_to
 from sightmill.schemas import EVENTS, TYPED_EVENTS, USED_CARS, WAREHOUSE, Layout, ddl
 from sightmill.sources import folders
 from sightmill.sources.csv_files import CSV_DIALECT
@@ -18,6 +21,9 @@ from sightmill.sources.csv_files import CSV_DIALECT
 DATABASE = "sightmill"
 NULL_MARKER = "\\N"
 
+# A file that began with a bare U+FEFF would lose it as a byte order mark, so every field is quoted.
+_EVENT_DIALECT = {**CSV_DIALECT, "quoteAll": "true", "multiLine": "true", "lineSep": "\n"}
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -31,7 +37,8 @@ def _comparable(uri: str) -> str:
 class ExternalTable:
     """A table definition over a folder of files. The files outlive the definition.
 
-    Plain files have no transactions, so a table must have one writer at a time.
+    Plain files have no transactions, so a table must have one writer at a time. Rows are written in the order of
+    ``cluster_by``, which lets a reader skip files by their least and greatest values.
     """
 
     spark: SparkSession
@@ -40,9 +47,11 @@ class ExternalTable:
     layout: Layout
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    cluster_by: Sequence[str] = ()
 
     def create(self) -> ExternalTable:
         """Create the database, the folder and the definition, each only if it is absent."""
+        self._finish_swap()
         location = folders.qualified(self.spark, self.location)
         if self.spark.catalog.tableExists(self.name):
             self._require_location(location)
@@ -79,12 +88,43 @@ class ExternalTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def append(self, rows: DataFrame) -> None:
-        rows.select(*self.layout).write.insertInto(self.name)
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.layout.items()))
+        return rows.sort(*self.cluster_by) if self.cluster_by else rows
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap all rows for new ones and keep the schema."""
-        rows.select(*self.layout).write.insertInto(self.name, overwrite=True)
+    def append(self, rows: DataFrame) -> None:
+        self._clustered(rows).write.insertInto(self.name)
+
+    @property
+    def versions_folder(self) -> str:
+        """Beside the table: where new files wait, and where replaced ones stay until they are expired by hand."""
+        return f"{self.location.rstrip('/')}_versions"
+
+    def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
+        """Swap all rows for new ones, keep the schema, and return the number of new rows.
+
+        They are written out of sight, so a write that fails leaves the old rows. One rename then commits them, and
+        two more swap the folders. If a stop comes between those, ``create`` finishes the swap.
+        """
+        unfinished = f"{self.versions_folder}/unfinished-{uuid.uuid4().hex}"
+        self.file_writer(self._clustered(rows)).save(unfinished)
+        reader = self.spark.read.schema(ddl(self.layout)).format(self.file_format).options(**self.options)
+        count = reader.load(folders.escape_glob(unfinished)).count()
+        if count or not unless_empty:
+            self._finish_swap()
+            folders.move(self.spark, unfinished, f"{self.versions_folder}/committed")
+            self._finish_swap()
+        return count
+
+    def _finish_swap(self) -> None:
+        committed = f"{self.versions_folder}/committed"
+        if folders.exists(self.spark, committed):
+            if folders.exists(self.spark, self.location):
+                name = f"replaced-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+                folders.move(self.spark, self.location, f"{self.versions_folder}/{name}")
+            folders.move(self.spark, committed, self.location)
+            if self.spark.catalog.tableExists(self.name):
+                self.spark.catalog.refreshTable(self.name)
 
     def clear(self) -> None:
         self.replace(no_rows(self.spark, self.layout))
@@ -101,31 +141,64 @@ def _default_name(spark: SparkSession, kind: str, location: str) -> str:
 
 
 def warehouse_table(spark: SparkSession, location: str, name: str | None = None) -> ExternalTable:
-    """The 31-column Parquet table of detected objects."""
-    return ExternalTable(spark, name or _default_name(spark, "objects", location), location, WAREHOUSE)
+    """The 31-column Parquet table of detected objects, clustered by source."""
+    name = name or _default_name(spark, "objects", location)
+    return ExternalTable(spark, name, location, WAREHOUSE, cluster_by=("source_id", "detection_id", "x_min"))
 
 
 def event_table(spark: SparkSession, location: str, name: str | None = None) -> ExternalTable:
     """The comma-delimited table of infractions with six text columns. Null and empty text stay apart."""
-    options = {**CSV_DIALECT, "nullValue": NULL_MARKER, "multiLine": "true", "lineSep": "\n"}
+    options = {**_EVENT_DIALECT, "nullValue": NULL_MARKER}
     name = name or _default_name(spark, "events", location)
     return ExternalTable(spark, name, location, EVENTS, "csv", options)
 
 
 def typed_event_table(spark: SparkSession, location: str, name: str | None = None) -> ExternalTable:
     """The comma-delimited table of infractions whose time is a timestamp."""
-    options = {**CSV_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true", "lineSep": "\n"}
+    options = {**_EVENT_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
     name = name or _default_name(spark, "typed_events", location)
     return ExternalTable(spark, name, location, TYPED_EVENTS, "csv", options)
 
 
 def read_used_cars(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
-    """Declare a table over headerless, unquoted listings of used cars and read through it.
+    """Declare a typed table over headerless, unquoted listings of used cars and read through it.
 
-    Fields bind by position. Empty fields, ``\\N`` and numbers that don't parse are null.
+    Fields bind by position. Empty fields, ``\\N`` and numbers that don't parse are null. Spark's CSV reader alters
+    some characters and reads the digits of any script, so ``name`` is a view of the external table ``<name>_lines``.
     """
     name = name or _default_name(spark, "used_cars", folder)
-    table = ExternalTable(spark, name, folder, USED_CARS, "csv", {"quote": "", "nullValue": NULL_MARKER})
-    # The CSV reader skips a line of only spaces, although it is a record whose fields are all missing.
-    blank = spark.read.text(folder).where(F.col("value").rlike(r"\A[\x00-\x20]+\z")).select()
-    return stack([table.create().read(), blank])
+    lines = ExternalTable(spark, f"{name}_lines", folder, {"value": "string"}, "text").create()
+
+    def typed(place: int, kind: str) -> str:
+        text = f"get(fields, {place})"
+        if kind == "string":
+            return f"if({text} IN ('', {_literal(NULL_MARKER)}), NULL, {text})"
+        return f"if({text} RLIKE {_literal(WHOLE_NUMBER)}, try_cast({text} AS {kind}), NULL)"
+
+    columns = ", ".join(f"{typed(place, kind)} AS `{column}`" for place, (column, kind) in enumerate(USED_CARS.items()))
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} "
+        f"FROM (SELECT split(value, ',') AS fields FROM {lines.name} WHERE value <> '')"
+    )
+    spark.catalog.refreshTable(lines.name)
+    return spark.table(name)
+
+
+def append_missing(rows: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
+    """Add the rows whose key a Parquet folder lacks, and return all of its rows. A second run adds nothing.
+
+    Files are sorted by the first column of the key, and only those that may hold the rows' values of it are read.
+    """
+    spark = rows.sparkSession
+
+    def stored() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(folders.escape_glob(folder))
+
+    if folders.exists(spark, folder):
+        rows, count = counted_checkpoint(rows)
+        if count:
+            rows, count = counted_checkpoint(absent_from(rows, prune_to(stored(), rows, key[0]), key, count))
+        if not count:
+            return stored()
+    rows.sortWithinPartitions(key[0]).write.mode("append").parquet(folder)
+    return stored()

@@ -33,13 +33,14 @@ def start_camera_staging(
 ) -> StreamingQuery:
     """Stage the allowed objects of every frame once, however late or often the frame arrives.
 
-    Repeats are dropped before the model sees them; ``remember_for`` bounds the state that this takes. Each
-    micro-batch is written under a name made of the stream's id and the batch number, so a batch that is
-    replayed after a stop adds nothing twice.
+    The model runs where the pictures are read, and repeats are dropped from its small results, so no picture is
+    shuffled. ``remember_for`` bounds the state that this takes. Each micro-batch is written under a name made of
+    the stream's id and the batch number, so a batch that is replayed after a stop adds nothing twice.
     """
-    keep = ("frame_id", "frame_number", "captured_at")
-    pictures = first_arrivals(frames.select(*keep, F.col("png").alias("picture")), ["frame_id"], remember_for)
-    measured = detect_and_measure(pictures, keep, load_model, allowed_class_ids(classes), decoder).withColumns(
+    key, keep = ["frame_id"], ("frame_id", "frame_number", "captured_at")
+    pictures = frames.withColumnRenamed("png", "picture")
+    results = detect_and_measure(pictures, keep, load_model, allowed_class_ids(classes), decoder, thin_by=key)
+    measured = first_arrivals(results, key, remember_for, is_thinned=True).withColumns(
         {
             "source_type": F.lit("camera"),
             "source_id": F.lit(CAMERA_SOURCE_ID),

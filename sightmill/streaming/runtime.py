@@ -46,16 +46,19 @@ def read_landed(
     return spark.readStream.schema(ddl(layout)).format(file_format).options(**options).load(f"{parent}/{{{name}}}")
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str], remember_for: str | None = None) -> DataFrame:
+def first_arrivals(
+    rows: DataFrame, key: Sequence[str], remember_for: str | None = None, is_thinned: bool = False
+) -> DataFrame:
     """The first row of each key in a stream, however late its copies come.
 
     That takes state for every key ever seen. With ``remember_for``, such as ``"14 days"``, a key is forgotten
     that long after it arrived, and a copy that comes later still passes again. Age is measured from arrival
     rather than from a time in the row, so late rows are never lost and no wrong clock can expire the state.
+    Rows that come from a Python step which drops nearby copies anyway are marked ``is_thinned``.
     """
     # Unlike its batch form, deduplication of a stream shuffles every row. Thinning the copies first keeps a
     # row that is delivered millions of times from flooding one task.
-    thinned = thin_copies(rows, key)
+    thinned = rows if is_thinned else thin_copies(rows, key)
     if remember_for is None:
         return thinned.dropDuplicates(list(key))
     return (

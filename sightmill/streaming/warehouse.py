@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightmill.operators.cleaning import to_warehouse_rows, valid_detections
-from sightmill.plans.warehouse_load import merge_new_boxes, set_overlong_aside
+from sightmill.plans.warehouse_load import AppendReport, merge_new_boxes, set_overlong_aside
 from sightmill.schemas import BOX_KEY
 from sightmill.sources.csv_files import number_lines, raw_lines
 from sightmill.sources.latest import LatestTable
-from sightmill.sources.staging import parse_staging
+from sightmill.sources.staging import parse_written_staging
 from sightmill.sources.tables import ExternalTable
 from sightmill.streaming.runtime import EVERY_10_SECONDS, Trigger, first_arrivals, read_landed, start
 
@@ -19,16 +21,21 @@ _WINDOW_KEY = {"source_id": "string", "source_type": "string", "time_window_10s"
 
 
 def start_warehouse_load(
-    staged: DataFrame, table: ExternalTable, checkpoint: str, trigger: Trigger = EVERY_10_SECONDS
+    staged: DataFrame,
+    table: ExternalTable,
+    checkpoint: str,
+    trigger: Trigger = EVERY_10_SECONDS,
+    on_append: Callable[[AppendReport], None] = lambda report: None,
 ) -> StreamingQuery:
-    """Add each valid box in a stream of staged lines to the table exactly once.
+    """Add each valid box in a stream of staged lines to the table exactly once, and tell ``on_append`` which.
 
     The table itself is the memory: a batch adds the boxes that it lacks. So no row is too late, a frame split
     across batches loses no box, and a replayed or half-written batch is completed rather than repeated.
     """
     table.create()
     # Filters reach the scan only from the streaming side of the plan.
-    return start(valid_detections(staged), lambda batch, _: merge_new_boxes(batch, table), checkpoint, trigger)
+    valid = valid_detections(staged)
+    return start(valid, lambda batch, _: on_append(merge_new_boxes(batch, table)), checkpoint, trigger)
 
 
 def start_staging_folder_load(
@@ -37,7 +44,7 @@ def start_staging_folder_load(
     """``start_warehouse_load`` for raw CSV files, which bind by header name; overlong lines are set aside."""
 
     def load(batch: DataFrame, _: int) -> None:
-        merge_new_boxes(set_overlong_aside(parse_staging(number_lines(batch)), table.location), table)
+        merge_new_boxes(set_overlong_aside(parse_written_staging(number_lines(batch)), table.location), table)
 
     text = read_landed(table.create().spark, staging_folder, {"value": "string"}, "text")
     return start(raw_lines(text, staging_folder), load, checkpoint, trigger)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sightmill.operators.arrow import thin_copies
-from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key
+from sightmill.operators.relational import broadcast_if_small, checkpointed, first_per_key, prune_to
 from sightmill.operators.zones import (
     INFRACTION_COLUMNS,
     INFRACTION_KEY,
@@ -59,7 +59,7 @@ class InfractionStore:
         found = checkpointed(first_infractions(frames, zones))
         order = F.struct(*SIGHTING_ORDER)
         stored = (
-            self._read("events", _SIGHTINGS)
+            prune_to(self._read("events", _SIGHTINGS), found, "run_id")
             .join(broadcast_if_small(found.select(*INFRACTION_KEY)), list(INFRACTION_KEY), "left_semi")
             .groupBy(*INFRACTION_KEY)
             .agg(F.min(order).alias("stored"))
@@ -70,9 +70,9 @@ class InfractionStore:
             .select(*_SIGHTINGS)
         )
         if not earlier.isEmpty():
-            # Pictures go first: a stop in between then repeats a picture instead of losing one.
+            # Pictures go first: a stop in between then cannot leave an event without one.
             store_evidence(frames, earlier, f"{self.folder}/evidence")
-            earlier.write.mode("append").parquet(f"{self.folder}/events")
+            earlier.sortWithinPartitions("run_id").write.mode("append").parquet(f"{self.folder}/events")
 
     def infractions(self) -> DataFrame:
         sightings = self._read("events", _SIGHTINGS)

@@ -5,6 +5,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from sightmill.imaging import png
 from sightmill.imaging.pixels import polygon_mask
 from sightmill.models import FaceModels, markers
 from sightmill.operators import faces, inference, poses, preparation
@@ -12,10 +13,11 @@ from sightmill.operators.zones import INFRACTION_KEY
 from sightmill.plans.zone_monitor import monitor_zone_pictures, monitor_zones
 from sightmill.queries import cameras, streams
 from sightmill.schemas import CAMERA_FRAMES, CAMERA_ZONES, EVENTS
+from sightmill.sources.dataset import read_table
 from sightmill.sources.events import read_event_log
 from tests import pictures
 from tests.odd_rows import TRAPEZOID, ZONES, box_at, camera_frame
-from tests.support import assert_same_rows, records, table, tuples
+from tests.support import assert_same_rows, records, table, tuples, write_table
 
 
 def readable_frames(data_dir):
@@ -111,6 +113,28 @@ def test_pixels_give_nearly_the_infractions_that_the_devices_recorded(spark, sam
     assert len(found & recorded) >= 0.8 * len(found | recorded)
 
 
+def test_the_stand_in_models_see_every_pixel():
+    for x in range(300, 304):
+        frame = pictures.scene(640, 480, (0, x, x, x + 3, x + 5))[:, :, ::-1]
+        assert [box[:4] for box in markers.load_resized_detector()(frame)] == [(x, x, x + 3, x + 5)]
+        assert markers.load_pose_model()(frame[:, :480])[0, 51:55] * 480 == pytest.approx([x, x, x + 5, x + 3])
+        assert [face[:4] for face in markers.load_face_models().face(pictures.grey(frame))] == [(x, x, 3, 3)]
+
+
+def test_one_pass_of_all_models_equals_a_pass_of_each(spark, odd_dir):
+    frames = read_table(spark, odd_dir, "camera_frames")
+    models = markers.load_resized_detector, markers.load_pose_model, markers.load_face_models
+    scenes = inference.detect_scenes(frames, *models)
+    assert_same_rows(scenes.select("frame_id", "is_readable", "poses"), inference.detect_poses(frames, models[1]))
+    assert_same_rows(scenes.select("frame_id", "is_readable", "faces"), inference.detect_faces(frames, models[2]))
+
+
+def test_a_scene_counts_its_objects_people_and_faces(spark, tmp_path):
+    rows = [painted(1, (0, 4, 8, 20, 44), (67, 30, 8, 40, 20))] * 2 + [painted(2), camera_frame(3, png=None)]
+    scenes = cameras.camera_scenes(spark, write_table(tmp_path, "camera_frames", CAMERA_FRAMES, rows))
+    assert_same_rows(scenes.drop("dispositivo", "captured_at"), [(1, 2, 1, 2), (2, 0, 0, 0)])
+
+
 @pytest.fixture
 def zones(spark):
     return table(spark, CAMERA_ZONES, ZONES)
@@ -173,6 +197,20 @@ def test_infractions_are_found_from_pixels_inside_the_zone_only(spark, zones, tm
     assert tuples(spark.read.parquet(evidence).select("frame_id", "png")) == [(3, rows[2]["png"])]
 
 
+def test_exactly_the_tiny_objects_inside_the_zone_are_infractions(spark, tmp_path):
+    places = [(x, y) for x in range(3, 630, 53) for y in range(3, 470, 61)]
+    ends = [(0, 0), (0, 5), (5, 0), (5, 5)]
+    inside = {(x, y): {pictures.is_in_polygon(x + a, y + b, TRAPEZOID) for a, b in ends} for x, y in places}
+    rows = [
+        camera_frame(run, run_id=run, png=png.encode(pictures.scene(640, 480, (67, x, y, x + 5, y + 5))[:, :, ::-1]))
+        for run, (x, y) in enumerate(places)
+        if len(inside[x, y]) == 1
+    ]
+    write_table(tmp_path, "camera_zones", CAMERA_ZONES, ZONES)
+    found = cameras.frames_to_infractions(spark, write_table(tmp_path, "camera_frames", CAMERA_FRAMES, rows))
+    assert sorted(row.run_id for row in found.collect()) == [run for run, at in enumerate(places) if all(inside[at])]
+
+
 def test_the_event_log_is_created_with_a_header_and_then_appended_to(spark, zones, tmp_path):
     log, evidence = tmp_path / "log", str(tmp_path / "evidence")
     monitor_zones(table(spark, CAMERA_FRAMES, [camera_frame(1)]), zones, str(log), evidence)
@@ -181,4 +219,5 @@ def test_the_event_log_is_created_with_a_header_and_then_appended_to(spark, zone
     frames = table(spark, CAMERA_FRAMES, [camera_frame(2, box_at(320, 240, 67), box_at(320, 240, 63))])
     events = monitor_zones(frames, zones, str(log), evidence)
     assert_same_rows(read_event_log(spark, str(log)), events.select(*EVENTS))
+    monitor_zones(frames, zones, str(log), evidence)
     assert tuples(spark.read.parquet(evidence).select("frame_id", "infractions")) == [(2, "celular,laptop")]

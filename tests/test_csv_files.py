@@ -74,6 +74,13 @@ def test_the_revenue_job_overwrites_one_parquet_file(spark, tmp_path):
         assert len(list(output.glob("*.parquet"))) == 1
 
 
+def test_the_revenue_job_finds_its_columns_in_each_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("revenue,region,ventas\n2500,Sur,10,more\n")
+    (tmp_path / "b.csv").write_text("units,area,income\n1,Sur,500\n")
+    (tmp_path / "c.csv").write_text("ventas,revenue\n1,7\n")
+    assert_same_rows(run_revenue_job(spark, str(tmp_path), str(tmp_path / "output")), [("Sur", 1500.0), (None, 7.0)])
+
+
 def test_the_revenue_job_never_overwrites_other_files(spark, tmp_path):
     (tmp_path / "sales.txt").write_text("ventas,region,revenue\n")
     for output in (tmp_path, tmp_path / "sales.txt"):
@@ -87,6 +94,7 @@ def test_used_cars_bind_by_position_without_quoting(spark, tmp_path):
         "+2020, Zorzal ,\\N,99999999999,,\\N": (2020, " Zorzal ", None, None, None, None),
         "#20, ,1.0, 7,Ñ\\": (None, " ", None, None, "Ñ\\", None),
         '-5,""': (-5, '""', None, None, None, None),
+        "٣,\x00a,１２,5": (None, "\x00a", None, 5, None, None),
         "   ": (None,) * 6,
         ",": (None,) * 6,
     }

@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from sightmill.operators.infractions import unsent_events
-from sightmill.plans.event_load import load_infractions, read_ledger, send_new_events
+from sightmill.plans.event_load import load_device_files, load_infractions, read_ledger, send_new_events
 from sightmill.schemas import EVENTS
 from sightmill.sources import folders
 from sightmill.sources.events import append_event_log
@@ -29,6 +29,21 @@ def test_polls_send_only_what_is_new(spark, events, tmp_path):
     assert tuples(read_ledger(spark, ledger).select("imagen")) == [("shots\\a.jpg",)] * 3
 
 
+def test_the_table_keeps_a_leading_byte_order_mark_and_tells_null_from_empty(spark, events, tmp_path):
+    logged = table(spark, EVENTS, [("\ufeffCAM", None, "", ' a,"b"\n', '""', "2025-04-02")])
+    send_new_events(logged, str(tmp_path / "ledger"), events)
+    assert_same_rows(events.read(), logged)
+
+
+def test_device_files_with_other_headers_share_the_ledger_with_the_log(spark, events, tmp_path):
+    devices, ledger = tmp_path / "devices", str(tmp_path / "ledger")
+    devices.mkdir()
+    (devices / "a.csv").write_text("fechahora, nombreimagencapturada\n2025-04-02,a\\1.jpg\n4/3/2025 4:19,a\\2.jpg\n")
+    send_new_events(table(spark, EVENTS, [{"fechahora": "2025-04-02", "imagen": "a\\1.jpg"}]), ledger, events)
+    assert [load_device_files(str(devices), ledger, events).count() for _ in range(2)] == [1, 0]
+    assert_same_rows(events.read().select("imagen"), [("a/1.jpg",), ("a/2.jpg",)])
+
+
 def test_sent_events_in_another_order_are_not_new(spark):
     assert unsent_events(table(spark, EVENTS, LOG), table(spark, EVENTS, LOG[::-1])).isEmpty()
 

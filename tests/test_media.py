@@ -1,13 +1,15 @@
 """The image and video jobs against brute force."""
 
 import math
+import zlib
 from collections import Counter
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from sightmill.imaging.decoders import BITMAP, Decoder
+from sightmill.imaging import png
+from sightmill.imaging.decoders import BITMAP, PNG, Decoder
 from sightmill.models.markers import load_detector
 from sightmill.operators import boxes, frames, inference, recorded
 from sightmill.plans import detection
@@ -16,9 +18,10 @@ from sightmill.queries import media
 from sightmill.queries.cleaning import CLEAN_DETECTIONS_SQL
 from sightmill.queries.reports import stacked_reports_sql
 from sightmill.schemas import DETECTOR_FRAMES, MEDIA_FILES, STAGED_LINES
+from sightmill.session import settings
 from sightmill.sources.classes import class_table
 from sightmill.sources.dataset import read_table
-from sightmill.sources.media import read_bitmap_folder
+from sightmill.sources.media import read_bitmap_folder, read_media_folder, read_png_videos
 from sightmill.sources.staging import read_staging, unreadable_folder
 from tests import odd_rows, pictures
 from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, table, tuples, write_table
@@ -212,3 +215,58 @@ def test_java_decodes_formats_that_python_cannot(spark, tmp_path):
     assert pixels["a b+c.png"] == picture[:, :, ::-1].tobytes()
     assert np.allclose(np.frombuffer(pixels["photo.jpg"], np.uint8), picture[:, :, ::-1].ravel(), atol=4)
     assert pixels["junk.jpg"] is None
+
+
+def test_a_photo_folder_needs_no_decoder_and_its_empty_files_are_set_aside(spark, tmp_path):
+    photos, java = tmp_path / "my photos", spark.sparkContext._jvm
+    photos.mkdir()
+    (photos / "empty é%.jpg").touch()
+    black = java.java.awt.image.BufferedImage(8, 6, 1)
+    java.javax.imageio.ImageIO.write(black, "jpg", java.java.io.File(f"{photos}/a"))
+
+    def load_model():
+        return lambda frame: [(0, 0, 4, 4, 0.5, 0)]
+
+    staged, unreadable = detection.run_detection("image", str(photos), class_table(spark), f"{tmp_path}/s", load_model)
+    assert tuples(staged.select("source_id", "frame_width", "dominant_color_name")) == [("a", 8, "black")]
+    assert tuples(unreadable) == [(f"file:{photos}/empty é%.jpg",)]
+    scanned = frames.decode_images(read_media_folder(spark, str(photos), "image"))
+    assert_same_rows(scanned.select("source_id", "is_readable"), [("a", False), ("empty é%.jpg", False)])
+
+
+def test_each_video_has_its_own_frame_rate_and_any_name_survives_staging(spark, tmp_path):
+    videos, staging, odd_name = tmp_path / "videos", str(tmp_path / "staging"), "two\r\nlines \u241bn"
+    videos.mkdir()
+    for name in ("fast", odd_name):
+        (videos / name).write_bytes(pictures.write_png(pictures.scene(8, 8, (0, 1, 1, 5, 5))) * 2)
+    rates = table(spark, {"file_path": "string", "fps": "int"}, [("elsewhere/fast", 60)])
+    detection.run_detection("video", str(videos), class_table(spark), staging, load_detector, fps=10, frame_rates=rates)
+    staged = read_staging(spark, staging).rows.select("source_id", "timestamp_sec")
+    assert_same_rows(staged, [("fast", 0.0), ("fast", 1 / 60), (odd_name, 0.0), (odd_name, 0.1)])
+
+
+def test_a_video_ends_at_its_first_damaged_frame_whether_it_is_read_whole_or_in_splits(spark, tmp_path):
+    good = [pictures.write_png(pictures.scene(4 + number, 4)) for number in range(60)]
+    # Damaged for the test: all checksums hold, but the pixels are too few.
+    bad = good[0][:33] + pictures.chunk(b"IDAT", zlib.compress(b"\0")) + pictures.chunk(b"IEND", b"")
+    videos = {
+        "whole": (good, 60),
+        "middle": ([*good[:25], bad, *good], 25),
+        "first": ([bad, *good], 0),
+        "cut": ([*good[:3], good[3][:-1]], 3),
+        "unsealed": ([good[0], good[1][:-1] + b"?", *good], 1),
+        "empty": ([], 0),
+    }
+    for name, (parts, _) in videos.items():
+        (tmp_path / name).write_bytes(b"".join(parts))
+    expected = [(name, number, 4 + number) for name, (_, count) in videos.items() for number in range(count)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        for files in (read_png_videos(spark, str(tmp_path)), read_media_folder(spark, str(tmp_path), "video")):
+            readable, unreadable = frames.decode_videos(files)
+            assert_same_rows(readable.select("source_id", "frame_number", "frame_width"), expected)
+            assert_same_rows(unreadable, [(f"file:{tmp_path}/first",), (f"file:{tmp_path}/empty",)])
+
+
+def test_cutting_a_video_inflates_nothing(monkeypatch):
+    monkeypatch.delattr(png, "_inflate")
+    assert len(list(PNG.split(pictures.write_png(pictures.scene(4, 4)) * 3))) == 3

@@ -10,8 +10,7 @@ from sightmill.operators.arrow import thin_copies
 from sightmill.operators.cleaning import valid_detections
 from sightmill.operators.relational import absent_from, broadcast_if_small, prune_to
 from sightmill.queries import boxes, buyers, cameras, cleaning, files, profiles, reports
-from sightmill.session import shared_folder
-from sightmill.session import settings
+from sightmill.session import settings, shared_folder
 from sightmill.sources.dataset import read_table
 
 NO_SIZE_ESTIMATES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -1,11 +1,14 @@
 """The warehouse table and its loads, including stops and restarts."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from sightmill.operators.cleaning import clean_detections
 from sightmill.plans import reporting, warehouse_load
 from sightmill.plans.windowed_load import load_by_time_window
 from sightmill.schemas import STAGED_LINES, WAREHOUSE
+from sightmill.sources import folders
 from sightmill.sources.tables import ExternalTable, warehouse_table
 from tests.odd_rows import as_lines, corners, sighting, stored
 from tests.support import Stopped, assert_same_rows, table, tuples
@@ -70,6 +73,38 @@ def test_a_refresh_without_survivors_leaves_the_table_alone(spark, warehouse):
     assert boxes(warehouse) == [(0, 0)]
 
 
+def test_a_write_that_fails_leaves_the_old_rows(spark, warehouse, monkeypatch):
+    writer, failure = ExternalTable.file_writer, F.raise_error("The disk is full").cast("int")
+    monkeypatch.setattr(ExternalTable, "file_writer", lambda own, rows: writer(own, rows.withColumn("dom_r", failure)))
+    with pytest.raises(SparkRuntimeException, match="disk is full"):
+        warehouse_load.refresh_warehouse(staged(spark, sighting(1)), warehouse)
+    assert boxes(warehouse) == [(0, 0)]
+
+
+@pytest.mark.parametrize("good_renames, frame", [(0, 0), (1, 1), (2, 1)])
+def test_a_stop_during_the_swap_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, good_renames, frame):
+    move, moves = folders.move, []
+
+    def move_then_stop(*arguments):
+        if len(moves) == good_renames:
+            raise Stopped
+        moves.append(move(*arguments))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(folders, "move", move_then_stop)
+        warehouse_load.refresh_warehouse(staged(spark, sighting(1)), warehouse)
+    assert boxes(warehouse.create()) == [(frame, 0)]
+
+
+def test_a_second_load_of_a_folder_sets_no_line_aside_again(spark, tmp_path):
+    (tmp_path / "staging").mkdir()
+    (tmp_path / "staging" / "a.csv").write_text("detection_id,x_min,y_min,x_max,y_max,confidence\na,0,0,5,5,1\n,,,,,,")
+    location = str(tmp_path / "objects")
+    first, second = (warehouse_load.load_staging_folder(spark, str(tmp_path / "staging"), location) for _ in range(2))
+    assert first == second and (first.staged_rows, first.missing_cells, first.loaded_rows) == (1, 22, 1)
+    assert spark.read.parquet(warehouse_load.overlong_folder(location)).count() == 1
+
+
 def test_appending_skips_loaded_frames_and_a_second_run_adds_nothing(spark, warehouse):
     rows = staged(spark, sighting(0, **OTHER_BOX), sighting(1), sighting(1, **OTHER_BOX))
     first, second = (warehouse_load.append_new_frames(rows, warehouse) for _ in range(2))
@@ -92,15 +127,16 @@ def test_keys_of_a_wider_type_still_match_stored_boxes(spark, warehouse):
     assert warehouse_load.merge_new_boxes(widened, warehouse).appended == 0
 
 
-def test_rejects_are_stored_in_full(spark, tmp_path):
-    quarantine = warehouse_load.quarantine_rejects(staged(spark, sighting(confidence=7.0)), str(tmp_path))
+def test_rejects_are_stored_once_and_in_full(spark, tmp_path):
+    for _ in range(2):
+        quarantine = warehouse_load.quarantine_rejects(staged(spark, sighting(confidence=7.0)), str(tmp_path))
     assert quarantine.columns == [*STAGED_LINES, "rule_name"]
     assert tuples(quarantine.select("confidence", "rule_name")) == [(7.0, "confidence_range")]
 
 
-@pytest.mark.parametrize("batches_per_commit, good_writes, rows_of_last_write", [(None, 0, 1), (1, 1, 0), (2, 0, 9)])
+@pytest.mark.parametrize("rows_per_commit, good_writes, rows_of_last_write", [(None, 0, 1), (1, 1, 0), (4, 0, 9)])
 def test_a_stopped_windowed_load_ends_like_an_unbroken_one(
-    spark, warehouse, tmp_path, monkeypatch, batches_per_commit, good_writes, rows_of_last_write
+    spark, warehouse, tmp_path, monkeypatch, rows_per_commit, good_writes, rows_of_last_write
 ):
     straddling_frame = [sighting(5), sighting(5, timestamp_sec=31.0, **OTHER_BOX)]
     new = [*straddling_frame, sighting(6), sighting(7, timestamp_sec=None)]
@@ -115,9 +151,9 @@ def test_a_stopped_windowed_load_ends_like_an_unbroken_one(
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(ExternalTable, "append", append_then_stop)
-        load_by_time_window(rows, warehouse, journal, batches_per_commit)
+        load_by_time_window(rows, warehouse, journal, rows_per_commit)
 
     for _ in range(2):
-        record = load_by_time_window(rows, warehouse, journal, batches_per_commit)
+        record = load_by_time_window(rows, warehouse, journal, rows_per_commit)
         assert_same_rows(record, [(0, 1, 2, 2, 3), (3, 2, 1, 1, 4), (None, 3, 1, 1, 5)])
     assert_same_rows(warehouse.read().where("frame_number > 0"), clean_detections(staged(spark, *new)))
