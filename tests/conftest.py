@@ -47,6 +47,8 @@ def _write_dataset(folder: Path, keep_rows: bool) -> str:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
