@@ -28,7 +28,8 @@ def test_only_clean_text_reaches_the_tokens(spark, tmp_path, monkeypatch):
         46: " ".join(edited(chance, clean[6].split(), 1)),
         47: " ".join([*item[15:], *prose(chance, 80), *item[:15]]),
     }
-    rows = [{"doc_id": key, "text": menu + text, "lang": langs[key % 3], "source": "a"} for key, text in clean.items()]
+    pages = {key: text if key % 3 else menu + text for key, text in clean.items()}
+    rows = [{"doc_id": key, "text": text, "lang": langs[key % 3], "source": "a"} for key, text in pages.items()]
     rows += [{"doc_id": key, "text": text, "source": "a"} for key, text in dirty.items()]
     unlabelled = " ".join(prose(chance, 60, "bb"))
     rows += [rows[-1], {"text": unlabelled}]
