@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from sightmill.llm.blocks import Ragged, in_blocks, offsets_of
 from sightmill.llm.hashing import STEP, mix, plain_words
-from sightmill.llm.tallies import FAN_OUT, TALLIES, corpus_totals, joined_totals, pack, pack_keys, unpack, unpack_keys
+from sightmill.llm.tallies import FAN_OUT, corpus_totals, joined_totals, pack, pack_keys, unpack, unpack_keys
 from sightmill.llm.workspace import settled
 from sightmill.operators.arrow import portable
+from sightmill.operators.relational import stack
 
 ORDER = 3
 CHUNK_TOKENS = 1_000_000
@@ -47,7 +48,7 @@ _SCORES = (
 )
 
 
-def _chunk(blocks: list[tuple[pa.RecordBatch, Ragged]]) -> pa.RecordBatch:
+def _packed(blocks: list[tuple[pa.RecordBatch, Ragged]]) -> pa.RecordBatch:
     """Some documents as one row: their distinct ``words``, and their ``tokens`` as places among those."""
     docs = pa.Table.from_batches([docs for docs, _ in blocks]).combine_chunks()
     hashes = np.concatenate([np.insert(words.values, words.offsets[1:], _END) for _, words in blocks])
@@ -65,24 +66,28 @@ def _chunks(chunk_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         blocks.append((block.drop_columns("text").take(np.arange(len(block))), words))
         size += len(words.values) + len(block)
         if size >= chunk_tokens:
-            yield _chunk(blocks)
+            yield _packed(blocks)
             blocks, size = [], 0
     if blocks:
-        yield _chunk(blocks)
+        yield _packed(blocks)
 
 
-class _Ngrams:
-    """A chunk's distinct n-gram ``keys``, and for each order the ``places`` of those that end at its tokens."""
+class _Chunk:
+    """An unpacked chunk. ``docs`` holds each document's tokens as places among the ``words``."""
 
-    def __init__(self, chunk: pa.Table | pa.RecordBatch, order: int) -> None:
-        self.doc_ids, self.learns, lengths = (chunk[name][0].values for name in ("doc_ids", "learns", "lengths"))
-        self.docs = Ragged(unpack_keys(chunk["words"][0])[unpack(chunk["tokens"][0])], offsets_of(lengths))
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
+        self.doc_ids, self.learns, lengths = (row[name][0].values for name in ("doc_ids", "learns", "lengths"))
+        self.words, self.docs = unpack_keys(row["words"][0]), Ragged(unpack(row["tokens"][0]), offsets_of(lengths))
         self.is_training = np.repeat(np.array(self.learns.fill_null(False)), self.docs.lengths)
-        keys = np.tile(self.docs.values, (order, 1))
-        for length in range(1, order):
-            keys[length] = mix(self.before(keys[length - 1], length + 1) * STEP + keys[0])
-        self.keys, places = np.unique(keys, return_inverse=True)
-        self.places = places.astype(np.int32)
+
+    def ngrams(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of the n-grams of one length, and for each token the place of the one that it ends."""
+        if length == 1:
+            return self.words, self.docs.values
+        keys = hashes = self.words[self.docs.values]
+        for reached in range(2, length + 1):
+            keys = mix(self.before(keys, reached) * STEP + hashes)
+        return np.unique(keys, return_inverse=True)
 
     def before(self, values: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
         """For each token the value of the one before it in its document."""
@@ -110,26 +115,29 @@ class _Ngrams:
         return buckets, frequencies
 
 
-def _tally(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All n-grams of each chunk, with their counts in its training documents."""
-    for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        ngrams = _Ngrams(chunk, order)
-        counts = np.bincount(ngrams.places[:, ngrams.is_training].ravel(), minlength=len(ngrams.keys))
-        columns = {"part": [0], "keys": [pack_keys(ngrams.keys)], "counts": [pack(counts)]}
-        yield pa.record_batch({"sender": chunk["sender"], **columns})
+def _tally(length: int, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of one length in a chunk, with their counts in its training documents."""
+    chunk = _Chunk(row)
+    keys, places = chunk.ngrams(length)
+    return keys, np.bincount(places[chunk.is_training], minlength=len(keys))
+
 
+def _totals(answers: pa.Table, length: int) -> np.ndarray:
+    return joined_totals(answers.filter(answers["length"].to_numpy() == length))
 
-def _count_held_out(order: int, train_tokens: int, chunk: pa.Table, answers: pa.Table) -> pa.Table:
+
+def _count_held_out(order: int, train_tokens: int, row: pa.Table, answers: pa.Table) -> pa.Table:
     """A chunk's training ``tokens`` by bucket and rounded frequencies, each without its own document's counts.
 
     Every token also carries its share of its word, so that the ``types`` of all chunks add up to the vocabulary.
     """
-    ngrams = _Ngrams(chunk, order)
-    counts, is_training = joined_totals(answers)[ngrams.places], ngrams.is_training
-    types = 1 / counts[0][is_training]
-    for own, places in zip(counts, ngrams.places):
-        own -= ngrams.in_own_document(places)
-    buckets, frequencies = ngrams.estimates(counts, train_tokens - np.repeat(ngrams.docs.lengths, ngrams.docs.lengths))
+    chunk = _Chunk(row)
+    is_training, lengths = chunk.is_training, chunk.docs.lengths
+    types, counts = 1 / _totals(answers, 1)[chunk.docs.values[is_training]], np.empty((order, len(is_training)), int)
+    for length, others in enumerate(counts, 1):
+        _, places = chunk.ngrams(length)
+        others[:] = _totals(answers, length)[places] - chunk.in_own_document(places)
+    buckets, frequencies = chunk.estimates(counts, train_tokens - np.repeat(lengths, lengths))
 
     cells = buckets[is_training]
     for own in frequencies:
@@ -175,15 +183,15 @@ def _learn_weights(held_out: DataFrame, order: int, vocabulary: int) -> np.ndarr
     return weights
 
 
-def _score(weights: np.ndarray, train_tokens: int, vocabulary: int, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-    ngrams = _Ngrams(chunk, weights.shape[1] - 1)
-    counts, docs = joined_totals(answers)[ngrams.places], ngrams.docs
-    buckets, frequencies = ngrams.estimates(counts, train_tokens)
+def _score(weights: np.ndarray, train_tokens: int, vocabulary: int, row: pa.Table, answers: pa.Table) -> pa.Table:
+    chunk = _Chunk(row)
+    counts = np.array([_totals(answers, length)[chunk.ngrams(length)[1]] for length in range(1, weights.shape[1])])
+    (buckets, frequencies), docs = chunk.estimates(counts, train_tokens), chunk.docs
     mixed = sum(weight[buckets] * own for weight, own in zip(weights.T, [1 / (vocabulary + 1), *frequencies]))
     return pa.table(
         {
-            "doc_id": ngrams.doc_ids,
-            "is_training": ngrams.learns,
+            "doc_id": chunk.doc_ids,
+            "is_training": chunk.learns,
             "n_tokens": docs.lengths,
             "n_known": docs.reduce(np.add, np.sign(counts[0])),
             "train_tokens": np.full(len(docs.lengths), train_tokens),
@@ -205,7 +213,7 @@ def score_documents(
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text. ``n_tokens`` counts
     them, ``n_known`` those seen in training, and ``perplexity`` is per token. ``train_tokens`` is the size of the
     training text, and ``base_score`` the score of a unigram model that adds a half to every count. ``is_training``
-    is the value of ``learn_from``; such rows have seen themselves, so judge the model by the others. No other column
+    is the value of ``learn_from``; such rows have seen themselves, so rate the model by the others. No other column
     is returned.
 
     A null or empty text is one end. A repeated row is learnt and scored each time, and a null id is passed on. Where
@@ -221,7 +229,14 @@ def score_documents(
     )
     training = "aggregate(zip_with(lengths, learns, (length, learns) -> if(learns, length, 0)), 0L, (a, b) -> a + b)"
     senders, train_tokens = chunks.agg(F.count("*"), F.zeroifnull(F.sum(F.expr(training)))).first()
-    answers = corpus_totals(chunks.mapInArrow(partial(_tally, order), TALLIES), senders, fan_out)
+    # One length at a time, so that the keys of only one are on disk or in memory.
+    asking = chunks.withColumn("part", F.lit(0).cast("bigint"))
+    answers = stack(
+        [
+            corpus_totals(asking, partial(_tally, length), senders, fan_out).withColumn("length", F.lit(length))
+            for length in range(1, order + 1)
+        ]
+    )
     answered = chunks.groupBy("sender").cogroup(answers.groupBy("sender"))
 
     held_out = settled(

@@ -1,8 +1,8 @@
 """Corpus-wide totals for the keys that each chunk of a corpus has counted, without a broadcast or a row per key.
 
-A chunk's tally is one row: its distinct 64-bit keys in order, and their counts, both packed. Tallies are cut by key
-range, each range is summed in one task, and the totals go back in the order in which the keys came. A frequent key
-costs one entry per chunk, and hashed keys fill all ranges evenly, so nothing is skewed.
+A chunk's tally is its distinct 64-bit keys in order, and their counts. Tallies are cut by key range into packed rows,
+each range is summed in one task, and the totals go back in the order in which the keys came. A frequent key costs
+one entry per chunk, and hashed keys fill all ranges evenly, so nothing is skewed.
 
 With very many chunks the cuts would be tiny. Teams of chunks then merge their tallies first and ask as one, which
 takes one more shuffle each way for every factor of ``FAN_OUT`` in the size of the corpus.
@@ -11,7 +11,7 @@ takes one more shuffle each way for every factor of ``FAN_OUT`` in the size of t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -26,7 +26,9 @@ from sightmill.operators.arrow import portable
 
 FAN_OUT = 1024
 
-TALLIES = "sender bigint, part bigint, keys binary, counts binary"
+Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
+_MERGED = "sender bigint, part bigint, keys binary, counts binary"
 _CUTS = "sender bigint, part bigint, cut bigint, keys binary, counts binary"
 _ANSWERS = "sender bigint, part bigint, cut bigint, totals binary"
 
@@ -62,11 +64,11 @@ def joined_totals(answers: pa.Table) -> np.ndarray:
     return np.concatenate([unpack(totals) for totals in answers.sort_by("cut")["totals"]])
 
 
-def _cut(parts: int, fan: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each tally, which covers one of ``parts`` equal key ranges, as ``fan`` narrower ones."""
+def _cut(tally: Tally, parts: int, fan: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's tally, which covers one of ``parts`` equal key ranges, as ``fan`` narrower ones."""
     for batch in batches:
-        for sender, part, keys, counts in zip(*batch.columns):
-            keys, counts = unpack_keys(keys), unpack(counts)
+        for row, (sender, part) in enumerate(zip(batch["sender"], batch["part"])):
+            keys, counts = tally(batch.slice(row, 1))
             starts = np.array([(part.as_py() * fan + cut) * 2**64 // (parts * fan) for cut in range(fan)], np.uint64)
             edges = [*keys.searchsorted(starts), len(keys)]
             cuts = {cut: slice(start, end) for cut, (start, end) in enumerate(pairwise(edges)) if start < end}
@@ -109,25 +111,30 @@ def _merge(team: tuple[pa.Scalar, pa.Scalar], cuts: pa.Table) -> pa.Table:
     return pa.table({"sender": [team[0]], "part": [team[1]], **columns})
 
 
+def _merged_tally(merged: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_keys(merged["keys"][0]), unpack(merged["counts"][0])
+
+
 def _pass_on(cuts: pa.Table, answers: pa.Table) -> pa.Table:
     return _Sum(cuts).answers(joined_totals(answers))
 
 
-def corpus_totals(tallies: DataFrame, senders: int, fan_out: int = FAN_OUT, parts: int = 1) -> DataFrame:
-    """Checkpointed answers to ``TALLIES`` that are not empty. Group them by ``sender`` for ``joined_totals``.
+def corpus_totals(rows: DataFrame, tally: Tally, senders: int, fan_out: int = FAN_OUT, parts: int = 1) -> DataFrame:
+    """Checkpointed answers to the ``tally`` of each row. Group them by ``sender`` for ``joined_totals``.
 
-    Each of the ``senders`` has one tally, of ``part`` 0. No task holds much more than the keys of one tally.
+    There is one row for each of the ``senders``, with its number as ``sender`` and with ``part`` 0. A tally has at
+    least one key. No task holds much more than the keys of one tally.
     """
     if fan_out < 2:
         raise ValueError("The fan-out must be at least 2")
     teams = max(math.ceil(senders / fan_out), 1)
     fan = math.ceil(senders / teams)
     groups = (
-        tallies.mapInArrow(portable(partial(_cut, parts, fan)), _CUTS)
+        rows.mapInArrow(portable(partial(_cut, tally, parts, fan)), _CUTS)
         .withColumns({"team": F.pmod(F.xxhash64("sender"), F.lit(teams)), "range": F.col("part") * fan + F.col("cut")})
         .groupBy("team", "range")
     )
     if teams == 1:
         return settled(groups.applyInArrow(_answer, _ANSWERS))
-    above = corpus_totals(groups.applyInArrow(_merge, TALLIES), teams, fan_out, parts * fan)
+    above = corpus_totals(groups.applyInArrow(_merge, _MERGED), _merged_tally, teams, fan_out, parts * fan)
     return settled(groups.cogroup(above.groupBy("sender", "part")).applyInArrow(_pass_on, _ANSWERS))
