@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from sightmill.llm.blocks import Ragged, offsets_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
-STEP, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+STEP, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 _INVERSE_STEP = np.uint64(pow(int(STEP), -1, 2**64))
 
 SPACE = 32
@@ -34,6 +34,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def mix_one(value: int) -> int:
+    """``mix`` for the low 64 bits of a single Python number."""
+    value %= 2**64
+    value = (value ^ (value >> 30)) * _FIRST % 2**64
+    value = (value ^ (value >> 27)) * _SECOND % 2**64
+    return value ^ (value >> 31)
+
+
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For each place in some bytes, the eight from there on as one number. Zeros follow the last byte."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -9,6 +9,8 @@ yet a retried task, or another partitioning, gives the same ones.
 from __future__ import annotations
 
 import heapq
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.llm.blocks import Ragged, map_blocks, offsets_of, ranges
-from sightmill.llm.hashing import STEP, mix
+from sightmill.llm.hashing import STEP, mix, mix_one
 from sightmill.sources.folders import escape_glob
 
 DROPOUT = 0.1
@@ -34,12 +36,18 @@ _UNKNOWN, _NOTHING = -1, -2
 # A candidate is a number: its rank above its place, so that the least is the next one to process.
 _PLACE_BITS = 32
 _NO_CANDIDATE = 1 << 62
+_NO_MERGE = (_NO_CANDIDATE, _NOTHING)
 
 
 def _pair(left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray | int:
     return (left << 32) + right
 
 
+def _shape(left: np.ndarray | int, right: np.ndarray | int, end: np.ndarray | int) -> np.ndarray | int:
+    """The lengths of a candidate's two symbols, which tell it from the others at its place."""
+    return (right - left << 16) + end - right
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A merge-type SentencePiece model as arrays. Its size is that of the vocabulary, whatever the corpus.
@@ -72,14 +80,13 @@ class PieceModel:
 
         scores = sorted({source.get_score(piece) for piece in ids.values()}, reverse=True)
         rank_of = {score: place << _PLACE_BITS for place, score in enumerate(scores)}
-        no_merge = (_NO_CANDIDATE, _NOTHING)
         spelt = [text for text in ids if all(character in ids for character in text)]
-        pairs = {_pair(ids[left], ids[right]): no_merge for text in spelt for left, right in zip(text, text[1:])}
+        pairs = {_pair(ids[left], ids[right]): _NO_MERGE for text in spelt for left, right in zip(text, text[1:])}
         for text in spelt:
             for left, right in ((text[:cut], text[cut:]) for cut in range(1, len(text))):
                 if left in ids and right in ids:
                     pairs[_pair(ids[left], ids[right])] = rank_of[source.get_score(ids[text])], ids[text]
-        ranks, merged = np.array([*pairs.values(), no_merge]).T.copy()
+        ranks, merged = np.array([*pairs.values(), _NO_MERGE]).T.copy()
 
         spellings = {piece: text.encode() for text, piece in ids.items()}
         spellings.update((piece, bytes([code])) for code, piece in enumerate(byte_ids))
@@ -99,7 +106,7 @@ class _Agenda:
     """
 
     def __init__(self, model: PieceModel, symbols: np.ndarray, keys: np.ndarray, dropout: float) -> None:
-        self.model, self.symbols, self.keys, self.dropout = model, symbols, keys, dropout
+        self.model, self.symbols, self.keys, self.skip_below = model, symbols, keys, int(dropout * 2**32)
         places = np.arange(len(symbols))
         self.before, self.after = places - 1, places + 1
         pairs = model.pairs.get_indexer(_pair(symbols, np.roll(symbols, -1)))
@@ -107,13 +114,13 @@ class _Agenda:
         # No merge ever crosses two neighbours that are in no piece, so the stretches between them are independent.
         self.stretches = np.flatnonzero(np.diff(pairs >= 0, prepend=False)).reshape(-1, 2) + (0, 1)
 
-    def _process(self, left: np.ndarray) -> np.ndarray:
-        """Take the candidates at some places off the agenda, and merge those not skipped. Returns the new ones."""
+    def _process(self, left: np.ndarray) -> None:
+        """Take the candidates at some places off the agenda, merge those not skipped, and add the new ones."""
         right = self.after[left]
         end = self.after[right]
         self.candidates[left] = _NO_CANDIDATE
-        draws = mix(self.keys[left] + ((right - left << 16) + (end - right)).view(np.uint64))
-        going = np.flatnonzero(draws >> 32 >= int(self.dropout * 2**32))
+        draws = mix(self.keys[left] + _shape(left, right, end).view(np.uint64))
+        going = np.flatnonzero(draws >> 32 >= self.skip_below)
         left, right, end = left[going], right[going], end[going]
 
         self.symbols[left], self.symbols[right], self.candidates[right] = self.merged[left], _NOTHING, _NO_CANDIDATE
@@ -121,8 +128,7 @@ class _Agenda:
         changed = np.concatenate([self.before[left], left])
         pairs = self.model.pairs.get_indexer(_pair(self.symbols[changed], self.symbols[self.after[changed]]))
         self.merged[changed] = self.model.merged[pairs]
-        self.candidates[changed] = proposed = self.model.ranks[pairs] | changed
-        return proposed
+        self.candidates[changed] = self.model.ranks[pairs] | changed
 
     def _work_side_by_side(self, stretches: np.ndarray) -> None:
         while len(stretches):
@@ -131,19 +137,37 @@ class _Agenda:
             stretches = stretches.compress(is_open, axis=0)
             self._process(best[is_open] % 2**_PLACE_BITS)
 
-    def _work_by_heap(self, start: int, end: int) -> None:
-        heap = sorted(self.candidates[start:end].tolist())
-        while heap and (best := heapq.heappop(heap)) < _NO_CANDIDATE:
-            place = best % 2**_PLACE_BITS
-            if self.candidates[place] == best:
-                for candidate in self._process(np.array([place])).tolist():
-                    heapq.heappush(heap, candidate)
+    def _work_by_heap(self, start: int, stop: int, merges: dict[int, tuple[int, int]]) -> None:
+        """The same steps for one stretch, one at a time. A candidate is stale once either of its symbols has grown."""
+        symbols, keys = [_NOTHING, *self.symbols[start:stop].tolist(), _NOTHING], self.keys[start - 1 : stop]
+        before, after, heap = array("q", range(-1, len(symbols))), array("q", range(1, len(symbols) + 2)), []
+
+        def candidate(left: int) -> tuple[int, int]:
+            rank, piece = merges.get(_pair(symbols[left], symbols[after[left]]), _NO_MERGE)
+            return rank | left, piece
+
+        def propose(places: Iterable[int]) -> None:
+            for entry, _ in map(candidate, places):
+                if entry < _NO_CANDIDATE:
+                    heapq.heappush(heap, entry)
+
+        propose(range(1, stop - start))
+        while heap:
+            best = heapq.heappop(heap)
+            left = best % 2**_PLACE_BITS
+            (current, piece), right, end = candidate(left), after[left], after[after[left]]
+            if current == best and mix_one(int(keys[left]) + _shape(left, right, end)) >> 32 >= self.skip_below:
+                symbols[left], symbols[right], after[left], before[end] = piece, _NOTHING, end, left
+                propose((before[left], left))
+        self.symbols[start:stop] = symbols[1:-1]
 
     def work_off(self, side_by_side: int) -> np.ndarray:
-        is_long = self.stretches[:, 1] - self.stretches[:, 0] > side_by_side
+        model, is_long = self.model, self.stretches[:, 1] - self.stretches[:, 0] > side_by_side
         self._work_side_by_side(self.stretches[~is_long])
-        for start, end in self.stretches[is_long]:
-            self._work_by_heap(start, end)
+        if is_long.any():
+            merges = dict(zip(model.pairs.tolist(), zip(model.ranks.tolist(), model.merged.tolist())))
+            for start, stop in self.stretches[is_long].tolist():
+                self._work_by_heap(start, stop, merges)
         return self.symbols
 
 

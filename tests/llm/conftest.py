@@ -1,6 +1,17 @@
+import os
+
 import pytest
+from pyspark.sql import SparkSession
+
+from sightmill.llm import joins, queries
+from sightmill.llm.pieces import PieceModel
+
 
-from sightmill.llm import joins
+@pytest.fixture(scope="session")
+def piece_model(spark: SparkSession) -> PieceModel:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+    return queries.load_piece_model(spark)
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])

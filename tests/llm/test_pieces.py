@@ -26,12 +26,12 @@ TEXTS = [
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return queries.load_piece_model(spark)
+def model(piece_model):
+    return piece_model
 
 
 @pytest.fixture(scope="module")
-def library():
+def library(model):
     return sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{queries.PIECE_MODEL_FILE}")
 
 
@@ -70,7 +70,7 @@ def test_dropout_equals_a_plain_agenda(spark, model, library, dropout, side_by_s
 
 
 def test_every_segmentation_decodes_to_its_text(spark, model):
-    texts = [*TEXTS, "a literal ▁ sign▁", " ".join(prose(random.Random(7), 100_000, "cc")), "ha" * 3000]
+    texts = [*TEXTS, "a literal ▁ sign▁", " ".join(prose(random.Random(7), 100_000, "cc")), "ha" * 100_000]
     encoded = encode_documents(with_clashes(docs_of(spark, numbered(texts)), "piece_ids"), model, dropout=0.3)
     found = dicts(encoded.withColumn("decoded", decode("piece_ids", model)))
     assert [row["decoded"] for row in found] == texts and "Exchange" not in plan_of(encoded)

@@ -3,7 +3,6 @@
 import random
 
 import corpus_pipeline
-from sightmill.llm import queries
 from sightmill.llm.pieces import decode
 from tests.llm.corpus import BENCHMARK, CLASHING, DOCUMENTS, SYLLABLES, edited, prose
 from tests.support import assert_same_rows, write_table
@@ -14,7 +13,7 @@ def dataset(folder, rows, items):
     return write_table(folder, "documents", {**DOCUMENTS, **dict.fromkeys(CLASHING, "string")}, rows)
 
 
-def test_only_clean_text_reaches_the_tokens(spark, tmp_path, monkeypatch):
+def test_only_clean_text_reaches_the_tokens(spark, piece_model, tmp_path, monkeypatch):
     chance, langs = random.Random(17), list(SYLLABLES)
     clean = {doc_id: " ".join(prose(chance, 150 if doc_id else 20_000, langs[doc_id % 3])) for doc_id in range(30)}
     item, menu = prose(chance, 30), "kaki ruta\n"
@@ -45,10 +44,10 @@ def test_only_clean_text_reaches_the_tokens(spark, tmp_path, monkeypatch):
     assert [docs.count() for docs in inputs] == [40, 36, 35, 33, 31]
     assert all(dict(docs.dtypes) == DOCUMENTS for docs in inputs[1:])
     assert inputs[-1].where("NOT n_chars <=> length(text)").isEmpty()
-    decoded = tokens.select("doc_id", decode("piece_ids", queries.load_piece_model(spark)))
+    decoded = tokens.select("doc_id", decode("piece_ids", piece_model))
     assert_same_rows(decoded, [*clean.items(), (None, unlabelled)])
 
 
-def test_no_documents_give_no_rows(spark, tmp_path):
+def test_no_documents_give_no_rows(spark, piece_model, tmp_path):
     tokens = corpus_pipeline.run(spark, dataset(tmp_path, [], []))
     assert tokens.isEmpty() and tokens.columns == ["doc_id", "piece_ids", "n_pieces", "is_lossless"]
