@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sightmill.llm import (
     boilerplate,
     decontamination,
+    fingerprints,
     language_id,
     language_model,
     licenses,
@@ -35,9 +36,15 @@ def load_piece_model(spark: SparkSession, folder: str | None = None) -> pieces.P
 
 
 def _in_fold(fold: int, folds: int) -> Column:
+    """Null for a null id, whose document is then judged but not learnt from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piecewise fingerprint of every document."""
+    return fingerprints.with_fingerprints(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of all but the fifth that is ``held_out``."""
     scores = language_model.score_documents(read_documents(spark, data_dir), learn_from=~_in_fold(1, 5))
