@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sightmill.imaging.decoders import BITMAP, PNG, Decoder
 from sightmill.models import Detector
 from sightmill.operators.boxes import allowed_class_ids, staging_rows, with_source_columns
-from sightmill.operators.frames import MEDIA_FRAME, MEDIA_TYPES, end_at_damage, media_frames, sift
+from sightmill.operators.frames import MEDIA_FRAME, MEDIA_TYPES, end_at_damage, media_frames, sift, unreadable_files
 from sightmill.operators.inference import detect_and_measure
 from sightmill.operators.recorded import annotate_frames
-from sightmill.operators.relational import Sifted
+from sightmill.operators.relational import Sifted, checkpointed
 from sightmill.schemas import CAMERA_FRAMES, STAGING
 from sightmill.sources.media import (
     DEFAULT_FPS,
@@ -110,7 +110,11 @@ def run_detection(
 def store_annotated_frames(
     files: DataFrame, detector_frames: DataFrame, classes: DataFrame, folder: str, decoder: Decoder = PNG
 ) -> DataFrame:
-    """Write every readable frame, with its detections drawn on it, to a new table, and return that table."""
+    """Write every readable frame, with its detections drawn on it, to a new table, and return that table.
+
+    The files without such a frame are listed beside it, in its ``unreadable_folder``.
+    """
     annotated = annotate_frames(files, detector_frames, classes, decoder).rows
     annotated.write.parquet(folder)
+    set_unreadable_aside(checkpointed(unreadable_files(files, decoder)), folder, run_name(datetime.now()))
     return files.sparkSession.read.schema(annotated.schema).parquet(folder)

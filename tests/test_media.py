@@ -270,3 +270,10 @@ def test_a_video_ends_at_its_first_damaged_frame_whether_it_is_read_whole_or_in_
 def test_cutting_a_video_inflates_nothing(monkeypatch):
     monkeypatch.delattr(png, "_inflate")
     assert len(list(PNG.split(pictures.write_png(pictures.scene(4, 4)) * 3))) == 3
+
+
+def test_annotation_lists_the_files_that_it_could_not_read(spark, odd_dir, tmp_path):
+    inputs = (read_table(spark, odd_dir, name) for name in ("media_files", "detector_frames", "object_classes"))
+    detection.store_annotated_frames(*inputs, f"{tmp_path}/drawn")
+    listed = spark.read.json(unreadable_folder(f"{tmp_path}/drawn"))
+    assert_same_rows(listed.select("file_path"), media.unreadable_media(spark, odd_dir).select("file_path"))
