@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on everything that the one before it kept. All but the last
 return the columns of ``documents``.
+
+In every stage, further columns are dropped whatever their names, texts of any length are used whole, and no rows give
+no rows. A null id, language or source is no reason to drop a row, and repeated rows stay or go together.
 """
 
 from __future__ import annotations
