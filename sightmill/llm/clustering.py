@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightmill.llm.blocks import Ragged, map_blocks, offsets_of
-from sightmill.llm.joins import salted_join, text_digest
+from sightmill.llm.joins import narrowed, salted_join, text_digest
 from sightmill.llm.minhash import Similarity
 from sightmill.llm.workspace import Store
 from sightmill.operators.components import connected_components
@@ -142,8 +142,9 @@ def text_classes(
 
     def links_in(groups: DataFrame) -> DataFrame:
         links = map_blocks(partial(_confirm, similarity), "array<struct<low bigint, high bigint>>", "members")
-        groups = with_values(store(screen(groups) if screen else groups), texts, "text")
-        return store(groups.select(links.alias("links")).select(F.inline("links")))
+        groups = store(screen(groups) if screen else groups)
+        needed = narrowed(texts, groups.select(F.inline("members")), "text_id")
+        return store(with_values(groups, needed, "text").select(links.alias("links")).select(F.inline("links")))
 
     weight = F.least(F.ceil(F.col("n_shingles") / SHINGLES_PER_TEXT), F.lit(block_texts)).cast("int")
     members = sketches.select("text_id", weight.alias("weight"), F.explode("buckets").alias("bucket"))

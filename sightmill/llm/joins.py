@@ -11,6 +11,7 @@ from sightmill.operators.relational import checkpointed
 
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 8 * 2**20
+FILTER_WORDS = 2**18
 
 # A salted key is cut into pieces of at most this share of one task's rows.
 _PIECES_PER_TASK = 2
@@ -41,6 +42,22 @@ def _is_small(rows: DataFrame) -> bool:
     return (rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without a shuffle of the rows.
+
+    The keys are folded into a Bloom filter of ``FILTER_WORDS`` words, which bounds what is broadcast. Tens of millions
+    of keys fill it, and then all rows pass.
+    """
+
+    def bit(seed: int) -> Column:
+        return F.expr(f"shiftleft(1L, int(xxhash64({seed}, {key}) & 63))")
+
+    word, mask = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), bit(1).bitwiseOR(bit(2))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, counts: DataFrame, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
