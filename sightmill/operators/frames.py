@@ -101,7 +101,13 @@ def end_at_damage(mapped: DataFrame) -> DataFrame:
     stand for its file.
     """
     mapped, number = checkpointed(mapped), F.col("frame_number")
-    damaged = mapped.where(~F.col("is_readable")).groupBy("file_path").agg(F.min(number).alias("_damaged"))
+    damaged = (
+        mapped.groupBy("file_path")
+        .agg(F.min(F.when(~F.col("is_readable"), number)).alias("_damaged"), F.max(number).alias("_last"))
+        .where("_damaged IS NOT NULL AND _last > 0")
+    )
+    if damaged.isEmpty():
+        return mapped
     return (
         mapped.join(broadcast_if_small(checkpointed(damaged)), "file_path", "left")
         .where(F.col("_damaged").isNull() | (number < F.col("_damaged")) | (number == 0))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightmill.functions.temporal import parse_event_time
 from sightmill.operators.infractions import distinct_events, portable_paths
-from sightmill.operators.relational import absent_from, counted_checkpoint, no_rows
+from sightmill.operators.relational import absent_from, counted_checkpoint, no_rows, task_count
 from sightmill.plans.warehouse_load import set_overlong_aside
 from sightmill.schemas import EVENTS, ddl
 from sightmill.sources import folders
@@ -27,8 +27,12 @@ def _day() -> Column:
 
 
 def write_ledger(events: DataFrame, folder: str) -> None:
-    """Write events as Parquet, which keeps any text exactly, with a subfolder per day and one for unreadable times."""
-    events.select(*EVENTS, _day().alias("day")).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    """Write events as Parquet, which keeps any text exactly, with a subfolder per day and one for unreadable times.
+
+    A quiet day becomes one file, and a busy one is shared between tasks.
+    """
+    dated = events.select(*EVENTS, _day().alias("day"))
+    dated.repartitionByRange(task_count(events), "day", F.xxhash64(*EVENTS)).write.partitionBy("day").parquet(folder)
 
 
 def read_ledger(spark: SparkSession, folder: str, like: DataFrame | None = None) -> DataFrame:
@@ -46,12 +50,15 @@ def read_ledger(spark: SparkSession, folder: str, like: DataFrame | None = None)
     return reader.parquet(*map(folders.escape_glob, paths)) if paths else no_rows(spark, EVENTS)
 
 
-def _finish(entry: Delivery, table: ExternalTable) -> None:
-    """Copy a prepared ledger entry to the table, then enter it in the ledger. Safe to repeat."""
+def _finish(entry: Delivery, table: ExternalTable, events: DataFrame | None = None) -> None:
+    """Copy a prepared ledger entry to the table, then enter it in the ledger. Safe to repeat.
+
+    Its ``events`` are read back unless they are still at hand.
+    """
 
     def write_table_files(path: str) -> None:
-        events = read_event_log(table.spark, entry.prepared_at(), "parquet")
-        table.file_writer(portable_paths(events)).save(path)
+        rows = read_ledger(table.spark, entry.prepared_at()) if events is None else events
+        table.file_writer(portable_paths(rows)).save(path)
 
     Delivery(table.spark, table.location, entry.name).deliver(write_table_files)
     entry.release()
@@ -74,7 +81,7 @@ def send_new_events(events: DataFrame, ledger_folder: str, table: ExternalTable)
     if count:
         entry = Delivery(spark, ledger_folder, f"poll_{uuid.uuid4().hex}")
         entry.prepare(lambda path: write_ledger(unsent, path))
-        _finish(entry, table)
+        _finish(entry, table, unsent)
     log.info("%s: %d new events", table.name, count)
     return portable_paths(unsent)
 

@@ -25,6 +25,9 @@ from sightmill.sources.tables import ExternalTable, append_missing, warehouse_ta
 
 log = logging.getLogger(__name__)
 
+# Up to this many new rows are sorted into one file, which takes no shuffle.
+ONE_FILE_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -111,7 +114,7 @@ def append_unseen(candidates: DataFrame, table: ExternalTable, key: Sequence[str
     unseen, appended = counted_checkpoint(absent_from(candidates, stored, key, offered))
     report = AppendReport(offered, appended, unseen)
     if report.appended:
-        table.append(unseen)
+        table.append(unseen.coalesce(1) if appended <= ONE_FILE_ROWS else unseen)
     log.info(
         "%s: %d rows offered, %d already present, %d appended",
         table.name,
