@@ -17,12 +17,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightmill.llm.blocks import Ragged, map_blocks, offsets_of, ranges
+from sightmill.llm.blocks import Ragged, map_blocks, offsets_of, ranges, struct_of
 from sightmill.llm.hashing import STEP, mix, mix_one
+from sightmill.llm.joins import with_fields
 from sightmill.sources.folders import escape_glob
 
 DROPOUT = 0.1
@@ -203,6 +205,21 @@ def _decode(model: PieceModel, lists: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
+def _round_trip(model: PieceModel, dropout: float, texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+    ids = _encode(model, dropout, SIDE_BY_SIDE, texts, keys)
+    return struct_of(piece_ids=ids, is_lossless=pc.equal(_decode(model, ids), texts).fill_null(True))
+
+
+def _checked(dropout: float) -> float:
+    if not 0 <= dropout <= 1:
+        raise ValueError("The dropout must be from 0 to 1")
+    return dropout
+
+
+def _document_key(seed: int) -> Column:
+    return F.struct(F.lit(seed), "doc_id")
+
+
 def encode(
     text: Column | str, model: PieceModel, key: Column, dropout: float = DROPOUT, side_by_side: int = SIDE_BY_SIDE
 ) -> Column:
@@ -212,10 +229,8 @@ def encode(
     characters. A character that the model lacks becomes its bytes. So does a literal "▁", which the library would
     turn into a space. Null gives null, the empty text gives no ids, and invalid UTF-8 is read as U+FFFD.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError("The dropout must be from 0 to 1")
-    arguments = F.make_valid_utf8(text), F.xxhash64(key)
-    return map_blocks(partial(_encode, model, dropout, side_by_side), "array<int>", *arguments, is_bulky=True)
+    encoder = partial(_encode, model, _checked(dropout), side_by_side)
+    return map_blocks(encoder, "array<int>", F.make_valid_utf8(text), F.xxhash64(key), is_bulky=True)
 
 
 def decode(piece_ids: Column | str, model: PieceModel) -> Column:
@@ -233,4 +248,17 @@ def encode_documents(docs: DataFrame, model: PieceModel, dropout: float = DROPOU
     Copies of a text under other ids are segmented differently, and repeated rows alike. A null id is a key like any
     other. No rows give no rows, and nothing is shuffled.
     """
-    return docs.withColumn("piece_ids", encode("text", model, F.struct(F.lit(seed), "doc_id"), dropout))
+    return docs.withColumn("piece_ids", encode("text", model, _document_key(seed), dropout))
+
+
+def encode_and_verify(docs: DataFrame, model: PieceModel, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+    """``encode_documents``, and as ``is_lossless`` whether the ids decode to the text. One worker does both."""
+    arguments = F.make_valid_utf8("text"), F.xxhash64(_document_key(seed))
+    returns = "piece_ids array<int>, is_lossless boolean"
+    result = map_blocks(partial(_round_trip, model, _checked(dropout)), returns, *arguments, is_bulky=True)
+
+    def fields(found: Column) -> dict[str, Column]:
+        is_valid = F.coalesce(F.is_valid_utf8("text"), F.lit(True))
+        return {"piece_ids": found["piece_ids"], "is_lossless": found["is_lossless"] & is_valid}
+
+    return with_fields(docs, result, fields)

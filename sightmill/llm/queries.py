@@ -102,13 +102,8 @@ GROUP BY page, doc_id, pages.source, pages.text
 
 def round_trips(docs: DataFrame, model: pieces.PieceModel) -> DataFrame:
     """Each document's ``piece_ids`` under merge dropout, their number, and whether they decode to its text."""
-    encoded = pieces.encode_documents(docs.select("doc_id", "text", F.sha2("text", 256).alias("digest")), model)
-    return encoded.withColumn("decoded", pieces.decode("piece_ids", model)).select(
-        "doc_id",
-        "piece_ids",
-        F.zeroifnull(F.array_size("piece_ids")).alias("n_pieces"),
-        F.sha2("decoded", 256).eqNullSafe(F.col("digest")).alias("is_lossless"),
-    )
+    n_pieces = F.zeroifnull(F.array_size("piece_ids")).alias("n_pieces")
+    return pieces.encode_and_verify(docs, model).select("doc_id", "piece_ids", n_pieces, "is_lossless")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightmill.llm import queries
 from sightmill.llm.hashing import STEP, mix
-from sightmill.llm.pieces import decode, encode, encode_documents
+from sightmill.llm.pieces import decode, encode, encode_and_verify, encode_documents
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, dicts, docs_of, numbered, plan_of, prose, with_clashes
 from tests.support import records, table
 
@@ -77,6 +77,13 @@ def test_every_segmentation_decodes_to_its_text(spark, model):
     assert_clashes_survive(found)
 
 
+def test_verifying_gives_the_same_ids_and_reports_invalid_bytes(spark, model):
+    docs = docs_of(spark, numbered(TEXTS)).union(spark.sql("SELECT -1, string(X'61FF')"))
+    found = dicts(encode_and_verify(docs, model, seed=3).drop("text"))
+    assert [row.pop("is_lossless") for row in found] == [True] * len(TEXTS) + [False]
+    assert found == dicts(encode_documents(docs, model, seed=3).drop("text"))
+
+
 def test_segmentations_vary_by_seed_and_document_but_not_by_partitioning(spark, model):
     docs = docs_of(spark, [(doc_id, "unbelievable international considerations " * 9) for doc_id in (1, 1, 2, None)])
 
