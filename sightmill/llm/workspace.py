@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +19,27 @@ Store = Callable[[DataFrame], DataFrame]
 # Once a result is in the shared folder, the shuffle files behind it are never read again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_LOCK = threading.Lock()
+_CHANGES: WeakKeyDictionary[SparkSession, list[ExitStack]] = WeakKeyDictionary()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads may overlap. Whichever ends undoes the latest change, so the last one restores the session's own."""
+    with _LOCK:
+        changes = _CHANGES.setdefault(spark, [])
+        changes.append(ExitStack())
+        changes[-1].enter_context(settings(spark, _FREE_SHUFFLES))
+    try:
+        yield
+    finally:
+        with _LOCK:
+            changes.pop().close()
+
 
 def settled(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, and free the disk of the shuffles that made them."""
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    with _freeing_shuffles(rows.sparkSession):
         # A DataFrame reads the setting when it is made.
         return checkpointed(rows.select("*"))
 
@@ -36,7 +55,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
-            with settings(spark, _FREE_SHUFFLES):
+            with _freeing_shuffles(spark):
                 rows.write.option("parquet.block.size", 2**24).parquet(path, compression="zstd")
             return spark.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from sightmill.llm.blocks import in_blocks
 from sightmill.llm.hashing import bare_words, plain_words, runs
 from sightmill.llm.joins import salted_join
 from sightmill.llm.tallies import pack, pack_keys, unpack, unpack_keys
-from sightmill.llm.workspace import workspace
+from sightmill.llm.workspace import settled, workspace
 from sightmill.session import settings
 from sightmill.sources import folders
 from tests.llm.corpus import words_of
@@ -70,3 +71,10 @@ def test_a_workspace_removes_its_tables(spark):
         assert stored.count() == 5
         files = stored.inputFiles()
     assert files and not any(folders.exists(spark, path) for path in files)
+
+
+def test_jobs_side_by_side_leave_the_settings_as_they_were(spark):
+    before = spark.conf.getAll
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda count: settled(spark.range(count).repartition(2)).count(), range(12))
+    assert list(counts) == list(range(12)) and spark.conf.getAll == before
