@@ -123,7 +123,7 @@ FAMILIES: Mapping[str, Family] = {
 
 # Made-up sentences that use the words of notices and grant nothing.
 LOOKALIKES = (
-    "You need a license to drive, and all drivers are licensed by the state.",
+    "You need a license to fly, and all pilots are licensed by the state.",
     "The hotel is licensed, and a table is reserved for the general public.",
     "All human rights are universal, and these rights are protected under the law.",
     "Version 2.0 of the software was released under a new name, and version 3 is available.",

@@ -139,8 +139,10 @@ def _pick(choices: Column, *key: Column | str) -> Column:
 def _background(docs: DataFrame, templates: list[list[str]], count: int) -> list[str]:
     """One paragraph each of at most ``count`` evenly drawn documents, without those that look like a notice."""
     drawn = (
-        docs.select(F.xxhash64("text").alias("draw"), _pick(F.split("text", "\n"), F.lit(1), "text").alias("text"))
+        docs.where(_draw("text") * docs.count() < 2 * count)
+        .select(_draw("text").alias("draw"), _pick(F.split("text", "\n"), F.lit(1), "text").alias("text"))
         .where(F.length("text") <= BACKGROUND_CHARS)
+        .distinct()
         .orderBy("draw", "text")
         .limit(count)
     )
