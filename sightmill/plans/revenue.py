@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sightmill.schemas import REVENUE
 from sightmill.sources import folders
 from sightmill.sources.csv_files import bind_by_header, read_lines
+from sightmill.sources.versions import Versions
 
 
 def parse_sales(lines: DataFrame) -> DataFrame:
@@ -27,15 +28,19 @@ def _require_earlier_result(spark: SparkSession, path: str) -> None:
 
 
 def publish_revenue(sales: DataFrame, output_path: str, files: int = 1) -> DataFrame:
-    """Overwrite the output with the means of some sales, and return it as stored.
+    """Replace the output by the means of some sales, and return it as stored.
 
     Only the means, one row per region, are gathered into ``files`` files. And only an earlier result is
-    replaced: a path that holds anything else, such as the input, is refused.
+    replaced: a path that holds anything else, such as the input, is refused. The earlier result stays in place if
+    the job fails, and is otherwise kept among the output's ``Versions``.
     """
-    _require_earlier_result(sales.sparkSession, output_path)
-    means = avg_revenue_by_region(sales)
-    means.repartition(files).write.mode("overwrite").parquet(output_path)
-    return sales.sparkSession.read.schema(means.schema).parquet(output_path)
+    spark, means = sales.sparkSession, avg_revenue_by_region(sales)
+    _require_earlier_result(spark, output_path)
+    versions = Versions(spark, output_path)
+    draft = versions.new_draft()
+    means.repartition(files).write.parquet(draft)
+    versions.commit(draft)
+    return spark.read.schema(means.schema).parquet(folders.escape_glob(output_path))
 
 
 def run_revenue_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +15,7 @@ from sightmill.operators.relational import absent_from, counted_checkpoint, no_r
 from sightmill.schemas import EVENTS, TYPED_EVENTS, USED_CARS, WAREHOUSE, Layout, ddl
 from sightmill.sources import folders
 from sightmill.sources.csv_files import CSV_DIALECT
+from sightmill.sources.versions import Versions
 
 DATABASE = "sightmill"
 NULL_MARKER = "\\N"
@@ -51,7 +50,8 @@ class ExternalTable:
 
     def create(self) -> ExternalTable:
         """Create the database, the folder and the definition, each only if it is absent."""
-        self._finish_swap()
+        if self.versions.finish_swap():
+            self._forget_files()
         location = folders.qualified(self.spark, self.location)
         if self.spark.catalog.tableExists(self.name):
             self._require_location(location)
@@ -88,43 +88,50 @@ class ExternalTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def file_count(self) -> int:
+        """The number of files that hold rows."""
+        return self.read().select("_metadata.file_path").distinct().count()
+
+    def _clustered(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in self.layout.items()))
-        return rows.sort(*self.cluster_by) if self.cluster_by else rows
+        if not self.cluster_by:
+            return rows.repartition(files) if files else rows
+        if files:
+            return rows.repartitionByRange(files, *self.cluster_by).sortWithinPartitions(*self.cluster_by)
+        return rows.sort(*self.cluster_by)
 
     def append(self, rows: DataFrame) -> None:
         self._clustered(rows).write.insertInto(self.name)
 
     @property
-    def versions_folder(self) -> str:
-        """Beside the table: where new files wait, and where replaced ones stay until they are expired by hand."""
-        return f"{self.location.rstrip('/')}_versions"
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.location)
+
+    def write_draft(self, rows: DataFrame, files: int | None = None) -> tuple[str, int]:
+        """Write rows where no reader of the table sees them, and return that folder and their number."""
+        draft = self.versions.new_draft()
+        self.file_writer(self._clustered(rows, files)).save(draft)
+        reader = self.spark.read.schema(ddl(self.layout)).format(self.file_format).options(**self.options)
+        return draft, reader.load(folders.escape_glob(draft)).count()
+
+    def commit(self, draft: str) -> None:
+        """Make a draft the table's contents."""
+        self.versions.commit(draft)
+        self._forget_files()
 
     def replace(self, rows: DataFrame, unless_empty: bool = False) -> int:
         """Swap all rows for new ones, keep the schema, and return the number of new rows.
 
-        They are written out of sight, so a write that fails leaves the old rows. One rename then commits them, and
-        two more swap the folders. If a stop comes between those, ``create`` finishes the swap.
+        A write that fails leaves the old rows. If a stop comes during the swap, ``create`` finishes it.
         """
-        unfinished = f"{self.versions_folder}/unfinished-{uuid.uuid4().hex}"
-        self.file_writer(self._clustered(rows)).save(unfinished)
-        reader = self.spark.read.schema(ddl(self.layout)).format(self.file_format).options(**self.options)
-        count = reader.load(folders.escape_glob(unfinished)).count()
+        draft, count = self.write_draft(rows)
         if count or not unless_empty:
-            self._finish_swap()
-            folders.move(self.spark, unfinished, f"{self.versions_folder}/committed")
-            self._finish_swap()
+            self.commit(draft)
         return count
 
-    def _finish_swap(self) -> None:
-        committed = f"{self.versions_folder}/committed"
-        if folders.exists(self.spark, committed):
-            if folders.exists(self.spark, self.location):
-                name = f"replaced-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-                folders.move(self.spark, self.location, f"{self.versions_folder}/{name}")
-            folders.move(self.spark, committed, self.location)
-            if self.spark.catalog.tableExists(self.name):
-                self.spark.catalog.refreshTable(self.name)
+    def _forget_files(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
 
     def clear(self) -> None:
         self.replace(no_rows(self.spark, self.layout))

@@ -72,6 +72,7 @@ def test_the_revenue_job_overwrites_one_parquet_file(spark, tmp_path):
     for _ in range(2):
         assert_same_rows(run_revenue_job(spark, str(sales), str(output)), [("Sur", 2500.0), ("Norte", 3800.0)])
         assert len(list(output.glob("*.parquet"))) == 1
+    assert len(list(tmp_path.glob("output_versions/replaced-*/*.parquet"))) == 1
 
 
 def test_the_revenue_job_finds_its_columns_in_each_header(spark, tmp_path):
