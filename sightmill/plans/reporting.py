@@ -16,7 +16,7 @@ from sightmill.plans.detection import stage_media
 from sightmill.plans.warehouse_load import (
     AppendReport,
     RefreshReport,
-    append_new_frames,
+    append_and_count,
     load_staging_folder,
     refresh_warehouse,
 )
@@ -48,7 +48,7 @@ def staging_to_reports(staged: DataFrame, table: ExternalTable) -> Reports:
 
 def append_to_reports(staged: DataFrame, table: ExternalTable) -> Reports:
     """Clean staged detections, append the frames that the warehouse lacks and report on all that it then holds."""
-    return Reports(append_new_frames(staged, table), table)
+    return Reports(append_and_count(staged, table), table)
 
 
 def media_to_reports(

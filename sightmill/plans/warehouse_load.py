@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,50 +30,69 @@ ONE_FILE_ROWS = 200_000
 
 
 @dataclass(frozen=True)
-class RefreshReport:
-    """What a refresh found in staging and what it left in the table."""
+class CleaningReport:
+    """What a load found in staging, and how many rows each rule ``removed``."""
 
     staged_rows: int
     missing_cells: int
     removed: dict[str, int]
+
+
+@dataclass(frozen=True)
+class RefreshReport(CleaningReport):
+    """What a refresh found in staging and what it left in the table."""
+
     loaded_rows: int
 
 
 @dataclass(frozen=True)
 class AppendReport:
-    """What an incremental load was offered, and the ``rows`` that it appended."""
+    """What an incremental load was offered, the ``rows`` that it appended and, if counted, its ``cleaning``."""
 
     offered: int
     appended: int
     rows: DataFrame
+    cleaning: CleaningReport | None = None
 
     @property
     def already_present(self) -> int:
         return self.offered - self.appended
 
 
+class _CountedCleaning:
+    """Clean ``rows`` whose staged rows are counted as they pass, so that they are read only once.
+
+    If part of them has to be read again after the loss of an executor, the report may count that part twice.
+    """
+
+    def __init__(self, staged: DataFrame, min_confidence: float) -> None:
+        self._counts = [
+            F.count("*").alias("staged_rows"),
+            F.zeroifnull(F.sum("_missing")).alias("missing_cells"),
+            *(F.count_if(F.col("_fault") == fault).alias(fault) for fault in row_rules()),
+        ]
+        verdicts = {"_fault": first_fault(min_confidence), "_missing": missing_cells(staged, [*STAGING])}
+        self._judged, self._passing = staged.withColumns(verdicts), Observation()
+        self.rows = clean_detections(self._judged.observe(self._passing, *self._counts), min_confidence)
+
+    def report(self, clean_rows: int) -> CleaningReport:
+        """The counts, once ``rows`` has been computed and found to have ``clean_rows`` rows."""
+        # Spark drops an observation together with a plan that it finds to be empty.
+        found = self._passing.get if clean_rows else self._judged.agg(*self._counts).first().asDict()
+        removed = {fault: found[fault] for fault in row_rules()}
+        removed[DUPLICATE] = found["staged_rows"] - sum(removed.values()) - clean_rows
+        return CleaningReport(found["staged_rows"], found["missing_cells"], removed)
+
+
 def refresh_warehouse(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> RefreshReport:
     """Replace the table's rows by the clean staged ones. If none is clean, or the write fails, the old rows stay.
 
-    The staged rows are read once, and counted as they pass. If part of them has to be read again after the loss of an
-    executor, the report may count that part twice; ``loaded_rows`` is always exact.
+    The staged rows are read once. After the loss of an executor the report may count some of them twice, but
+    ``loaded_rows`` is always exact.
     """
-    faults = list(row_rules())
-    counts = [
-        F.count("*").alias("staged_rows"),
-        F.zeroifnull(F.sum("_missing")).alias("missing_cells"),
-        *(F.count_if(F.col("_fault") == fault).alias(fault) for fault in faults),
-    ]
-    judged = staged.withColumns({"_fault": first_fault(min_confidence), "_missing": missing_cells(staged, [*STAGING])})
-    passing = Observation()
-    clean = clean_detections(judged.observe(passing, *counts), min_confidence)
-    loaded_rows = table.create().replace(clean, unless_empty=True)
-    # Spark drops an observation together with a plan that it finds to be empty.
-    found = passing.get if loaded_rows else judged.agg(*counts).first().asDict()
-
-    removed = {fault: found[fault] for fault in faults}
-    removed[DUPLICATE] = found["staged_rows"] - sum(removed.values()) - loaded_rows
-    report = RefreshReport(found["staged_rows"], found["missing_cells"], removed, loaded_rows)
+    cleaning = _CountedCleaning(staged, min_confidence)
+    loaded_rows = table.create().replace(cleaning.rows, unless_empty=True)
+    report = RefreshReport(**vars(cleaning.report(loaded_rows)), loaded_rows=loaded_rows)
     log.info("%s %s: %s", "Refreshed" if loaded_rows else "No clean rows for", table.name, report)
     return report
 
@@ -134,6 +153,15 @@ def append_new_frames(staged: DataFrame, table: ExternalTable, min_confidence: f
     return append_unseen(clean_detections(staged, min_confidence), table, FRAME_KEY)
 
 
+def append_and_count(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> AppendReport:
+    """``append_new_frames`` that also reports the missing cells and the rows that each rule removed."""
+    cleaning = _CountedCleaning(staged, min_confidence)
+    load = append_unseen(cleaning.rows, table, FRAME_KEY)
+    report = replace(load, cleaning=cleaning.report(load.offered))
+    log.info("%s: %s", table.name, report.cleaning)
+    return report
+
+
 def merge_new_boxes(staged: DataFrame, table: ExternalTable, min_confidence: float = MIN_CONFIDENCE) -> AppendReport:
     """Append every clean box that the table lacks. Running it again completes a half-finished write."""
     return append_unseen(clean_detections(staged, min_confidence), table, BOX_KEY)

@@ -114,6 +114,16 @@ def test_appending_skips_loaded_frames_and_a_second_run_adds_nothing(spark, ware
     assert first.rows.count() == 2
 
 
+def test_appending_with_reports_counts_what_each_rule_removed(spark, warehouse):
+    rows = staged(spark, sighting(0), sighting(1), sighting(1), sighting(2, confidence=0.1), sighting(3, x_min=None))
+    removed = {"null_keys": 1, "invalid_box": 0, "confidence_range": 0, "low_confidence": 1, "duplicate": 1}
+    for appended in (1, 0):
+        result = reporting.append_to_reports(rows, warehouse)
+        assert (result.load.offered, result.load.appended) == (2, appended)
+        assert result.load.cleaning == warehouse_load.CleaningReport(5, 5 * 11 + 1, removed)
+    assert tuples(result.by_name()["people_per_video"]) == [("Clip 1.mp4", 2)]
+
+
 def test_merging_completes_a_half_loaded_frame(spark, warehouse):
     rows = staged(spark, sighting(0, confidence=0.6), sighting(0, **OTHER_BOX))
     assert [warehouse_load.merge_new_boxes(rows, warehouse).appended for _ in range(2)] == [1, 0]
