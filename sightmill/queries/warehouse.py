@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sightmill.plans import reporting, warehouse_load, windowed_load
+from sightmill.plans import repair, reporting, warehouse_load, windowed_load
 from sightmill.queries.cleaning import CLEAN_DETECTIONS_SQL, cleaned_sql, same_box_sql
 from sightmill.queries.files import STAGED_LINES_SQL, folder_lines
 from sightmill.queries.reports import stacked_reports_sql
@@ -95,3 +95,19 @@ SELECT time_window_10s, (row_number() OVER in_time)::INT AS batch_no, count(*) A
     ((SELECT count(*) FROM warehouse_objects) + sum(count(*)) OVER in_time)::BIGINT AS table_rows
 FROM ({APPEND_WAREHOUSE_SQL}) GROUP BY time_window_10s
 WINDOW in_time AS (ORDER BY time_window_10s NULLS LAST)"""
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the earliest row of every box that is stored twice, merge the files, and return the whole table."""
+    table = warehouse_copy(spark, data_dir)
+    repair.repair_warehouse(spark, table.location)
+    return table.read()
+
+
+REPAIR_WAREHOUSE_SQL = """
+SELECT * FROM warehouse_objects
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY source_type, source_id, frame_number, class_id, x_min, y_min, x_max, y_max
+    ORDER BY ingestion_date, timestamp_sec, detection_id, class_name, confidence, width, height, area_pixels,
+        frame_width, frame_height, bbox_area_ratio, center_x, center_y, center_x_norm, center_y_norm, position_region,
+        dominant_color_name, dom_r, dom_g, dom_b, is_large_object, is_high_conf, time_window_10s)"""

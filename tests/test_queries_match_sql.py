@@ -44,6 +44,7 @@ STATEMENTS = {
     warehouse.staging_to_reports: warehouse.STAGING_TO_REPORTS_SQL,
     warehouse.append_warehouse: warehouse.APPEND_WAREHOUSE_SQL,
     warehouse.append_to_reports: warehouse.APPEND_TO_REPORTS_SQL,
+    warehouse.repair_warehouse: warehouse.REPAIR_WAREHOUSE_SQL,
     warehouse.merge_new_boxes: warehouse.MERGE_NEW_BOXES_SQL,
     warehouse.load_by_time_window: warehouse.LOAD_BY_TIME_WINDOW_SQL,
     reports.objects_per_class: reports.OBJECTS_PER_CLASS_SQL,
