@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Weights of blue, green and red in a grey level, in thousandths.
-_GREY_WEIGHTS = np.array([114, 587, 299], np.int32)
+# Weights of blue, green and red in a grey level, in thousandths. Their sums stay under 2**24, so 32-bit floats hold
+# them exactly, and NumPy multiplies those much faster than integers.
+_GREY_WEIGHTS = np.array([114, 587, 299], np.float32)
 
 _BAND_VALUES = 60_000
 
@@ -70,7 +71,7 @@ def letterbox(frame: np.ndarray, side: int) -> tuple[np.ndarray, tuple[int, int,
 
 
 def to_grey(frame: np.ndarray) -> np.ndarray:
-    return ((frame @ _GREY_WEIGHTS + 500) // 1000).astype(np.uint8)
+    return (((frame.astype(np.float32) @ _GREY_WEIGHTS).astype(np.int32) + 500) // 1000).astype(np.uint8)
 
 
 def crop(frame: np.ndarray, x_min: int, y_min: int, x_max: int, y_max: int) -> np.ndarray:

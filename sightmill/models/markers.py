@@ -12,7 +12,7 @@ from itertools import product
 
 import numpy as np
 
-from sightmill.models import Detector, FaceModels, PoseModel
+from sightmill.models import Detector, FaceModels, PoseModel, RegionFinder
 
 CLASS_COUNT = 80
 _BACKGROUND = -1
@@ -94,21 +94,27 @@ def load_pose_model() -> PoseModel:
     return poses
 
 
-def load_face_models() -> FaceModels:
-    """A face at the top of each shape that differs from the background, with eyes and a smile at set places."""
+def load_face_finder() -> RegionFinder:
+    """A face at the top of each shape that differs from the background."""
 
     def faces(grey: np.ndarray) -> Iterator[tuple]:
         for x1, y1, x2, y2, fill in _side_by_side(grey != np.bincount(grey.ravel()).argmax().astype(grey.dtype)):
             side = min(x2 - x1, y2 - y1)
             yield x1, y1, side, side, 5 * fill
 
+    return faces
+
+
+def load_face_models() -> FaceModels:
+    """The faces of ``load_face_finder``, with eyes and a smile at set places."""
+
     def parts(face: np.ndarray, *eighths: tuple[int, int, int, int]) -> Iterator[tuple]:
         for x, y, w, h in np.array(eighths) * (min(face.shape) // 8):
             if w:
                 yield x, y, w, h, face[y, x] / 64
 
     return FaceModels(
-        face=faces,
+        face=load_face_finder(),
         eye=lambda face: parts(face, (1, 2, 2, 1), (5, 2, 2, 1)),
         smile=lambda face: parts(face, (2, 5, 4, 1)),
     )

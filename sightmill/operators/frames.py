@@ -72,17 +72,19 @@ def map_camera_frames(
     keep: Sequence[str] = (),
     devices: DataFrame | None = None,
     bulky: bool = False,
+    listed_only: bool = True,
 ) -> DataFrame:
     """``map_frames`` over the ``png`` of each camera ``frame_id``, once however often it was delivered.
 
     Repeats are removed from the results, so no picture is shuffled, unless the results are ``bulky`` and the
-    pictures are the smaller. With a table of ``devices``, only their frames count, its columns can be inputs,
-    and each task gets its frames device by device.
+    pictures are the smaller. The columns of a table of ``devices`` can be inputs, and each task then gets its frames
+    device by device. The frames of other devices are left out if ``listed_only``, and otherwise get nulls.
     """
     key = ["frame_id"]
     pictures = fill_cores(frames.dropDuplicates(key) if bulky else frames, scan=frames)
     if devices is not None:
-        pictures = pictures.join(broadcast_if_small(devices), "dispositivo").sortWithinPartitions("dispositivo")
+        how = "inner" if listed_only else "left"
+        pictures = pictures.join(broadcast_if_small(devices), "dispositivo", how).sortWithinPartitions("dispositivo")
     pictures = pictures.withColumnRenamed("png", "picture")
     mapped = map_frames(pictures, [*key, *keep], outputs, load_step, inputs, thin_by=key)
     return mapped if bulky else mapped.dropDuplicates(key)

@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sightmill.imaging.decoders import PNG, Decoder
-from sightmill.imaging.pixels import box_color, crop, letterbox, resize, to_grey
-from sightmill.models import Detector, FaceModels, PoseModel
+from sightmill.imaging.pixels import box_color, crop, letterbox, resize, resize_into, to_grey
+from sightmill.models import Detector, FaceModels, PoseModel, RegionFinder
 from sightmill.operators.frames import LoadStep, map_camera_frames, map_frames
-from sightmill.operators.preparation import POSE_SIDE, map_masked_frames
+from sightmill.operators.preparation import POSE_SIDE, map_masked_frames, zone_masks
 from sightmill.schemas import BOXES, CAMERA_HEIGHT, CAMERA_WIDTH, FACES, POSES
 
 COLORS = "array<struct<dom_r:int,dom_g:int,dom_b:int>>"
+FACE_BOXES = "array<struct<x:int,y:int,w:int,h:int,weight:double>>"
 
 _CAPTURE = ("dispositivo", "run_id", "frame_number", "captured_at")
 
@@ -93,7 +94,7 @@ def detect_poses(frames: DataFrame, load_model: Callable[[], PoseModel], side: i
 
 
 def _faces(models: FaceModels, frame: np.ndarray) -> tuple:
-    grey = resize(to_grey(frame), CAMERA_WIDTH, CAMERA_HEIGHT)
+    grey = to_grey(resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT))
 
     def with_parts(x: int, y: int, w: int, h: int, weight: float) -> tuple:
         face = crop(grey, x, y, x + w, y + h)
@@ -131,3 +132,43 @@ def detect_scenes(
         return step
 
     return map_camera_frames(frames, {"boxes": BOXES, "poses": POSES, "faces": FACES}, load_step, keep=_CAPTURE)
+
+
+def _faces_from_dark_to_light(find_faces: RegionFinder, grey: np.ndarray) -> list[tuple]:
+    def shade(face: tuple) -> tuple:
+        x, y, w, h, _ = face
+        return crop(grey, x, y, x + w, y + h).mean(), x, y, w, h
+
+    return sorted(_regions(find_faces(grey)), key=shade)
+
+
+def detect_zone_scenes(
+    frames: DataFrame,
+    zones: DataFrame,
+    load_detector: Callable[[], Detector],
+    load_pose_model: Callable[[], PoseModel],
+    load_face_finder: Callable[[], RegionFinder],
+) -> DataFrame:
+    """All that a zone camera looks for in each frame, which is read and decoded only once.
+
+    The ``boxes`` are those of ``detect_in_zones``, and none for a device without a zone. The ``poses`` are those of
+    ``detect_poses``. The ``faces`` are sought in the whole stretched frame, without their parts, and listed by the mean
+    grey of their box, then from the left.
+    """
+
+    def load_step() -> Callable[..., tuple]:
+        detector, pose_model, find_faces = load_detector(), load_pose_model(), load_face_finder()
+        mask_of, canvas = zone_masks(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
+
+        def step(frame: np.ndarray, vertices: list[dict] | None) -> tuple:
+            stretched = resize_into(frame, canvas)
+            faces, boxes = _faces_from_dark_to_light(find_faces, to_grey(stretched)), []
+            if vertices:
+                stretched &= mask_of(vertices)[0]
+                boxes = _boxes(detector(stretched))
+            return boxes, *_poses(pose_model, frame), faces
+
+        return step
+
+    outputs, polygons = {"boxes": BOXES, "poses": POSES, "faces": FACE_BOXES}, zones.select("dispositivo", "vertices")
+    return map_camera_frames(frames, outputs, load_step, ["vertices"], _CAPTURE, polygons, listed_only=False)

@@ -57,8 +57,8 @@ def _candidates(frames: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_candidates(frames: DataFrame) -> DataFrame:
-    return _candidates(frames.where(F.size("poses") > 0).select("frame_id", "poses").dropDuplicates(["frame_id"]))
+def _distinct_frames(frames: DataFrame) -> DataFrame:
+    return frames.where(F.size("poses") > 0).select("frame_id", "poses").dropDuplicates(["frame_id"])
 
 
 def candidate_keypoints(distinct_frames: DataFrame) -> DataFrame:
@@ -73,11 +73,11 @@ def candidate_keypoints(distinct_frames: DataFrame) -> DataFrame:
     )
 
 
-def visible_keypoints(frames: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def flatten_keypoints(distinct_frames: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per keypoint that scores above the threshold."""
     point = _keypoint(F.col("pose"), F.col("keypoint_no"), min_score)
     return (
-        _distinct_candidates(frames)
+        _candidates(distinct_frames)
         .withColumn("keypoint_no", F.explode(_numbers()))
         .where(point.is_visible)
         .select(
@@ -91,6 +91,11 @@ def visible_keypoints(frames: DataFrame, min_score: float = MIN_SCORE) -> DataFr
     )
 
 
+def visible_keypoints(frames: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """``flatten_keypoints`` for recorded camera frames, of which each counts once."""
+    return flatten_keypoints(_distinct_frames(frames), min_score)
+
+
 def skeleton_edges(frames: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per limb whose two ends are both visible."""
     limbs = F.array(
@@ -98,7 +103,7 @@ def skeleton_edges(frames: DataFrame, min_score: float = MIN_SCORE) -> DataFrame
     )
     start, end = (_keypoint(F.col("pose"), F.col(name), min_score) for name in ("from_keypoint", "to_keypoint"))
     return (
-        _distinct_candidates(frames)
+        _candidates(_distinct_frames(frames))
         .select("*", F.inline(limbs))
         .where(start.is_visible & end.is_visible)
         .withColumns({"from_x": start.x, "from_y": start.y, "to_x": end.x, "to_y": end.y})

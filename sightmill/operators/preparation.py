@@ -25,6 +25,20 @@ _MEANS = {"mean_b": "double", "mean_g": "double", "mean_r": "double"}
 _KEY = ["frame_id"]
 
 
+def zone_masks() -> Callable[[list[dict]], tuple[np.ndarray, int]]:
+    """A function from a zone's vertices to its bit mask at the camera's size, and the number of pixels that it keeps.
+
+    It remembers the last mask. Frames come device by device, so a task builds each only once.
+    """
+
+    @lru_cache(maxsize=1)
+    def mask_of(polygon: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, int]:
+        inside = polygon_mask(polygon, CAMERA_WIDTH, CAMERA_HEIGHT)
+        return np.dstack([inside * np.uint8(255)] * 3), int(np.count_nonzero(inside))
+
+    return lambda vertices: mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
+
+
 def map_masked_frames(
     frames: DataFrame,
     zones: DataFrame,
@@ -40,16 +54,10 @@ def map_masked_frames(
 
     def load_masking_step() -> Callable[..., tuple]:
         # Fresh memory for every frame would cost as much as the resizing itself.
-        step, canvas = load_step(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
-
-        # Frames come device by device, so a task builds each mask only once.
-        @lru_cache(maxsize=1)
-        def mask_of(polygon: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, int]:
-            inside = polygon_mask(polygon, CAMERA_WIDTH, CAMERA_HEIGHT)
-            return np.dstack([inside * np.uint8(255)] * 3), int(np.count_nonzero(inside))
+        step, mask_of, canvas = load_step(), zone_masks(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
 
         def masking_step(frame: np.ndarray, vertices: list[dict]) -> tuple:
-            mask, kept = mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
+            mask, kept = mask_of(vertices)
             stretched = resize_into(frame, canvas)
             stretched &= mask
             return kept, *step(stretched)

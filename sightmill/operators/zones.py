@@ -34,7 +34,7 @@ def _is_watched(box: Column) -> Column:
     return box.class_id.isin(*ZONE_LABELS) & has_finite_corners(box)
 
 
-def _sightings(frames: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_sightings(frames: DataFrame, zones: DataFrame) -> DataFrame:
     """Every watched box whose centre is in its zone, as often as its frame was delivered."""
     box = F.col("box")
     corners = Box.truncated(box)
@@ -60,7 +60,7 @@ def in_zone_objects(frames: DataFrame, zones: DataFrame) -> DataFrame:
     Frames delivered twice are removed at the end, when only a few narrow rows are left to shuffle.
     """
     return (
-        _sightings(frames, zones)
+        zone_sightings(frames, zones)
         .select("frame_id", "box_no", "dispositivo", "zonainteres", "label", "center_x", "center_y", "is_infraction")
         .distinct()
     )
@@ -71,7 +71,7 @@ def first_infractions(frames: DataFrame, zones: DataFrame, evidence_prefix: str
 
     Besides the ``INFRACTION_COLUMNS``, the rows have their frame's ``frame_number`` and ``captured_at``.
     """
-    sightings = _sightings(frames, zones).where("is_infraction").withColumnRenamed("label", "tipoinfraccion")
+    sightings = zone_sightings(frames, zones).where("is_infraction").withColumnRenamed("label", "tipoinfraccion")
     time = format_event_time(F.col("captured_at"))
     file_name = F.concat("tipoinfraccion", F.lit("_infraccion_"), F.translate(time, " :", "_-"), F.lit(".jpg"))
     return (

@@ -6,12 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sightmill.models import Detector
+from sightmill.models import Detector, PoseModel, RegionFinder
+from sightmill.operators.findings import scene_findings
 from sightmill.operators.frames import sift
-from sightmill.operators.inference import detect_in_zones
+from sightmill.operators.inference import detect_in_zones, detect_zone_scenes
 from sightmill.operators.relational import Sifted, checkpointed
 from sightmill.operators.zones import INFRACTION_COLUMNS, evidence_frames, first_infractions
-from sightmill.sources.events import append_event_log
+from sightmill.sources.events import log_new_events
 from sightmill.sources.tables import append_missing
 
 
@@ -23,11 +24,11 @@ def store_evidence(frames: DataFrame, infractions: DataFrame, folder: str) -> Da
 def _record(infractions: DataFrame, frames: DataFrame, event_log: str, evidence_folder: str) -> DataFrame:
     """Evidence is written first, so that no logged event is ever without its picture.
 
-    Running the same frames again logs their events again; the event loader sends each only once.
+    Running the same frames again adds neither events nor evidence.
     """
     infractions = checkpointed(infractions)
     store_evidence(frames, infractions, evidence_folder)
-    append_event_log(infractions, event_log)
+    log_new_events(infractions, event_log)
     return infractions.select(*INFRACTION_COLUMNS)
 
 
@@ -45,3 +46,22 @@ def monitor_zone_pictures(
     """
     detected, unreadable = sift(checkpointed(detect_in_zones(frames, zones, load_model)), ["frame_id"])
     return Sifted(_record(first_infractions(detected, zones), frames, event_log, evidence_folder), unreadable)
+
+
+def analyze_frames(
+    frames: DataFrame,
+    zones: DataFrame,
+    event_log: str,
+    evidence_folder: str,
+    load_detector: Callable[[], Detector],
+    load_pose_model: Callable[[], PoseModel],
+    load_face_finder: Callable[[], RegionFinder],
+) -> Sifted:
+    """``monitor_zone_pictures`` that finds faces and poses too, from the same decoding of each frame.
+
+    Returns the ``scene_findings`` and the frames that could not be read.
+    """
+    detected = detect_zone_scenes(frames, zones, load_detector, load_pose_model, load_face_finder)
+    scenes, unreadable = sift(checkpointed(detected), ["frame_id"])
+    _record(first_infractions(scenes, zones), frames, event_log, evidence_folder)
+    return Sifted(scene_findings(scenes, zones), unreadable)

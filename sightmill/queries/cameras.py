@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightmill.models import markers
 from sightmill.operators import faces, inference, poses, preparation, zones
-from sightmill.plans.zone_monitor import monitor_zone_pictures, monitor_zones, store_evidence
+from sightmill.plans.zone_monitor import analyze_frames, monitor_zone_pictures, monitor_zones, store_evidence
 from sightmill.queries.boxes import ZONE_LABEL_SQL, whole_pixel_boxes_sql
 from sightmill.sources.dataset import read_table
 from sightmill.sources.folders import scratch_folder
@@ -83,6 +83,13 @@ def frames_to_infractions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).rows
 
 
+def analyze_camera_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The in-zone objects, faces and keypoints of every frame, from one pass that also logs the infractions."""
+    folder = scratch_folder(spark)
+    models = markers.load_resized_detector, markers.load_pose_model, markers.load_face_finder
+    return analyze_frames(*_frames_and_zones(spark, data_dir), f"{folder}/log", f"{folder}/evidence", *models).rows
+
+
 def visible_keypoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible body keypoints of the recorded poses, in frame pixels."""
     return poses.visible_keypoints(_frames(spark, data_dir))

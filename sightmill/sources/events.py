@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.operators.infractions import portable_paths
-from sightmill.operators.relational import Sifted
+from sightmill.operators.relational import Sifted, absent_from, checkpointed, counted_checkpoint
 from sightmill.schemas import EVENTS, ddl
+from sightmill.sources import folders
 from sightmill.sources.csv_files import HEADED_CSV, bind_by_header, read_lines
 
 
@@ -48,3 +49,15 @@ def read_event_log(spark: SparkSession, path: str, file_format: str = "csv") ->
 def append_event_log(events: DataFrame, folder: str) -> None:
     """Add events to a CSV log, which is created with its header if it is absent."""
     events.select(*EVENTS).write.mode("append").options(**HEADED_CSV).csv(folder)
+
+
+def log_new_events(events: DataFrame, folder: str) -> None:
+    """``append_event_log`` for the events that the log lacks. In a log, an empty text is the same as null."""
+    spark = events.sparkSession
+    if folders.exists(spark, folder):
+        reader = spark.read.schema(ddl(EVENTS)).options(**HEADED_CSV, multiLine=True)
+        events, count = counted_checkpoint(events.select(*(F.nullif(name, F.lit("")).alias(name) for name in EVENTS)))
+        events = checkpointed(absent_from(events, reader.csv(folders.escape_glob(folder)), list(EVENTS), count))
+        if events.isEmpty():
+            return
+    append_event_log(events, folder)
