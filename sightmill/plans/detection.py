@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +43,42 @@ def read_media(
     decoder: Decoder,
     fps: float = DEFAULT_FPS,
     frame_rates: DataFrame | None = None,
+    only: Sequence[str] = (),
 ) -> DataFrame:
-    """A folder's files in the form that a decoder takes. Videos not listed in ``frame_rates`` run at ``fps``."""
-    if source_type == "image":
-        return read_bitmap_folder(spark, folder) if decoder is BITMAP else read_media_folder(spark, folder, "image")
+    """A folder's files, or ``only`` some, as a decoder takes them. Videos not in ``frame_rates`` run at ``fps``."""
     if decoder is BITMAP:
-        raise ValueError("Java decodes only images; videos need a decoder of their own")
-    videos = read_png_videos(spark, folder, fps) if decoder is PNG else read_media_folder(spark, folder, "video", fps)
-    return videos if frame_rates is None else with_frame_rates(videos, frame_rates)
+        if source_type != "image":
+            raise ValueError("Java decodes only images; videos need a decoder of their own")
+        return read_bitmap_folder(spark, folder, only)
+    if source_type == "video" and decoder is PNG:
+        files = read_png_videos(spark, folder, fps, only)
+    else:
+        files = read_media_folder(spark, folder, source_type, fps, only)
+    return files if frame_rates is None or source_type == "image" else with_frame_rates(files, frame_rates)
+
+
+def measure_media(
+    files: DataFrame, source_type: str, classes: DataFrame, load_model: Callable[[], Detector], decoder: Decoder
+) -> DataFrame:
+    """The allowed boxes and their colours in every frame of the images or videos, and a row per unreadable file.
+
+    The model is the costly step. The result is checkpointed, so this is the only time that it runs.
+    """
+    if source_type not in MEDIA_TYPES:
+        raise ValueError(f"Only image and video files can be staged, not {source_type!r}")
+    frames = media_frames(files, decoder, [source_type])
+    return end_at_damage(detect_and_measure(frames, MEDIA_FRAME, load_model, allowed_class_ids(classes), decoder))
+
+
+def stage_measured(
+    measured: DataFrame, classes: DataFrame, staging_folder: str, name: str, run_time: datetime
+) -> DataFrame:
+    """Stage the result of ``measure_media`` under a name, and return the rows with their ``file_path``."""
+    readable = sift(measured, ["file_path"]).rows
+    dated = with_source_columns(readable).withColumn("ingestion_date", F.lit(f"{run_time:%Y-%m-%d}"))
+    detections = staging_rows(dated, classes, "file_path", "box_no")
+    write_staging(detections, staging_folder, name, ("file_path", "frame_number", "box_no"))
+    return detections
 
 
 def stage_media(
@@ -67,19 +95,10 @@ def stage_media(
     Returns the staged rows and the files that could not be read. Lines are written in the order of their
     files' paths, so that cleaning always keeps the same row when files of one name give the same box.
     """
-    if source_type not in MEDIA_TYPES:
-        raise ValueError(f"Only image and video files can be staged, not {source_type!r}")
     run_time = run_time or datetime.now()
-    frames = media_frames(files, decoder, [source_type])
-    # The model is the costly step, and this is the only time that it runs.
-    measured = end_at_damage(detect_and_measure(frames, MEDIA_FRAME, load_model, allowed_class_ids(classes), decoder))
-    readable, unreadable = sift(measured, ["file_path"])
-
-    order = ("file_path", "frame_number", "box_no")
-    dated = with_source_columns(readable).withColumn("ingestion_date", F.lit(f"{run_time:%Y-%m-%d}"))
-    detections = staging_rows(dated, classes, "file_path", "box_no")
-    name = run_name(run_time)
-    write_staging(detections, staging_folder, name, order)
+    measured, name = measure_media(files, source_type, classes, load_model, decoder), run_name(run_time)
+    detections = stage_measured(measured, classes, staging_folder, name, run_time)
+    unreadable = sift(measured, ["file_path"]).set_aside
     set_unreadable_aside(unreadable, staging_folder, name)
     return Sifted(detections.select(*STAGING), unreadable)
 

@@ -8,15 +8,16 @@ from sightmill.models.markers import load_detector
 from sightmill.queries.cameras import DISTINCT_FRAMES_SQL, IN_ZONE_OBJECTS_SQL
 from sightmill.queries.cleaning import FAULT_SQL, warehouse_rows_sql
 from sightmill.queries.infractions import ledger_copy
+from sightmill.queries.media import RUN_TIME
 from sightmill.queries.warehouse import warehouse_copy
-from sightmill.schemas import CAMERA_FRAMES, EVENTS, STAGED_LINES, STAGING, WAREHOUSE, ddl
+from sightmill.schemas import CAMERA_FRAMES, EVENTS, MEDIA_FILES, STAGED_LINES, STAGING, WAREHOUSE, ddl
 from sightmill.sources.csv_files import HEADED_CSV
 from sightmill.sources.dataset import read_table, table_path
 from sightmill.sources.events import read_event_log
 from sightmill.sources.folders import make_folder, scratch_folder
 from sightmill.sources.staging import restore_line_breaks
 from sightmill.sources.tables import event_table
-from sightmill.streaming import camera, infractions, warehouse, zones
+from sightmill.streaming import camera, infractions, media, warehouse, zones
 from sightmill.streaming.runtime import UNTIL_CAUGHT_UP, read_landed
 
 
@@ -48,6 +49,16 @@ def stream_camera_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_line_breaks(spark.read.schema(ddl(STAGING)).options(**HEADED_CSV).csv(staging))
 
 
+def stream_media_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage each image and video as it lands, and return the record of the files with what each added."""
+    folder = scratch_folder(spark)
+    classes = read_table(spark, data_dir, "object_classes")
+    ingest = media.MediaIngest(classes, load_detector, f"{folder}/staging", f"{folder}/record", RUN_TIME)
+    files = read_landed(spark, table_path(data_dir, "media_files"), MEDIA_FILES)
+    media.start_media_ingest(files, ingest, f"{folder}/checkpoint", trigger=UNTIL_CAUGHT_UP).awaitTermination()
+    return media.read_processed_files(spark, ingest.record_folder)
+
+
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that the stream of staged detections adds to a copy of the warehouse."""
     added, checkpoint = _output_and_checkpoint(spark)

@@ -148,4 +148,13 @@ DETECTOR_FRAMES: Layout = {
 
 MEDIA_FILES: Layout = {"file_path": "string", "source_type": "string", "fps": "double", "file_bytes": "binary"}
 
+PROCESSED_FILES: Layout = {
+    "file_path": "string",
+    "source_type": "string",
+    "frame_count": "bigint",
+    "staged_rows": "bigint",
+    "frames_with_objects": "bigint",
+    "last_object_sec": "double",
+}
+
 CSV_LINES: Layout = {"file_path": "string", "line_no": "int", "folder": "string", "line_text": "string"}

@@ -1,17 +1,27 @@
-"""Folders of images and videos as tables of files or of frames."""
+"""Folders of images and videos as tables of files or of frames.
+
+Every reader takes all files of its folder, or ``only`` those with some full paths.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightmill.functions.text import path_from_uri, source_name
 from sightmill.imaging import png
 from sightmill.operators.relational import broadcast_if_small, checkpointed, stack
+from sightmill.schemas import Layout
 from sightmill.sources.csv_files import number_lines, raw_lines
+from sightmill.sources.folders import escape_glob
 
 DEFAULT_FPS = 30.0
 
+# The columns of Spark's binaryFile source.
+BINARY_FILES: Layout = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+
 
 def _source(source_type: str, fps: float | None) -> tuple[Column, Column]:
     rate = F.lit(fps if source_type == "video" else None).cast("double")
@@ -22,23 +32,30 @@ def _path(uri: Column) -> Column:
     return F.replace(path_from_uri(uri), F.lit(":///"), F.lit(":/")).alias("file_path")
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def _paths(folder: str, only: Sequence[str]) -> list[str]:
+    return [escape_glob(path) for path in only or [folder]]
+
+
+def empty_files(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
     """The ``file_path`` of each file of no bytes. Spark lists these, but gives them no row."""
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").load(_paths(folder, only))
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string").select(_path(F.col("uri")))
     return checkpointed(listed.join(files, listed["file_path"] == files["path"], "left_anti").hint("rebalance"))
 
 
-def read_media_folder(spark: SparkSession, folder: str, source_type: str, fps: float = DEFAULT_FPS) -> DataFrame:
+def read_media_folder(
+    spark: SparkSession, folder: str, source_type: str, fps: float = DEFAULT_FPS, only: Sequence[str] = ()
+) -> DataFrame:
     """One row per file in a folder of type ``image`` or ``video``, whatever its extension.
 
     An empty file has null bytes. ``fps`` applies to all videos of the folder; see ``with_frame_rates``.
     """
-    files = spark.read.format("binaryFile").load(folder).selectExpr("path AS file_path", "content AS file_bytes")
-    return stack([files, _empty_files(spark, folder)]).select("file_path", *_source(source_type, fps), "file_bytes")
+    files = spark.read.format("binaryFile").load(_paths(folder, only))
+    files = stack([files.selectExpr("path AS file_path", "content AS file_bytes"), empty_files(spark, folder, only)])
+    return files.select("file_path", *_source(source_type, fps), "file_bytes")
 
 
-def read_bitmap_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_bitmap_folder(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
     """A folder of JPEG, PNG, BMP or GIF images, decoded by Spark's image source for the ``BITMAP`` decoder.
 
     It needs no codec in Python. A file that is empty, or that Java cannot read, gets null bytes.
@@ -46,18 +63,18 @@ def read_bitmap_folder(spark: SparkSession, folder: str) -> DataFrame:
     image = F.col("image")
     shape = F.format_string("%d %d %d\n", image.height, image.width, image.nChannels).cast("binary")
     bitmap = F.when(image.height > 0, F.concat(shape, image.data)).alias("file_bytes")
-    files = spark.read.format("image").load(folder).select(_path(image.origin), bitmap)
-    return stack([files, _empty_files(spark, folder)]).select("file_path", *_source("image", None), "file_bytes")
+    files = spark.read.format("image").load(_paths(folder, only)).select(_path(image.origin), bitmap)
+    return stack([files, empty_files(spark, folder, only)]).select("file_path", *_source("image", None), "file_bytes")
 
 
-def read_png_videos(spark: SparkSession, folder: str, fps: float = DEFAULT_FPS) -> DataFrame:
+def read_png_videos(spark: SparkSession, folder: str, fps: float = DEFAULT_FPS, only: Sequence[str] = ()) -> DataFrame:
     """One ``picture`` per ``frame_number`` of a folder of videos that are PNG files laid end to end.
 
     The files are read like text whose lines end in the last chunk of a PNG file. So Spark splits a video of any size
     between tasks, and no row holds more than a frame. The first piece that is not followed by a whole last chunk gets
     a null picture, and so does an empty file, which ends the video when it is decoded.
     """
-    pieces = number_lines(raw_lines(spark.read.text(folder, lineSep=png.END_CHUNK.decode()), folder))
+    pieces = number_lines(raw_lines(spark.read.text(_paths(folder, only), lineSep=png.END_CHUNK.decode()), folder))
     number, data = (F.col("line_no") - 1).cast("int"), F.col("line_text").cast("binary")
     lacks_checksum = (number > 0) & ~F.startswith(data, F.lit(png.END_CHECKSUM))
     unfinished = F.least(F.max(number), F.min(F.when(lacks_checksum, number - 1)))
@@ -70,7 +87,7 @@ def read_png_videos(spark: SparkSession, folder: str, fps: float = DEFAULT_FPS)
         .where(number <= F.col("unfinished"))
         .select("file_path", number.alias("frame_number"), picture.alias("picture"))
     )
-    empty = _empty_files(spark, folder).withColumn("frame_number", F.lit(0))
+    empty = empty_files(spark, folder, only).withColumn("frame_number", F.lit(0))
     return stack([frames, empty]).select("file_path", *_source("video", fps), "frame_number", "picture")
 
 

@@ -21,6 +21,9 @@ UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 BATCH_BYTES = 64 * 2**30
 
+# Spark would otherwise pass over a file whose time is more than a week before that of the newest one.
+_ANY_FILE_AGE = "100000d"
+
 # Streams that accept rows of any age never forget a key, so their state must not live on the JVM heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,9 +39,10 @@ def read_landed(
 ) -> DataFrame:
     """Stream the files that land in a folder, or a single file, with a declared schema.
 
-    A file is read once, so producers must add files and never append to one. A backlog is worked off in
-    batches of ``BATCH_BYTES`` unless the options set a limit of their own.
+    A file is read once, however old it is, so producers must add files and never append to one. A backlog is worked
+    off in batches of ``BATCH_BYTES`` unless the options set a limit of their own.
     """
+    options.setdefault("maxFileAge", _ANY_FILE_AGE)
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
     # The source insists that a plain path is a folder, but takes a pattern that matches either.
