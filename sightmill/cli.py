@@ -10,10 +10,12 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sightmill.imaging.decoders import PNG
 from sightmill.models import Detector
 from sightmill.models.onnx import OnnxDetector
 from sightmill.operators.reports import REPORTS, report_suite
 from sightmill.plans import detection, event_load, reporting, revenue, warehouse_load, windowed_load, zone_monitor
+from sightmill.plans.repair import repair_warehouse
 from sightmill.profiling.columns import numeric_columns, text_columns
 from sightmill.profiling.frequencies import describe_categorical
 from sightmill.profiling.overview import duplicate_rows, profile_table
@@ -26,6 +28,7 @@ from sightmill.sources.events import log_options
 from sightmill.sources.staging import read_staging
 from sightmill.sources.tables import event_table, warehouse_table
 from sightmill.streaming.infractions import start_infraction_load
+from sightmill.streaming.media import MediaIngest, watch_media_folders
 from sightmill.streaming.runtime import read_landed
 from sightmill.streaming.warehouse import start_staging_folder_load
 
@@ -38,10 +41,15 @@ def _model_loader(text: str) -> Callable[[], Detector]:
 
 _OPTIONS = {
     "input": {"help": "the folder to read"},
+    "images": {"help": "the folder in which photos land"},
+    "videos": {"help": "the folder in which videos land"},
+    "record": {"help": "the folder of the record of processed files"},
     "output": {"help": "the folder to write the result to, as Parquet"},
     "staging": {"help": "the folder of staging CSV files"},
     "table": {"help": "the folder of the table's files"},
     "model": {"type": _model_loader, "help": "an .onnx file, or the function that loads a model, as module:name"},
+    "poses": {"type": resolve_name, "help": "the function that loads a pose model, as module:name"},
+    "faces": {"type": resolve_name, "help": "the function that loads a face finder, as module:name"},
     "decoder": {"type": resolve_name, "help": "the decoder, as module:name (default: Java for images, else PNG)"},
     "classes": {"help": "a Parquet class table (default: 27 common COCO classes)"},
     "fps": {"type": float, "default": detection.DEFAULT_FPS, "help": "frames per second of the videos"},
@@ -85,6 +93,13 @@ def stage(spark: SparkSession, args: Namespace) -> None:
         run.awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep staging the objects of the photos and videos that land in two folders, each file once."""
+    ingest = MediaIngest(_classes(spark, args), args.model, args.staging, args.record)
+    inputs = args.images, args.videos, ingest, args.checkpoint, args.decoder or PNG
+    watch_media_folders(*inputs, fps=args.fps, frame_rates=_frame_rates(spark, args)).awaitTermination()
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's rows by the clean rows of the staging folder."""
     warehouse_load.load_staging_folder(spark, args.staging, args.table)
@@ -109,6 +124,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         warehouse_load.merge_new_boxes(_staged(spark, args), table)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the surplus rows of boxes that are stored twice, and merge the warehouse's small files."""
+    repair_warehouse(spark, args.table)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the standard reports on the warehouse."""
     reports = report_suite(warehouse_table(spark, args.table).create().read())
@@ -134,6 +154,13 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
         zone_monitor.monitor_zones(*inputs)
 
 
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Find in-zone objects, faces and poses in one pass over camera frames, and log infractions with evidence."""
+    inputs = spark.read.parquet(args.frames), spark.read.parquet(args.zones), args.log, args.evidence
+    findings, unreadable = zone_monitor.analyze_frames(*inputs, args.model, args.poses, args.faces)
+    _present({"findings": findings, "unreadable": unreadable}, args.output)
+
+
 def send(spark: SparkSession, args: Namespace) -> None:
     """Send the logged infractions that were not sent before, once or every 10 seconds."""
     table = event_table(spark, args.table)
@@ -184,12 +211,15 @@ def build_parser() -> ArgumentParser:
 
     media_options = "decoder classes fps rates"
     add(stage, "input staging model", media_options).add_argument("mode", choices=detection.MODES)
+    add(watch, "images videos staging record checkpoint model", media_options)
     add(refresh, "staging table")
     add(append, "staging table", "journal output")
     add(merge, "staging table", "checkpoint")
+    add(repair, "table")
     add(report, "table", "output").add_argument("--only", nargs="+", choices=list(REPORTS))
     add(run, "input staging table model", f"{media_options} output").add_argument("mode", choices=("image", "video"))
     add(monitor, "frames zones log evidence", "model")
+    add(analyze, "frames zones log evidence model poses faces", "output")
     sending = add(send, "log ledger table").add_mutually_exclusive_group()
     sending.add_argument("--checkpoint", **_OPTIONS["checkpoint"])
     sending.add_argument("--any-header", action="store_true", help="find the columns by name in each file's header")
