@@ -25,7 +25,7 @@ class Delivery:
     """Files that are first written out of sight, then moved into ``folder`` as ``<name>_<part>.<format>``.
 
     Both steps may be repeated: a name is written only once, and each of its files moves only once. Files that
-    were written by partition keep their partition's subfolder.
+    were written by partition keep their partition's subfolder, and one that ``folder`` lacks moves whole, as it is.
     """
 
     spark: SparkSession
@@ -64,9 +64,14 @@ class Delivery:
             folders.make_folder(self.spark, target)
             folders.move(self.spark, path, f"{target}/{self.name}_{int(partition):07d}-{ending}")
 
-        paths = [path for glob in ("part-*", "*=*/part-*") for path in folders.matching(self.spark, prepared, glob)]
+        def move_if_new(subfolder: str) -> None:
+            target = f"{self.folder}{subfolder.removeprefix(prepared)}"
+            if not folders.exists(self.spark, target):
+                folders.move(self.spark, subfolder, target)
+
         with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-            list(pool.map(move, paths))
+            for step, pattern in ((move_if_new, "*=*"), (move, "*=*/part-*"), (move, "part-*")):
+                list(pool.map(step, folders.matching(self.spark, prepared, pattern)))
         folders.make_folder(self.spark, f"{self.folder}/{_DELIVERED}")
         folders.move(self.spark, self._path(_INCOMING), self._path(_DELIVERED))
 

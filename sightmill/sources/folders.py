@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 
 from sightmill.session import shared_folder
 
+# Looked up whole, the name takes one call to the JVM instead of one per part.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, _PATH_CLASS)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

@@ -70,8 +70,8 @@ class ExternalTable:
         return self
 
     def _require_location(self, location: str) -> None:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}")
-        defined = details.where(F.col("col_name") == "Location").first().data_type
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        defined = {detail.col_name: detail.data_type for detail in details}["Location"]
         if _comparable(location) not in (_comparable(defined), _comparable(unquote(defined))):
             raise ValueError(f"The table {self.name} is defined over {defined}, not over {location}")
 
