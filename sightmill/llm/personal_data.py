@@ -9,6 +9,8 @@ me on" like the international ones, and then the other phrases that these follow
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,20 +48,29 @@ def _is_ip(value: Column) -> Column:
 
 
 class Rule(NamedTuple):
-    """The leftmost matches of a regular expression that pass a check. Every match holds the ``sign``, or a digit."""
+    """The leftmost matches of a regular expression that pass a check.
+
+    Every match holds one of the ``signs`` or, if there are none, a digit. Other texts are not searched.
+    """
 
     expression: str
     check: Callable[[Column], Column] = lambda value: F.lit(True)
-    sign: str | None = None
+    signs: tuple[str, ...] = ()
+
 
+# The value of a setting that is named like a password, and the published form of an AWS access key id.
+_ASSIGNED_SECRET = r"(?<==)(?i:(?<=password=|passwd=|pwd=|secret=))[A-Za-z0-9_]{6,}+"
+_ACCESS_KEY = r"A(?<![A-Za-z0-9]A)[KS]IA[A-Z0-9]{16}(?![A-Za-z0-9])"
 
 # Possessive loops, and starts only where a run starts, keep each search linear and off the stack in any text.
 RULES = {
-    "email": Rule(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", sign="@"),
+    "email": Rule(
+        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", signs=("@",)
+    ),
     "ip": Rule(r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", _is_ip),
     "card": Rule(r"[0-9](?:[ -]?+[0-9])++", _is_card),
-    "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), "+"),
-    "credential": Rule(r"(?<==)(?i:(?<=password=|passwd=|pwd=|secret=))[A-Za-z0-9_]{6,}+", sign="="),
+    "phone": Rule(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), ("+",)),
+    "credential": Rule(f"{_ASSIGNED_SECRET}|{_ACCESS_KEY}", signs=("=", "AKIA", "ASIA")),
 }
 
 # What could be an identifier: groups of hexadecimal digits, groups of digits, or a word with a digit or an at sign.
@@ -113,7 +124,8 @@ def _mentions(docs: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     searches = [_matches(None, _CANDIDATE, has_digit | text.contains("@"))]
     passes = F.when(F.col("kind").isNull(), F.length("value") >= _MIN_CANDIDATE_CHARS)
     for kind, rule in rules.items():
-        searches.append(_matches(kind, rule.expression, text.contains(rule.sign) if rule.sign else has_digit))
+        is_possible = reduce(or_, map(text.contains, rule.signs)) if rule.signs else has_digit
+        searches.append(_matches(kind, rule.expression, is_possible))
         passes = passes.when(F.col("kind") == kind, rule.check(F.col("value")))
 
     # Copies are dropped before the shuffle, so a window never holds more than the matches of one text.

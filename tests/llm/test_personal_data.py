@@ -69,6 +69,14 @@ def test_long_runs_take_linear_time_and_no_stack(spark):
     ]
 
 
+def test_access_keys_are_credentials_only_as_whole_words(spark):
+    key = "AKIA" + "MADEUPFORTHETEST"
+    texts = [f"é {key}.", key.replace("AK", "AS"), f"X{key}", f"{key}X", key[:-1], "ASIA and AKIA"]
+    found = find_personal_data(docs_of(spark, numbered(texts))).sort("doc_id").collect()
+    spans = [[(span.kind, span.start, span.end) for span in row.personal_data] for row in found]
+    assert spans == [[("credential", 2, 22)], [("credential", 0, 20)], [], [], [], []]
+
+
 @pytest.fixture(scope="module")
 def phone_book():
     """Seeds follow one phrase, local numbers follow it and a second one, and extensions only the second."""
