@@ -2,6 +2,9 @@
 
 A job takes a *loader*: a function without arguments that returns the model. It is called once in each task,
 so weights are read on the executors and never travel with the plan.
+
+A stretched or padded frame is indexed like any other, but lies in memory channel by channel. A model that reads raw
+memory pixel by pixel should take ``np.ascontiguousarray`` of it.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sightmill.imaging.decoders import PNG, Decoder
-from sightmill.imaging.pixels import box_color, crop, letterbox, resize, resize_into, to_grey
+from sightmill.imaging.pixels import Resizer, box_color, crop, letterbox, resize_into, resizer, to_grey
 from sightmill.models import Detector, FaceModels, PoseModel, RegionFinder
 from sightmill.operators.frames import LoadStep, map_camera_frames, map_frames
 from sightmill.operators.preparation import POSE_SIDE, map_masked_frames, zone_masks
@@ -83,19 +83,17 @@ def detect_in_zones(frames: DataFrame, zones: DataFrame, load_model: Callable[[]
     return map_masked_frames(frames, zones, {"boxes": BOXES}, _detecting(load_model), _CAPTURE).drop("kept_pixels")
 
 
-def _poses(model: PoseModel, frame: np.ndarray, side: int = POSE_SIDE) -> tuple:
-    square, _ = letterbox(resize(frame, side, side * CAMERA_HEIGHT // CAMERA_WIDTH), side)
+def _poses(model: PoseModel, resize: Resizer, frame: np.ndarray, side: int = POSE_SIDE) -> tuple:
+    square, _ = letterbox(resize(frame, side, side * CAMERA_HEIGHT // CAMERA_WIDTH), side, resize)
     return (list(np.asarray(model(square), np.float32)),)
 
 
 def detect_poses(frames: DataFrame, load_model: Callable[[], PoseModel], side: int = POSE_SIDE) -> DataFrame:
     """The candidate ``poses`` of each camera frame, brought to the camera's shape and padded to a square."""
-    return map_camera_frames(frames, {"poses": POSES}, lambda: partial(_poses, load_model(), side=side))
+    return map_camera_frames(frames, {"poses": POSES}, lambda: partial(_poses, load_model(), resizer(), side=side))
 
 
-def _faces(models: FaceModels, frame: np.ndarray) -> tuple:
-    grey = to_grey(resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT))
-
+def _faces(models: FaceModels, grey: np.ndarray) -> tuple:
     def with_parts(x: int, y: int, w: int, h: int, weight: float) -> tuple:
         face = crop(grey, x, y, x + w, y + h)
         # Parts are measured from the face's corner, which may lie outside the frame and so the crop.
@@ -111,7 +109,12 @@ def _faces(models: FaceModels, frame: np.ndarray) -> tuple:
 
 def detect_faces(frames: DataFrame, load_models: Callable[[], FaceModels]) -> DataFrame:
     """The ``faces`` of each grey, stretched camera frame, each with the eyes and smiles found inside it."""
-    return map_camera_frames(frames, {"faces": FACES}, lambda: partial(_faces, load_models()))
+
+    def load_step() -> Callable[[np.ndarray], tuple]:
+        models, resize = load_models(), resizer()
+        return lambda frame: _faces(models, to_grey(resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)))
+
+    return map_camera_frames(frames, {"faces": FACES}, load_step)
 
 
 def detect_scenes(
@@ -124,10 +127,13 @@ def detect_scenes(
 
     def load_step() -> Callable[[np.ndarray], tuple]:
         detector, pose_model, face_models = load_detector(), load_pose_model(), load_face_models()
+        resize = resizer()
 
         def step(frame: np.ndarray) -> tuple:
-            boxes = _boxes(detector(resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)))
-            return boxes, *_poses(pose_model, frame), *_faces(face_models, frame)
+            stretched = resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)
+            # The grey picture is taken first, since a detector may draw on its frame.
+            grey = to_grey(stretched)
+            return _boxes(detector(stretched)), *_poses(pose_model, resize, frame), *_faces(face_models, grey)
 
         return step
 
@@ -158,7 +164,7 @@ def detect_zone_scenes(
 
     def load_step() -> Callable[..., tuple]:
         detector, pose_model, find_faces = load_detector(), load_pose_model(), load_face_finder()
-        mask_of, canvas = zone_masks(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
+        mask_of, resize, canvas = zone_masks(), resizer(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
 
         def step(frame: np.ndarray, vertices: list[dict] | None) -> tuple:
             stretched = resize_into(frame, canvas)
@@ -166,7 +172,7 @@ def detect_zone_scenes(
             if vertices:
                 stretched &= mask_of(vertices)[0]
                 boxes = _boxes(detector(stretched))
-            return boxes, *_poses(pose_model, frame), faces
+            return boxes, *_poses(pose_model, resize, frame), faces
 
         return step
 
