@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from sightmill.imaging.decoders import PNG, Decoder
-from sightmill.imaging.pixels import Resizer, box_color, crop, letterbox, resize_into, resizer, to_grey
+from sightmill.imaging.pixels import Resizer, box_color, crop, letterbox, resizer, to_grey
 from sightmill.models import Detector, FaceModels, PoseModel, RegionFinder
 from sightmill.operators.frames import LoadStep, map_camera_frames, map_frames
 from sightmill.operators.preparation import POSE_SIDE, map_masked_frames, zone_masks
@@ -164,10 +164,10 @@ def detect_zone_scenes(
 
     def load_step() -> Callable[..., tuple]:
         detector, pose_model, find_faces = load_detector(), load_pose_model(), load_face_finder()
-        mask_of, resize, canvas = zone_masks(), resizer(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
+        mask_of, resize = zone_masks(), resizer()
 
         def step(frame: np.ndarray, vertices: list[dict] | None) -> tuple:
-            stretched = resize_into(frame, canvas)
+            stretched = resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)
             faces, boxes = _faces_from_dark_to_light(find_faces, to_grey(stretched)), []
             if vertices:
                 stretched &= mask_of(vertices)[0]

@@ -8,13 +8,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightmill.imaging.pixels import channel_means, crop, letterbox, polygon_mask, resize_into, to_grey
+from sightmill.imaging.pixels import (
+    Resizer,
+    channel_means,
+    crop,
+    letterbox,
+    pixel_bytes,
+    polygon_mask,
+    resizer,
+    to_grey,
+)
 from sightmill.operators.frames import LoadStep, map_camera_frames, sift
 from sightmill.operators.relational import Sifted
 from sightmill.schemas import CAMERA_HEIGHT, CAMERA_WIDTH, Layout
@@ -34,7 +43,7 @@ def zone_masks() -> Callable[[list[dict]], tuple[np.ndarray, int]]:
     @lru_cache(maxsize=1)
     def mask_of(polygon: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, int]:
         inside = polygon_mask(polygon, CAMERA_WIDTH, CAMERA_HEIGHT)
-        return np.dstack([inside * np.uint8(255)] * 3), int(np.count_nonzero(inside))
+        return inside[:, :, None] * np.uint8(255), int(np.count_nonzero(inside))
 
     return lambda vertices: mask_of(tuple((vertex["x"], vertex["y"]) for vertex in vertices))
 
@@ -53,12 +62,11 @@ def map_masked_frames(
     """
 
     def load_masking_step() -> Callable[..., tuple]:
-        # Fresh memory for every frame would cost as much as the resizing itself.
-        step, mask_of, canvas = load_step(), zone_masks(), np.empty((CAMERA_HEIGHT, CAMERA_WIDTH, 3), np.uint8)
+        step, mask_of, resize = load_step(), zone_masks(), resizer()
 
         def masking_step(frame: np.ndarray, vertices: list[dict]) -> tuple:
             mask, kept = mask_of(vertices)
-            stretched = resize_into(frame, canvas)
+            stretched = resize(frame, CAMERA_WIDTH, CAMERA_HEIGHT)
             stretched &= mask
             return kept, *step(stretched)
 
@@ -76,7 +84,7 @@ def mask_zone_frames(frames: DataFrame, zones: DataFrame, pixels: bool = False)
     """Frames stretched to the detector's size, black outside their camera's zone."""
 
     def step(masked: np.ndarray) -> tuple:
-        return *channel_means(masked), masked.tobytes() if pixels else None
+        return *channel_means(masked), pixel_bytes(masked) if pixels else None
 
     outputs = {**_MEANS, "pixels": "binary"}
     return _sifted(map_masked_frames(frames, zones, outputs, lambda: step, bulky=pixels), pixels)
@@ -85,13 +93,13 @@ def mask_zone_frames(frames: DataFrame, zones: DataFrame, pixels: bool = False)
 def letterbox_frames(frames: DataFrame, pixels: bool = False, side: int = POSE_SIDE) -> Sifted:
     """Frames fitted into a black square without distortion, as a pose model takes them."""
 
-    def step(frame: np.ndarray) -> tuple:
-        square, placement = letterbox(frame, side)
-        return *placement, *channel_means(square), square.tobytes() if pixels else None
+    def step(resize: Resizer, frame: np.ndarray) -> tuple:
+        square, placement = letterbox(frame, side, resize)
+        return *placement, *channel_means(square), pixel_bytes(square) if pixels else None
 
     placement = dict.fromkeys(("content_width", "content_height", "pad_left", "pad_top"), "int")
     outputs = {**placement, **_MEANS, "pixels": "binary"}
-    return _sifted(map_camera_frames(frames, outputs, lambda: step, bulky=pixels), pixels)
+    return _sifted(map_camera_frames(frames, outputs, lambda: partial(step, resizer()), bulky=pixels), pixels)
 
 
 def mirror_grey_frames(frames: DataFrame, pixels: bool = False) -> Sifted:

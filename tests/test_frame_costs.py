@@ -10,8 +10,11 @@ from hypothesis.extra.numpy import arrays
 
 from sightmill.imaging import pixels
 from sightmill.models import markers
-from sightmill.operators import inference
+from sightmill.operators import inference, preparation
+from sightmill.schemas import CAMERA_ZONES
 from tests import pictures
+from tests.odd_rows import TRAPEZOID, ZONES
+from tests.support import table
 
 STRETCHED_BYTES = 640 * 480 * 3
 SCENE = np.ascontiguousarray(pictures.scene(64, 48, (0, 4, 8, 20, 44), (67, 28, 24, 36, 32))[:, :, ::-1])
@@ -40,6 +43,21 @@ def test_a_scene_takes_no_wide_copy_of_its_frame(monkeypatch):
     assert peak_bytes(inference.detect_scenes(None, *models), SCENE) < 4 * STRETCHED_BYTES
 
 
+def test_a_zone_scene_is_masked_and_searched_plane_by_plane(spark, monkeypatch):
+    def detect(masked):
+        assert masked[:, :, 0].flags.c_contiguous
+        return markers.load_resized_detector()(masked)
+
+    for module in (inference, preparation):
+        monkeypatch.setattr(module, "map_camera_frames", loaded_step)
+    zones, vertices = table(spark, CAMERA_ZONES, ZONES), [{"x": x, "y": y} for x, y in TRAPEZOID]
+    models = (lambda: detect), markers.load_pose_model, markers.load_face_finder
+    analyze = inference.detect_zone_scenes(None, zones, *models)
+    monitor = preparation.map_masked_frames(None, zones, {}, lambda: detect)
+    for step in (analyze, monitor):
+        assert peak_bytes(step, SCENE, vertices) < 4 * STRETCHED_BYTES
+
+
 def test_a_detector_that_draws_on_its_frame_changes_no_pose_or_face(monkeypatch):
     def blacken(frame):
         frame[:] = 0
